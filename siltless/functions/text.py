@@ -20,6 +20,17 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_unpadded(column: str) -> Column:
+    """Whether the first and last byte are visible ASCII. Far cheaper than finding out by ``strip``."""
+    last_byte = f"substring(CAST(`{column}` AS BINARY), -1)"
+    return F.expr(f"`{column}` >= '!' AND `{column}` < '~' AND {last_byte} BETWEEN X'21' AND X'7E'")
+
+
+def is_hex(text: Column, digits: int) -> Column:
+    """Whether ``text`` is exactly ``digits`` hex digits of either case; false for null."""
+    return (F.octet_length(text) == digits) & F.isnotnull(F.unhex(text))
+
+
 def null_if_in(text: Column, tokens: Sequence[str]) -> Column:
     """Null where ``text`` is exactly one of ``tokens``."""
     return F.when(~text.isin(*tokens), text)

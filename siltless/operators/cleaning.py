@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltless.functions import variants
 from siltless.functions.dates import parse_date
 from siltless.functions.numbers import finite, parse_number
-from siltless.functions.text import matches, null_if_in, strip
+from siltless.functions.text import is_unpadded, null_if_in, strip
 from siltless.functions.times import from_epoch
 
 
@@ -23,19 +23,29 @@ def nullify_tokens(df: DataFrame, columns: Sequence[str], tokens: Sequence[str])
     return _apply(df, columns, lambda text: null_if_in(text, tokens))
 
 
-def strip_whitespace(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Remove Unicode white space from both ends."""
-    return _apply(df, columns, strip)
+def strip_whitespace(
+    df: DataFrame, columns: Sequence[str], null_tokens: Sequence[str] = ()
+) -> DataFrame:
+    """Remove Unicode white space from both ends; null what is in ``null_tokens`` before that."""
+
+    def stripped(name: str) -> Column:
+        text = F.col(name)
+        is_token = text.isin(list(null_tokens))
+        return F.when(is_token, None).when(is_unpadded(name), text).otherwise(strip(text))
 
+    return df.withColumns({name: stripped(name) for name in columns})
 
-def validate_pattern(df: DataFrame, columns: Sequence[str], pattern: str) -> DataFrame:
-    """Null the values that do not match ``pattern`` in full."""
-    return _apply(df, columns, lambda text: F.when(matches(text, pattern), text))
+
+def nullify_unless(
+    df: DataFrame, columns: Sequence[str], is_valid: Callable[[Column], Column]
+) -> DataFrame:
+    """Null the values that fail a check, such as ``text.is_hex`` or ``text.matches``."""
+    return _apply(df, columns, lambda value: F.when(is_valid(value), value))
 
 
 def nullify_marker(df: DataFrame, column: str, marker: str) -> DataFrame:
     """Null the values that contain ``marker``, case included."""
-    return _apply(df, [column], lambda text: F.when(~text.contains(marker), text))
+    return nullify_unless(df, [column], lambda text: ~text.contains(marker))
 
 
 def normalize_category(
@@ -52,7 +62,7 @@ def parse_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sanitize_number(df: DataFrame, column: str, low: float, high: float) -> DataFrame:
     """Null the numbers outside ``[low, high)``; their rows stay."""
-    return _apply(df, [column], lambda number: F.when((number >= low) & (number < high), number))
+    return nullify_unless(df, [column], lambda number: (number >= low) & (number < high))
 
 
 def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,11 +80,18 @@ def nullify_if_before(df: DataFrame, column: str, start: str) -> DataFrame:
     return _apply(df, [column], lambda value: F.when(value < F.col(start), None).otherwise(value))
 
 
+def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.where(condition)`` for a condition on columns that are costly to compute.
+
+    Spark moves a filter beneath the projections before it by copying their expressions into it, so
+    every value would be parsed twice. Exploding an array of one element or of none stays in place.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.expr("array(1)")))).drop("_kept")
+
+
 def drop_null_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the rows that have a value in all of ``columns``."""
-    for name in columns:
-        df = df.where(F.isnotnull(name))
-    return df
+    """Keep the rows in which cleaning has left a value in all of ``columns``."""
+    return filter_computed(df, F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns)))
 
 
 def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -45,27 +45,43 @@ class Lookup:
         stored = store(df.observe(size, F.sum(_row_bytes(df.schema)).alias("bytes")))
         return cls(stored, tuple(keys), size.get["bytes"] or 0, weight)
 
-    @property
-    def fits_broadcast(self) -> bool:
-        return self.size_bytes <= limits.BROADCAST_BYTES.get(self.rows.sparkSession)
 
-
-def lookup_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: Lookup, sparse: bool = False) -> DataFrame:
     """Append the lookup's other columns to every row; a null or unknown key gives nulls.
 
-    A small lookup is broadcast. With a large one, only the rows that have a key are shuffled, and
-    those of a hot key are split over several tasks.
+    A small lookup is broadcast. With a large one the rows are shuffled, and those of a hot key are
+    split over several tasks. ``sparse`` says that few rows have a key, so that reading ``rows``
+    twice is worth keeping the others out of that shuffle.
     """
     keys = list(lookup.keys)
-    if lookup.fits_broadcast:
+    if lookup.size_bytes <= limits.BROADCAST_BYTES.get(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup.rows), keys, "left")
+    elif sparse:
+        matched = _salted_join(rows.where(_has_key(lookup)), lookup)
+        joined = matched.unionByName(rows.where(~_has_key(lookup)), allowMissingColumns=True)
     else:
-        has_key = reduce(and_, map(F.isnotnull, keys))
-        matched = _salted_join(rows.where(has_key), lookup)
-        joined = matched.unionByName(rows.where(~has_key), allowMissingColumns=True)
+        joined = _salted_join(rows, lookup)
     return joined.select(*rows.columns, *(name for name in lookup.rows.columns if name not in keys))
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored frame and mark it with the join strategy that its size allows."""
+    return _with_strategy(stored, stored.agg(F.sum(_row_bytes(stored.schema))).first()[0] or 0)
+
+
+def _with_strategy(side: DataFrame, size_bytes: int) -> DataFrame:
+    """Hold a side in memory whole, or a task's share of it, if that fits; otherwise sort it."""
+    spark = side.sparkSession
+    fits = limits.BROADCAST_BYTES.get(spark)
+    if size_bytes <= fits:
+        return F.broadcast(side)
+    return side.hint("shuffle_hash" if size_bytes <= fits * limits.shuffle_tasks(spark) else "merge")
+
+
+def _has_key(lookup: Lookup) -> Column:
+    return reduce(and_, map(F.isnotnull, lookup.keys))
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """Give each part of a hot key's rows its own copy of the key's lookup row."""
     hot_keys = F.broadcast(_hot_keys(rows, lookup))
@@ -75,21 +91,23 @@ def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
         marked = side.withColumn("_hash", F.xxhash64(*lookup.keys)).join(hot_keys, "_hash", "left")
         return marked.withColumn("_salt", value).drop("_hash", "_ways")
 
+    # Rows without a key match nothing, so they may go to any task.
+    parts = salted(rows, F.when(_has_key(lookup), salt(ways)).otherwise(F.spark_partition_id()))
     copies = salted(lookup.rows, F.explode(F.sequence(F.lit(0), ways - 1)))
-    # The hint stops the planner from broadcasting on an estimate that the measurement disproved.
-    return salted(rows, salt(ways)).join(copies.hint("merge"), [*lookup.keys, "_salt"], "left")
+    return parts.join(_with_strategy(copies, lookup.size_bytes), [*lookup.keys, "_salt"], "left")
 
 
 def _hot_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """The hashes of the busiest keys, each with the number of ways to split its rows."""
     spark = rows.sparkSession
     per_task = limits.HOT_KEY_ROWS.get(spark)
-    counted, weight = (lookup.rows, F.col(lookup.weight)) if lookup.weight else (rows, F.lit(1))
+    counted = lookup.rows if lookup.weight else rows.groupBy(*lookup.keys).count()
+    weight = F.col(lookup.weight or "count")
     ways = F.least(F.ceil(F.col("_rows") / per_task), F.lit(limits.shuffle_tasks(spark)))
     return (
-        counted.groupBy(F.xxhash64(*lookup.keys).alias("_hash"))
-        .agg(F.sum(weight).alias("_rows"))
-        .where(F.col("_rows") > per_task)
+        counted.where(weight > per_task)
+        .groupBy(F.xxhash64(*lookup.keys).alias("_hash"))
+        .agg(F.max(weight).alias("_rows"))
         .orderBy(F.desc("_rows"), "_hash")
         .limit(MOST_HOT_KEYS)
         .select("_hash", ways.cast("int").alias("_ways"))

@@ -60,4 +60,4 @@ def impute_from_lookup(
     results = {name: F.coalesce(name, "partner") for name in (a, b)}
     if report:
         results[report] = F.when(F.isnotnull("partner"), F.col("fills"))
-    return lookup_join(asking, lookup).withColumns(results).drop(*ENTRY_KEY, "partner")
+    return lookup_join(asking, lookup, sparse=True).withColumns(results).drop(*ENTRY_KEY, "partner")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltless.functions.numbers import sum_or_zero
+from siltless.operators.cleaning import drop_null_keys
 from siltless.operators.sequences import Sequences
 from siltless.plans.companies.dimension import CREATE, DELETE
 from siltless.plans.transactions.rules import is_paid
@@ -74,7 +75,7 @@ def sector_revenue_as_of(
     so even the busiest company brings only two rows per calendar day to its window.
     """
     revenue = (
-        transactions.where(is_paid() & F.isnotnull("created_at"))
+        drop_null_keys(transactions.where(is_paid()), ["created_at"])
         .groupBy("company_id", F.col("created_at").alias("day"))
         .agg(F.count("*").alias("paid_count"), F.sum("amount").alias("paid_amount"))
     )

@@ -15,16 +15,16 @@ from siltless.schemas import STATION_FIELDS
 
 def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
     """Per snapshot: its feed time, its number of stations and whether it can be ingested."""
-    parsed = feed.parse_snapshots(snapshots)
-    return parsed.select("snapshot_id", "last_updated", "station_count", "verdict")
+    judged = feed.judge_snapshots(snapshots)
+    return judged.select("snapshot_id", "last_updated", "station_count", "verdict")
 
 
 def field_drift(snapshots: DataFrame) -> DataFrame:
     """Per feed: which station fields arrive with which JSON types, how often and over what time."""
-    stations = feed.flatten_stations(feed.stamp_snapshot(feed.parse_snapshots(snapshots)))
-    fields = F.explode(F.col("station").try_cast("map<string, variant>"))
+    parsed = feed.parse_snapshots(snapshots, station_type="map<string, variant>")
+    stations = feed.flatten_stations(feed.stamp_snapshot(parsed))
     return (
-        stations.select("feed_id", "snapshot_ts", fields.alias("field_name", "value"))
+        stations.select("feed_id", "snapshot_ts", F.explode("station").alias("field_name", "value"))
         .groupBy("feed_id", "field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("occurrences"),
@@ -40,7 +40,7 @@ def feed_gaps(snapshots: DataFrame, longest_pause: int = 900) -> DataFrame:
     accepted = F.col("verdict") == feed.ACCEPTED
     moment = F.when(accepted, from_epoch(F.col("last_updated"))).otherwise(F.col("fetched_at"))
     moments = (
-        feed.parse_snapshots(snapshots)
+        feed.judge_snapshots(snapshots)
         .groupBy("feed_id", moment.alias("moment"))
         .agg(F.max(accepted).alias("has_data"), F.count_if(~accepted).alias("failures"))
     )

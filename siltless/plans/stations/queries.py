@@ -30,7 +30,7 @@ def station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the station elements that are no valid reading, and list them with the reason."""
-    rejected = feed.rejected_elements(feed.station_elements(_snapshots(spark, data_dir)))
+    rejected = feed.rejected_elements(_snapshots(spark, data_dir))
     return Lake.temporary(spark).publish("station_quarantine", rejected).drop("element")
 
 

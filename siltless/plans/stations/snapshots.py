@@ -10,7 +10,7 @@ from siltless.functions.variants import as_strict_integer
 from siltless.operators import cleaning
 from siltless.operators.skew import use_all_cores
 from siltless.schemas import INT, LONG, STATION_FIELDS, STATION_HISTORY, columns, combine
-from siltless.sources.json import parse_json_objects
+from siltless.sources.json import extract_json
 
 ACCEPTED = "accepted"
 
@@ -28,26 +28,36 @@ VALUE_TYPES = {
 INTEGER_FLAGS = ("is_installed", "is_renting", "is_returning")
 BOOLEAN_FLAGS = ("is_charging", "eightd_has_available_keys")
 
+# A station cut down to its known fields, each still of whatever JSON type it came in.
+_KNOWN_FIELDS = "struct<" + ", ".join(f"{name} variant" for name in STATION_FIELDS.names) + ">"
 
-def parse_snapshots(snapshots: DataFrame) -> DataFrame:
+
+def parse_snapshots(snapshots: DataFrame, station_type: str = _KNOWN_FIELDS) -> DataFrame:
     """Replace each payload by its ``last_updated``, ``stations``, ``station_count`` and ``verdict``."""
-    feed_time = F.try_variant_get("payload", "$.last_updated", "variant")
+    parts = {
+        "last_updated": ("last_updated", "variant"),
+        "stations": ("data.stations", f"array<{station_type}>"),
+    }
     verdict = (
-        F.when(F.isnull("payload"), "unreadable")
+        F.when(~F.col("is_readable"), "unreadable")
         .when(F.col("station_count") == 0, "no_stations")
         .when(F.isnull("last_updated"), "no_time")
         .otherwise(ACCEPTED)
     )
     return (
-        parse_json_objects(use_all_cores(snapshots, "snapshot_id"), "payload")
-        .withColumn("last_updated", calendar_epoch(as_strict_integer(feed_time)))
-        .withColumn("stations", F.try_variant_get("payload", "$.data.stations", "array<variant>"))
+        extract_json(use_all_cores(snapshots, "snapshot_id"), "payload", parts)
+        .withColumn("last_updated", calendar_epoch(as_strict_integer(F.col("last_updated"))))
         .withColumn("station_count", F.zeroifnull(F.array_size("stations")))
         .withColumn("verdict", verdict)
-        .drop("payload")
+        .drop("is_readable")
     )
 
 
+def judge_snapshots(snapshots: DataFrame) -> DataFrame:
+    """``parse_snapshots`` without the cost of converting the stations, which are only counted."""
+    return parse_snapshots(snapshots, station_type="boolean").drop("stations")
+
+
 def stamp_snapshot(parsed: DataFrame) -> DataFrame:
     """Add the feed's own time as ``snapshot_ts``, and its UTC day as ``dt``."""
     stamped = parsed.withColumn("snapshot_ts", from_epoch(F.col("last_updated")))
@@ -56,15 +66,13 @@ def stamp_snapshot(parsed: DataFrame) -> DataFrame:
 
 def flatten_stations(parsed: DataFrame) -> DataFrame:
     """One row per ``station`` of an accepted snapshot, and one with null ``position`` per other."""
-    # Not a filter, which Spark would push beneath the parse and so run the parse twice.
     stations = F.when(F.col("verdict") == ACCEPTED, F.col("stations"))
     flat = parsed.select("*", F.posexplode_outer(stations).alias("position", "station"))
     return flat.drop("stations")
 
 
 def type_stations(flat: DataFrame) -> DataFrame:
-    """Add the known fields of each ``station``, null if absent or unconvertible, and its ``defect``."""
-    shape = ", ".join(f"{name} variant" for name in STATION_FIELDS.names)
+    """Unpack each ``station``, with null for absent or unconvertible fields, and name its ``defect``."""
     defect = (
         F.when(F.isnull("station_id"), "no_station_id")
         .when(F.isnull("last_reported"), "no_last_reported")
@@ -72,7 +80,8 @@ def type_stations(flat: DataFrame) -> DataFrame:
         .when(F.coalesce("num_docks_available", F.lit(-1)) < 0, "bad_docks_available")
     )
     return (
-        flat.select("*", F.inline_outer(F.array(F.col("station").try_cast(f"struct<{shape}>"))))
+        flat.select("*", "station.*")
+        .drop("station")
         .transform(cleaning.cast_lenient, VALUE_TYPES)
         .transform(cleaning.int_flags_to_boolean, INTEGER_FLAGS)
         .transform(cleaning.optional_flags_to_boolean, BOOLEAN_FLAGS)
@@ -88,7 +97,7 @@ def station_elements(snapshots: DataFrame) -> DataFrame:
 
 def filter_valid_readings(elements: DataFrame) -> DataFrame:
     """The elements with an id, a time and both available counts at least 0."""
-    return elements.where(F.isnull("defect")).select(*READINGS.names)
+    return cleaning.filter_computed(elements, F.isnull("defect")).select(*READINGS.names)
 
 
 def readings(snapshots: DataFrame) -> DataFrame:
@@ -96,12 +105,18 @@ def readings(snapshots: DataFrame) -> DataFrame:
     return filter_valid_readings(station_elements(snapshots))
 
 
-def rejected_elements(elements: DataFrame) -> DataFrame:
-    """The elements of accepted snapshots that are no valid reading, with their JSON."""
-    return elements.where(F.isnotnull("position") & F.isnotnull("defect")).select(
+def rejected_elements(snapshots: DataFrame) -> DataFrame:
+    """The elements of accepted snapshots that are no valid reading, with their whole JSON."""
+    whole = F.col("station")
+    elements = type_stations(
+        flatten_stations(parse_snapshots(snapshots, station_type="variant")).withColumns(
+            {"element": whole, "station": whole.try_cast(_KNOWN_FIELDS)}
+        )
+    )
+    return cleaning.drop_null_keys(elements, ["position", "defect"]).select(
         "snapshot_id",
         "position",
         "station_id",
         F.col("defect").alias("reason"),
-        F.to_json("station").alias("element"),
+        F.to_json("element").alias("element"),
     )

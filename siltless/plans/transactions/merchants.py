@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siltless.functions.numbers import sum_or_zero
 from siltless.operators import clustering, quantiles, sketches
-from siltless.operators.cleaning import drop_null_keys
+from siltless.operators.cleaning import drop_null_keys, filter_computed
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.plans.transactions import rules
 from siltless.runtime.scratch import checkpoint
@@ -42,7 +42,7 @@ def payment_delay_profile(transactions: DataFrame) -> DataFrame:
     delays = transactions.select("company_id", F.datediff("paid_at", "created_at").alias("days"))
     days = F.col("days")
     return (
-        quantiles.distribution(delays.where(days.isNotNull()), ["company_id"], "days")
+        quantiles.distribution(drop_null_keys(delays, ["days"]), ["company_id"], "days")
         .groupBy("company_id")
         .agg(
             F.sum("frequency").alias("payment_count"),
@@ -91,14 +91,14 @@ def amount_outliers(transactions: DataFrame) -> DataFrame:
         .drop("largest")
     )
     judged = lookup_join(rows, Lookup.of(limits, ["company_id"], weight="company_rows"))
-    return judged.where(F.col("amount") > F.col("company_p99"))
+    return filter_computed(judged, F.col("amount") > F.col("company_p99"))
 
 
 def amount_quantile_estimates(transactions: DataFrame) -> DataFrame:
     """Estimated median and upper quantiles of amounts per company, and under null for all rows."""
     estimates = F.percentile_approx("amount", [0.5, 0.99, 0.999], QUANTILE_ACCURACY)
     return (
-        transactions.where(F.isnotnull("amount"))
+        drop_null_keys(transactions, ["amount"])
         .rollup("company_id")
         .agg(
             F.grouping("company_id").alias("is_overall"),

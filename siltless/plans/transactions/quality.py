@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltless.functions.numbers import sum_or_zero
-from siltless.functions.text import matches, null_if_in, strip
+from siltless.operators.cleaning import strip_whitespace
 from siltless.operators.columns import aggregate_as_rows
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.sequences import Sequences
@@ -84,11 +84,9 @@ def source_reconciliation(typed: DataFrame, master: DataFrame) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that cleaning drops, exactly as they came, with the ``reason``."""
-    given = null_if_in(F.col("id"), rules.NULL_TOKENS)
-    reason = F.when(given.isNull(), "missing_id").when(
-        ~matches(strip(given), rules.ID_PATTERN), "malformed_id"
-    )
-    return raw.withColumn("reason", reason).where(F.isnotnull("reason"))
+    judged = strip_whitespace(raw.withColumn("given", F.col("id")), ["given"], rules.NULL_TOKENS)
+    reason = F.when(F.isnull("given"), "missing_id").otherwise("malformed_id")
+    return judged.where(~rules.is_valid_id("given")).withColumn("reason", reason).drop("given")
 
 
 def load_with_quarantine(lake: Lake, raw: DataFrame, load: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltless.functions.text import matches
+from siltless.functions.text import is_hex
 from siltless.operators import cleaning, repair
 from siltless.operators.joins import Lookup
 from siltless.schemas import RAW_TRANSACTIONS
@@ -19,8 +19,8 @@ from siltless.schemas import RAW_TRANSACTIONS
 # The ways in which the export writes "no value".
 NULL_TOKENS = ("", "NULL", "null", "NaN", "nan")
 
-# Transaction and company ids are 40 hex digits of either case.
-ID_PATTERN = r"\p{XDigit}{40}"
+# Transaction and company ids are this many hex digits, of either case.
+ID_DIGITS = 40
 
 # Corrupted bytes reach the export as text that contains this marker.
 CORRUPTION_MARKER = "0x"
@@ -41,9 +41,9 @@ DATE_COLUMNS = ("created_at", "paid_at")
 MERCHANT = ("name", "company_id")
 
 
-def is_valid_id(column: str) -> Column:
-    """Whether ``column`` holds a well-formed id; false for null."""
-    return F.isnotnull(column) & matches(F.col(column), ID_PATTERN)
+def is_valid_id(text: Column | str) -> Column:
+    """Whether ``text`` is a well-formed id; false for null."""
+    return is_hex(F.col(text) if isinstance(text, str) else text, ID_DIGITS)
 
 
 def is_paid() -> Column:
@@ -52,7 +52,8 @@ def is_paid() -> Column:
 
 def normalize_text(raw: DataFrame) -> DataFrame:
     """Null the null tokens, then strip the text columns; so a padded ' NULL ' stays as text."""
-    return cleaning.strip_whitespace(cleaning.nullify_tokens(raw, COLUMNS, NULL_TOKENS), TEXT_COLUMNS)
+    stripped = cleaning.strip_whitespace(raw, TEXT_COLUMNS, NULL_TOKENS)
+    return cleaning.nullify_tokens(stripped, ["amount", *DATE_COLUMNS], NULL_TOKENS)
 
 
 def type_columns(raw: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def type_columns(raw: DataFrame) -> DataFrame:
 
 def validate_merchant(rows: DataFrame) -> DataFrame:
     """Null malformed company ids and corrupted names."""
-    rows = cleaning.validate_pattern(rows, ["company_id"], ID_PATTERN)
+    rows = cleaning.nullify_unless(rows, ["company_id"], is_valid_id)
     return cleaning.nullify_marker(rows, "name", CORRUPTION_MARKER)
 
 
@@ -83,7 +84,7 @@ def validate_values(typed: DataFrame) -> DataFrame:
 
 def validate(typed: DataFrame) -> DataFrame:
     """The rows with a valid id, validated but not repaired. No other defect costs a row."""
-    return validate_values(typed.where(matches(F.col("id"), ID_PATTERN)))
+    return validate_values(cleaning.filter_computed(typed, is_valid_id("id")))
 
 
 def merchant_votes(raw: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    system, target = _locate(spark, folder)
+    system.mkdirs(target)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if the folder is absent."""
     system, target = _locate(spark, folder)

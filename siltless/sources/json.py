@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +27,24 @@ def scan_json_snapshots(spark: SparkSession, folder: str, streaming: bool = Fals
     )
 
 
-def parse_json_objects(df: DataFrame, column: str) -> DataFrame:
-    """Replace text that is exactly one JSON object by its variant, and any other text by null.
+def extract_json(df: DataFrame, column: str, parts: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Replace JSON text by ``parts``, each given as a path and a type, and by ``is_readable``.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array that must go on with the text's own hash.
+    Text is readable if it is exactly one JSON object; otherwise all parts are null. Spark's parser
+    stops after the first value and ignores what follows. So the text is parsed as the first element
+    of an array that has to go on with the text's own hash.
     """
     text = F.col(column)
     framed = F.concat(F.lit("["), text, F.lit(","), F.col("_seal").cast("string"), F.lit("]"))
-    sealed = F.try_variant_get(column, "$[1]", "bigint") == F.col("_seal")
+    sealed = F.equal_null(F.try_variant_get(column, "$[1]", "bigint"), "_seal")
+    extracted = {
+        name: F.when(F.col("is_readable"), F.try_variant_get(column, f"$[0].{path}", data_type))
+        for name, (path, data_type) in parts.items()
+    }
     return (
         df.withColumn("_seal", F.xxhash64(text))
         .withColumn(column, F.when(text.rlike(r"\A\s*+\{"), F.try_parse_json(framed)))
-        .withColumn(column, F.when(sealed, F.try_variant_get(column, "$[0]", "variant")))
-        .drop("_seal")
+        .withColumn("is_readable", sealed)
+        .withColumns(extracted)
+        .drop(column, "_seal")
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from siltless.operators.skew import salt
 from siltless.runtime import limits, storage
@@ -101,20 +103,21 @@ def sink_partition_overwrite(
 
 
 def _distribute(df: DataFrame, by: Sequence[str], files: Mapping[Partition, int]) -> DataFrame:
+    """Number the planned files and deal them out to tasks, so that no two large ones share a task."""
     spark = df.sparkSession
-    split = [(partition, count) for partition, count in files.items() if count > 1]
-    tasks = limits.shuffle_tasks(spark)
-    if not split:
-        return df.repartition(tasks, *by)
-    # One row per large partition, no more than the plan that is already in memory here.
-    plan = spark.createDataFrame(split, columns(_partition=df.select(*by).schema, _files=INT))
+    entries = [
+        {"_partition": dict(zip(by, partition)), "_files": count, "_first_file": first}
+        for (partition, count), first in zip(files.items(), accumulate(files.values(), initial=0))
+    ]
+    entry_type = columns(_partition=df.select(*by).schema, _files=INT, _first_file=INT)
+    listed = F.from_json(F.lit(json.dumps(entries, default=str)), ArrayType(entry_type))
+    plan = spark.range(1, numPartitions=1).select(F.inline(listed))
+    tasks = max(sum(count for count in files.values() if count > 1), limits.shuffle_tasks(spark))
+    # The plan has a row per partition folder, and is broadcast from the memory that already holds it.
     return (
         df.withColumn("_partition", F.struct(*by))
         .join(F.broadcast(plan), "_partition", "left")
-        .withColumn("_file", salt(F.coalesce("_files", F.lit(1)), *df.columns))
-        .repartitionById(
-            max(tasks, sum(count for _, count in split)),
-            F.shiftright(F.hash(*by), 1) + F.col("_file"),
-        )
+        .withColumn("_file", F.col("_first_file") + salt(F.col("_files"), *df.columns))
+        .repartitionById(min(tasks, max(1, sum(files.values()))), "_file")
         .select(*df.columns)
     )

@@ -42,7 +42,7 @@ class FileStream(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         parsed = checkpoint(files.parse_files(batch).drop("content"))
         self.refused.overwrite_partition((number,), files.refused_files(parsed))
-        typed = rules.type_columns(files.accepted_records(parsed))
+        typed = rules.type_columns(checkpoint(files.accepted_records(parsed)))
         self.table.overwrite_partition((number,), rules.clean_separately(typed, ["file_id"]))
 
     def read(self) -> DataFrame:

@@ -56,9 +56,11 @@ def ensure_partitioned_table(
     spark: SparkSession, name: str, schema: StructType, path: str, by: Sequence[str]
 ) -> None:
     """Create a partitioned table unless it exists, adopting the folders already at ``path``."""
+    has_history = storage.exists(spark, path)
+    storage.ensure_folder(spark, path)
     partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, by))})"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_definition(name, schema, path)} {partitioning}")
-    if storage.exists(spark, path):
+    if has_history:
         sync_partitions(spark, name)
 
 
@@ -97,11 +99,12 @@ def list_tables(spark: SparkSession, schemas: Sequence[str]) -> DataFrame:
 
     def describe(schema: str, table: str) -> DataFrame:
         name = _qualified(f"{schema}.{table}")
-        fields = spark.catalog.listColumns(name)
-        partitioned = any(field.isPartition for field in fields)
+        rows = spark.table(name)
+        headings = {line.col_name for line in spark.sql(f"DESCRIBE {name}").collect()}
+        partitioned = "# Partition Information" in headings
         partitions = spark.sql(f"SHOW PARTITIONS {name}").count() if partitioned else 0
-        facts = map(F.lit, (schema, table, len(fields)))
-        return spark.table(name).agg(*facts, F.lit(partitions).cast(LONG), F.count("*"))
+        facts = map(F.lit, (schema, table, len(rows.columns)))
+        return rows.agg(*facts, F.lit(partitions).cast(LONG), F.count("*"))
 
     described = [
         describe(schema, table.tableName)

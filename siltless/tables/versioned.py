@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from siltless.functions.times import time_literal
 from siltless.operators.columns import conform
+from siltless.operators.joins import broadcast_if_small
 from siltless.operators.ranking import dedup_keep_last
+from siltless.runtime.scratch import checkpoint
 from siltless.runtime.storage import OwnedPath, new_path
 from siltless.schemas import FLAG, INT, columns
 from siltless.sources.parquet import empty_frame
@@ -184,16 +186,16 @@ class VersionedTable:
 
         Of the stored table, only the key and precedence columns are read.
         """
+        incoming = checkpoint(dedup_keep_last(incoming, [*self._keys, "step"], self._precedence))
         stored = (
             self.read()
-            .join(incoming.select(*self._keys), self._keys, "left_semi")
+            .join(broadcast_if_small(incoming.select(*self._keys)), self._keys, "left_semi")
             .select(*self._keys, *self._precedence, F.lit(0).alias("step"))
         )
         rank = F.struct(*self._precedence)
         earlier = Window.partitionBy(*self._keys).orderBy("step")
         return (
-            dedup_keep_last(incoming, [*self._keys, "step"], self._precedence)
-            .unionByName(stored, allowMissingColumns=True)
+            incoming.unionByName(stored, allowMissingColumns=True)
             .withColumn("_best", F.max(rank).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
             .withColumn("_is_new", F.isnull("_best"))
             .where((F.col("step") > 0) & (F.col("_is_new") | (rank > F.col("_best"))))
