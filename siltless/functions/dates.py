@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +35,9 @@ def date_spelling(text: Column) -> Column:
         .when(matches(text, COMPACT), "compact")
         .otherwise("with_time")
     )
+
+
+def is_one_of_days(column: str, days: Collection[date | None]) -> Column:
+    """Whether the date ``column`` is among ``days``, in which ``None`` stands for null."""
+    listed = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
+    return F.expr(f"`{column}` IN ({listed}) OR ({None in days} AND `{column}` IS NULL)")

@@ -31,7 +31,10 @@ def assign_clusters(df: DataFrame, point: Column, clusters: int, name: str) -> D
     if df.isEmpty():
         return df.withColumn(name, F.lit(0))
     point = F.transform(point, lambda coordinate: F.round(coordinate, DECIMALS))
-    condense = KMeans(k=clusters * SUMMARY_CENTRES_PER_CLUSTER, maxIter=SUMMARY_PASSES, seed=SEED)
+    # The default solver fails when there are fewer distinct points than centres.
+    condense = KMeans(
+        k=clusters * SUMMARY_CENTRES_PER_CLUSTER, maxIter=SUMMARY_PASSES, seed=SEED, solver="row"
+    )
     model = condense.fit(df.select(array_to_vector(point).alias("features")))
     summary = np.array(model.clusterCenters())
     weights = np.array(model.summary.clusterSizes[: len(summary)], dtype=float)

@@ -26,6 +26,8 @@ class Sequences:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     sliced: bool
+    # Whether the frame has been shuffled to one task per range, which later steps then reuse.
+    placed: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -33,14 +35,13 @@ class Sequences:
         sliced = has_hot_key(df, keys)
         if sliced:
             ranges = df.repartitionByRange(limits.shuffle_tasks(df.sparkSession), *keys, *order)
-            slice_id = F.struct(F.spark_partition_id().alias("_range"), *keys)
-            df = checkpoint(ranges.withColumn("_slice", slice_id))
+            df = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
         return cls(df, tuple(keys), tuple(order), sliced)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that the steps added."""
-        return self.frame.drop("_slice")
+        return self.frame.drop("_range")
 
     def where(self, condition: Column) -> Sequences:
         """Drop rows; later steps see the remaining ones as neighbours."""
@@ -61,7 +62,8 @@ class Sequences:
         if not self.sliced:
             return self._with(name, local)
         earlier = F.sum("_summary").over(self._across.rowsBetween(Window.unboundedPreceding, -1))
-        return self._carry(F.sum(value), earlier)._with(name, local + F.zeroifnull("_carry"))
+        combined = F.coalesce(local + F.zeroifnull("_carry"), "_carry")
+        return self._carry(F.sum(value), earlier)._with(name, combined)
 
     def total(self, name: str, value: Column | str) -> Sequences:
         """Add the sum of the non-null ``value`` over all rows of the key."""
@@ -75,11 +77,12 @@ class Sequences:
 
     @property
     def _within(self) -> WindowSpec:
-        return Window.partitionBy(*(["_slice"] if self.sliced else self.keys)).orderBy(*self.order)
+        unit = (*self.keys, "_range") if self.sliced else self.keys
+        return Window.partitionBy(*unit).orderBy(*self.order)
 
     @property
     def _across(self) -> WindowSpec:
-        return Window.partitionBy(*(f"_slice.{key}" for key in self.keys)).orderBy("_slice._range")
+        return Window.partitionBy(*self.keys).orderBy("_range")
 
     def _neighbour(
         self, name: str, value: Column | str, shift: Callable, edge: Callable
@@ -98,13 +101,18 @@ class Sequences:
         Only a key that crosses a cut has anything to carry, so at most two rows per range are
         broadcast.
         """
+        slice_id = F.struct(*self.keys, "_range").alias("_slice")
         carries = (
-            self.frame.groupBy("_slice")
+            self.frame.groupBy(*self.keys, "_range")
             .agg(summary.alias("_summary"))
-            .select("_slice", from_other_slices.alias("_carry"))
+            .select(slice_id, from_other_slices.alias("_carry"))
             .where(F.isnotnull("_carry"))
         )
-        return replace(self, frame=self.frame.join(F.broadcast(carries), "_slice", "left"))
+        rows = self.frame
+        if not self.placed:
+            rows = rows.repartitionById(limits.shuffle_tasks(rows.sparkSession), "_range")
+        joined = rows.select("*", slice_id).join(F.broadcast(carries), "_slice", "left")
+        return replace(self, frame=joined.drop("_slice"), placed=True)
 
     def _with(self, name: str, value: Column) -> Sequences:
         return replace(self, frame=self.frame.withColumn(name, value).drop("_carry"))

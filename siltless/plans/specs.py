@@ -13,6 +13,10 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"-- uses: (.+)")
 
 
+def names() -> list[str]:
+    return sorted(_FILES)
+
+
 def _prerequisites(name: str) -> list[str]:
     uses = _USES.match(_FILES[name].read_text())
     direct = uses[1].split(", ") if uses else []

@@ -7,7 +7,9 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltless.functions.dates import is_one_of_days
 from siltless.functions.numbers import sum_or_zero
+from siltless.functions.times import time_literal
 from siltless.operators.joins import Lookup
 from siltless.operators.ranking import dedup_keep_last
 from siltless.operators.repair import ENTRY_KEY
@@ -71,7 +73,7 @@ class CurrentTransactions:
 
         def summary(number: int | None, day: datetime) -> DataFrame:
             return self.table.read(number).agg(
-                F.lit(day.date()).alias("version_date"),
+                F.to_date(time_literal(day)).alias("version_date"),
                 F.count("*").alias("row_count"),
                 F.count("record_id").alias("updated_rows"),
                 sum_or_zero("amount").alias("amount_sum"),
@@ -113,8 +115,7 @@ class DailyGold:
         transactions = self._source.read(kept[-1])
         if seen in kept:
             days = self._touched_days(seen)
-            dated = F.col("created_at").isin([day for day in days if day])
-            transactions = transactions.where(dated | F.isnull("created_at") if None in days else dated)
+            transactions = transactions.where(is_one_of_days("created_at", days))
         else:
             days = _distinct_days(self._table.read())
         aggregates = checkpoint(daily_aggregates(transactions))

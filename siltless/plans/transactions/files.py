@@ -15,9 +15,10 @@ from siltless.operators.columns import aggregate_as_rows
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.skew import use_all_cores
 from siltless.plans.transactions import rules
+from siltless.runtime import storage
 from siltless.runtime.scratch import checkpoint
-from siltless.schemas import INT, LONG, TEXT, columns
-from siltless.sources.parquet import partition_folder, sink_parquet_overwrite
+from siltless.schemas import INT, LONG, RAW_TRANSACTIONS, TEXT, columns
+from siltless.sources.parquet import empty_frame, partition_folder, sink_parquet_overwrite
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 
@@ -151,6 +152,8 @@ class EvolvingTable:
 
     def read(self) -> DataFrame:
         """All records, under the union of the loads' columns as ``stored_name`` spells them."""
+        if not storage.exists(self._spark, self._path):
+            return empty_frame(self._spark, RAW_TRANSACTIONS)
         return self._spark.read.parquet(self._path, mergeSchema=True)
 
     def describe(self) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltless.functions.dates import is_one_of_days
 from siltless.functions.times import time_literal
 from siltless.plans.transactions import rules
 from siltless.schemas import DATE, LONG, TRANSACTIONS, columns, combine
@@ -74,7 +75,7 @@ class IntervalLoader:
         received = (
             between_days(updates, "received_at", days[0], days[-1])
             .withColumn("load_date", F.to_date("received_at"))
-            .where(F.col("load_date").isin(*days))
+            .where(is_one_of_days("load_date", days))
         )
         cleaned = rules.clean_separately(rules.type_columns(received), ["load_date"])
         self._table.overwrite(cleaned, covering=[(day,) for day in days])

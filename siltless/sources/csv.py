@@ -14,9 +14,9 @@ def scan_csv_strings(spark: SparkSession, path: str, multiline: bool = False) ->
     Files whose headers disagree fail the read instead of being matched by position. ``multiline``
     allows line breaks inside quotes, at the price of one task per file.
     """
-    return normalize_headers(
-        spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    )
+    # Quotes are escaped by doubling. Left unset, the second option would swallow NUL characters.
+    reader = spark.read.options(escape='"', charToEscapeQuoteEscaping='"')
+    return normalize_headers(reader.csv(path, header=True, multiLine=multiline, enforceSchema=False))
 
 
 def land_raw_csv(export: DataFrame, folder: str) -> None:

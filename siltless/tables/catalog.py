@@ -40,15 +40,17 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_qualified(name)} LOCATION {_literal(location)}")
 
 
+def refuse_managed_table(spark: SparkSession, name: str) -> None:
+    """Raise if ``name`` is taken by anything but an external table: dropping it would lose data."""
+    table = _qualified(name)
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table")
+
+
 def replace_external_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-    """Define ``name`` anew over the files at ``path``.
-
-    A managed table of that name is refused, because dropping it would delete its data.
-    """
-    if spark.catalog.tableExists(_qualified(name)):
-        if spark.catalog.getTable(_qualified(name)).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {_qualified(name)}")
+    """Define ``name`` anew over the files at ``path``, which stay as they are."""
+    refuse_managed_table(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {_qualified(name)}")
     spark.sql(f"CREATE TABLE {_definition(name, schema, path)}")
 
 

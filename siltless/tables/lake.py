@@ -43,6 +43,7 @@ class Lake:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the files and the definition of a table, and return it as published."""
+        catalog.refuse_managed_table(self.spark, self.qualified(name))
         sink_parquet_overwrite(rows, self.path(name))
         self.create_schema()
         catalog.replace_external_table(
