@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltless.operators.joins import Lookup, lookup_join
@@ -26,12 +26,10 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         )
         open_before = None
         while True:
-            progress = Observation()
-            paths = paths.observe(progress, F.count_if(~F.col("at_root")).alias("open"))
-            onward = paths.toDF("ancestor", "next_ancestor", "next_depth", "next_at_root")
-            jumps = Lookup.of(onward, ["ancestor"], store=store)
+            onward = paths.toDF("via", "next_ancestor", "next_depth", "next_at_root")
+            jumps = Lookup.of(onward, ["via"], store=store)
             paths = jumps.rows.toDF(*paths.columns)
-            still_open = progress.get["open"]
+            still_open = paths.where("NOT at_root").count()
             if still_open in (0, open_before):
                 break
             open_before = still_open
@@ -47,12 +45,13 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 
 
 def _jump(paths: DataFrame, jumps: Lookup) -> DataFrame:
-    """Extend each path by the path of its ancestor. A root's path is empty and changes nothing."""
-    return lookup_join(paths, jumps).select(
+    """Extend each unfinished path by the path of its ancestor."""
+    asking = paths.withColumn("via", F.when(~F.col("at_root"), F.col("ancestor")))
+    return lookup_join(asking, jumps, sparse=True).select(
         "node",
-        F.col("next_ancestor").alias("ancestor"),
-        (F.col("depth") + F.col("next_depth")).alias("depth"),
-        F.col("next_at_root").alias("at_root"),
+        F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
+        (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
+        F.coalesce("next_at_root", "at_root").alias("at_root"),
     )
 
 

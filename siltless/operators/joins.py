@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from siltless.operators.skew import salt
 from siltless.runtime import limits
@@ -41,9 +41,8 @@ class Lookup:
         weight: str | None = None,
         store: Store = checkpoint,
     ) -> Lookup:
-        size = Observation()
-        stored = store(df.observe(size, F.sum(_row_bytes(df.schema)).alias("bytes")))
-        return cls(stored, tuple(keys), size.get["bytes"] or 0, weight)
+        stored = store(df)
+        return cls(stored, tuple(keys), _size_bytes(stored), weight)
 
 
 def lookup_join(rows: DataFrame, lookup: Lookup, sparse: bool = False) -> DataFrame:
@@ -66,7 +65,7 @@ def lookup_join(rows: DataFrame, lookup: Lookup, sparse: bool = False) -> DataFr
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored frame and mark it with the join strategy that its size allows."""
-    return _with_strategy(stored, stored.agg(F.sum(_row_bytes(stored.schema))).first()[0] or 0)
+    return _with_strategy(stored, _size_bytes(stored))
 
 
 def _with_strategy(side: DataFrame, size_bytes: int) -> DataFrame:
@@ -114,11 +113,12 @@ def _hot_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
     )
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """The size of a row in memory: a word per column, plus its texts."""
-    nested = [field.name for field in schema if not isinstance(field.dataType, AtomicType)]
-    if nested:
-        raise TypeError(f"Cannot measure the nested lookup columns {nested}")
-    texts = [field.name for field in schema if isinstance(field.dataType, (StringType, BinaryType))]
-    terms = [f"{8 * (len(schema) + 1)}L", *(f"ifnull(octet_length(`{t}`) + 8, 0)" for t in texts)]
-    return F.expr(" + ".join(terms))
+def _size_bytes(df: DataFrame) -> int:
+    """What the rows take in memory: a word per column, plus their texts."""
+    terms = [f"{8 * (len(df.columns) + 1)}L"]
+    for field in df.schema:
+        if not isinstance(field.dataType, AtomicType):
+            raise TypeError(f"Cannot measure the nested column {field.name}")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            terms.append(f"ifnull(octet_length(`{field.name}`) + 8, 0)")
+    return df.selectExpr(f"sum({' + '.join(terms)})").first()[0] or 0

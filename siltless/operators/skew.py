@@ -34,10 +34,10 @@ def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
     return total is not None and largest > max(limits.HOT_KEY_ROWS.get(spark), total / tasks)
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores by its unique ``key``; leave larger ones alone.
+def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Spread a scan whose splits would leave most cores idle; leave a larger one alone.
 
-    Documents compress so well that a few splits can hold minutes of parsing.
+    Text compresses so well that a few splits can hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -9,6 +9,7 @@ from siltless.functions.numbers import sum_or_zero
 from siltless.plans.companies.dimension import CurrentCompanies
 from siltless.plans.transactions.current import CurrentTransactions
 from siltless.plans.transactions.rules import is_paid
+from siltless.runtime.threads import concurrently
 from siltless.tables.lake import Lake
 
 SUMMARY_TABLE = "company_summary"
@@ -40,12 +41,19 @@ def run_lakehouse(
     Bronze and gold are replaced and the merges can be replayed, so the job may be run again after
     a stop, or with further updates and changes. The export and the company list count only once.
     """
-    transactions = CurrentTransactions(lake)
-    transactions.seed(lake.publish("bronze_export", export))
-    transactions.merge(lake.publish("bronze_updates", updates))
 
-    dimension = CurrentCompanies(lake)
-    dimension.seed(lake.publish("bronze_companies", companies))
-    dimension.apply(lake.publish("bronze_company_changes", changes))
-
-    return lake.publish(SUMMARY_TABLE, company_summary(transactions.table.read(), dimension.read()))
+    def merge_transactions() -> DataFrame:
+        current = CurrentTransactions(lake)
+        current.seed(lake.publish("bronze_export", export))
+        current.merge(lake.publish("bronze_updates", updates))
+        return current.table.read()
+
+    def merge_companies() -> DataFrame:
+        current = CurrentCompanies(lake)
+        current.seed(lake.publish("bronze_companies", companies))
+        current.apply(lake.publish("bronze_company_changes", changes))
+        return current.read()
+
+    lake.create_schema()
+    silver = concurrently(lake.spark, merge_transactions, merge_companies)
+    return lake.publish(SUMMARY_TABLE, company_summary(*silver))

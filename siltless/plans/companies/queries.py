@@ -55,6 +55,12 @@ def sector_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merchant_pair_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intact pair of name and company id with its votes, most frequent first."""
+    votes = rules.merchant_votes(_export(spark, data_dir))
+    return votes.orderBy("freq", *rules.MERCHANT, ascending=[False, True, True])
+
+
 def company_name_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionaries from name to company and back that the repair learns."""
     return identity.name_lookups(_export(spark, data_dir))

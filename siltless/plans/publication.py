@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltless.plans.stations import history
 from siltless.plans.transactions import daily, master, rules
+from siltless.runtime.threads import concurrently
 from siltless.sources.inputs import read_input
 from siltless.tables.catalog import list_tables
 from siltless.tables.lake import Lake
@@ -14,7 +15,15 @@ from siltless.tables.lake import Lake
 def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the transaction master and the station history, each in its own schema, and list them."""
     payments, stations = Lake.temporary(spark), Lake.temporary(spark)
-    transactions = rules.clean(rules.type_columns(read_input(spark, data_dir, "raw_transactions")))
-    payments.publish(master.MASTER_TABLE, daily.attach_group_aggregates(transactions))
-    history.ingest(history.daily_history(stations), read_input(spark, data_dir, "station_snapshots"))
+    export = read_input(spark, data_dir, "raw_transactions")
+    snapshots = read_input(spark, data_dir, "station_snapshots")
+
+    def publish_master() -> None:
+        transactions = rules.clean(rules.type_columns(export))
+        payments.publish(master.MASTER_TABLE, daily.attach_group_aggregates(transactions))
+
+    def publish_history() -> None:
+        history.ingest(history.daily_history(stations), snapshots)
+
+    concurrently(spark, publish_master, publish_history)
     return list_tables(spark, [payments.schema, stations.schema])

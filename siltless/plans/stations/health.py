@@ -9,6 +9,7 @@ from siltless.functions.times import from_epoch
 from siltless.functions.variants import json_type
 from siltless.operators.sequences import Sequences
 from siltless.plans.stations import snapshots as feed
+from siltless.plans.stations.history import READING_KEY
 from siltless.runtime.scratch import checkpoint
 from siltless.schemas import STATION_FIELDS
 
@@ -60,6 +61,34 @@ def feed_gaps(snapshots: DataFrame, longest_pause: int = 900) -> DataFrame:
     ).where(F.col("gap_seconds") > longest_pause)
 
 
+def polling_yield(snapshots: DataFrame) -> DataFrame:
+    """Per feed and day of fetching: what was fetched, and how much of it was usable and distinct.
+
+    A low ``distinct_share`` means that the feed is polled more often than its stations report.
+    """
+    is_valid = F.isnull("defect")
+    reading = [F.when(is_valid, F.col(name)).alias(name) for name in READING_KEY]
+    by_reading = (
+        feed.station_elements(snapshots)
+        .groupBy("feed_id", F.to_date("fetched_at").alias("day"), *reading)
+        .agg(
+            F.count_if(F.zeroifnull("position") == 0).alias("fetches"),
+            F.count_if(F.isnull("position")).alias("refused_fetches"),
+            F.count("position").alias("elements"),
+            F.count_if(is_valid).alias("valid_readings"),
+        )
+    )
+    totals = ("fetches", "refused_fetches", "elements", "valid_readings")
+    return (
+        by_reading.groupBy("feed_id", "day")
+        .agg(
+            *(F.sum(name).alias(name) for name in totals),
+            F.count("station_id").alias("distinct_readings"),
+        )
+        .withColumn("distinct_share", F.try_divide("distinct_readings", "valid_readings"))
+    )
+
+
 def stale_stations(history: DataFrame, longest_lag: int = 3600) -> DataFrame:
     """Per day, the stations shown with a reading more than ``longest_lag`` seconds old."""
     lag = (F.col("snapshot_ts") - F.col("last_reported")).cast("bigint")

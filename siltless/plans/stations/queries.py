@@ -79,6 +79,11 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.feed_gaps(_snapshots(spark, data_dir))
 
 
+def feed_polling_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct readings each feed's daily fetches bring, to judge the cadence."""
+    return health.polling_yield(_snapshots(spark, data_dir))
+
+
 def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that were shown with an outdated reading, per day."""
     return health.stale_stations(_archive(spark, data_dir))

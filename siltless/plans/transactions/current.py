@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from siltless.functions.dates import is_one_of_days
 from siltless.functions.numbers import sum_or_zero
 from siltless.functions.times import time_literal
-from siltless.operators.joins import Lookup
+from siltless.operators.cleaning import drop_null_keys
+from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.ranking import dedup_keep_last
 from siltless.operators.repair import ENTRY_KEY
 from siltless.operators.sequences import Sequences
@@ -138,14 +139,15 @@ def status_transitions(export: DataFrame, updates: DataFrame) -> DataFrame:
     An id's first update comes from its exported status, or from null if it is new. Merchants play
     no part here, so nothing is repaired.
     """
-    changes = rules.validate(rules.type_columns(updates)).select("id", *UPDATE_ORDER, "status", "amount")
-    changes = checkpoint(changes)
-    exported = rules.validate(rules.type_columns(export)).select("id", *EXPORT_ORDER[:3])
-    starts = dedup_keep_last(exported, ["id"], EXPORT_ORDER[:3]).select("id", "status")
-    versions = changes.unionByName(
-        starts.join(changes.select("id").distinct(), "id", "left_semi"), allowMissingColumns=True
-    )
-    in_order = Sequences.of(checkpoint(versions), ["id"], UPDATE_ORDER)
+    changes = rules.validate(rules.type_columns(updates))
+    changes = checkpoint(changes.select("id", *UPDATE_ORDER, "status", "amount"))
+    changed_ids = Lookup.of(changes.select("id", F.lit(True).alias("changed")).distinct(), ["id"])
+    exported = lookup_join(rules.validate(rules.type_columns(export)), changed_ids)
+    exported = drop_null_keys(exported, ["changed"])
+    up_to_status = EXPORT_ORDER[: EXPORT_ORDER.index("status") + 1]
+    starts = dedup_keep_last(exported, ["id"], up_to_status).select("id", "status")
+    versions = changes.unionByName(checkpoint(starts), allowMissingColumns=True)
+    in_order = Sequences.of(versions, ["id"], UPDATE_ORDER)
     return (
         in_order.previous("from_status", "status")
         .rows.where(F.isnotnull("record_id"))

@@ -15,10 +15,8 @@ from siltless.operators.columns import aggregate_as_rows
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.skew import use_all_cores
 from siltless.plans.transactions import rules
-from siltless.runtime import storage
 from siltless.runtime.scratch import checkpoint
-from siltless.schemas import INT, LONG, RAW_TRANSACTIONS, TEXT, columns
-from siltless.sources.parquet import empty_frame, partition_folder, sink_parquet_overwrite
+from siltless.schemas import INT, LONG, RAW_TRANSACTIONS, TEXT, columns, combine
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 
@@ -27,6 +25,9 @@ log = logging.getLogger(__name__)
 ACCEPTED = "accepted"
 REFUSED_FILES = columns(file_id=LONG, file_name=TEXT, verdict=TEXT)
 
+_ORIGIN = columns(file_id=LONG, record_no=INT, load=TEXT)
+_HEADER_LOG = columns(column_name=TEXT, first_file_id=LONG, file_count=LONG, load=TEXT)
+
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Add each file's ``header``, its ``records`` as arrays of fields, and its ``verdict``."""
@@ -86,7 +87,7 @@ def stored_name(header_name: str) -> str:
     their own. Other names are therefore spelled in hex after a prefix that plain names never have.
     """
     plain = re.fullmatch("[a-z][a-z0-9_]*", header_name)
-    if plain and header_name not in ("file_id", "record_no", "load"):
+    if plain and header_name not in _ORIGIN.names:
         return header_name
     return f"_x{header_name.encode().hex()}"
 
@@ -125,17 +126,14 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 class EvolvingTable:
-    """Landed records with every column that any file has brought so far.
+    """A published table of landed records that gains a column whenever a file brings a new one.
 
-    Each load has a folder of its own with only its own columns, so a new column never rewrites
-    earlier rows; they read as null in it.
+    Each load is a partition, so a new column never rewrites earlier rows; they read as null in it.
     """
 
     def __init__(self, lake: Lake, name: str = "transactions_landed") -> None:
-        self._spark = lake.spark
-        self._path = lake.path(name)
-        headers = columns(column_name=TEXT, first_file_id=LONG, file_count=LONG, load=TEXT)
-        self._headers = PartitionedTable(lake, f"{name}_columns", headers, by=["load"])
+        self._records = PartitionedTable(lake, name, combine(_ORIGIN, RAW_TRANSACTIONS), ["load"])
+        self._headers = PartitionedTable(lake, f"{name}_columns", _HEADER_LOG, ["load"])
 
     def append(self, load: str, files: DataFrame) -> None:
         """Add the accepted ones of ``files``. Appending under the same name replaces that load."""
@@ -146,22 +144,26 @@ class EvolvingTable:
             .groupBy("column_name")
             .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("file_count"))
         )
-        folder = partition_folder(self._path, ["load"], (load,))
-        sink_parquet_overwrite(accepted_records(parsed, _names(headers)), folder)
+        names = _column_names(headers)
+        self._records.add_columns(columns(**{stored_name(name): TEXT for name in names}))
+        self._records.overwrite_partition((load,), accepted_records(parsed, names))
         self._headers.overwrite_partition((load,), headers)
 
     def read(self) -> DataFrame:
-        """All records, under the union of the loads' columns as ``stored_name`` spells them."""
-        if not storage.exists(self._spark, self._path):
-            return empty_frame(self._spark, RAW_TRANSACTIONS)
-        return self._spark.read.parquet(self._path, mergeSchema=True)
+        """All records, with their columns as ``stored_name`` spells them."""
+        return self._records.read()
 
     def describe(self) -> DataFrame:
         """Per column: the files that had it, and its filled and null values in the stored table."""
-        origins = self._headers.read().groupBy("column_name").agg(
-            F.min("first_file_id").alias("first_file_id"), F.sum("file_count").alias("file_count")
+        origins = (
+            self._headers.read()
+            .groupBy("column_name")
+            .agg(
+                F.min("first_file_id").alias("first_file_id"),
+                F.sum("file_count").alias("file_count"),
+            )
         )
-        filled = {name: F.count(stored_name(name)) for name in {*rules.COLUMNS, *_names(origins)}}
+        filled = {name: F.count(stored_name(name)) for name in _column_names(origins)}
         measures = {
             name: {"filled_rows": count, "null_rows": F.count("*") - count}
             for name, count in filled.items()
@@ -169,7 +171,7 @@ class EvolvingTable:
         return origins.join(aggregate_as_rows(self.read(), "column_name", measures), "column_name")
 
 
-def _names(headers: DataFrame) -> list[str]:
-    """The seven standard columns, then the extra ones. They become a schema, so they are few."""
+def _column_names(headers: DataFrame) -> list[str]:
+    """The seven standard columns, then the extra ones: a schema, which has to be known here."""
     found = {row.column_name for row in headers.select("column_name").collect()}
     return [*rules.COLUMNS, *sorted(found.difference(rules.COLUMNS))]

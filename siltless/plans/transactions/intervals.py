@@ -30,11 +30,16 @@ def between_days(rows: DataFrame, time: str, first: date, last: date) -> DataFra
     return rows.where((F.col(time) >= time_literal(first)) & (F.col(time) < end))
 
 
-def split_by_days(rows: DataFrame, time: str, parts: int) -> dict[date, DataFrame]:
-    """Divide rows into at most ``parts`` runs of consecutive days, each under its first day."""
-    days = days_of(rows, time)
-    runs = (days[len(days) * part // parts : len(days) * (part + 1) // parts] for part in range(parts))
-    return {run[0]: between_days(rows, time, run[0], run[-1]) for run in runs if run}
+def split_by_number(rows: DataFrame, number: str, parts: int) -> dict[int, DataFrame]:
+    """Divide rows into at most ``parts`` equal ranges of an integer column, each under its start."""
+    lowest, highest = rows.agg(F.min(number), F.max(number)).first()
+    if lowest is None:
+        return {}
+    width = (highest - lowest) // parts + 1
+    return {
+        start: rows.where(F.col(number).between(start, min(start + width - 1, highest)))
+        for start in range(lowest, highest + 1, width)
+    }
 
 
 class IntervalLoader:

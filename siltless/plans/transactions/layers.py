@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from siltless.plans.transactions import rules
 from siltless.plans.transactions.daily import daily_aggregates
-from siltless.runtime import limits
 from siltless.schemas import INT, TRANSACTIONS, columns, combine
-from siltless.sources.parquet import count_by_partition, plan_files, sink_partition_overwrite
+from siltless.sources import parquet
 from siltless.tables.catalog import ensure_partitioned_table
 from siltless.tables.lake import Lake
 
@@ -53,8 +52,8 @@ def publish_by_day(lake: Lake, transactions: DataFrame) -> DataFrame:
     by, path = list(DATE_PARTS), lake.path(DATED_TABLE)
     folders = {part: F.date_format("created_at", pattern) for part, pattern in DATE_PARTS.items()}
     dated = transactions.withColumns(folders)
-    files = plan_files(count_by_partition(dated, by), limits.FILE_ROWS.get(lake.spark))
-    sink_partition_overwrite(dated, path, by, files)
+    files = parquet.plan_balanced_files(lake.spark, parquet.count_by_partition(dated, by))
+    parquet.sink_partition_overwrite(dated, path, by, files)
     # Zero-padded folders have to be discovered: registered by value, month 1 would mean month=1.
     schema = combine(TRANSACTIONS, columns(**dict.fromkeys(by, INT)))
     lake.create_schema()

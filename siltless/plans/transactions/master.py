@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from siltless.operators.skew import use_all_cores
 from siltless.plans.transactions import daily, rules
 from siltless.runtime.scratch import scratch_tables
 from siltless.sources.csv import land_raw_csv, scan_csv_strings
@@ -36,27 +37,36 @@ def landing_folder(lake: Lake) -> str:
     return lake.path("landing", "transactions")
 
 
+def land_export(lake: Lake, export: DataFrame) -> None:
+    """Replace the landed CSV. An export that lacks a column is refused before that."""
+    land_raw_csv(use_all_cores(export.select(*rules.COLUMNS)), landing_folder(lake))
+
+
 def read_landed(lake: Lake) -> DataFrame:
     """The export that the last run landed, as text."""
     return scan_csv_strings(lake.spark, landing_folder(lake), multiline=True)
 
 
 def run_master_job(lake: Lake, export: DataFrame) -> MasterRun:
-    """Land ``export`` as CSV, clean it, attach the daily aggregates and publish the result.
+    """Land ``export`` as CSV in place of the last load, and publish the master table from it.
 
-    Every step replaces what an earlier run left, so a stopped run is completed by running it
-    again. An export that lacks a column is refused before anything is touched.
+    Every step replaces what an earlier run left, so running it again completes a stopped run.
     """
-    land_raw_csv(export.select(*rules.COLUMNS), landing_folder(lake))
-    landed = Observation()
+    land_export(lake, export)
+    return publish_master(lake)
+
+
+def publish_master(lake: Lake) -> MasterRun:
+    """Clean the landed export, attach the daily aggregates and publish the result."""
     with scratch_tables(lake.spark) as store:
         # Voting, aggregating and writing each read the rows; this way the CSV is parsed only once.
-        typed = store(rules.type_columns(read_landed(lake)).observe(landed, F.count("*").alias("rows")))
+        typed = store(rules.type_columns(read_landed(lake)))
+        rows_in = typed.count()
         transactions = rules.clean(typed)
         aggregates = daily.daily_lookup(transactions)
         lake.publish(MASTER_TABLE, daily.attach_group_aggregates(transactions, aggregates))
     run = MasterRun(
-        rows_in=landed.get["rows"],
+        rows_in=rows_in,
         rows_out=table_row_count(lake.spark, lake.qualified(MASTER_TABLE)),
         top_days=daily.top_days(aggregates.rows).collect(),
     )

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltless.functions.numbers import sum_or_zero
-from siltless.operators.cleaning import strip_whitespace
+from siltless.operators.cleaning import drop_null_keys, strip_whitespace
 from siltless.operators.columns import aggregate_as_rows
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.sequences import Sequences
 from siltless.plans.transactions import rules
 from siltless.plans.transactions.layers import SILVER_TABLE
 from siltless.runtime.scratch import checkpoint
+from siltless.runtime.threads import concurrently
 from siltless.schemas import LONG, RAW_TRANSACTIONS, TEXT, columns, combine
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
@@ -92,8 +94,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def load_with_quarantine(lake: Lake, raw: DataFrame, load: str) -> DataFrame:
     """Publish the clean rows, and keep and return the rejected ones under the name ``load``."""
     quarantine = PartitionedTable(lake, "transactions_quarantine", QUARANTINE, by=["load"])
-    quarantine.overwrite_partition((load,), rejected_rows(raw))
-    lake.publish(SILVER_TABLE, rules.clean(rules.type_columns(raw)))
+    concurrently(
+        lake.spark,
+        lambda: quarantine.overwrite_partition((load,), rejected_rows(raw)),
+        lambda: lake.publish(SILVER_TABLE, rules.clean(rules.type_columns(raw))),
+    )
     rejected = quarantine.read_partitions([(load,)]).drop("load")
     log.info("Load %s rejected %s", load, dict(rejected.groupBy("reason").count().collect()))
     return rejected
@@ -133,8 +138,11 @@ def run_quality_gate(lake: Lake, updates: DataFrame) -> DataFrame:
         "deliveries_quarantine": judged.where(~F.col("passed")).select(*updates.columns),
         "deliveries_bronze": rules.type_columns(judged.where("passed").select(*updates.columns)),
     }
-    for name, rows in outputs.items():
-        PartitionedTable(lake, name, rows.schema, by=["batch_id"]).overwrite(rows)
+    writes = [
+        partial(PartitionedTable(lake, name, rows.schema, by=["batch_id"]).overwrite, rows)
+        for name, rows in outputs.items()
+    ]
+    concurrently(lake.spark, *writes)
     return lake.table("delivery_metrics").select(*verdicts.rows.columns)
 
 
@@ -171,3 +179,31 @@ def status_share_drift(updates: DataFrame, limit: Fraction = Fraction(1, 20)) ->
         F.try_divide(earlier, all_earlier).alias("baseline_share"),
         (distance * limit.denominator > batch_rows * all_earlier * limit.numerator).alias("drifted"),
     )
+
+
+def delivery_lateness(updates: DataFrame) -> DataFrame:
+    """Per delivery, how late its dated changes to valid ids came: how far back a reload must reach.
+
+    A change is ``late`` if it was made before the day preceding its receipt, and ``overtaken`` if
+    an earlier delivery already had a change to that id that was at least as new.
+    """
+    changes = drop_null_keys(rules.validate(rules.type_columns(updates)), ["updated_at"])
+    days_late = F.datediff(F.to_date("received_at"), F.to_date("updated_at")).alias("days")
+    changes = checkpoint(changes.select("id", "batch_id", "updated_at", days_late))
+    earlier = Window.partitionBy("id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    known = (
+        changes.groupBy("id", "batch_id")
+        .agg(F.max("updated_at").alias("newest"), F.count("*").alias("rows"))
+        .select("id", "batch_id", "rows", F.max("newest").over(earlier).alias("known_until"))
+        .where(F.isnotnull("known_until"))
+    )
+    return (
+        lookup_join(changes, Lookup.of(known, ["id", "batch_id"], weight="rows"))
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("change_count"),
+            F.count_if(F.col("days") > 1).alias("late_count"),
+            F.count_if(F.col("updated_at") <= F.col("known_until")).alias("overtaken_count"),
+            F.max("days").alias("max_age_days"),
+        )
+    )

@@ -57,6 +57,13 @@ def _seeded(lake: Lake, data_dir: str) -> current.CurrentTransactions:
 # The master table
 
 
+def landed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the export as CSV and read it back as the text that cleaning starts from."""
+    lake = Lake.temporary(spark)
+    master.land_export(lake, _export(spark, data_dir))
+    return rules.normalize_text(master.read_landed(lake))
+
+
 def transactions_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job: land, clean and enrich the export, and return the published table."""
     lake = Lake.temporary(spark)
@@ -139,6 +146,11 @@ def status_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.status_share_drift(_updates(spark, data_dir))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each delivery's changes are, and how many an earlier delivery had overtaken."""
+    return quality.delivery_lateness(_updates(spark, data_dir))
+
+
 # Layers
 
 
@@ -172,10 +184,12 @@ def union_common_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.union_common_columns(_export(spark, data_dir), _updates(spark, data_dir))
 
 
-def transactions_interval_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every day of deliveries into its own partition."""
+def transactions_interval_load(
+    spark: SparkSession, data_dir: str, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """Load each day of deliveries from ``first`` to ``last`` into its own partition."""
     loader = intervals.IntervalLoader(Lake.temporary(spark))
-    loader.load(_updates(spark, data_dir), date.min, date.max)
+    loader.load(_updates(spark, data_dir), first, last)
     return loader.read()
 
 
@@ -210,7 +224,7 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str, increments: int =
     gold = current.DailyGold(lake, transactions.table)
     gold.refresh()
     updates = _updates(spark, data_dir)
-    for increment in intervals.split_by_days(updates, "received_at", increments).values():
+    for increment in intervals.split_by_number(updates, "batch_id", increments).values():
         transactions.merge(increment)
         gold.refresh()
     return gold.read()
@@ -239,9 +253,9 @@ def transaction_files_schema_evolution(
 ) -> DataFrame:
     """Append the files to one table in ``loads`` loads, and describe the columns it ends up with."""
     table = files.EvolvingTable(Lake.temporary(spark))
-    arrivals = intervals.split_by_days(_files(spark, data_dir), "arrived_at", loads)
-    for first_day, arrived in arrivals.items():
-        table.append(f"from_{first_day}", arrived)
+    arrivals = intervals.split_by_number(_files(spark, data_dir), "file_id", loads)
+    for first_id, arrived in arrivals.items():
+        table.append(f"from_{first_id}", arrived)
     return table.describe()
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltless.schemas import INPUT_TABLES
 
-# A backlog is worked off in batches of about this much Parquet.
-BATCH_BYTES = 64 * 1024**3
+# A backlog is worked off in batches of about 64 GiB, and no file is skipped for its age.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +17,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, present and future."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream takes a single file only in the form of a pattern.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -7,13 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltless.sources.inputs import FILE_STREAM_OPTIONS
+
 
 def scan_json_snapshots(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Read responses landed as ``feed_id=<n>/<snapshot id>.json``, one row per file, unparsed.
 
     The result has the columns of ``STATION_SNAPSHOTS``; ``fetched_at`` is the file's own time.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     files = reader.schema("value string, feed_id bigint").text(
         folder, wholetext=True, pathGlobFilter="*.json"
     )

@@ -85,6 +85,13 @@ def plan_files(sizes: Mapping[Partition, int], per_file: int) -> dict[Partition,
     return {partition: max(1, math.ceil(size / per_file)) for partition, size in sizes.items()}
 
 
+def plan_balanced_files(spark: SparkSession, rows: Mapping[Partition, int]) -> dict[Partition, int]:
+    """Plan files by rows, and also split a partition that holds more than a task's fair share."""
+    fair_share = sum(rows.values()) // limits.shuffle_tasks(spark)
+    per_task = max(fair_share, limits.HOT_KEY_ROWS.get(spark))
+    return plan_files(rows, min(per_task, limits.FILE_ROWS.get(spark)))
+
+
 def sink_partition_overwrite(
     df: DataFrame,
     path: str,

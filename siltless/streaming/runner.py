@@ -6,17 +6,23 @@ comes again under the same number. Every job applies a batch such that this chan
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from siltless.tables.journal import Journal
 from siltless.tables.lake import Lake
 from siltless.tables.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CADENCE = "10 minutes"
 
-# A table that a stream merges into is folded down to the fewer versions when it passes the more.
+# When a table that a stream merges into has more than MOST_VERSIONS, it is cut to KEPT_VERSIONS.
 MOST_VERSIONS = 24
 KEPT_VERSIONS = 6
 
@@ -29,14 +35,15 @@ class StreamJob(ABC):
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
+        self._tally = Journal(lake.spark, lake.path("_state", self.name, "rejections"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """What Spark itself computes on the stream before it hands over a batch."""
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+    def apply(self, batch: DataFrame, number: int) -> Mapping[str, int] | None:
+        """Bring the stored tables up to date with one batch; return what it set aside, by reason."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -51,12 +58,24 @@ class StreamJob(ABC):
         self._writer(stream).trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
+    def rejections(self) -> dict[str, int]:
+        """How much input all batches so far have set aside, by reason."""
+        return self._tally.load().get("totals", {})
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        rejected = self.apply(batch, number)
+        tally = self._tally.load()
+        if rejected and tally.get("batch") != number:
+            log.warning("%s, batch %d, set aside: %s", self.name, number, rejected)
+            totals = Counter(tally.get("totals")) + Counter(rejected)
+            self._tally.save({"batch": number, "totals": totals})
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.lake.path("_state", self.name, "stream"))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._run_batch)
         )
 
 

@@ -63,8 +63,8 @@ class HistoryStream(StreamJob):
         super().__init__(lake)
         self.table = history.daily_history(lake)
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        history.ingest(self.table, batch)
+    def apply(self, batch: DataFrame, number: int) -> dict[str, int]:
+        return history.ingest(self.table, batch).refused
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -59,11 +59,10 @@ class MergeStream(StreamJob):
         self.transactions = CurrentTransactions(lake, self.name)
         self.transactions.seed(export)
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        counts = self.transactions.merge(batch)
+    def apply(self, batch: DataFrame, number: int) -> dict[str, int]:
+        self.transactions.merge(batch)
         limit_versions(self.transactions.table)
-        rejected = quality.rejected_rows(batch).count()
-        log.info("Batch %d: %s; %d rows rejected for their id", number, counts, rejected)
+        return dict(quality.rejected_rows(batch).groupBy("reason").count().collect())
 
     def read(self) -> DataFrame:
         return self.transactions.table.read()

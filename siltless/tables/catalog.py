@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from siltless.runtime import storage
 from siltless.schemas import INT, LONG, TEXT, columns
@@ -30,9 +30,12 @@ def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _column_list(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+
+
 def _definition(name: str, schema: StructType, path: str) -> str:
-    fields = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-    return f"{_qualified(name)} ({fields}) USING parquet LOCATION {_literal(path)}"
+    return f"{_qualified(name)} ({_column_list(schema)}) USING parquet LOCATION {_literal(path)}"
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -66,6 +69,13 @@ def ensure_partitioned_table(
         sync_partitions(spark, name)
 
 
+def add_columns(spark: SparkSession, name: str, wanted: StructType) -> None:
+    """Add those of ``wanted`` that the table's definition lacks."""
+    present = read_table(spark, name).columns
+    if missing := [field for field in wanted if field.name not in present]:
+        spark.sql(f"ALTER TABLE {_qualified(name)} ADD COLUMNS ({_column_list(missing)})")
+
+
 def sync_partitions(spark: SparkSession, name: str) -> None:
     """Search the table's folder for partitions and register the new ones; none is dropped."""
     spark.sql(f"MSCK REPAIR TABLE {_qualified(name)} ADD PARTITIONS")

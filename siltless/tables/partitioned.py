@@ -8,13 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from siltless.operators.columns import conform
 from siltless.operators.ranking import dedup_keep_last
 from siltless.runtime import limits
 from siltless.runtime.storage import new_path
-from siltless.schemas import combine
+from siltless.schemas import LONG, TEXT, columns, combine
 from siltless.sources import parquet
 from siltless.sources.parquet import Partition
 from siltless.tables import catalog
@@ -23,6 +23,11 @@ from siltless.tables.lake import Lake
 
 log = logging.getLogger(__name__)
 
+# The fixed schema of Spark's binary-file source.
+_FILE_LISTING = columns(
+    path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType()
+)
+
 
 @dataclass(frozen=True)
 class UpsertCounts:
@@ -36,8 +41,8 @@ class UpsertCounts:
 class PartitionedTable:
     """A published table in plain ``column=value`` folders, created if it is absent.
 
-    Files are sorted by ``order``. ``unpublished`` columns are stored for the table's own upkeep,
-    but left out of its SQL definition.
+    With an ``order``, each partition is kept in as few sorted files as its size allows.
+    ``unpublished`` columns are stored for the table's upkeep, but left out of its SQL definition.
 
     Swapping a folder is not atomic. So rows that exist nowhere else are first written to a staging
     folder that the journal names, and a swap that was cut short is finished from there.
@@ -118,11 +123,18 @@ class PartitionedTable:
             log.info("%s %s: %s", self.name, dict(zip(self.by, partition)), counts)
         return report
 
+    def add_columns(self, wanted: StructType) -> None:
+        """Add those of ``wanted`` that the table lacks. Stored rows stay, and are null in them."""
+        catalog.add_columns(self.spark, self.name, wanted)
+        added = [field for field in wanted if field.name not in self._stored_schema.names]
+        self._stored_schema = combine(self._stored_schema, StructType(added))
+
     def file_stats(self) -> DataFrame:
-        """Per partition, the number of data ``files`` and their size in ``bytes``."""
-        files = self.read().select(*self.by, "_metadata.file_name", "_metadata.file_size")
-        totals = [F.count("*").alias("files"), F.sum("file_size").alias("bytes")]
-        return files.distinct().groupBy(*self.by).agg(*totals)
+        """Per partition, the number of data ``files`` and their ``bytes``; no file is opened."""
+        by = StructType([self._stored_schema[name] for name in self.by])
+        files = self.spark.read.schema(combine(_FILE_LISTING, by)).load(self.path, "binaryFile")
+        totals = [F.count("*").alias("files"), F.sum("length").alias("bytes")]
+        return files.groupBy(*self.by).agg(*totals)
 
     def compact(self) -> list[Partition]:
         """Rewrite, and return, the partitions that have at least twice the files they need."""
@@ -139,7 +151,9 @@ class PartitionedTable:
         return parquet.stored_partitions(self.spark, self.path, self.by, partitions)
 
     def _files_for(self, counts: Mapping[Partition, int]) -> dict[Partition, int]:
-        return parquet.plan_files(counts, limits.FILE_ROWS.get(self.spark))
+        if self._order:
+            return parquet.plan_files(counts, limits.FILE_ROWS.get(self.spark))
+        return parquet.plan_balanced_files(self.spark, counts)
 
     def _write(self, rows: DataFrame, files: Mapping[Partition, int]) -> None:
         if files:

@@ -78,10 +78,12 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The versions that can be read, oldest first."""
-        return [
-            Version(number, datetime.fromisoformat(time), base, tuple(changes))
-            for number, time, base, changes in self._journal.load().get("versions", [])
-        ]
+        state = self._journal.load()
+        versions, changes = [], ()
+        for number, time, *added in state.get("versions", []):
+            changes += tuple(added)
+            versions.append(Version(number, datetime.fromisoformat(time), state["base"], changes))
+        return versions
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of one version; by default the newest."""
@@ -236,5 +238,10 @@ class VersionedTable:
         return names
 
     def _save(self, versions: Sequence[Version]) -> None:
-        entries = [[one.number, one.time.isoformat(), one.base, one.changes] for one in versions]
-        self._journal.save({"versions": entries})
+        """Versions share one base and only ever add changes, so each is saved as what it added."""
+        inherited = [0, *(len(version.changes) for version in versions)]
+        entries = [
+            [version.number, version.time.isoformat(), *version.changes[known:]]
+            for version, known in zip(versions, inherited)
+        ]
+        self._journal.save({"base": versions[0].base, "versions": entries})

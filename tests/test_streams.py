@@ -1,6 +1,5 @@
 """Streams give the same table however their input is ordered, batched, stopped and repeated."""
 
-import time
 from random import Random
 
 import pyarrow.parquet as pq
@@ -18,7 +17,7 @@ from siltless.streaming.stations import (
     OccupancyStream,
 )
 from siltless.streaming.transactions import DriftAlerts, FileStream, MergeStream
-from tests.helpers import Stopped, as_arrow, assert_same_rows, read_rows
+from tests.helpers import Stopped, as_arrow, assert_same_rows, read_rows, specified
 
 # Per query: its job, the table that is streamed, and the tables that the job starts from.
 JOBS = {
@@ -39,6 +38,17 @@ def deliver(folder, table, rows):
     pq.write_table(as_arrow(table, rows), target / f"{len(list(target.iterdir()))}.parquet")
 
 
+def unusable_input(name, data_dir):
+    counted = {
+        "station_history_stream": ("snapshot_sizes", "verdict <> 'accepted'"),
+        "transactions_merge_stream": ("validated_records", "origin = 'update' AND id IS NULL"),
+    }
+    if name not in counted:
+        return 0
+    source, condition = counted[name]
+    return len(specified(data_dir, source, f"SELECT * FROM result WHERE {condition}"))
+
+
 def stop_before_progress_is_saved(job):
     apply = job.apply
 
@@ -70,8 +80,10 @@ def test_shuffled_batches_with_restarts_equal_one_batch(spark, lake, awkward_dir
     with pytest.raises(StreamingQueryException, match="Stopped"):
         stop_before_progress_is_saved(new_run()).catch_up(stream())
     deliver(tmp_path, table, rows[2::3])
+    last_run = new_run()
 
-    assert_same_rows(new_run().catch_up(stream()), QUERIES[name](spark, awkward_dir))
+    assert_same_rows(last_run.catch_up(stream()), QUERIES[name](spark, awkward_dir))
+    assert sum(last_run.rejections().values()) == unusable_input(name, awkward_dir)
 
 
 def test_refused_files_are_set_aside(spark, lake, awkward_dir):
@@ -92,7 +104,6 @@ def test_a_running_stream_picks_up_what_arrives_and_keeps_it_raw(spark, lake, aw
     try:
         query.processAllAvailable()
         assert job.bronze.read().count() == 100
-        time.sleep(0.1)
         deliver(tmp_path, "company_changes", changes[100:])
         query.processAllAvailable()
     finally:
