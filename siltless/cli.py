@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import logging
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -25,8 +24,7 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    root = args.lake if ":/" in args.lake else os.path.abspath(args.lake)
-    return Lake(_session(args), root, args.schema)
+    return Lake(_session(args), args.lake, args.schema)
 
 
 def _transactions(args: argparse.Namespace) -> None:

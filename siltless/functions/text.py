@@ -21,7 +21,7 @@ def strip(text: Column) -> Column:
 
 
 def is_unpadded(column: str) -> Column:
-    """Whether the first and last byte are visible ASCII. Far cheaper than finding out by ``strip``."""
+    """Whether the first and last byte are visible ASCII, which spares the far slower ``strip``."""
     last_byte = f"substring(CAST(`{column}` AS BINARY), -1)"
     return F.expr(f"`{column}` >= '!' AND `{column}` < '~' AND {last_byte} BETWEEN X'21' AND X'7E'")
 

@@ -1,12 +1,15 @@
-"""Graph algorithms whose number of passes grows with the logarithm of the longest chain."""
+"""Graph algorithms whose number of passes grows with the logarithm of the longest chain.
+
+Each pass is written to a scratch table, which cuts the lineage and keeps size estimates real.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltless.operators.joins import Lookup, lookup_join
-from siltless.runtime.scratch import Store, checkpoint, scratch_tables
+from siltless.operators.joins import Lookup, lookup_join, size_in_bytes
+from siltless.runtime.scratch import checkpoint, scratch_tables
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -16,38 +19,29 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     nulls. Every node keeps jumping to its ancestor's ancestor; once a pass brings no further node
     to a root, the rest can never reach one.
     """
+    known = Lookup.of(nodes.select("node", F.lit(1)).toDF("parent", "step"), ["parent"])
+    paths = lookup_join(nodes, known).select(
+        "node",
+        F.nvl2("step", "parent", "node").alias("ancestor"),
+        F.zeroifnull("step").cast("bigint").alias("depth"),
+        F.isnull("step").alias("at_root"),
+    )
+    at_root = F.col("at_root")
     with scratch_tables(nodes.sparkSession) as store:
-        known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
-        paths = lookup_join(nodes, Lookup.of(known, ["parent"])).select(
-            "node",
-            F.when(F.col("known"), F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
-            F.isnotnull("known").cast("bigint").alias("depth"),
-            F.isnull("known").alias("at_root"),
-        )
-        open_before = None
-        while True:
-            onward = paths.toDF("via", "next_ancestor", "next_depth", "next_at_root")
-            jumps = Lookup.of(onward, ["via"], store=store)
-            paths = jumps.rows.toDF(*paths.columns)
-            still_open = paths.where("NOT at_root").count()
-            if still_open in (0, open_before):
-                break
-            open_before = still_open
-            paths = _jump(paths, jumps)
-        at_root = F.col("at_root")
-        return checkpoint(
-            paths.select(
-                "node",
-                F.when(at_root, F.col("ancestor")).alias("root"),
-                F.when(at_root, F.col("depth")).alias("depth"),
-            )
-        )
-
-
-def _jump(paths: DataFrame, jumps: Lookup) -> DataFrame:
+        paths = store(paths)
+        before, unfinished = None, paths.where(~at_root).count()
+        while unfinished not in (0, before):
+            paths = store(_jump(paths))
+            before, unfinished = unfinished, paths.where(~at_root).count()
+        results = [F.when(at_root, F.col(name)) for name in ("ancestor", "depth")]
+        return checkpoint(paths.select("node", *results).toDF("node", "root", "depth"))
+
+
+def _jump(paths: DataFrame) -> DataFrame:
     """Extend each unfinished path by the path of its ancestor."""
+    onward = paths.toDF("via", "next_ancestor", "next_depth", "next_at_root")
     asking = paths.withColumn("via", F.when(~F.col("at_root"), F.col("ancestor")))
-    return lookup_join(asking, jumps, sparse=True).select(
+    return lookup_join(asking, Lookup(onward, ["via"], size_in_bytes(paths)), sparse=True).select(
         "node",
         F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
         (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
@@ -59,13 +53,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges ``(a, b)`` to the least node of its ``component``.
 
     That least node itself has no row. This is the alternating large-star and small-star algorithm
-    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never makes the
-    edge list longer.
+    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Neither step makes
+    the edge list longer, so its size also bounds the lookups that a pass derives from it.
     """
     with scratch_tables(edges.sparkSession) as store:
         links = store(_downward(edges))
         while not _only_stars(links):
-            links = store(_small_star(_large_star(links)))
+            size = size_in_bytes(links)
+            links = store(_small_star(_large_star(links, size), size))
         return checkpoint(links.toDF("node", "component"))
 
 
@@ -75,22 +70,22 @@ def _downward(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _least_neighbour(links: DataFrame, key: str) -> Lookup:
-    least = links.groupBy("a").agg(F.min("b"))
-    return Lookup.of(least.toDF(key, "least"), [key])
+def _with_least_neighbour(links: DataFrame, end: str, size: int) -> DataFrame:
+    """Add ``least``, the least of the lesser neighbours of each link's ``end``."""
+    least = links.groupBy("a").agg(F.min("b")).toDF(end, "least")
+    return lookup_join(links, Lookup(least, [end], size))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, size: int) -> DataFrame:
     """Hand every node's greater neighbours to its least neighbour."""
-    moved = lookup_join(links, _least_neighbour(links, "b"))
-    return moved.select("a", F.coalesce("least", "b").alias("b"))
+    return _with_least_neighbour(links, "b", size).select("a", F.coalesce("least", "b").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, size: int) -> DataFrame:
     """Hand every node's lesser neighbours to the least of them."""
-    moved = lookup_join(links, _least_neighbour(links, "a"))
     greater = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return moved.select(greater.alias("a"), F.col("least").alias("b")).distinct()
+    moved = _with_least_neighbour(links, "a", size).select(greater, "least")
+    return moved.toDF("a", "b").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from siltless.operators.skew import salt
 from siltless.runtime import limits
-from siltless.runtime.scratch import Store, checkpoint
+from siltless.runtime.scratch import checkpoint
 
 # At most this many keys are salted, which bounds their broadcast at a few hundred kilobytes.
 # Any other key holds less than one part in this many of the rows, and is joined as it is.
@@ -22,27 +22,22 @@ MOST_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key that has been computed once and measured.
+    """A table with one row per key, and its measured size.
 
     ``weight`` may name a column that tells how many rows will ask for each key. It spares a large
     join the pass that would otherwise count them.
     """
 
     rows: DataFrame
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     size_bytes: int
     weight: str | None = None
 
     @classmethod
-    def of(
-        cls,
-        df: DataFrame,
-        keys: Sequence[str],
-        weight: str | None = None,
-        store: Store = checkpoint,
-    ) -> Lookup:
-        stored = store(df)
-        return cls(stored, tuple(keys), _size_bytes(stored), weight)
+    def of(cls, df: DataFrame, keys: Sequence[str], weight: str | None = None) -> Lookup:
+        """Compute ``df`` once, now, and measure it."""
+        stored = checkpoint(df)
+        return cls(stored, keys, size_in_bytes(stored), weight)
 
 
 def lookup_join(rows: DataFrame, lookup: Lookup, sparse: bool = False) -> DataFrame:
@@ -65,7 +60,7 @@ def lookup_join(rows: DataFrame, lookup: Lookup, sparse: bool = False) -> DataFr
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored frame and mark it with the join strategy that its size allows."""
-    return _with_strategy(stored, _size_bytes(stored))
+    return _with_strategy(stored, size_in_bytes(stored))
 
 
 def _with_strategy(side: DataFrame, size_bytes: int) -> DataFrame:
@@ -74,7 +69,8 @@ def _with_strategy(side: DataFrame, size_bytes: int) -> DataFrame:
     fits = limits.BROADCAST_BYTES.get(spark)
     if size_bytes <= fits:
         return F.broadcast(side)
-    return side.hint("shuffle_hash" if size_bytes <= fits * limits.shuffle_tasks(spark) else "merge")
+    share_fits = size_bytes <= fits * limits.shuffle_tasks(spark)
+    return side.hint("shuffle_hash" if share_fits else "merge")
 
 
 def _has_key(lookup: Lookup) -> Column:
@@ -113,7 +109,7 @@ def _hot_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
     )
 
 
-def _size_bytes(df: DataFrame) -> int:
+def size_in_bytes(df: DataFrame) -> int:
     """What the rows take in memory: a word per column, plus their texts."""
     terms = [f"{8 * (len(df.columns) + 1)}L"]
     for field in df.schema:

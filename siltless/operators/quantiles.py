@@ -17,7 +17,7 @@ from siltless.runtime.scratch import checkpoint
 
 
 def distribution(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per key and value, with its ``frequency``, ``at_or_below`` and the key's ``total``."""
+    """One row per key and value: its ``frequency``, ``at_or_below`` and the key's ``total``."""
     counts = checkpoint(df.groupBy(*keys, value).agg(F.count("*").alias("frequency")))
     ordered = Sequences.of(counts, keys, [value])
     return ordered.running_total("at_or_below", "frequency").total("total", "frequency").rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltless.operators.cleaning import drop_null_keys
 from siltless.operators.joins import Lookup, lookup_join
 
-# A repair entry reads: where column ``fills`` is null and the other is ``lookup_key``, use ``partner``.
+# An entry reads: where column ``fills`` is null and the other is ``lookup_key``, use ``partner``.
 ENTRY_KEY = ("fills", "lookup_key")
 
 

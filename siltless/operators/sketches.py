@@ -35,7 +35,7 @@ def _distinct_estimate(sketches: Column | str) -> Column:
 
 
 def approx_distinct_by_column(df: DataFrame) -> DataFrame:
-    """Per column, the exact ``filled_count`` and an estimate, ``approx_distinct``, of its values."""
+    """Per column, the exact ``filled_count`` and the estimated ``approx_distinct`` values."""
     summaries = [
         F.struct(F.count(name).alias("filled"), _distinct_sketch(name).alias("sketch")).alias(name)
         for name in df.columns

@@ -34,10 +34,19 @@ def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
     return total is not None and largest > max(limits.HOT_KEY_ROWS.get(spark), total / tasks)
 
 
-def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Spread a scan whose splits would leave most cores idle; leave a larger one alone.
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
-    Text compresses so well that a few splits can hold minutes of parsing.
+
+def spread_rows(scan: DataFrame) -> DataFrame:
+    """Give a scan with few splits as many tasks as its size warrants; leave a larger one alone."""
+    return scan.hint("rebalance") if _leaves_cores_idle(scan) else scan
+
+
+def spread_documents(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan with few splits over all cores by its unique ``key``; leave a larger one alone.
+
+    Documents compress so well that their size says little about the work of parsing them.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if _leaves_cores_idle(scan) else scan

@@ -18,7 +18,7 @@ def with_next_within(
     prefer: str,
     values: Sequence[str] = (),
 ) -> DataFrame:
-    """Add struct ``next``: ``time`` and ``values`` of the key's next row, if at most ``reach`` away.
+    """Add struct ``next``: ``time`` and ``values`` of the key's next row, if within ``reach``.
 
     ``time`` and ``reach`` are in microseconds. Of rows with equal time, only the greatest by
     ``prefer`` is kept. Rows early in a day are also lent to the day before, which is how a single

@@ -39,7 +39,8 @@ class CurrentCompanies:
     def apply(self, changes: DataFrame) -> MergeCounts:
         """Apply captured changes, in any order and any number of times."""
         is_deleted = (F.col("op") == DELETE).alias("is_deleted")
-        return self.table.merge(changes.select("company_id", "after_row.*", "change_id", is_deleted))
+        states = changes.select("company_id", "after_row.*", "change_id", is_deleted)
+        return self.table.merge(states)
 
     def read(self) -> DataFrame:
         return self.table.read().where(~F.col("is_deleted")).select(*CURRENT.names)

@@ -79,8 +79,8 @@ def sector_revenue_as_of(
         .groupBy("company_id", F.col("created_at").alias("day"))
         .agg(F.count("*").alias("paid_count"), F.sum("amount").alias("paid_amount"))
     )
-    exists = F.col("op") != DELETE
-    traits = [F.when(exists, F.col(f"after_row.{name}")).alias(name) for name in ("sector", "territory")]
+    image = F.when(F.col("op") != DELETE, F.col("after_row"))
+    traits = [image[name].alias(name) for name in ("sector", "territory")]
     states = (
         _events(companies, changes)
         .groupBy("company_id", F.date_add(F.to_date("changed_at"), 1).alias("day"))

@@ -80,8 +80,9 @@ def identity_components(export: DataFrame) -> DataFrame:
     components = Lookup.of(graphs.connected_components(edges), ["node"])
 
     names = anchors.rows.select(F.lit("name"), "name", "node")
-    ids = links.select(F.lit("company_id"), "company_id", F.col("company_id").alias("node")).distinct()
-    nodes = lookup_join(names.union(ids).toDF("node_type", "node_value", "node"), components).select(
+    ids = links.select(F.lit("company_id"), "company_id", F.col("company_id").alias("node"))
+    anchored = names.union(ids.distinct()).toDF("node_type", "node_value", "node")
+    nodes = lookup_join(anchored, components).select(
         "node_type", "node_value", F.coalesce("component", "node").alias("component_id")
     )
     sizes = nodes.groupBy("component_id").agg(
@@ -98,7 +99,8 @@ def group_rollup(companies: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     ownership = companies.select("company_id", "parent_company_id").toDF("node", "parent")
     roots = graphs.find_roots(ownership).toDF("company_id", "root_company_id", "depth")
-    collected = transactions.where(rules.is_paid()).groupBy("company_id").agg(F.sum("amount").alias("paid"))
+    paid = transactions.where(rules.is_paid())
+    collected = paid.groupBy("company_id").agg(F.sum("amount").alias("paid"))
     members = checkpoint(
         roots.join(collected, "company_id", "left").select(
             "company_id",

@@ -1,6 +1,6 @@
 -- uses: validated_records
 WITH sole_bearers AS (
-    SELECT name, any_value(company_id) AS company_id FROM companies GROUP BY name HAVING count(*) = 1
+    SELECT name, min(company_id) AS company_id FROM companies GROUP BY name HAVING count(*) = 1
 )
 SELECT id, coalesce(r.name, c.name) AS name, coalesce(r.company_id, s.company_id) AS company_id,
     amount, status, created_at, paid_at,

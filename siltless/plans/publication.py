@@ -13,7 +13,7 @@ from siltless.tables.lake import Lake
 
 
 def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the transaction master and the station history, each in its own schema, and list them."""
+    """Publish the master table and the station history, each in its own schema, and list them."""
     payments, stations = Lake.temporary(spark), Lake.temporary(spark)
     export = read_input(spark, data_dir, "raw_transactions")
     snapshots = read_input(spark, data_dir, "station_snapshots")

@@ -43,7 +43,7 @@ def _occupancies(history: DataFrame) -> DataFrame:
 
 
 def _spans(history: DataFrame) -> DataFrame:
-    """Each reading, valid from ``start`` to ``end`` (microseconds), with the ``next`` if it is near."""
+    """Each reading, valid from ``start`` to ``end`` (microseconds), with the ``next`` if near."""
     timed = _counts(history).withColumn("start", to_micros("last_reported"))
     linked = with_next_within(timed, ["station_id"], "start", VALIDITY, "dt", ["bikes"])
     return linked.withColumn("end", F.coalesce("next.start", F.col("start") + VALIDITY))
@@ -88,7 +88,7 @@ def hourly_availability(history: DataFrame) -> DataFrame:
 
 
 def network_timeline(history: DataFrame, step: int = 10 * MINUTE) -> DataFrame:
-    """The whole network's bikes, docks and empty or full stations at every ``step`` of the clock."""
+    """The network's bikes, docks and empty or full stations at every ``step`` of the clock."""
     first_mark = floor_to(F.col("start") + (step - 1), step)
     return (
         _spans(history)

@@ -58,9 +58,9 @@ def _features() -> Column:
         return F.sum(own).over(slot) - own
 
     hours = over_other_training_hours(F.lit(1))
-    usual_change = over_other_training_hours(F.col("change"))
-    to_usual_level = over_other_training_hours(F.col("actual_bikes")) - hours * F.col("previous_bikes")
-    return F.array(usual_change / (hours + SMOOTHING), to_usual_level / (hours + SMOOTHING))
+    changes = over_other_training_hours(F.col("change"))
+    distances = over_other_training_hours(F.col("actual_bikes")) - hours * F.col("previous_bikes")
+    return F.array(changes / (hours + SMOOTHING), distances / (hours + SMOOTHING))
 
 
 def _rmse(prediction: str) -> Column:

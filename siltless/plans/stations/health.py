@@ -37,7 +37,7 @@ def field_drift(snapshots: DataFrame) -> DataFrame:
 
 
 def feed_gaps(snapshots: DataFrame, longest_pause: int = 900) -> DataFrame:
-    """Pauses of more than ``longest_pause`` seconds in a feed, and the failed fetches inside each."""
+    """A feed's pauses of more than ``longest_pause`` seconds, and the failed fetches in each."""
     accepted = F.col("verdict") == feed.ACCEPTED
     moment = F.when(accepted, from_epoch(F.col("last_updated"))).otherwise(F.col("fetched_at"))
     moments = (

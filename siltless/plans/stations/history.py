@@ -46,9 +46,9 @@ def daily_history(lake: Lake) -> PartitionedTable:
 
 
 def hourly_history(lake: Lake) -> PartitionedTable:
-    """A history partitioned by day and hour, for feeds whose days are too large to keep rewriting."""
-    schema = combine(STATION_HISTORY, columns(hr=INT))
-    return PartitionedTable(lake, "station_status_hourly", schema, ["dt", "hr"], READING_KEY, FETCH_ORDER)
+    """A history partitioned by day and hour, for days that are too large to keep rewriting."""
+    name, schema = f"{HISTORY_TABLE}_hourly", combine(STATION_HISTORY, columns(hr=INT))
+    return PartitionedTable(lake, name, schema, ["dt", "hr"], READING_KEY, FETCH_ORDER)
 
 
 def ingest(table: PartitionedTable, snapshots: DataFrame, strict: bool = False) -> IngestReport:
@@ -87,7 +87,7 @@ def upsert_row_counts(stored: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def compact_history(table: PartitionedTable) -> DataFrame:
-    """Compact a history table; per partition, report its contents and its files before and after."""
+    """Compact a history table; report each partition's contents and its files before and after."""
     before = checkpoint(table.file_stats().select(*table.by, F.col("files").alias("files_before")))
     table.compact()
     after = table.file_stats().select(*table.by, F.col("files").alias("files_after"))

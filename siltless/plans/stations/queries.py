@@ -35,7 +35,7 @@ def station_reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole station job: ingest all snapshots into a new history, and return it as published."""
+    """The whole station job: ingest all snapshots into a new history and return it as published."""
     table = history.daily_history(Lake.temporary(spark))
     history.ingest(table, _snapshots(spark, data_dir))
     return table.read()
@@ -80,7 +80,7 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_polling_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct readings each feed's daily fetches bring, to judge the cadence."""
+    """How many distinct readings each feed's daily fetches bring in."""
     return health.polling_yield(_snapshots(spark, data_dir))
 
 
@@ -130,5 +130,5 @@ def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_availability_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
-    """Train on the archive before ``cutoff`` and predict each later hour from the hour before it."""
+    """Train on the archive before ``cutoff`` and predict each later hour from the hour before."""
     return forecast.backtest(_archive(spark, data_dir), cutoff).predictions

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltless.functions.times import calendar_epoch, from_epoch
 from siltless.functions.variants import as_strict_integer
 from siltless.operators import cleaning
-from siltless.operators.skew import use_all_cores
+from siltless.operators.skew import spread_documents
 from siltless.schemas import INT, LONG, STATION_FIELDS, STATION_HISTORY, columns, combine
 from siltless.sources.json import extract_json
 
@@ -33,7 +33,7 @@ _KNOWN_FIELDS = "struct<" + ", ".join(f"{name} variant" for name in STATION_FIEL
 
 
 def parse_snapshots(snapshots: DataFrame, station_type: str = _KNOWN_FIELDS) -> DataFrame:
-    """Replace each payload by its ``last_updated``, ``stations``, ``station_count`` and ``verdict``."""
+    """Replace each payload by ``last_updated``, ``stations``, ``station_count`` and ``verdict``."""
     parts = {
         "last_updated": ("last_updated", "variant"),
         "stations": ("data.stations", f"array<{station_type}>"),
@@ -45,7 +45,7 @@ def parse_snapshots(snapshots: DataFrame, station_type: str = _KNOWN_FIELDS) ->
         .otherwise(ACCEPTED)
     )
     return (
-        extract_json(use_all_cores(snapshots, "snapshot_id"), "payload", parts)
+        extract_json(spread_documents(snapshots, "snapshot_id"), "payload", parts)
         .withColumn("last_updated", calendar_epoch(as_strict_integer(F.col("last_updated"))))
         .withColumn("station_count", F.zeroifnull(F.array_size("stations")))
         .withColumn("verdict", verdict)
@@ -72,7 +72,7 @@ def flatten_stations(parsed: DataFrame) -> DataFrame:
 
 
 def type_stations(flat: DataFrame) -> DataFrame:
-    """Unpack each ``station``, with null for absent or unconvertible fields, and name its ``defect``."""
+    """Unpack each ``station``, nulling what cannot be converted, and name its ``defect`` if any."""
     defect = (
         F.when(F.isnull("station_id"), "no_station_id")
         .when(F.isnull("last_reported"), "no_last_reported")

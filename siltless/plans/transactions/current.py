@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,15 @@ from siltless.plans.transactions import rules
 from siltless.plans.transactions.daily import DAILY_AGGREGATES, daily_aggregates
 from siltless.plans.transactions.intervals import days_of
 from siltless.runtime.scratch import checkpoint
-from siltless.schemas import LONG, TIME, TRANSACTIONS, columns, combine
-from siltless.sources.parquet import sink_parquet_overwrite
+from siltless.schemas import DATE, DOUBLE, LONG, TIME, TRANSACTIONS, columns, combine
+from siltless.sources.parquet import empty_frame, sink_parquet_overwrite
 from siltless.tables.journal import Journal
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
-from siltless.tables.versioned import MergeCounts, VersionedTable
+from siltless.tables.versioned import MergeCounts, Version, VersionedTable
 
 CURRENT = combine(TRANSACTIONS, columns(updated_at=TIME, record_id=LONG))
+VERSION_SUMMARY = columns(version_date=DATE, row_count=LONG, updated_rows=LONG, amount_sum=DOUBLE)
 
 # Among updates of one id the greatest by these wins. Exported rows have neither, and so lose.
 UPDATE_ORDER = ("updated_at", "record_id")
@@ -72,19 +74,16 @@ class CurrentTransactions:
     def summarize_daily_versions(self) -> DataFrame:
         """For each kept version of ``merge_daily``: its day, ids, updated ids and total amount."""
 
-        def summary(number: int | None, day: datetime) -> DataFrame:
-            return self.table.read(number).agg(
-                F.to_date(time_literal(day)).alias("version_date"),
-                F.count("*").alias("row_count"),
-                F.count("record_id").alias("updated_rows"),
-                sum_or_zero("amount").alias("amount_sum"),
+        def summary(version: Version) -> DataFrame:
+            return self.table.read(version.number).agg(
+                F.date_sub(F.to_date(time_literal(version.time)), 1),
+                F.count("*"),
+                F.count("record_id"),
+                sum_or_zero("amount"),
             )
 
-        summaries = summary(None, datetime.max).limit(0)
-        for version in self.table.versions():
-            if version.number:
-                summaries = summaries.union(summary(version.number, version.time - timedelta.resolution))
-        return summaries
+        summaries = [summary(version) for version in self.table.versions() if version.number > 0]
+        return reduce(DataFrame.union, summaries, empty_frame(self.table.spark, VERSION_SUMMARY))
 
     def _clean(self, updates: DataFrame) -> DataFrame:
         if self._merchants is None:
@@ -123,13 +122,13 @@ class DailyGold:
         self._table.overwrite(aggregates, covering=[(day,) for day in days])
         self._journal.save({"version": kept[-1]})
 
-    def _touched_days(self, since: int) -> list:
+    def _touched_days(self, since: int) -> list[date | None]:
         entered = self._source.changed_since(since)
         left = self._source.read(since).join(entered.select("id"), "id", "left_semi")
         return _distinct_days(entered.unionByName(left))
 
 
-def _distinct_days(rows: DataFrame) -> list:
+def _distinct_days(rows: DataFrame) -> list[date | None]:
     return [day for (day,) in rows.select("created_at").distinct().collect()]
 
 

@@ -13,7 +13,7 @@ from siltless.functions.csv_text import split_fields, split_records
 from siltless.functions.text import null_if_in, strip
 from siltless.operators.columns import aggregate_as_rows
 from siltless.operators.joins import Lookup, lookup_join
-from siltless.operators.skew import use_all_cores
+from siltless.operators.skew import spread_documents
 from siltless.plans.transactions import rules
 from siltless.runtime.scratch import checkpoint
 from siltless.schemas import INT, LONG, RAW_TRANSACTIONS, TEXT, columns, combine
@@ -42,7 +42,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     table = F.transform(split_records(F.coalesce("content", F.lit(""))), split_fields)
     return (
-        use_all_cores(files, "file_id")
+        spread_documents(files, "file_id")
         .withColumn("table", table)
         .withColumn("header", F.transform(F.get("table", 0), strip))
         .withColumn("records", F.slice("table", 2, F.size("table")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def between_days(rows: DataFrame, time: str, first: date, last: date) -> DataFra
 
 
 def split_by_number(rows: DataFrame, number: str, parts: int) -> dict[int, DataFrame]:
-    """Divide rows into at most ``parts`` equal ranges of an integer column, each under its start."""
+    """Divide rows into at most ``parts`` equal ranges of an integer column, keyed by start."""
     lowest, highest = rows.agg(F.min(number), F.max(number)).first()
     if lowest is None:
         return {}

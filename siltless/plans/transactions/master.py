@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from siltless.operators.skew import use_all_cores
+from siltless.operators.skew import spread_rows
 from siltless.plans.transactions import daily, rules
 from siltless.runtime.scratch import scratch_tables
 from siltless.sources.csv import land_raw_csv, scan_csv_strings
@@ -39,7 +39,7 @@ def landing_folder(lake: Lake) -> str:
 
 def land_export(lake: Lake, export: DataFrame) -> None:
     """Replace the landed CSV. An export that lacks a column is refused before that."""
-    land_raw_csv(use_all_cores(export.select(*rules.COLUMNS)), landing_folder(lake))
+    land_raw_csv(spread_rows(export.select(*rules.COLUMNS)), landing_folder(lake))
 
 
 def read_landed(lake: Lake) -> DataFrame:

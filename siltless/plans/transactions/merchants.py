@@ -17,7 +17,7 @@ QUANTILE_ACCURACY = 5_000
 
 
 def monthly_statement(transactions: DataFrame) -> DataFrame:
-    """Per company and month: collected, reversed, unpaid and unknown money, and all collected so far."""
+    """Per company and month: the money by what became of it, and all that was collected so far."""
     statuses = {
         "paid_amount": [rules.PAID],
         "reversed_amount": rules.REVERSED_STATUSES,
@@ -38,7 +38,7 @@ def monthly_statement(transactions: DataFrame) -> DataFrame:
 
 
 def payment_delay_profile(transactions: DataFrame) -> DataFrame:
-    """Per company, the days from creation to payment: mean, exact median, 90th percentile, maximum."""
+    """Per company, the days from creation to payment: mean, exact quantiles and maximum."""
     delays = transactions.select("company_id", F.datediff("paid_at", "created_at").alias("days"))
     days = F.col("days")
     return (
@@ -126,7 +126,8 @@ def segments(transactions: DataFrame, count: int = 5) -> DataFrame:
         "mean_delay_days": F.datediff("paid_at", "created_at"),
     }
     means = [F.zeroifnull(F.avg(value)).alias(name) for name, value in features.items()]
-    companies = checkpoint(drop_null_keys(transactions, ["company_id"]).groupBy("company_id").agg(*means))
+    attributed = drop_null_keys(transactions, ["company_id"])
+    companies = checkpoint(attributed.groupBy("company_id").agg(*means))
     spreads = companies.agg(*(F.stddev_pop(name) for name in features)).first()
     noise = 10**-clustering.DECIMALS
     scaled = [

@@ -67,7 +67,8 @@ def amount_summary(raw: DataFrame) -> DataFrame:
     """One row: the amounts of each kind, and the exact upper quantiles of the valid ones."""
     kind = F.col("kind")
     valid_amount = F.when(kind == "valid", F.col("number")).alias("amount")
-    amounts = quantiles.distribution(_with_amount_kind(raw).select(kind, valid_amount), ["kind"], "amount")
+    judged = _with_amount_kind(raw).select(kind, valid_amount)
+    amounts = quantiles.distribution(judged, ["kind"], "amount")
     kinds = ("null", "outlier", "negative", "valid", "unparsed")
     return amounts.agg(
         *(sum_or_zero("frequency", kind == name).alias(f"{name}_rows") for name in kinds),

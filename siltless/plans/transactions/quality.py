@@ -18,7 +18,7 @@ from siltless.plans.transactions import rules
 from siltless.plans.transactions.layers import SILVER_TABLE
 from siltless.runtime.scratch import checkpoint
 from siltless.runtime.threads import concurrently
-from siltless.schemas import LONG, RAW_TRANSACTIONS, TEXT, columns, combine
+from siltless.schemas import RAW_TRANSACTIONS, TEXT, columns, combine
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 
@@ -105,7 +105,7 @@ def load_with_quarantine(lake: Lake, raw: DataFrame, load: str) -> DataFrame:
 
 
 def delivery_metrics(updates: DataFrame, tolerance: Fraction = Fraction(1, 10)) -> DataFrame:
-    """Per delivery, the bad values of each required field; it passes if none exceeds ``tolerance``."""
+    """Per delivery, the bad values of each field; it passes if no share exceeds ``tolerance``."""
     defects = {
         "bad_id": ~rules.is_valid_id("id"),
         "bad_name": F.isnull("name"),
@@ -114,7 +114,8 @@ def delivery_metrics(updates: DataFrame, tolerance: Fraction = Fraction(1, 10))
         "bad_status": F.col("status") == rules.UNKNOWN_STATUS,
         "bad_created_at": F.isnull("created_at"),
     }
-    passed = F.greatest(*defects) * tolerance.denominator <= F.col("row_count") * tolerance.numerator
+    worst = F.greatest(*defects)
+    passed = worst * tolerance.denominator <= F.col("row_count") * tolerance.numerator
     return (
         rules.validate_values(rules.type_columns(updates))
         .groupBy("batch_id")
@@ -166,18 +167,19 @@ def status_share_drift(updates: DataFrame, limit: Fraction = Fraction(1, 20)) ->
         .running_total("status_so_far", "row_count")
         .running_total("all_so_far", "batch_rows")
     )
-    wide = "decimal(18, 0)"
-    rows, batch_rows = F.col("row_count").cast(wide), F.col("batch_rows").cast(wide)
-    earlier = (F.col("status_so_far") - F.col("row_count")).cast(LONG)
-    all_earlier = (F.col("all_so_far") - F.col("batch_rows")).cast(LONG)
+    # The shares are cross-multiplied, in decimals because the products can pass 64 bits.
+    rows, batch_rows = (F.col(name).cast("decimal(18, 0)") for name in ("row_count", "batch_rows"))
+    earlier = F.col("status_so_far") - F.col("row_count")
+    all_earlier = F.col("all_so_far") - F.col("batch_rows")
     distance = F.abs(rows * all_earlier - earlier * batch_rows)
+    drifted = distance * limit.denominator > batch_rows * all_earlier * limit.numerator
     return history.rows.select(
         "batch_id",
         "status",
         "row_count",
         F.try_divide("row_count", "batch_rows").alias("batch_share"),
         F.try_divide(earlier, all_earlier).alias("baseline_share"),
-        (distance * limit.denominator > batch_rows * all_earlier * limit.numerator).alias("drifted"),
+        drifted.alias("drifted"),
     )
 
 
@@ -190,7 +192,8 @@ def delivery_lateness(updates: DataFrame) -> DataFrame:
     changes = drop_null_keys(rules.validate(rules.type_columns(updates)), ["updated_at"])
     days_late = F.datediff(F.to_date("received_at"), F.to_date("updated_at")).alias("days")
     changes = checkpoint(changes.select("id", "batch_id", "updated_at", days_late))
-    earlier = Window.partitionBy("id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("id").orderBy("batch_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     known = (
         changes.groupBy("id", "batch_id")
         .agg(F.max("updated_at").alias("newest"), F.count("*").alias("rows"))

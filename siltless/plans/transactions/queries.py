@@ -79,7 +79,9 @@ def transactions_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return lake.table(master.MASTER_TABLE)
 
 
-def master_column_lineage(spark: SparkSession, data_dir: str, run_id: str = "full_load") -> DataFrame:
+def master_column_lineage(
+    spark: SparkSession, data_dir: str, run_id: str = "full_load"
+) -> DataFrame:
     """Run the batch job and record which source columns fed each published column."""
     lake = Lake.temporary(spark)
     master.run_master_job(lake, _export(spark, data_dir))
@@ -133,7 +135,8 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export and return the rows that went to quarantine, with their reasons."""
-    return quality.load_with_quarantine(Lake.temporary(spark), _export(spark, data_dir), "full_load")
+    lake = Lake.temporary(spark)
+    return quality.load_with_quarantine(lake, _export(spark, data_dir), load="full_load")
 
 
 def transactions_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +254,7 @@ def transaction_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_files_schema_evolution(
     spark: SparkSession, data_dir: str, loads: int = 2
 ) -> DataFrame:
-    """Append the files to one table in ``loads`` loads, and describe the columns it ends up with."""
+    """Append the files to one table in ``loads`` loads, and describe its resulting columns."""
     table = files.EvolvingTable(Lake.temporary(spark))
     arrivals = intervals.split_by_number(_files(spark, data_dir), "file_id", loads)
     for first_id, arrived in arrivals.items():

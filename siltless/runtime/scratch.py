@@ -14,8 +14,6 @@ from siltless.runtime.storage import new_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -45,7 +43,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that stores a frame as Parquet, readable until the block ends.
 
     Unlike a checkpoint, such a table is read column by column and tells the planner its real size.

@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path``, resolved against the file system's working folder if it is relative."""
+    system, target = _locate(spark, path)
+    return path if target.isAbsolute() else system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there. A file system that cannot tell raises instead of saying no."""
     system, target = _locate(spark, path)

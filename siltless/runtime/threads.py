@@ -1,4 +1,4 @@
-"""Submitting independent steps together, so that one uses the executors that another leaves idle."""
+"""Submitting independent steps together, so that one uses the cores that another leaves idle."""
 
 from __future__ import annotations
 

@@ -16,7 +16,8 @@ def scan_csv_strings(spark: SparkSession, path: str, multiline: bool = False) ->
     """
     # Quotes are escaped by doubling. Left unset, the second option would swallow NUL characters.
     reader = spark.read.options(escape='"', charToEscapeQuoteEscaping='"')
-    return normalize_headers(reader.csv(path, header=True, multiLine=multiline, enforceSchema=False))
+    rows = reader.csv(path, header=True, multiLine=multiline, enforceSchema=False)
+    return normalize_headers(rows)
 
 
 def land_raw_csv(export: DataFrame, folder: str) -> None:

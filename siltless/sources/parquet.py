@@ -110,7 +110,7 @@ def sink_partition_overwrite(
 
 
 def _distribute(df: DataFrame, by: Sequence[str], files: Mapping[Partition, int]) -> DataFrame:
-    """Number the planned files and deal them out to tasks, so that no two large ones share a task."""
+    """Number the planned files and deal them out to tasks in turn; hashing would pile some up."""
     spark = df.sparkSession
     entries = [
         {"_partition": dict(zip(by, partition)), "_files": count, "_first_file": first}
@@ -120,7 +120,7 @@ def _distribute(df: DataFrame, by: Sequence[str], files: Mapping[Partition, int]
     listed = F.from_json(F.lit(json.dumps(entries, default=str)), ArrayType(entry_type))
     plan = spark.range(1, numPartitions=1).select(F.inline(listed))
     tasks = max(sum(count for count in files.values() if count > 1), limits.shuffle_tasks(spark))
-    # The plan has a row per partition folder, and is broadcast from the memory that already holds it.
+    # The plan has one row per partition folder, and comes from the memory that broadcasts it.
     return (
         df.withColumn("_partition", F.struct(*by))
         .join(F.broadcast(plan), "_partition", "left")

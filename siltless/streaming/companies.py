@@ -18,8 +18,8 @@ class ChangeStream(StreamJob):
 
     def __init__(self, lake: Lake, companies: DataFrame) -> None:
         super().__init__(lake)
-        by = columns(batch=LONG)
-        self.bronze = PartitionedTable(lake, "company_change_log", combine(COMPANY_CHANGES, by), by.names)
+        by_batch = combine(COMPANY_CHANGES, columns(batch=LONG))
+        self.bronze = PartitionedTable(lake, "company_change_log", by_batch, ["batch"])
         self.dimension = CurrentCompanies(lake, self.name)
         self.dimension.seed(companies)
 

@@ -1,4 +1,4 @@
-"""Streams over a folder of input tables: each catches up in a temporary lake and returns its table."""
+"""Streams over a folder of input tables; each catches up in a temporary lake."""
 
 from __future__ import annotations
 

@@ -43,7 +43,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> Mapping[str, int] | None:
-        """Bring the stored tables up to date with one batch; return what it set aside, by reason."""
+        """Apply one batch to the stored tables; return how much it set aside, by reason."""
 
     @abstractmethod
     def read(self) -> DataFrame:

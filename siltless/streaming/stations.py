@@ -130,7 +130,7 @@ def _hourly_occupancy(unique_readings: DataFrame) -> DataFrame:
 
 
 class EmptySessionStream(StreamJob):
-    """Keeps the periods in which a station was seen without bikes, at most ``gap`` between sightings.
+    """Keeps the periods in which a station was seen without bikes at least once every ``gap``.
 
     Sightings remember the batch that first brought them, so only unseen ones extend the stored
     sessions. A session that a late sighting joins to an earlier one stays as a hidden marker.
@@ -184,5 +184,6 @@ class EmptySessionStream(StreamJob):
         return (
             self.sightings.read_partitions(days)
             .where(F.col("batch") == number)
-            .select("station_id", moment.alias("start"), moment.alias("end"), F.lit(1).alias("weight"))
+            .select("station_id", moment.alias("start"), moment.alias("end"))
+            .withColumn("weight", F.lit(1))
         )

@@ -17,14 +17,14 @@ class Journal:
     """A small JSON document that changes in one step, however the job is stopped.
 
     Each state is a new numbered file, and the highest number counts. A state can only be saved on
-    top of the one that was loaded, so a second writer fails instead of undoing the first one's work.
+    top of the one that was loaded, so a second writer fails instead of undoing the first.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
         self._number = 0
-        self._own_entry: OwnedPath | None = None
+        self._own_entries: list[OwnedPath] = []
 
     def load(self) -> dict:
         """The saved state; empty if there is none yet."""
@@ -38,10 +38,11 @@ class Journal:
             raise RuntimeError(f"Another writer has changed {self._folder}")
         name = f"{self._number + 1}.json"
         entry = storage.create_file(self._spark, self._folder, name, json.dumps(state))
-        if self._own_entry:
-            self._own_entry.remove()
         self._number += 1
-        self._own_entry = entry
+        self._own_entries.append(entry)
+        # The entry before the newest stays, for a reader that has just picked it.
+        if len(self._own_entries) > 2:
+            self._own_entries.pop(0).remove()
 
     def _latest_number(self) -> int:
         entries = map(_ENTRY.fullmatch, storage.list_names(self._spark, self._folder))

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siltless.runtime import storage
 from siltless.runtime.scratch import temporary_folder
 from siltless.sources.parquet import sink_parquet_overwrite
 from siltless.tables import catalog
 
 
-@dataclass(frozen=True)
 class Lake:
     """A folder for tables and job state, and the SQL schema under which the tables are published.
 
-    ``root`` is an absolute path or a URI. Each table may have one writer at a time.
+    Each table may have one writer at a time.
     """
 
-    spark: SparkSession
-    root: str
-    schema: str
+    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+        self.spark = spark
+        # The catalog would resolve a relative location against its warehouse instead.
+        self.root = storage.absolute(spark, root)
+        self.schema = schema
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:

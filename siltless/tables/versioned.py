@@ -43,6 +43,9 @@ class Version:
         return {self.base, *self.changes} - {None}
 
 
+_UNSEEDED = Version(0, datetime.min, base=None)
+
+
 @dataclass(frozen=True)
 class MergeCounts:
     """The rows that a merge added under new keys, and those that replaced a stored row."""
@@ -87,20 +90,14 @@ class VersionedTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of one version; by default the newest."""
-        version = self._version(number)
-        base = self._scan([version.base] if version.base else [])
-        if not version.changes:
-            return base
-        changes = self._scan(version.changes)
-        unchanged = base.join(changes.select(*self._keys), self._keys, "left_anti")
-        return self._winners(changes).unionByName(unchanged)
+        return self._rows(self._version(number))
 
     def read_as_of(self, moment: datetime) -> DataFrame:
         """The rows of the newest version whose time is not after ``moment``."""
         earlier = [version for version in self.versions() if version.time <= moment]
         if not earlier:
             raise VersionUnavailable(f"{self.path} keeps no version as old as {moment}")
-        return self.read(earlier[-1].number)
+        return self._rows(earlier[-1])
 
     def changed_since(self, number: int) -> DataFrame:
         """The current rows of the keys that were inserted or updated after version ``number``."""
@@ -129,7 +126,7 @@ class VersionedTable:
         if not ordered:
             return MergeCounts(0, 0)
         step = F.array_position(F.array(*map(time_literal, ordered)), time).cast(INT)
-        listed = F.when(step > 0, step).otherwise(F.raise_error("A row has none of the given times"))
+        listed = F.when(step > 0, step).otherwise(F.raise_error("A row's time is not listed"))
         return self._merge(rows, listed, ordered, keep_empty=True)
 
     def expire(self, keep: int) -> list[str]:
@@ -144,7 +141,7 @@ class VersionedTable:
         if len(versions) <= keep:
             return []
         oldest = versions[-keep]
-        base = self._write_base(self.read(oldest.number)) if oldest.changes else oldest.base
+        base = self._write_base(self._rows(oldest)) if oldest.changes else oldest.base
         folded = len(oldest.changes)
         kept = [replace(one, base=base, changes=one.changes[folded:]) for one in versions[-keep:]]
         self._save(kept)
@@ -159,10 +156,10 @@ class VersionedTable:
     def _merge(
         self, rows: DataFrame, step: Column, times: Sequence[datetime], keep_empty: bool
     ) -> MergeCounts:
-        versions = self.versions() or [self._version(None)]
+        versions = self.versions() or [_UNSEEDED]
         folder = new_path(self.spark, self.path)
         incoming = rows.select(*self._schema.names, step.alias("step"))
-        self._effective(incoming).write.parquet(folder.path, partitionBy="step")
+        self._effective(incoming, versions[-1]).write.parquet(folder.path, partitionBy="step")
         written = self.spark.read.schema(columns(_is_new=FLAG, step=INT)).parquet(folder.path)
         counts = written.groupBy("step", "_is_new").count().collect()
         changed = self._adopt(folder, sorted({row.step for row in counts}))
@@ -183,35 +180,44 @@ class VersionedTable:
         log.info("%s: %s", self.path, report)
         return report
 
-    def _effective(self, incoming: DataFrame) -> DataFrame:
+    def _effective(self, incoming: DataFrame, current: Version) -> DataFrame:
         """The rows that beat both the stored row of their key and its rows in earlier steps.
 
         Of the stored table, only the key and precedence columns are read.
         """
         incoming = checkpoint(dedup_keep_last(incoming, [*self._keys, "step"], self._precedence))
         stored = (
-            self.read()
+            self._rows(current)
             .join(broadcast_if_small(incoming.select(*self._keys)), self._keys, "left_semi")
             .select(*self._keys, *self._precedence, F.lit(0).alias("step"))
         )
         rank = F.struct(*self._precedence)
-        earlier = Window.partitionBy(*self._keys).orderBy("step")
+        steps = Window.partitionBy(*self._keys).orderBy("step")
         return (
             incoming.unionByName(stored, allowMissingColumns=True)
-            .withColumn("_best", F.max(rank).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_best", F.max(rank).over(steps.rowsBetween(Window.unboundedPreceding, -1)))
             .withColumn("_is_new", F.isnull("_best"))
             .where((F.col("step") > 0) & (F.col("_is_new") | (rank > F.col("_best"))))
             .drop("_best")
         )
 
     def _version(self, number: int | None) -> Version:
-        versions = self.versions() or [Version(0, datetime.min, None)]
+        versions = self.versions() or [_UNSEEDED]
         for version in reversed(versions):
             if number in (None, version.number):
                 return version
         kept = f"{versions[0].number} to {versions[-1].number}"
         raise VersionUnavailable(f"{self.path} has no version {number}; it keeps {kept}")
 
+    def _rows(self, version: Version) -> DataFrame:
+        """Only the changes are deduplicated; the base just loses the keys that they hold."""
+        base = self._scan([version.base] if version.base else [])
+        if not version.changes:
+            return base
+        changes = self._scan(version.changes)
+        unchanged = base.join(changes.select(*self._keys), self._keys, "left_anti")
+        return self._winners(changes).unionByName(unchanged)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return dedup_keep_last(rows, self._keys, self._precedence)
 

@@ -18,7 +18,7 @@ NO_VALUE = [None, "", "NULL", "null", "NaN", "nan", " NULL ", " "]
 PADDING = [" ", "\t", "\r\n", "\n", "\xa0", "\x85", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
 NOT_PADDING = ["\N{ZERO WIDTH SPACE}", "\x1f", "\x00"]
 ODD_IDS = ["a" * 39, "a" * 41, "g" * 40, "*******", "A" * 40, "a" * 40, "é" * 20, "٣" * 40]
-ODD_NAMES = ["Sh0xFF", "Sh0XFF", "N/A", 'A, "B"', "A\r\nB", "A\\", "\\\"", "#A", "é", "Ａ", "🚲"]
+ODD_NAMES = ["Sh0xFF", "Sh0XFF", "N/A", 'A, "B"', "A\r\nB", "A\\", '\\"', "#A", "é", "Ａ", "🚲"]
 ODD_AMOUNTS = (
     "0 -0 -1 5. .5 +7 1e2 1E-2 1e9 999999999.99 4e999 -4e999 inf -INF +Infinity "
     "12d 12f 0x1p3 1,000 . e5 1e 1_0 ٣ 20 20.00"
@@ -65,8 +65,9 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     export = [_transaction(random) for _ in range(900)]
     renames = [
-        {**export[0], "name": f"Chain {link // 2}", "company_id": hex_id(f"c{(link + 1) // 2 * 7 % 23}")}
-        for link in range(40)
+        {**export[0], "name": f"Chain {link}", "company_id": hex_id(f"c{(link + end) * 7 % 23}")}
+        for link in range(20)
+        for end in (0, 1)
     ]
     return {
         "raw_transactions": export + renames + export[:30] + export[:1] * 60 + [{}],
@@ -91,7 +92,8 @@ def _sometimes(random: Random, usual, odd: list, chance: float = 0.1):
 def _dirty(random: Random, usual: str, odd: list[str]) -> str | None:
     pads = PADDING + NOT_PADDING + [""] * 4
     padded = random.choice(pads) + usual + random.choice(pads)
-    return random.choices([usual, padded, random.choice(NO_VALUE), random.choice(odd)], [75, 5, 7, 13])[0]
+    options = [usual, padded, random.choice(NO_VALUE), random.choice(odd)]
+    return random.choices(options, weights=[75, 5, 7, 13])[0]
 
 
 def _transaction(random: Random) -> dict:
@@ -116,11 +118,12 @@ def _updates(random: Random) -> list[dict]:
             "record_id": number,
             "batch_id": 10 * (number // 50),
             "received_at": receipts[number // 50],
-            "updated_at": random.choice([None, EVENING, midnight, midnight + timedelta(seconds=0.5)]),
+            "updated_at": random.choice([None, EVENING, midnight, midnight + timedelta(0, 0.5)]),
         }
         for number in range(300)
     ]
-    flawless = dict(zip(RAW_TRANSACTIONS.names, [hex_id(1), "New", hex_id(2), "1", "paid", DAYS[0]]))
+    values = [hex_id(1), "New", hex_id(2), "1", "paid", DAYS[0]]
+    flawless = dict(zip(RAW_TRANSACTIONS.names, values))
     return [
         *rows,
         {**flawless, "record_id": 300, "batch_id": 51, "received_at": receipts[-1]},
@@ -185,7 +188,9 @@ def _companies(random: Random) -> list[dict]:
             "company_id": hex_id(f"b{number}"),
             "name": _sometimes(random, f"Shop {number % 91}", [None, " Shop 3", ""], 0.2),
             "parent_company_id": None if parent is None else hex_id(f"b{parent}"),
-            "updated_at": random.choice([None, datetime(2020, 1, 1), datetime(2023, 7, 1), EVENING]),
+            "updated_at": random.choice(
+                [None, datetime(2020, 1, 1), datetime(2023, 7, 1), EVENING]
+            ),
         }
         for number, parent in parents.items()
     ]
@@ -227,7 +232,8 @@ def _station(random: Random) -> dict:
 def _snapshots(random: Random) -> list[dict]:
     def element(now: int):
         odd_times = [86400, -5, now * 1000, now + 90, _epoch(EVENING)]
-        fields = {**_station(random), "last_reported": _sometimes(random, now // 1500 * 1500, odd_times)}
+        fields = _station(random)
+        fields["last_reported"] = _sometimes(random, now // 1500 * 1500, odd_times)
         sent = {
             _sometimes(random, name, [name.upper()], 0.02): _sometimes(random, value, ODD_JSON)
             for name, value in fields.items()
@@ -256,7 +262,7 @@ def _archive(random: Random) -> list[dict]:
     rows = {}
     for _ in range(700):
         evening = random.choice([EVENING, datetime(2024, 3, 31, 20), datetime(2024, 4, 1, 15)])
-        offset = timedelta(minutes=10 * random.randrange(36), seconds=random.choice([0, 0, 0.5, 59]))
+        offset = timedelta(seconds=600 * random.randrange(36) + random.choice([0, 0, 0.5, 59]))
         reported = _sometimes(random, evening + offset, [datetime(1969, 12, 31, 23, 35)], 0.03)
         seen = evening + offset + timedelta(seconds=random.choice([-9.5, 60, 3600.5, 3601, 90000]))
         row = {**_station(random), "last_reported": reported, "snapshot_ts": seen}

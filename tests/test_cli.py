@@ -19,7 +19,8 @@ def run(lake, *arguments):
 
 
 def land_snapshot(folder, number, bikes):
-    station = {"station_id": 7, "num_bikes_available": bikes, "num_docks_available": 1, "last_reported": 5}
+    counts = {"num_bikes_available": bikes, "num_docks_available": 1}
+    station = {"station_id": 7, **counts, "last_reported": 5}
     file = folder / "feed_id=3" / f"{number}.json"
     file.parent.mkdir(parents=True, exist_ok=True)
     file.write_text(json.dumps({"last_updated": number, "data": {"stations": [station]}}, indent=2))

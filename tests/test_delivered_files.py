@@ -56,7 +56,8 @@ def test_audit_judges_every_file_and_finds_copies(spark, data_dir):
         long = sum(len(record) > len(header) for record in records)
         original = originals.get(file["content"]) if header else None
         originals.setdefault(file["content"], file["file_id"])
-        expected.append((file["file_id"], verdict(header, records), len(records), short, long, original))
+        counts = (len(records), short, long)
+        expected.append((file["file_id"], verdict(header, records), *counts, original))
 
     assert_same_rows(QUERIES["transaction_files_audit"](spark, data_dir), expected)
 
@@ -105,9 +106,13 @@ def test_the_stream_cleans_each_file_as_an_export_of_its_own(spark, data_dir, tm
     updates, origins = [], []
     for day, (file_id, _, records) in enumerate(accepted(data_dir), start=1):
         for number, record in enumerate(records, start=1):
-            updates.append({**record, "record_id": len(origins), "received_at": datetime.fromordinal(day)})
+            receipt = {"record_id": len(origins), "received_at": datetime.fromordinal(day)}
+            updates.append({**record, **receipt})
             origins.append((file_id, number))
-    cleaned = specified(write_tables(tmp_path, transaction_updates=updates), "transactions_interval_load")
-    expected = [(*origins[row["record_id"]], *map(row.get, rules.COLUMNS)) for row in cleaned.to_pylist()]
+    as_updates = write_tables(tmp_path, transaction_updates=updates)
+    expected = [
+        (*origins[row["record_id"]], *map(row.get, rules.COLUMNS))
+        for row in specified(as_updates, "transactions_interval_load").to_pylist()
+    ]
 
     assert_same_rows(QUERIES["transaction_files_stream"](spark, data_dir), expected)

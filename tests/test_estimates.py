@@ -1,4 +1,4 @@
-"""Sketches against exact answers, clusterings against a broad search, forecasts on held-out hours."""
+"""Sketches against exact answers, clusters against a broad search, forecasts on held-out hours."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -41,7 +41,8 @@ def test_active_companies(spark, data_dir):
 
     estimates = tuples(QUERIES["active_companies_approx"](spark, data_dir))
 
-    assert_same_rows([row[:2] for row in estimates], [(day, len(ids)) for day, ids in by_day.items()])
+    sizes = [(day, len(ids)) for day, ids in by_day.items()]
+    assert_same_rows([row[:2] for row in estimates], sizes)
     for day, _, *trailing in estimates:
         for span, estimate in zip((1, 7, 30), trailing):
             period = [ids for other, ids in by_day.items() if 0 <= (day - other).days < span]
@@ -54,7 +55,8 @@ def test_frequent_names(spark, data_dir):
 
     reported = tuples(QUERIES["frequent_names_approx"](spark, data_dir))
 
-    assert {name for name in counts if counts[name] >= 0.005 * total} <= {row[0] for row in reported}
+    frequent = {name for name in counts if counts[name] >= 0.005 * total}
+    assert frequent <= {row[0] for row in reported}
     for name, estimate, named_rows in reported:
         assert named_rows == total
         assert counts[name] >= 0.004 * total
@@ -87,11 +89,13 @@ def test_amount_quantiles(spark, data_dir):
         assert quantiles == sorted(quantiles)
         for share, estimate in zip((0.5, 0.99, 0.999), quantiles):
             positions = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
-            assert min(abs(position - share * count) for position in positions) <= 0.0005 * count + 1
+            rank_error = min(abs(position - share * count) for position in positions)
+            assert rank_error <= 0.0005 * count + 1
 
 
 def scatter(points, labels):
-    return sum(((points[labels == one] - points[labels == one].mean(0)) ** 2).sum() for one in set(labels))
+    groups = [points[labels == one] for one in set(labels)]
+    return sum(((group - group.mean(0)) ** 2).sum() for group in groups)
 
 
 def assert_good_clustering(points, labels, clusters):
@@ -115,7 +119,8 @@ def test_company_segments(spark, data_dir):
 
     rows = tuples(QUERIES["company_segments"](spark, data_dir))
 
-    assert_same_rows([row[:4] for row in rows], specified(data_dir, "transactions_silver", features))
+    expected = specified(data_dir, "transactions_silver", features)
+    assert_same_rows([row[:4] for row in rows], expected)
     if rows:
         points = np.array([row[1:4] for row in rows])
         assert_good_clustering(points / points.std(0), [row[4] for row in rows], 5)
@@ -130,10 +135,17 @@ def test_station_usage_clusters(spark, data_dir):
 
     rows = tuples(QUERIES["station_usage_clusters"](spark, data_dir))
 
-    overall = [(key, len(all_), np.mean(all_).item()) for (key, hour), all_ in readings.items() if hour == "all"]
+    overall = [
+        (station, len(values), np.mean(values).item())
+        for (station, hour), values in readings.items()
+        if hour == "all"
+    ]
     assert_same_rows([row[:3] for row in rows], overall)
     if rows:
-        curves = [[np.mean(readings.get((row[0], hour), row[2])) for hour in range(24)] for row in rows]
+        curves = [
+            [np.mean(readings.get((station, hour), mean)) for hour in range(24)]
+            for station, _, mean, _ in rows
+        ]
         assert_good_clustering(np.array(curves), [row[3] for row in rows], 4)
 
 
@@ -146,10 +158,10 @@ def test_points_equal_but_for_rounding_share_a_cluster(spark):
 
 
 def test_the_forecast_covers_every_hour_that_follows_a_known_one(spark, data_dir):
-    bikes = {
-        (row["station_id"], row["last_reported"].replace(minute=0, second=0, microsecond=0)): row["num_bikes_available"]
-        for row in specified(data_dir, "archived_readings").sort_by("last_reported").to_pylist()
-    }
+    bikes = {}
+    for row in specified(data_dir, "archived_readings").sort_by("last_reported").to_pylist():
+        hour = row["last_reported"].replace(minute=0, second=0, microsecond=0)
+        bikes[row["station_id"], hour] = row["num_bikes_available"]
     expected = [
         (station, hour, bikes[station, hour - timedelta(hours=1)], actual)
         for (station, hour), actual in bikes.items()
@@ -171,6 +183,5 @@ def test_the_forecast_beats_repeating_the_last_hour_without_seeing_ahead(spark,
     altered = forecast.backtest(archive.withColumn("num_bikes_available", other_future), CUTOFF)
 
     assert honest.model_rmse < 0.7 * honest.persistence_rmse
-    assert_same_rows(
-        *(run.predictions.where(f"hour_start <= {morning}").drop("actual_bikes") for run in (honest, altered))
-    )
+    until_then = [run.predictions.where(f"hour_start <= {morning}") for run in (honest, altered)]
+    assert_same_rows(*(predictions.drop("actual_bikes") for predictions in until_then))

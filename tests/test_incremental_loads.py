@@ -62,7 +62,8 @@ def test_daily_aggregates_follow_a_transaction_to_another_day(spark, lake):
         return {"id": hex_id(number), "name": "Alder", "amount": "2", "created_at": day}
 
     def move(number, day, record_id):
-        current.merge(frame(spark, "transaction_updates", [{**charge(number, day), "record_id": record_id}]))
+        update = {**charge(number, day), "record_id": record_id}
+        current.merge(frame(spark, "transaction_updates", [update]))
 
     current = CurrentTransactions(lake)
     days = ["2024-04-01", "2024-04-02", None]
@@ -76,7 +77,9 @@ def test_daily_aggregates_follow_a_transaction_to_another_day(spark, lake):
     gold.refresh()
 
     assert untouched < data_files(lake.path("gold"))
-    assert_same_rows(gold.read(), [("Alder", april(1), 1, 2.0, 2.0, 0), ("Alder", april(3), 2, 4.0, 2.0, 0)])
+    assert_same_rows(
+        gold.read(), [("Alder", april(1), 1, 2.0, 2.0, 0), ("Alder", april(3), 2, 4.0, 2.0, 0)]
+    )
 
     move(0, None, record_id=3)
     current.table.expire(keep=1)

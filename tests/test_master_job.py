@@ -65,7 +65,8 @@ def test_a_dirty_export_becomes_the_master_table(lake, export):
 
     assert_same_rows(lake.spark.sql(f"SELECT * FROM {lake.schema}.tbl_data"), MASTER)
     assert (run.rows_in, run.rows_out, run.rows_discarded) == (12, 10, 2)
-    assert tuples(run.top_days[:2]) == [("Alder", None, 1, 99.0, 99.0, 1), ("Alder", march(1), *ALDER_DAY)]
+    largest = [("Alder", None, 1, 99.0, 99.0, 1), ("Alder", march(1), *ALDER_DAY)]
+    assert tuples(run.top_days[:2]) == largest
     (file,) = data_files(lake.path(master.MASTER_TABLE))
     assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
 
@@ -180,7 +181,8 @@ def test_lineage_names_exactly_the_columns_that_a_source_column_affects(spark, s
         published = daily.attach_group_aggregates(rules.clean(rules.type_columns(raw)))
         return {row.row: row.asDict() for row in published.collect()}
 
-    usual = dict(zip(rules.COLUMNS, [hex_id(1), "Alder", A, "1", "paid", "2020-03-01", "2020-03-02"]))
+    days = ["2020-03-01", "2020-03-02"]
+    usual = dict(zip(rules.COLUMNS, [hex_id(1), "Alder", A, "1", "paid", *days]))
     other = dict(zip(rules.COLUMNS, ["bad", "Birch", B, "9", "voided", "2020-03-09", "2020-03-03"]))
     rows = [
         {**usual, "row": "changed", "amount": "5"},
@@ -191,7 +193,7 @@ def test_lineage_names_exactly_the_columns_that_a_source_column_affects(spark, s
     before = master_by_row(rows)
     after = master_by_row([{**rows[0], source: other[source]}, *rows[1:]])
 
-    affected = {name for row in after for name in after[row] if after[row][name] != before[row][name]}
+    affected = {name for row in after for name, _ in after[row].items() - before[row].items()}
     declared = {target for target, sources in lineage.SOURCES.items() if source in sources}
     assert affected | {source} == declared
 
@@ -205,5 +207,6 @@ def test_lineage_keeps_every_run_with_its_value_counts(lake, export):
     assert {row.target_column for row in runs.collect()} == set(lake.table("tbl_data").columns)
     amounts = runs.where("target_column = 'amount'")
     assert_same_rows(
-        amounts.select("run_id", "source_values", "target_values"), [("first", 12, 6), ("second", 12, 6)]
+        amounts.select("run_id", "source_values", "target_values"),
+        [("first", 12, 6), ("second", 12, 6)],
     )

@@ -21,7 +21,8 @@ from tests.helpers import assert_same_rows
 def test_a_lookup_join_keeps_every_row_once(spark, at_any_scale, sparse):
     keys = ["hot"] * 90 + [None] * 40 + ["cold", "unknown", ""]
     values = {"hot": 1, "cold": None, "": 3, "unused": 4, None: 5}
-    lookup = Lookup.of(spark.createDataFrame(list(values.items()), "key string, value int"), ["key"])
+    entries = spark.createDataFrame(list(values.items()), "key string, value int")
+    lookup = Lookup.of(entries, ["key"])
 
     joined = lookup_join(spark.createDataFrame(zip(keys), "key string"), lookup, sparse)
 
@@ -31,8 +32,8 @@ def test_a_lookup_join_keeps_every_row_once(spark, at_any_scale, sparse):
 def test_sequence_steps_see_across_the_cuts_of_a_hot_key(spark, at_any_scale):
     random = Random(2)
     sizes = {"hot": 150, None: 70, "single": 1, "pair": 2}
-    series = {key: [random.choice([None, 1, 5]) for _ in range(size)] for key, size in sizes.items()}
-    rows = [(key, step, value) for key, values in series.items() for step, value in enumerate(values)]
+    series = {key: random.choices([None, 1, 5], k=size) for key, size in sizes.items()}
+    rows = [(key, *entry) for key, values in series.items() for entry in enumerate(values)]
     random.shuffle(rows)
     df = spark.createDataFrame(rows, "key string, step int, value int")
 
@@ -59,7 +60,8 @@ def test_sequence_steps_bridge_slices_that_are_emptied_or_all_null(spark, at_any
     result = Sequences.of(df, [], ["id"]).running_total("so_far", "value")
 
     assert_same_rows(result.rows.groupBy("so_far").count(), [(None, 3), (3, 195), (201, 2)])
-    assert_same_rows(result.where(ends).previous("before", "id").rows, [(3, 3, 3, None), (198, 198, 201, 3)])
+    linked = result.where(ends).previous("before", "id")
+    assert_same_rows(linked.rows, [(3, 3, 3, None), (198, 198, 201, 3)])
 
 
 def test_quantiles_are_exact_where_floating_point_ranks_are_not(spark, at_any_scale):
@@ -73,7 +75,8 @@ def test_quantiles_are_exact_where_floating_point_ranks_are_not(spark, at_any_sc
 
 def test_the_next_row_is_found_across_midnight_and_within_reach(spark):
     times = [-1, 0, DAY - HOUR, DAY, 2 * DAY - 1, 2 * DAY + HOUR - 1, 3 * DAY - 1, 3 * DAY + HOUR]
-    df = spark.createDataFrame([(time, copy) for time in times for copy in (1, 2)], "at long, copy int")
+    copies = [(time, copy) for time in times for copy in (1, 2)]
+    df = spark.createDataFrame(copies, "at long, copy int")
 
     linked = with_next_within(df, [], "at", HOUR, prefer="copy", values=["copy"])
 
@@ -83,15 +86,17 @@ def test_the_next_row_is_found_across_midnight_and_within_reach(spark):
 
 
 def test_intervals_merge_over_days_and_through_containment(spark):
-    spans = [(0, 3 * DAY), (5, 6), (DAY, DAY), (3 * DAY + 10, 3 * DAY + 10), (3 * DAY + 21, 4 * DAY)]
+    late = 3 * DAY
+    spans = [(0, late), (5, 6), (DAY, DAY), (late + 10, late + 10), (late + 21, 4 * DAY)]
     df = spark.createDataFrame([(*span, 1) for span in spans], "start long, end long, weight int")
 
-    assert_same_rows(merge_intervals(df, [], gap=10), [(0, 3 * DAY + 10, 4), (3 * DAY + 21, 4 * DAY, 1)])
+    assert_same_rows(merge_intervals(df, [], gap=10), [(0, late + 10, 4), (late + 21, 4 * DAY, 1)])
 
 
 def test_roots_of_deep_chains_wide_trees_and_cycles(spark, at_any_scale):
     chain = {node: node + 1 for node in range(150)}
-    cycles = {200: 200, 201: 202, 202: 201, 203: 201, **{300 + n: 300 + (n + 1) % 8 for n in range(8)}}
+    ring = {300 + place: 300 + (place + 1) % 8 for place in range(8)}
+    cycles = {200: 200, 201: 202, 202: 201, 203: 201, **ring}
     parents = {**chain, **cycles, 400: None, **dict.fromkeys(range(401, 500), 400)}
 
     def climb(node):

@@ -57,7 +57,9 @@ def test_copies_are_dropped_before_the_shuffle(skewed):
 
 
 def test_cleaning_neither_shuffles_nor_leaves_the_jvm(spark, sample_dir):
-    cleaning = plan(rules.clean(rules.type_columns(read_input(spark, sample_dir, "raw_transactions"))))
+    export = read_input(spark, sample_dir, "raw_transactions")
+
+    cleaning = plan(rules.clean(rules.type_columns(export)))
 
     assert not re.search("Exchange hash|Python|Cartesian|NestedLoop", cleaning)
     assert cleaning.count("FileScan") == 1

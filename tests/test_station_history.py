@@ -15,7 +15,15 @@ from siltless.sources import parquet
 from siltless.sources.inputs import read_input
 from siltless.tables import catalog
 from siltless.tables.partitioned import UpsertCounts
-from tests.helpers import assert_same_rows, data_files, frame, settings, specified, stopped_at, tuples
+from tests.helpers import (
+    assert_same_rows,
+    data_files,
+    frame,
+    settings,
+    specified,
+    stopped_at,
+    tuples,
+)
 
 MIDNIGHT = 1704153600
 REPORTED = MIDNIGHT - 1500
@@ -50,7 +58,7 @@ SNAPSHOTS = [
     ),
     snapshot(3, MIDNIGHT, station("2", 4, 6, is_renting=0)),
 ]
-SHOWN = "dt station_id num_bikes_available num_bikes_disabled is_renting is_charging snapshot_ts".split()
+SHOWN = "dt, station_id, num_bikes_available, num_bikes_disabled, is_renting, is_charging"
 HISTORY = [
     ("2024-01-01", "4", 1, None, True, None, datetime(2024, 1, 1, 23, 50)),
     ("2024-01-01", "10", 7, -1, None, True, datetime(2024, 1, 1, 23, 40)),
@@ -66,13 +74,18 @@ def ingest(lake, rows, **options):
 
 
 def shown(lake):
-    return lake.table(history.HISTORY_TABLE).select(*SHOWN)
+    return lake.spark.sql(f"SELECT {SHOWN}, snapshot_ts FROM {lake.schema}.station_status")
 
 
 def first_day(lake):
     return lake.path(history.HISTORY_TABLE, "dt=2024-01-01")
 
 
+def stopped_halfway_through_swapping(day):
+    """The worst moment to stop: the old folder is gone and the new one is not there yet."""
+    return stopped_at(parquet, "sink_partition_overwrite", before_stop=lambda: shutil.rmtree(day))
+
+
 def test_each_day_is_one_sorted_file_with_the_last_copy_of_each_reading(lake):
     ingest(lake, SNAPSHOTS)
 
@@ -124,7 +137,7 @@ def test_an_unreadable_day_fails_the_run_and_is_not_overwritten(spark, lake):
 def test_a_day_lost_in_a_stopped_swap_comes_back_with_the_retry(lake):
     ingest(lake, SNAPSHOTS[:1])
 
-    with stopped_at(parquet, "sink_partition_overwrite", before_stop=lambda: shutil.rmtree(first_day(lake))):
+    with stopped_halfway_through_swapping(first_day(lake)):
         ingest(lake, SNAPSHOTS[1:])
     ingest(lake, SNAPSHOTS[1:])
 
@@ -172,12 +185,12 @@ def test_a_large_day_is_written_by_several_tasks(spark, lake, sample_dir):
     assert_same_rows(table.read(), archive)
 
 
-def test_compaction_keeps_every_row_through_a_stop_and_then_leaves_days_alone(spark, lake, awkward_dir):
+def test_compaction_survives_a_stop_and_then_leaves_days_alone(spark, lake, awkward_dir):
     archive = read_input(spark, awkward_dir, "station_archive")
     path = lake.path(history.HISTORY_TABLE)
     archive.repartition(3).write.parquet(path, partitionBy="dt")
 
-    with stopped_at(parquet, "sink_partition_overwrite", before_stop=lambda: shutil.rmtree(f"{path}/dt=2024-04-01")):
+    with stopped_halfway_through_swapping(f"{path}/dt=2024-04-01"):
         history.daily_history(lake).compact()
     table = history.daily_history(lake)
     files = data_files(path)

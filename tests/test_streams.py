@@ -61,7 +61,9 @@ def stop_before_progress_is_saved(job):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_with_restarts_equal_one_batch(spark, lake, awkward_dir, tmp_path, monkeypatch, name):
+def test_shuffled_batches_with_restarts_equal_one_batch(
+    spark, lake, awkward_dir, tmp_path, monkeypatch, name
+):
     job_type, table, *initial = JOBS[name]
     monkeypatch.setattr(runner, "MOST_VERSIONS", 2)
     monkeypatch.setattr(runner, "KEPT_VERSIONS", 1)
@@ -92,10 +94,11 @@ def test_refused_files_are_set_aside(spark, lake, awkward_dir):
     job.catch_up(stream_input(spark, awkward_dir, "transaction_files"))
 
     audit = QUERIES["transaction_files_audit"](spark, awkward_dir).select("file_id", "verdict")
-    assert_same_rows(job.refused.read().select(*audit.columns), audit.where("verdict != 'accepted'"))
+    refused = job.refused.read().select(*audit.columns)
+    assert_same_rows(refused, audit.where("verdict != 'accepted'"))
 
 
-def test_a_running_stream_picks_up_what_arrives_and_keeps_it_raw(spark, lake, awkward_dir, tmp_path):
+def test_a_running_stream_keeps_what_arrives_raw(spark, lake, awkward_dir, tmp_path):
     changes = read_rows(awkward_dir, "company_changes")
     job = ChangeStream(lake, read_input(spark, awkward_dir, "companies"))
     deliver(tmp_path, "company_changes", changes[:100])

@@ -107,11 +107,11 @@ def test_expiry_reports_but_does_not_remove_the_folders_of_other_runs(lake, tabl
 def test_of_two_writers_the_second_fails(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     assert first.load() == second.load() == {}
-    first.save({"step": 1})
-    first.save({"step": 2})
+    for step in (1, 2, 3):
+        first.save({"step": step})
 
     with pytest.raises(RuntimeError, match="Another writer"):
         second.save({"step": 9})
 
-    assert second.load() == {"step": 2}
-    assert [file.name for file in tmp_path.glob("*.json")] == ["2.json"]
+    assert second.load() == {"step": 3}
+    assert {file.name for file in tmp_path.glob("*.json")} == {"2.json", "3.json"}
