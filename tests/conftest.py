@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from uuid import uuid4
 
 import pytest
 
 from siltless import Lake, build_session
+from siltless.registry import QUERIES
 from tests import awkward
-from tests.helpers import AS_IF_HUGE, settings, write_tables
+from tests.helpers import AS_IF_HUGE, run_all, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,8 +24,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Tiny jobs finish sooner without the optimizing compiler and without checksum files.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # Tiny writes finish sooner without checksum files.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )
@@ -66,6 +68,25 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def results(request, spark):
+    """Runs all queries that the selected tests are marked with, once per folder of tables."""
+    marks = (test.get_closest_marker("query") for test in request.session.items)
+    names = {mark.args[0] for mark in marks if mark}
+
+    @cache
+    def over(folder):
+        return run_all(lambda name: QUERIES[name](spark, folder).toArrow(), sorted(names))
+
+    return over
+
+
+@pytest.fixture
+def result(request, results, data_dir):
+    """The rows of the query that the test's ``query`` mark names."""
+    return results(data_dir)[request.node.get_closest_marker("query").args[0]].result()
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"), f"test_{uuid4().hex[:8]}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -92,6 +93,12 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def run_all(work, names) -> dict[str, Future]:
+    """Finish ``work`` for every name, several at a time: tiny Spark jobs mostly wait."""
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 

@@ -4,9 +4,10 @@ import csv
 import io
 from datetime import datetime
 
+import pytest
+
 from siltless.functions.text import WHITE_SPACE
 from siltless.plans.transactions import files, rules
-from siltless.registry import QUERIES
 from tests.helpers import assert_same_rows, data_files, frame, read_rows, specified, write_tables
 
 
@@ -38,17 +39,19 @@ def accepted(data_dir):
             yield file["file_id"], header, values
 
 
-def test_load_returns_the_records_of_well_formed_files(spark, data_dir):
+@pytest.mark.query("transaction_files_load")
+def test_load_returns_the_records_of_well_formed_files(result, data_dir):
     expected = [
         (file_id, number, *map(record.get, rules.COLUMNS))
         for file_id, _, records in accepted(data_dir)
         for number, record in enumerate(records, start=1)
     ]
 
-    assert_same_rows(QUERIES["transaction_files_load"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_audit_judges_every_file_and_finds_copies(spark, data_dir):
+@pytest.mark.query("transaction_files_audit")
+def test_audit_judges_every_file_and_finds_copies(result, data_dir):
     expected, originals = [], {}
     for file in sorted(read_rows(data_dir, "transaction_files"), key=lambda file: file["file_id"]):
         header, records = split(file["content"])
@@ -59,10 +62,11 @@ def test_audit_judges_every_file_and_finds_copies(spark, data_dir):
         counts = (len(records), short, long)
         expected.append((file["file_id"], verdict(header, records), *counts, original))
 
-    assert_same_rows(QUERIES["transaction_files_audit"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_the_landed_table_gains_every_column_that_a_file_brings(spark, data_dir):
+@pytest.mark.query("transaction_files_schema_evolution")
+def test_the_landed_table_gains_every_column_that_a_file_brings(result, data_dir):
     loaded = list(accepted(data_dir))
     records = [record for _, _, values in loaded for record in values]
     expected = []
@@ -71,7 +75,7 @@ def test_the_landed_table_gains_every_column_that_a_file_brings(spark, data_dir)
         filled = sum(name in record for record in records)
         expected.append((name, min(file_ids), len(file_ids), filled, len(records) - filled))
 
-    assert_same_rows(QUERIES["transaction_files_schema_evolution"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def one_file(spark, file_id, content):
@@ -101,7 +105,8 @@ def test_a_field_of_a_million_characters_is_read_whole(spark):
     assert (record.name, record.company_id) == (name, "2")
 
 
-def test_the_stream_cleans_each_file_as_an_export_of_its_own(spark, data_dir, tmp_path):
+@pytest.mark.query("transaction_files_stream")
+def test_the_stream_cleans_each_file_as_an_export_of_its_own(result, data_dir, tmp_path):
     # Daily intervals are cleaned on their own too, so each file is made into a day of updates.
     updates, origins = [], []
     for day, (file_id, _, records) in enumerate(accepted(data_dir), start=1):
@@ -115,4 +120,4 @@ def test_the_stream_cleans_each_file_as_an_export_of_its_own(spark, data_dir, tm
         for row in specified(as_updates, "transactions_interval_load").to_pylist()
     ]
 
-    assert_same_rows(QUERIES["transaction_files_stream"](spark, data_dir), expected)
+    assert_same_rows(result, expected)

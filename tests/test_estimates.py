@@ -6,12 +6,12 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from siltless.operators import sketches
 from siltless.operators.clustering import assign_clusters
 from siltless.plans.stations import forecast
-from siltless.registry import QUERIES
 from siltless.sources.inputs import read_input
 from tests.helpers import assert_same_rows, specified, tuples
 
@@ -22,10 +22,11 @@ def is_near(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_distinct_values_per_column(spark, data_dir):
+@pytest.mark.query("profile_columns_approx")
+def test_distinct_values_per_column(result, data_dir):
     exact = {row["column_name"]: row for row in specified(data_dir, "profile_columns").to_pylist()}
 
-    estimates = tuples(QUERIES["profile_columns_approx"](spark, data_dir))
+    estimates = tuples(result)
 
     assert len(estimates) == len(exact)
     for name, filled, distinct in estimates:
@@ -33,13 +34,14 @@ def test_distinct_values_per_column(spark, data_dir):
         assert is_near(distinct, exact[name]["distinct_count"])
 
 
-def test_active_companies(spark, data_dir):
+@pytest.mark.query("active_companies_approx")
+def test_active_companies(result, data_dir):
     by_day = defaultdict(list)
     for row in specified(data_dir, "transactions_silver").to_pylist():
         if row["company_id"] and row["created_at"]:
             by_day[row["created_at"]].append(row["company_id"])
 
-    estimates = tuples(QUERIES["active_companies_approx"](spark, data_dir))
+    estimates = tuples(result)
 
     sizes = [(day, len(ids)) for day, ids in by_day.items()]
     assert_same_rows([row[:2] for row in estimates], sizes)
@@ -49,11 +51,12 @@ def test_active_companies(spark, data_dir):
             assert is_near(estimate, len(set().union(*period)))
 
 
-def test_frequent_names(spark, data_dir):
+@pytest.mark.query("frequent_names_approx")
+def test_frequent_names(result, data_dir):
     counts = Counter(specified(data_dir, "export_text")["name"].drop_null().to_pylist())
     total = counts.total()
 
-    reported = tuples(QUERIES["frequent_names_approx"](spark, data_dir))
+    reported = tuples(result)
 
     frequent = {name for name in counts if counts[name] >= 0.005 * total}
     assert frequent <= {row[0] for row in reported}
@@ -73,14 +76,15 @@ def test_frequent_values_among_more_values_than_the_sketch_tracks(spark):
     assert abs(estimate - 3000) <= 0.0005 * rows
 
 
-def test_amount_quantiles(spark, data_dir):
+@pytest.mark.query("profile_numeric_approx")
+def test_amount_quantiles(result, data_dir):
     amounts = defaultdict(list)
     for row in specified(data_dir, "transactions_silver").sort_by("amount").to_pylist():
         if row["amount"] is not None:
             for group in {None, row["company_id"]}:
                 amounts[group].append(row["amount"])
 
-    estimates = tuples(QUERIES["profile_numeric_approx"](spark, data_dir))
+    estimates = tuples(result)
 
     assert len(estimates) == len(amounts)
     for company, count, *quantiles, largest in estimates:
@@ -111,13 +115,14 @@ def assert_good_clustering(points, labels, clusters):
     assert scatter(points, np.array(labels)) <= 1.1 * best + 1e-9
 
 
-def test_company_segments(spark, data_dir):
+@pytest.mark.query("company_segments")
+def test_company_segments(result, data_dir):
     features = """
         SELECT company_id, coalesce(avg(ln(1 + amount)), 0), avg((status = 'paid')::INT),
             coalesce(avg(paid_at - created_at), 0)
         FROM result WHERE company_id IS NOT NULL GROUP BY ALL"""
 
-    rows = tuples(QUERIES["company_segments"](spark, data_dir))
+    rows = tuples(result)
 
     expected = specified(data_dir, "transactions_silver", features)
     assert_same_rows([row[:4] for row in rows], expected)
@@ -126,14 +131,15 @@ def test_company_segments(spark, data_dir):
         assert_good_clustering(points / points.std(0), [row[4] for row in rows], 5)
 
 
-def test_station_usage_clusters(spark, data_dir):
+@pytest.mark.query("station_usage_clusters")
+def test_station_usage_clusters(result, data_dir):
     readings = defaultdict(list)
     for row in specified(data_dir, "archived_readings").to_pylist():
         if row["occupancy"] is not None:
             for hour in ("all", row["last_reported"].hour):
                 readings[row["station_id"], hour].append(row["occupancy"])
 
-    rows = tuples(QUERIES["station_usage_clusters"](spark, data_dir))
+    rows = tuples(result)
 
     overall = [
         (station, len(values), np.mean(values).item())
@@ -157,7 +163,8 @@ def test_points_equal_but_for_rounding_share_a_cluster(spark):
     assert tuples(labels) == [(0,), (0,), (0,), (1,)]
 
 
-def test_the_forecast_covers_every_hour_that_follows_a_known_one(spark, data_dir):
+@pytest.mark.query("station_availability_forecast")
+def test_the_forecast_covers_every_hour_that_follows_a_known_one(result, data_dir):
     bikes = {}
     for row in specified(data_dir, "archived_readings").sort_by("last_reported").to_pylist():
         hour = row["last_reported"].replace(minute=0, second=0, microsecond=0)
@@ -168,7 +175,7 @@ def test_the_forecast_covers_every_hour_that_follows_a_known_one(spark, data_dir
         if hour >= CUTOFF and (station, hour - timedelta(hours=1)) in bikes
     ]
 
-    rows = tuples(QUERIES["station_availability_forecast"](spark, data_dir))
+    rows = tuples(result)
 
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 <= row[4] < math.inf for row in rows)

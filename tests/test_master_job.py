@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -177,7 +178,7 @@ def test_the_gate_sends_each_delivery_whole_to_bronze_or_to_quarantine(spark, la
 @pytest.mark.parametrize("source", rules.COLUMNS)
 def test_lineage_names_exactly_the_columns_that_a_source_column_affects(spark, source):
     def master_by_row(rows):
-        raw = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in rows[0]))
+        raw = spark.createDataFrame(pa.Table.from_pylist(rows))
         published = daily.attach_group_aggregates(rules.clean(rules.type_columns(raw)))
         return {row.row: row.asDict() for row in published.collect()}
 

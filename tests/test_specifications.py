@@ -1,12 +1,10 @@
 """Every query that SQL can state returns what its SQL specification returns in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from siltless.plans import specs
 from siltless.registry import QUERIES
-from tests.helpers import AS_IF_HUGE, assert_same_rows, specified
+from tests.helpers import assert_same_rows, specified, tuples
 
 STREAM_RESULTS = {
     "transactions_merge_stream": "transactions_merge_by_id",
@@ -18,44 +16,27 @@ STREAM_RESULTS = {
     "station_empty_sessions_stream": "empty_station_sessions",
 }
 SPECIFIED = {**{name: name for name in QUERIES if name in specs.names()}, **STREAM_RESULTS}
+ORDERED = {"top_days", "top_days_from_master", "status_distribution", "merchant_pair_frequencies"}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def runs(request, spark):
-    """A folder of tables, and the selected queries running over it, several at a time."""
-    data_dir = request.getfixturevalue(f"{request.param}_dir")
-    session = spark.newSession()
-    if request.param == "awkward":
-        for setting, value in AS_IF_HUGE.items():
-            session.conf.set(setting, str(value))
-
-    def run(name):
-        return QUERIES[name](session, data_dir).toArrow()
-
-    cases = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
-    names = [case["name"] for case in cases if case["runs"] == request.param]
-    with ThreadPoolExecutor(6) as pool:
-        yield data_dir, {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_specification(runs, name):
-    data_dir, results = runs
-    actual = results[name].result()
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=pytest.mark.query(name)) for name in SPECIFIED]
+)
+def test_query_matches_its_specification(result, data_dir, name):
     expected = specified(data_dir, SPECIFIED[name])
 
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
-
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
+    assert_same_rows(result, expected)
+    if name in ORDERED:
+        assert tuples(result.select([0, 1])) == tuples(expected.select([0, 1]))
 
-def test_published_tables_are_listed_with_their_sizes(spark, data_dir):
-    listing = QUERIES["published_tables"](spark, data_dir)
 
+@pytest.mark.query("published_tables")
+def test_published_tables_are_listed_with_their_sizes(result, data_dir):
     history = specified(data_dir, "station_history")
     expected = [
         ("tbl_data", 11, 0, len(specified(data_dir, "transactions_master"))),
         ("station_status", 13, len(history["dt"].unique()), len(history)),
     ]
-    assert_same_rows(listing.drop("schema_name"), expected)
+    assert_same_rows(result.drop_columns("schema_name"), expected)

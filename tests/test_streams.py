@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from siltless import Lake
 from siltless.registry import QUERIES
 from siltless.sources.inputs import read_input, stream_input
 from siltless.streaming import runner
@@ -17,7 +18,7 @@ from siltless.streaming.stations import (
     OccupancyStream,
 )
 from siltless.streaming.transactions import DriftAlerts, FileStream, MergeStream
-from tests.helpers import Stopped, as_arrow, assert_same_rows, read_rows, specified
+from tests.helpers import Stopped, as_arrow, assert_same_rows, read_rows, run_all, specified
 
 # Per query: its job, the table that is streamed, and the tables that the job starts from.
 JOBS = {
@@ -60,32 +61,44 @@ def stop_before_progress_is_saved(job):
     return job
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_with_restarts_equal_one_batch(
-    spark, lake, awkward_dir, tmp_path, monkeypatch, name
-):
+def run_with_restarts(spark, name, data_dir, landing):
+    """Three shuffled batches by three runs, of which the second is killed; returns the last run."""
     job_type, table, *initial = JOBS[name]
-    monkeypatch.setattr(runner, "MOST_VERSIONS", 2)
-    monkeypatch.setattr(runner, "KEPT_VERSIONS", 1)
-    rows = read_rows(awkward_dir, table)
+    lake = Lake.temporary(spark)
+    rows = read_rows(data_dir, table)
     Random(5).shuffle(rows)
 
     def new_run():
-        return job_type(lake, *(read_input(spark, awkward_dir, source) for source in initial))
+        return job_type(lake, *(read_input(spark, data_dir, source) for source in initial))
 
-    def stream():
-        return stream_input(spark, str(tmp_path), table)
+    def arrivals(part):
+        deliver(landing, table, rows[part::3])
+        return stream_input(spark, str(landing), table)
 
-    deliver(tmp_path, table, rows[0::3])
-    new_run().catch_up(stream())
-    deliver(tmp_path, table, rows[1::3])
+    new_run().catch_up(arrivals(0))
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        stop_before_progress_is_saved(new_run()).catch_up(stream())
-    deliver(tmp_path, table, rows[2::3])
+        stop_before_progress_is_saved(new_run()).catch_up(arrivals(1))
     last_run = new_run()
+    last_run.catch_up(arrivals(2))
+    return last_run
 
-    assert_same_rows(last_run.catch_up(stream()), QUERIES[name](spark, awkward_dir))
-    assert sum(last_run.rejections().values()) == unusable_input(name, awkward_dir)
+
+@pytest.fixture(scope="module")
+def restarted(spark, awkward_dir, tmp_path_factory):
+    landings = {name: tmp_path_factory.mktemp(name) for name in JOBS}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "MOST_VERSIONS", 2)
+        patch.setattr(runner, "KEPT_VERSIONS", 1)
+        return run_all(lambda job: run_with_restarts(spark, job, awkward_dir, landings[job]), JOBS)
+
+
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+@pytest.mark.parametrize("name", [pytest.param(job, marks=pytest.mark.query(job)) for job in JOBS])
+def test_shuffled_batches_with_restarts_equal_one_batch(restarted, result, data_dir, name):
+    job = restarted[name].result()
+
+    assert_same_rows(job.read(), result)
+    assert sum(job.rejections().values()) == unusable_input(name, data_dir)
 
 
 def test_refused_files_are_set_aside(spark, lake, awkward_dir):
