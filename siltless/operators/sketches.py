@@ -25,9 +25,9 @@ def _merge_lane() -> Column:
     return (F.spark_partition_id() % MERGE_LANES).alias("_lane")
 
 
-def _distinct_sketch(column: str) -> Column:
-    """Hashing first makes the sketch count the empty string, which it would otherwise skip."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_PRECISION)
+def _hashed(column: str) -> Column:
+    """Sketching hashes counts the empty string too, which a sketch of texts would skip."""
+    return F.when(F.isnotnull(column), F.xxhash64(column)).alias(column)
 
 
 def _distinct_estimate(sketches: Column | str) -> Column:
@@ -36,11 +36,13 @@ def _distinct_estimate(sketches: Column | str) -> Column:
 
 def approx_distinct_by_column(df: DataFrame) -> DataFrame:
     """Per column, the exact ``filled_count`` and the estimated ``approx_distinct`` values."""
-    summaries = [
-        F.struct(F.count(name).alias("filled"), _distinct_sketch(name).alias("sketch")).alias(name)
-        for name in df.columns
-    ]
-    lanes = df.select("*", _merge_lane()).groupBy("_lane").agg(*summaries)
+
+    def summary(name: str) -> Column:
+        sketch = F.hll_sketch_agg(name, HLL_PRECISION)
+        return F.struct(F.count(name).alias("filled"), sketch.alias("sketch")).alias(name)
+
+    hashes = df.select(*map(_hashed, df.columns), _merge_lane())
+    lanes = hashes.groupBy("_lane").agg(*map(summary, df.columns))
     measures = {
         name: {
             "filled_count": sum_or_zero(f"{name}.filled"),
@@ -56,7 +58,8 @@ def trailing_distinct(df: DataFrame, day: str, value: str, spans: Sequence[int])
 
     Rows are sketched once per day; only the daily sketches are copied into the longer periods.
     """
-    daily = df.groupBy(day).agg(F.count("*").alias("rows"), _distinct_sketch(value).alias("sketch"))
+    sketch = F.hll_sketch_agg(_hashed(value), HLL_PRECISION)
+    daily = df.groupBy(day).agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     age = F.col("age")
     estimates = [
         _distinct_estimate(F.when(age < span, F.col("sketch"))).alias(f"distinct_{span}d")

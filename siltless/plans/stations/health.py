@@ -109,15 +109,16 @@ def stale_stations(history: DataFrame, longest_lag: int = 3600) -> DataFrame:
 def cross_day_readings(history: DataFrame) -> DataFrame:
     """The readings stored under several days, which a query over those days would count twice."""
     bikes, docks = "num_bikes_available", "num_docks_available"
-    differ = (F.min(bikes) != F.max(bikes)) | (F.min(docks) != F.max(docks))
+    measures = {
+        "day_count": F.count("*"),
+        "first_dt": F.min("dt"),
+        "last_dt": F.max("dt"),
+        "last_seen": F.max("snapshot_ts"),
+        "counts_differ": (F.min(bikes) != F.max(bikes)) | (F.min(docks) != F.max(docks)),
+    }
     return (
-        history.groupBy("station_id", "last_reported")
-        .agg(
-            F.count("*").alias("day_count"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-            F.max("snapshot_ts").alias("last_seen"),
-            differ.alias("counts_differ"),
-        )
+        history.groupBy(*READING_KEY)
+        .agg(*(value.alias(name) for name, value in measures.items()))
         .where(F.col("day_count") > 1)
+        .select("station_id", "last_reported", *measures)
     )

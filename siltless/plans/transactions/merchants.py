@@ -57,21 +57,24 @@ def payment_delay_profile(transactions: DataFrame) -> DataFrame:
 
 def repeated_charges(transactions: DataFrame) -> DataFrame:
     """Possible double charges: the same merchant, amount and day under several transaction ids."""
-    charge = ["name", "company_id", "amount", "created_at"]
+    # The second step sorts by these, which is fastest with the most varied column first.
+    charge = ["amount", "created_at", "company_id", "name"]
     per_id = (
         drop_null_keys(transactions, charge)
         .groupBy(*charge, "id")
         .agg(F.count("*").alias("rows"), F.max(rules.is_paid()).alias("was_paid"))
     )
+    measures = {
+        "id_count": F.count("*"),
+        "row_count": F.sum("rows"),
+        "paid_id_count": F.count_if("was_paid"),
+        "first_id": F.min("id"),
+    }
     return (
         per_id.groupBy(*charge)
-        .agg(
-            F.count("*").alias("id_count"),
-            F.sum("rows").alias("row_count"),
-            F.count_if("was_paid").alias("paid_id_count"),
-            F.min("id").alias("first_id"),
-        )
+        .agg(*(value.alias(name) for name, value in measures.items()))
         .where(F.col("id_count") > 1)
+        .select(*rules.MERCHANT, "amount", "created_at", *measures)
     )
 
 
