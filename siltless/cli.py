@@ -45,10 +45,11 @@ def _follow(args: argparse.Namespace) -> None:
     """Keep merging new JSON snapshots into the station history."""
     lake = _lake(args)
     snapshots = scan_json_snapshots(lake.spark, args.snapshots, streaming=True)
+    job = HistoryStream(lake, args.hourly)
     if args.once:
-        HistoryStream(lake).catch_up(snapshots)
+        job.catch_up(snapshots)
     else:
-        HistoryStream(lake).start(snapshots, args.every).awaitTermination()
+        job.start(snapshots, args.every).awaitTermination()
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -99,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow-stations", _follow, schema="stations")
     follow.add_argument("snapshots", help=landed)
     follow.add_argument("--every", default=DEFAULT_CADENCE, help="default: %(default)s")
+    follow.add_argument("--hourly", action="store_true", help="partition by day and hour")
     follow.add_argument("--once", action="store_true", help="stop when caught up")
 
     command("compact-stations", _compact, schema="stations")

@@ -6,7 +6,7 @@ which shifts values and breaks around daylight-saving changes. These expressions
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,3 +58,8 @@ def hour_start(time: Column | str) -> Column:
 def time_literal(moment: date) -> Column:
     """A date (its midnight) or a naive datetime as a zoneless timestamp."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def utc_now() -> datetime:
+    """The current time, zoneless like all others."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)

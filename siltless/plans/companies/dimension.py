@@ -12,7 +12,7 @@ from siltless.runtime.scratch import checkpoint
 from siltless.schemas import COMPANIES, COMPANY_FIELDS, FLAG, LONG, TEXT, columns, combine
 from siltless.tables.journal import Journal
 from siltless.tables.lake import Lake
-from siltless.tables.versioned import MergeCounts, VersionedTable
+from siltless.tables.versioned import VersionedTable
 
 # The operation codes of the change log that matter; every other code acts as an update.
 CREATE = "c"
@@ -36,11 +36,10 @@ class CurrentCompanies:
         """Start from the full company list, unless the table has been started."""
         self.table.seed(companies.withColumn("is_deleted", F.lit(False)))
 
-    def apply(self, changes: DataFrame) -> MergeCounts:
+    def apply(self, changes: DataFrame) -> None:
         """Apply captured changes, in any order and any number of times."""
         is_deleted = (F.col("op") == DELETE).alias("is_deleted")
-        states = changes.select("company_id", "after_row.*", "change_id", is_deleted)
-        return self.table.merge(states)
+        self.table.upsert(changes.select("company_id", "after_row.*", "change_id", is_deleted))
 
     def read(self) -> DataFrame:
         return self.table.read().where(~F.col("is_deleted")).select(*CURRENT.names)
@@ -72,7 +71,7 @@ class CompanySync:
         edited = F.isnull("updated_at") | (F.col("updated_at") >= time_literal(cursor))
         extracted = checkpoint(companies.where(edited))
         number = max((version.number for version in self.table.versions()), default=0) + 1
-        self.table.merge(extracted.withColumn("sync_number", F.lit(number).cast(LONG)))
+        self.table.upsert(extracted.withColumn("sync_number", F.lit(number).cast(LONG)))
         next_cursor = extracted.agg(F.max("updated_at")).first()[0] or cursor
         self.set_cursor(next_cursor)
         return extracted.withColumn("next_cursor", time_literal(next_cursor))

@@ -31,7 +31,10 @@ class Backtest:
 
 
 def hourly_steps(history: DataFrame) -> DataFrame:
-    """The hours in which a station has a last reading, as does the hour before."""
+    """The hours in which a station has a last reading, as does the hour before.
+
+    Readings are reduced to hours first, so a station's windows are bounded by the calendar.
+    """
     last_reading = F.max(F.struct("last_reported", "dt", "num_bikes_available"))
     hours = history.groupBy(hour_start("last_reported").alias("hour_start"), "station_id").agg(
         last_reading["num_bikes_available"].alias("actual_bikes")

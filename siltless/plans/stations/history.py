@@ -19,6 +19,7 @@ from siltless.tables.partitioned import PartitionedTable, UpsertCounts
 log = logging.getLogger(__name__)
 
 HISTORY_TABLE = "station_status"
+HOURLY_TABLE = "station_status_hourly"
 
 # What identifies a reading within a partition, and also the order of the rows in a file.
 READING_KEY = ("last_reported", "station_id")
@@ -47,8 +48,8 @@ def daily_history(lake: Lake) -> PartitionedTable:
 
 def hourly_history(lake: Lake) -> PartitionedTable:
     """A history partitioned by day and hour, for days that are too large to keep rewriting."""
-    name, schema = f"{HISTORY_TABLE}_hourly", combine(STATION_HISTORY, columns(hr=INT))
-    return PartitionedTable(lake, name, schema, ["dt", "hr"], READING_KEY, FETCH_ORDER)
+    schema = combine(STATION_HISTORY, columns(hr=INT))
+    return PartitionedTable(lake, HOURLY_TABLE, schema, ["dt", "hr"], READING_KEY, FETCH_ORDER)
 
 
 def ingest(table: PartitionedTable, snapshots: DataFrame, strict: bool = False) -> IngestReport:

@@ -59,9 +59,13 @@ class CurrentTransactions:
         self.table.seed(dedup_keep_last(rules.clean(typed, self._merchants), ["id"], EXPORT_ORDER))
 
     def merge(self, updates: DataFrame) -> MergeCounts:
-        """Clean raw updates and merge them as one version."""
+        """Clean raw updates, merge them as one version, and count what they changed."""
         return self.table.merge(self._clean(updates))
 
+    def upsert(self, updates: DataFrame) -> None:
+        """``merge`` without the counts, and so without reading the stored ids."""
+        self.table.upsert(self._clean(updates))
+
     def merge_daily(self, updates: DataFrame) -> MergeCounts:
         """Merge raw updates as one version per day of receipt, dated the midnight that ends it."""
         ends = [

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltless.functions.times import time_literal
+from siltless.functions.times import time_literal, utc_now
 from siltless.plans.transactions import master, rules
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
@@ -53,7 +51,7 @@ def record_lineage(lake: Lake, run_id: str) -> DataFrame:
     edges = [edge(target, *source) for target in SOURCES for source in SOURCES[target].items()]
     run = _filled_counts(lake.table(master.MASTER_TABLE)).select(
         F.lit(run_id).alias("run_id"),
-        time_literal(datetime.now(timezone.utc).replace(tzinfo=None)).alias("recorded_at"),
+        time_literal(utc_now()).alias("recorded_at"),
         F.lit(master.landing_folder(lake)).alias("source_dataset"),
         F.lit(lake.qualified(master.MASTER_TABLE)).alias("target_dataset"),
         F.inline(F.array(*edges)),

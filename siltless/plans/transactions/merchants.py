@@ -10,6 +10,7 @@ from siltless.operators import clustering, quantiles, sketches
 from siltless.operators.cleaning import drop_null_keys, filter_computed
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.plans.transactions import rules
+from siltless.runtime.limits import shuffle_tasks
 from siltless.runtime.scratch import checkpoint
 
 # An estimated quantile is off by at most one part in this many of the ranks.
@@ -98,10 +99,15 @@ def amount_outliers(transactions: DataFrame) -> DataFrame:
 
 
 def amount_quantile_estimates(transactions: DataFrame) -> DataFrame:
-    """Estimated median and upper quantiles of amounts per company, and under null for all rows."""
+    """Estimated median and upper quantiles of amounts per company, and under null for all rows.
+
+    A group's sketches are merged by one task, one from each scanning task. Fixing the number of
+    those keeps that merge from growing with the data.
+    """
     estimates = F.percentile_approx("amount", [0.5, 0.99, 0.999], QUANTILE_ACCURACY)
     return (
         drop_null_keys(transactions, ["amount"])
+        .coalesce(shuffle_tasks(transactions.sparkSession))
         .rollup("company_id")
         .agg(
             F.grouping("company_id").alias("is_overall"),

@@ -55,13 +55,12 @@ SESSIONS = columns(station_id=TEXT, start=LONG, end=LONG, weight=LONG, batch=LON
 
 
 class HistoryStream(StreamJob):
-    """Upserts each batch of snapshots into the days of the station history that it touches."""
+    """Upserts each batch of snapshots into the days, or the hours, that it touches."""
 
-    name = "station_status"
-
-    def __init__(self, lake: Lake) -> None:
+    def __init__(self, lake: Lake, hourly: bool = False) -> None:
+        self.table = history.hourly_history(lake) if hourly else history.daily_history(lake)
+        self.name = history.HOURLY_TABLE if hourly else history.HISTORY_TABLE
         super().__init__(lake)
-        self.table = history.daily_history(lake)
 
     def apply(self, batch: DataFrame, number: int) -> dict[str, int]:
         return history.ingest(self.table, batch).refused
@@ -82,7 +81,7 @@ class LatestStatusStream(StreamJob):
         self.table = VersionedTable(lake, self.name, schema, ["station_id"], newest)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.table.merge(readings(batch))
+        self.table.upsert(readings(batch))
         limit_versions(self.table)
 
     def read(self) -> DataFrame:

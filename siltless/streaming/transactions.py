@@ -60,7 +60,7 @@ class MergeStream(StreamJob):
         self.transactions.seed(export)
 
     def apply(self, batch: DataFrame, number: int) -> dict[str, int]:
-        self.transactions.merge(batch)
+        self.transactions.upsert(batch)
         limit_versions(self.transactions.table)
         return dict(quality.rejected_rows(batch).groupBy("reason").count().collect())
 

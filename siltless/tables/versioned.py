@@ -5,16 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
+from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltless.functions.times import time_literal
+from siltless.functions.times import time_literal, utc_now
 from siltless.operators.columns import conform
 from siltless.operators.joins import broadcast_if_small
 from siltless.operators.ranking import dedup_keep_last
+from siltless.runtime import storage
 from siltless.runtime.scratch import checkpoint
 from siltless.runtime.storage import OwnedPath, new_path
 from siltless.schemas import FLAG, INT, columns
@@ -24,6 +27,9 @@ from siltless.tables.lake import Lake
 
 log = logging.getLogger(__name__)
 
+# Expiry rewrites the base only once the changes on top of it have reached this share of its size.
+REBASE_SHARE = 0.25
+
 
 class VersionUnavailable(LookupError):
     """The version asked for has expired or never existed."""
@@ -42,6 +48,10 @@ class Version:
     def folders(self) -> set[str]:
         return {self.base, *self.changes} - {None}
 
+    def successor(self, time: datetime, folder: str | None) -> Version:
+        changes = (*self.changes, folder) if folder else self.changes
+        return Version(self.number + 1, max(time, self.time), self.base, changes)
+
 
 _UNSEEDED = Version(0, datetime.min, base=None)
 
@@ -57,10 +67,10 @@ class MergeCounts:
 class VersionedTable:
     """Parquet folders and a journal that says which of them make up each version.
 
-    Of two rows with the same non-null key, the greater by the ``precedence`` columns wins. A merge
-    writes only the rows that win, then adds a version to the journal in one step. Readers therefore
-    never see half a merge, a replay changes nothing, and older versions stay readable until
-    ``expire`` folds them away.
+    Of two rows with the same non-null key, the greater by the ``precedence`` columns wins; only
+    seeded rows may be null in all of them. A change writes its rows to a new folder, then adds a
+    version to the journal in one step. Readers therefore never see half a change, a replay alters
+    no row, and older versions stay readable until ``expire`` folds them away.
     """
 
     def __init__(
@@ -100,24 +110,32 @@ class VersionedTable:
         return self._rows(earlier[-1])
 
     def changed_since(self, number: int) -> DataFrame:
-        """The current rows of the keys that were inserted or updated after version ``number``."""
+        """The best row of each key that was written after version ``number``."""
         seen = self._version(number).changes
         return self._winners(self._scan(self._version(None).changes[len(seen) :]))
 
     def seed(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, version 0, valid since always. Does nothing a second time."""
         if not self.versions():
-            self._save([Version(0, datetime.min, self._write_base(conform(rows, self._schema)))])
+            self._save([Version(0, datetime.min, self._write(conform(rows, self._schema)))])
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows`` as one version, dated now, at a cost independent of the table's size.
+
+        Nothing stored is read, so rows that lose are kept too, and are passed over when reading.
+        """
+        versions = self.versions() or [_UNSEEDED]
+        folder = self._write(self._winners(rows.select(*self._schema.names)))
+        self._save([*versions, versions[-1].successor(utc_now(), folder)])
 
     def merge(self, rows: DataFrame) -> MergeCounts:
-        """Upsert ``rows`` as one version, dated now; as none if they change nothing."""
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        return self._merge(rows, F.lit(1), [now], keep_empty=False)
+        """``upsert`` only the rows that win, and count them. If none does, no version is added."""
+        return self._merge(rows, F.lit(1), [utc_now()], keep_empty=False)
 
     def merge_in_steps(
         self, rows: DataFrame, time: Column, times: Iterable[datetime]
     ) -> MergeCounts:
-        """Upsert ``rows`` as one version for each of ``times``, all in a single pass.
+        """``merge`` with one version for each of ``times``, all in a single pass.
 
         ``time`` tells which of them a row belongs to. A time that the table has already reached
         gets another version only if its rows change something.
@@ -130,7 +148,7 @@ class VersionedTable:
         return self._merge(rows, listed, ordered, keep_empty=True)
 
     def expire(self, keep: int) -> list[str]:
-        """Keep only the newest ``keep`` versions, folding all older changes into a new base.
+        """Keep only the newest ``keep`` versions, folding the changes before them together.
 
         Folders that no kept version needs are removed if this object wrote them. Those of earlier
         runs are returned instead, for whoever administers the storage to remove.
@@ -141,11 +159,13 @@ class VersionedTable:
         if len(versions) <= keep:
             return []
         oldest = versions[-keep]
-        base = self._write_base(self._rows(oldest)) if oldest.changes else oldest.base
-        folded = len(oldest.changes)
-        kept = [replace(one, base=base, changes=one.changes[folded:]) for one in versions[-keep:]]
+        folded, shared = self._fold(oldest), len(oldest.changes)
+        kept = [
+            replace(version, base=folded.base, changes=folded.changes + version.changes[shared:])
+            for version in versions[-keep:]
+        ]
         self._save(kept)
-        unused = oldest.folders - {base}
+        unused = oldest.folders - folded.folders
         leftovers = sorted(f"{self.path}/{name}" for name in unused - self._written.keys())
         for name in unused & self._written.keys():
             self._written.pop(name).remove()
@@ -153,6 +173,20 @@ class VersionedTable:
             log.warning("No version needs these folders any more: %s", leftovers)
         return leftovers
 
+    def _fold(self, version: Version) -> Version:
+        """The same version in at most two folders, without the rows that its changes outdated."""
+
+        def size(folders: Iterable[str]) -> int:
+            return sum(storage.size_of(self.spark, f"{self.path}/{name}") for name in folders)
+
+        changed = size(version.changes)
+        if changed > REBASE_SHARE * size(version.folders.difference(version.changes)):
+            return replace(version, base=self._write(self._rows(version)), changes=())
+        if len(version.changes) > 1:
+            latest = self._write(self._winners(self._scan(version.changes)))
+            return replace(version, changes=(latest,))
+        return version
+
     def _merge(
         self, rows: DataFrame, step: Column, times: Sequence[datetime], keep_empty: bool
     ) -> MergeCounts:
@@ -166,11 +200,8 @@ class VersionedTable:
 
         before = len(versions)
         for number, time in enumerate(times, start=1):
-            last = versions[-1]
-            changes = (changed[number],) if number in changed else ()
-            if changes or (keep_empty and time > last.time):
-                time = max(time, last.time)
-                versions.append(Version(last.number + 1, time, last.base, last.changes + changes))
+            if number in changed or (keep_empty and time > versions[-1].time):
+                versions.append(versions[-1].successor(time, changed.get(number)))
         if len(versions) > before:
             self._save(versions)
         report = MergeCounts(
@@ -210,13 +241,16 @@ class VersionedTable:
         raise VersionUnavailable(f"{self.path} has no version {number}; it keeps {kept}")
 
     def _rows(self, version: Version) -> DataFrame:
-        """Only the changes are deduplicated; the base just loses the keys that they hold."""
+        """Only the keys that changed are deduplicated; the rest of the base is passed through."""
         base = self._scan([version.base] if version.base else [])
         if not version.changes:
             return base
         changes = self._scan(version.changes)
-        unchanged = base.join(changes.select(*self._keys), self._keys, "left_anti")
-        return self._winners(changes).unionByName(unchanged)
+        changed = changes.select(*self._keys)
+        can_win = reduce(or_, map(F.isnotnull, self._precedence))
+        rivals = base.where(can_win).join(changed, self._keys, "left_semi")
+        unchanged = base.join(changed, self._keys, "left_anti")
+        return self._winners(changes.unionByName(rivals)).unionByName(unchanged)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return dedup_keep_last(rows, self._keys, self._precedence)
@@ -227,7 +261,7 @@ class VersionedTable:
         reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write_base(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> str:
         folder = new_path(self.spark, self.path)
         rows.write.parquet(folder.path)
         self._written[folder.name] = folder

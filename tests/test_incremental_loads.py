@@ -97,7 +97,7 @@ def test_the_sync_cursor_moves_only_after_the_rows_are_stored(spark, lake):
     sync.sync(frame(spark, "companies", listed))
     edited = frame(spark, "companies", [*listed[:2], company("c", "Cherry", 3)])
 
-    with stopped_at(VersionedTable, "merge"):
+    with stopped_at(VersionedTable, "upsert"):
         sync.sync(edited)
     assert sync.cursor() == datetime(2024, 4, 2)
     extracted = CompanySync(lake).sync(edited)

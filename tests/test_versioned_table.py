@@ -104,6 +104,30 @@ def test_expiry_reports_but_does_not_remove_the_folders_of_other_runs(lake, tabl
     assert_same_rows(table.read(), [("a", 1, "edited"), SEED[1]])
 
 
+def test_an_upsert_of_an_older_row_loses_to_a_folded_newer_one(table, rows):
+    table.upsert(rows(("a", 5, "newer")))
+    table.expire(keep=1)
+
+    table.upsert(rows(("a", 4, "late"), ("b", 1, "edited")))
+
+    assert_same_rows(table.read(), [("a", 5, "newer"), ("b", 1, "edited")])
+
+
+def test_expiry_of_small_changes_leaves_a_large_base_alone(spark, lake, rows):
+    table = open_table(lake)
+    table.seed(spark.range(2000).select(F.sha1(F.col("id").cast("string")).alias("key")))
+    base = data_files(table.path)
+    for edit in (1, 3, 2):
+        table.upsert(rows(("a", edit, f"edit {edit}")))
+
+    table.expire(keep=1)
+
+    assert base < data_files(table.path)
+    assert len({file.parent for file in data_files(table.path) - base}) == 1
+    assert table.read().count() == 2001
+    assert_same_rows(table.read().where("key = 'a'"), [("a", 3, "edit 3")])
+
+
 def test_of_two_writers_the_second_fails(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     assert first.load() == second.load() == {}
