@@ -56,7 +56,8 @@ def impute_from_lookup(
     are never shuffled. ``report`` names an extra column that tells which one was filled.
     """
     fills = F.when(F.isnull(a), a).when(F.isnull(b), b)
-    asking = df.withColumns({"fills": fills, "lookup_key": F.coalesce(a, b)})
+    other = F.when(F.isnull(a), F.col(b)).when(F.isnull(b), F.col(a))
+    asking = df.withColumns({"fills": fills, "lookup_key": other})
     results = {name: F.coalesce(name, "partner") for name in (a, b)}
     if report:
         results[report] = F.when(F.isnotnull("partner"), F.col("fills"))

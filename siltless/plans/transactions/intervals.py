@@ -60,6 +60,7 @@ class IntervalLoader:
         """Load the days ``first`` to ``last`` and return those that were written.
 
         Finished days are skipped, which continues a stopped run, unless ``reload`` asks for them.
+        A day counts as finished once loaded, so reload one that was still receiving deliveries.
         """
         finished = set(map(date.fromisoformat, self._journal.load().get("finished", [])))
         delivered = set(days_of(between_days(updates, "received_at", first, last), "received_at"))

@@ -19,6 +19,7 @@ from siltless.plans.transactions.layers import SILVER_TABLE
 from siltless.runtime.scratch import checkpoint
 from siltless.runtime.threads import concurrently
 from siltless.schemas import RAW_TRANSACTIONS, TEXT, columns, combine
+from siltless.sources.parquet import count_by_partition
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 
@@ -130,7 +131,8 @@ def delivery_metrics(updates: DataFrame, tolerance: Fraction = Fraction(1, 10))
 def run_quality_gate(lake: Lake, updates: DataFrame) -> DataFrame:
     """Let passing deliveries into bronze and quarantine the others whole; return all metrics.
 
-    The three tables are partitioned by delivery, so gating a delivery again replaces only its own.
+    The three tables are partitioned by delivery. Gating a corrected delivery again moves it to
+    where it now belongs and touches no other.
     """
     verdicts = Lookup.of(delivery_metrics(updates), ["batch_id"], weight="row_count")
     judged = lookup_join(updates, verdicts)
@@ -139,8 +141,9 @@ def run_quality_gate(lake: Lake, updates: DataFrame) -> DataFrame:
         "deliveries_quarantine": judged.where(~F.col("passed")).select(*updates.columns),
         "deliveries_bronze": rules.type_columns(judged.where("passed").select(*updates.columns)),
     }
+    gated = count_by_partition(verdicts.rows, ["batch_id"])
     writes = [
-        partial(PartitionedTable(lake, name, rows.schema, by=["batch_id"]).overwrite, rows)
+        partial(PartitionedTable(lake, name, rows.schema, ["batch_id"]).overwrite, rows, gated)
         for name, rows in outputs.items()
     ]
     concurrently(lake.spark, *writes)

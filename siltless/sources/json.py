@@ -22,7 +22,7 @@ def scan_json_snapshots(spark: SparkSession, folder: str, streaming: bool = Fals
     number = F.regexp_extract("_metadata.file_name", r"(\d+)\.json$", 1)
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return files.select(
-        number.cast("bigint").alias("snapshot_id"),
+        number.try_cast("bigint").alias("snapshot_id"),
         "feed_id",
         F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
         F.col("value").alias("payload"),

@@ -212,13 +212,13 @@ class VersionedTable:
         return report
 
     def _effective(self, incoming: DataFrame, current: Version) -> DataFrame:
-        """The rows that beat both the stored row of their key and its rows in earlier steps.
+        """The rows that beat both the stored rows of their key and its rows in earlier steps.
 
         Of the stored table, only the key and precedence columns are read.
         """
         incoming = checkpoint(dedup_keep_last(incoming, [*self._keys, "step"], self._precedence))
         stored = (
-            self._rows(current)
+            self._scan(sorted(current.folders))
             .join(broadcast_if_small(incoming.select(*self._keys)), self._keys, "left_semi")
             .select(*self._keys, *self._precedence, F.lit(0).alias("step"))
         )

@@ -174,6 +174,12 @@ def test_the_gate_sends_each_delivery_whole_to_bronze_or_to_quarantine(spark, la
     assert_same_rows(bronze.select(*updates.columns), rules.type_columns(updates.where(passed)))
     assert_same_rows(quarantine.select(*updates.columns), updates.where(~passed))
 
+    corrected = updates.where(passed).withColumn("batch_id", F.lit(0).cast("bigint"))
+    quality.run_quality_gate(lake, corrected)
+
+    assert lake.table("deliveries_bronze").where("batch_id = 0").count() == corrected.count()
+    assert lake.table("deliveries_quarantine").where("batch_id = 0").isEmpty()
+
 
 @pytest.mark.parametrize("source", rules.COLUMNS)
 def test_lineage_names_exactly_the_columns_that_a_source_column_affects(spark, source):
