@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from siltless.operators.cleaning import filter_computed
 from siltless.operators.skew import salt
 from siltless.runtime import limits
 from siltless.runtime.scratch import checkpoint
@@ -44,15 +45,16 @@ def lookup_join(rows: DataFrame, lookup: Lookup, sparse: bool = False) -> DataFr
     """Append the lookup's other columns to every row; a null or unknown key gives nulls.
 
     A small lookup is broadcast. With a large one the rows are shuffled, and those of a hot key are
-    split over several tasks. ``sparse`` says that few rows have a key, so that reading ``rows``
-    twice is worth keeping the others out of that shuffle.
+    split over several tasks. ``sparse`` says that few rows have a key; those are then stored
+    first, and the others stay out of the shuffle.
     """
     keys = list(lookup.keys)
     if lookup.size_bytes <= limits.BROADCAST_BYTES.get(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup.rows), keys, "left")
     elif sparse:
-        matched = _salted_join(rows.where(_has_key(lookup)), lookup)
-        joined = matched.unionByName(rows.where(~_has_key(lookup)), allowMissingColumns=True)
+        asking = checkpoint(filter_computed(rows, _has_key(lookup)))
+        others = filter_computed(rows, ~_has_key(lookup))
+        joined = _salted_join(asking, lookup).unionByName(others, allowMissingColumns=True)
     else:
         joined = _salted_join(rows, lookup)
     return joined.select(*rows.columns, *(name for name in lookup.rows.columns if name not in keys))

@@ -1,25 +1,19 @@
-"""Evidence of what cleaning did, and safeguards around it."""
+"""Evidence of what cleaning did, and the quarantine for the rows that it drops."""
 
 from __future__ import annotations
 
 import logging
-from fractions import Fraction
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltless.functions.numbers import sum_or_zero
-from siltless.operators.cleaning import drop_null_keys, strip_whitespace
+from siltless.operators.cleaning import strip_whitespace
 from siltless.operators.columns import aggregate_as_rows
-from siltless.operators.joins import Lookup, lookup_join
-from siltless.operators.sequences import Sequences
 from siltless.plans.transactions import rules
 from siltless.plans.transactions.layers import SILVER_TABLE
-from siltless.runtime.scratch import checkpoint
 from siltless.runtime.threads import concurrently
 from siltless.schemas import RAW_TRANSACTIONS, TEXT, columns, combine
-from siltless.sources.parquet import count_by_partition
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 
@@ -103,113 +97,3 @@ def load_with_quarantine(lake: Lake, raw: DataFrame, load: str) -> DataFrame:
     rejected = quarantine.read_partitions([(load,)]).drop("load")
     log.info("Load %s rejected %s", load, dict(rejected.groupBy("reason").count().collect()))
     return rejected
-
-
-def delivery_metrics(updates: DataFrame, tolerance: Fraction = Fraction(1, 10)) -> DataFrame:
-    """Per delivery, the bad values of each field; it passes if no share exceeds ``tolerance``."""
-    defects = {
-        "bad_id": ~rules.is_valid_id("id"),
-        "bad_name": F.isnull("name"),
-        "bad_company_id": F.isnull("company_id"),
-        "bad_amount": F.isnull("amount"),
-        "bad_status": F.col("status") == rules.UNKNOWN_STATUS,
-        "bad_created_at": F.isnull("created_at"),
-    }
-    worst = F.greatest(*defects)
-    passed = worst * tolerance.denominator <= F.col("row_count") * tolerance.numerator
-    return (
-        rules.validate_values(rules.type_columns(updates))
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.count_if(is_bad).alias(name) for name, is_bad in defects.items()),
-        )
-        .withColumn("passed", passed)
-    )
-
-
-def run_quality_gate(lake: Lake, updates: DataFrame) -> DataFrame:
-    """Let passing deliveries into bronze and quarantine the others whole; return all metrics.
-
-    The three tables are partitioned by delivery. Gating a corrected delivery again moves it to
-    where it now belongs and touches no other.
-    """
-    verdicts = Lookup.of(delivery_metrics(updates), ["batch_id"], weight="row_count")
-    judged = lookup_join(updates, verdicts)
-    outputs = {
-        "delivery_metrics": verdicts.rows,
-        "deliveries_quarantine": judged.where(~F.col("passed")).select(*updates.columns),
-        "deliveries_bronze": rules.type_columns(judged.where("passed").select(*updates.columns)),
-    }
-    gated = count_by_partition(verdicts.rows, ["batch_id"])
-    writes = [
-        partial(PartitionedTable(lake, name, rows.schema, ["batch_id"]).overwrite, rows, gated)
-        for name, rows in outputs.items()
-    ]
-    concurrently(lake.spark, *writes)
-    return lake.table("delivery_metrics").select(*verdicts.rows.columns)
-
-
-def status_share_drift(updates: DataFrame, limit: Fraction = Fraction(1, 20)) -> DataFrame:
-    """Each status's share of each delivery, against its share of all earlier deliveries.
-
-    It has ``drifted`` if the two differ by more than ``limit``, compared in exact arithmetic.
-    """
-    statuses = (*rules.VALID_STATUSES, rules.UNKNOWN_STATUS)
-    counts = (
-        rules.validate_values(rules.type_columns(updates))
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("batch_rows"),
-            *(F.count_if(F.col("status") == status).alias(status) for status in statuses),
-        )
-        .unpivot(["batch_id", "batch_rows"], list(statuses), "status", "row_count")
-    )
-    history = (
-        Sequences.of(checkpoint(counts), ["status"], ["batch_id"])
-        .running_total("status_so_far", "row_count")
-        .running_total("all_so_far", "batch_rows")
-    )
-    # The shares are cross-multiplied, in decimals because the products can pass 64 bits.
-    rows, batch_rows = (F.col(name).cast("decimal(18, 0)") for name in ("row_count", "batch_rows"))
-    earlier = F.col("status_so_far") - F.col("row_count")
-    all_earlier = F.col("all_so_far") - F.col("batch_rows")
-    distance = F.abs(rows * all_earlier - earlier * batch_rows)
-    drifted = distance * limit.denominator > batch_rows * all_earlier * limit.numerator
-    return history.rows.select(
-        "batch_id",
-        "status",
-        "row_count",
-        F.try_divide("row_count", "batch_rows").alias("batch_share"),
-        F.try_divide(earlier, all_earlier).alias("baseline_share"),
-        drifted.alias("drifted"),
-    )
-
-
-def delivery_lateness(updates: DataFrame) -> DataFrame:
-    """Per delivery, how late its dated changes to valid ids came: how far back a reload must reach.
-
-    A change is ``late`` if it was made before the day preceding its receipt, and ``overtaken`` if
-    an earlier delivery already had a change to that id that was at least as new.
-    """
-    changes = drop_null_keys(rules.validate(rules.type_columns(updates)), ["updated_at"])
-    days_late = F.datediff(F.to_date("received_at"), F.to_date("updated_at")).alias("days")
-    changes = checkpoint(changes.select("id", "batch_id", "updated_at", days_late))
-    in_order = Window.partitionBy("id").orderBy("batch_id")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    known = (
-        changes.groupBy("id", "batch_id")
-        .agg(F.max("updated_at").alias("newest"), F.count("*").alias("rows"))
-        .select("id", "batch_id", "rows", F.max("newest").over(earlier).alias("known_until"))
-        .where(F.isnotnull("known_until"))
-    )
-    return (
-        lookup_join(changes, Lookup.of(known, ["id", "batch_id"], weight="rows"))
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count_if(F.col("days") > 1).alias("late_count"),
-            F.count_if(F.col("updated_at") <= F.col("known_until")).alias("overtaken_count"),
-            F.max("days").alias("max_age_days"),
-        )
-    )

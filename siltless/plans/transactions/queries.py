@@ -14,6 +14,7 @@ from siltless.operators import columns
 from siltless.plans.transactions import (
     current,
     daily,
+    deliveries,
     files,
     intervals,
     layers,
@@ -141,17 +142,17 @@ def transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back the deliveries with too many defects, and return every delivery's metrics."""
-    return quality.run_quality_gate(Lake.temporary(spark), _updates(spark, data_dir))
+    return deliveries.run_quality_gate(Lake.temporary(spark), _updates(spark, data_dir))
 
 
 def status_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each delivery's mix of statuses differs from the deliveries before it."""
-    return quality.status_share_drift(_updates(spark, data_dir))
+    return deliveries.status_share_drift(_updates(spark, data_dir))
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each delivery's changes are, and how many an earlier delivery had overtaken."""
-    return quality.delivery_lateness(_updates(spark, data_dir))
+    return deliveries.delivery_lateness(_updates(spark, data_dir))
 
 
 # Layers

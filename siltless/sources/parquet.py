@@ -120,11 +120,12 @@ def _distribute(df: DataFrame, by: Sequence[str], files: Mapping[Partition, int]
     listed = F.from_json(F.lit(json.dumps(entries, default=str)), ArrayType(entry_type))
     plan = spark.range(1, numPartitions=1).select(F.inline(listed))
     tasks = max(sum(count for count in files.values() if count > 1), limits.shuffle_tasks(spark))
+    within = F.when(F.col("_files") > 1, salt(F.col("_files"), *df.columns)).otherwise(0)
     # The plan has one row per partition folder, and comes from the memory that broadcasts it.
     return (
         df.withColumn("_partition", F.struct(*by))
         .join(F.broadcast(plan), "_partition", "left")
-        .withColumn("_file", F.col("_first_file") + salt(F.col("_files"), *df.columns))
+        .withColumn("_file", F.col("_first_file") + within)
         .repartitionById(min(tasks, max(1, sum(files.values()))), "_file")
         .select(*df.columns)
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from siltless.plans.transactions import daily, layers, lineage, master, quality, rules
+from siltless.plans.transactions import daily, deliveries, layers, lineage, master, quality, rules
 from siltless.sources.csv import land_raw_csv, scan_csv_strings
 from siltless.sources.inputs import read_input
 from siltless.sources.parquet import sink_parquet_overwrite
@@ -166,7 +166,7 @@ def test_rerunning_a_load_replaces_only_its_own_quarantine(spark, lake, export):
 def test_the_gate_sends_each_delivery_whole_to_bronze_or_to_quarantine(spark, lake, awkward_dir):
     updates = read_input(spark, awkward_dir, "transaction_updates")
 
-    metrics = quality.run_quality_gate(lake, updates)
+    metrics = deliveries.run_quality_gate(lake, updates)
 
     passed = F.col("batch_id").isin([row.batch_id for row in metrics.where("passed").collect()])
     assert 0 < updates.where(passed).count() < updates.count()
@@ -175,7 +175,7 @@ def test_the_gate_sends_each_delivery_whole_to_bronze_or_to_quarantine(spark, la
     assert_same_rows(quarantine.select(*updates.columns), updates.where(~passed))
 
     corrected = updates.where(passed).withColumn("batch_id", F.lit(0).cast("bigint"))
-    quality.run_quality_gate(lake, corrected)
+    deliveries.run_quality_gate(lake, corrected)
 
     assert lake.table("deliveries_bronze").where("batch_id = 0").count() == corrected.count()
     assert lake.table("deliveries_quarantine").where("batch_id = 0").isEmpty()

@@ -65,6 +65,18 @@ def test_cleaning_neither_shuffles_nor_leaves_the_jvm(spark, sample_dir):
     assert cleaning.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("name", ["top_days", "repair_from_company_master", "station_readings"])
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(
+    spark, awkward_dir, at_any_scale, capsys, name
+):
+    """A filter that copies the cleaning expressions passes this limit, and then runs far slower."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name](spark, awkward_dir).explain("codegen")
+
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_each_snapshot_is_parsed_once(spark, sample_dir):
     assert plan(QUERIES["station_readings"](spark, sample_dir)).count("parseJson") == 1
 
