@@ -131,8 +131,12 @@ class PartitionedTable:
 
     def file_stats(self) -> DataFrame:
         """Per partition, the number of data ``files`` and their ``bytes``; no file is opened."""
-        by = StructType([self._stored_schema[name] for name in self.by])
-        files = self.spark.read.schema(combine(_FILE_LISTING, by)).load(self.path, "binaryFile")
+        listing = combine(_FILE_LISTING, StructType([self._stored_schema[by] for by in self.by]))
+        # Without a file there are no partition columns to find, and the schema would be refused.
+        if self.spark.read.load(self.path, "binaryFile").columns == _FILE_LISTING.names:
+            files = parquet.empty_frame(self.spark, listing)
+        else:
+            files = self.spark.read.load(self.path, "binaryFile", listing)
         totals = [F.count("*").alias("files"), F.sum("length").alias("bytes")]
         return files.groupBy(*self.by).agg(*totals)
 

@@ -185,6 +185,10 @@ def test_a_large_day_is_written_by_several_tasks(spark, lake, sample_dir):
     assert_same_rows(table.read(), archive)
 
 
+def test_an_empty_history_needs_no_compaction(lake):
+    assert history.compact_history(history.daily_history(lake)).isEmpty()
+
+
 def test_compaction_survives_a_stop_and_then_leaves_days_alone(spark, lake, awkward_dir):
     archive = read_input(spark, awkward_dir, "station_archive")
     path = lake.path(history.HISTORY_TABLE)
