@@ -9,7 +9,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from siltless.operators.cleaning import filter_computed
 from siltless.operators.skew import salt
@@ -54,24 +54,24 @@ def lookup_join(rows: DataFrame, lookup: Lookup, sparse: bool = False) -> DataFr
     elif sparse:
         asking = checkpoint(filter_computed(rows, _has_key(lookup)))
         others = filter_computed(rows, ~_has_key(lookup))
-        joined = _salted_join(asking, lookup).unionByName(others, allowMissingColumns=True)
+        joined = salted_join(asking, lookup).unionByName(others, allowMissingColumns=True)
     else:
-        joined = _salted_join(rows, lookup)
+        joined = salted_join(rows, lookup)
     return joined.select(*rows.columns, *(name for name in lookup.rows.columns if name not in keys))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored frame and mark it with the join strategy that its size allows."""
-    return _with_strategy(stored, size_in_bytes(stored))
+    size_bytes = size_in_bytes(stored)
+    if size_bytes <= limits.BROADCAST_BYTES.get(stored.sparkSession):
+        return F.broadcast(stored)
+    return _shuffled(stored, size_bytes)
 
 
-def _with_strategy(side: DataFrame, size_bytes: int) -> DataFrame:
-    """Hold a side in memory whole, or a task's share of it, if that fits; otherwise sort it."""
+def _shuffled(side: DataFrame, size_bytes: int) -> DataFrame:
+    """Hold a task's share of a side in memory if that fits; otherwise sort it."""
     spark = side.sparkSession
-    fits = limits.BROADCAST_BYTES.get(spark)
-    if size_bytes <= fits:
-        return F.broadcast(side)
-    share_fits = size_bytes <= fits * limits.shuffle_tasks(spark)
+    share_fits = size_bytes <= limits.BROADCAST_BYTES.get(spark) * limits.shuffle_tasks(spark)
     return side.hint("shuffle_hash" if share_fits else "merge")
 
 
@@ -79,8 +79,8 @@ def _has_key(lookup: Lookup) -> Column:
     return reduce(and_, map(F.isnotnull, lookup.keys))
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    """Give each part of a hot key's rows its own copy of the key's lookup row."""
+def salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """``lookup_join`` by shuffle: each part of a hot key's rows gets a copy of its lookup row."""
     hot_keys = F.broadcast(_hot_keys(rows, lookup))
     ways = F.coalesce("_ways", F.lit(1))
 
@@ -91,7 +91,8 @@ def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     # Rows without a key match nothing, so they may go to any task.
     parts = salted(rows, F.when(_has_key(lookup), salt(ways)).otherwise(F.spark_partition_id()))
     copies = salted(lookup.rows, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return parts.join(_with_strategy(copies, lookup.size_bytes), [*lookup.keys, "_salt"], "left")
+    joined = parts.join(_shuffled(copies, lookup.size_bytes), [*lookup.keys, "_salt"], "left")
+    return joined.drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
@@ -112,11 +113,14 @@ def _hot_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
 
 
 def size_in_bytes(df: DataFrame) -> int:
-    """What the rows take in memory: a word per column, plus their texts."""
+    """What the rows take in memory: a word per column, plus their texts and lists of numbers."""
     terms = [f"{8 * (len(df.columns) + 1)}L"]
     for field in df.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
+        kind = field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
             terms.append(f"ifnull(octet_length(`{field.name}`) + 8, 0)")
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            terms.append(f"ifnull(8L * array_size(`{field.name}`) + 16, 0)")
+        elif not isinstance(kind, AtomicType):
+            raise TypeError(f"Cannot measure the nested column {field.name}")
     return df.selectExpr(f"sum({' + '.join(terms)})").first()[0] or 0

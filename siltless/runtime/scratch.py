@@ -42,6 +42,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def temporary_table(df: DataFrame) -> DataFrame:
+    """Store ``df`` as Parquet that stays readable as long as the application runs."""
+    return _store(temporary_folder(df.sparkSession), df)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that stores a frame as Parquet, readable until the block ends.
