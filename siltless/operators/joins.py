@@ -37,7 +37,11 @@ class Lookup:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], weight: str | None = None) -> Lookup:
         """Compute ``df`` once, now, and measure it."""
-        stored = checkpoint(df)
+        return cls.measured(checkpoint(df), keys, weight)
+
+    @classmethod
+    def measured(cls, stored: DataFrame, keys: Sequence[str], weight: str | None = None) -> Lookup:
+        """Measure a frame that is already stored."""
         return cls(stored, keys, size_in_bytes(stored), weight)
 
 

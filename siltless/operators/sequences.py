@@ -65,6 +65,15 @@ class Sequences:
         combined = F.coalesce(local + F.zeroifnull("_carry"), "_carry")
         return self._carry(F.sum(value), earlier)._with(name, combined)
 
+    def running_max(self, name: str, value: Column | str) -> Sequences:
+        """Add the greatest non-null ``value`` up to and including each row: an as-of lookup."""
+        so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = F.max(value).over(so_far)
+        if not self.sliced:
+            return self._with(name, local)
+        earlier = F.max("_summary").over(self._across.rowsBetween(Window.unboundedPreceding, -1))
+        return self._carry(F.max(value), earlier)._with(name, F.greatest(local, "_carry"))
+
     def total(self, name: str, value: Column | str) -> Sequences:
         """Add the sum of the non-null ``value`` over all rows of the key."""
         everything = (Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,10 +1,10 @@
-"""Sizes at which operators change strategy. They affect speed and file layout, never rows."""
+"""Sizes at which operators change strategy or refuse to go on. None of them ever drops a row."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,18 @@ FILE_ROWS = Limit("spark.siltless.fileRows", 4_000_000)
 # The file size that compaction aims for.
 FILE_BYTES = Limit("spark.siltless.fileBytes", 128 * 1024 * 1024)
 
+# The most partitions, days or column names that one step may list in order to plan its work.
+LISTED_ITEMS = Limit("spark.siltless.listedItems", 100_000)
+
+
+def collect_listing(df: DataFrame) -> list[Row]:
+    """Collect a list of partitions, days or the like; fail if there are more than LISTED_ITEMS."""
+    most = LISTED_ITEMS.get(df.sparkSession)
+    rows = df.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"More than {most} values of {df.columns[0]}: raise {LISTED_ITEMS.setting}")
+    return rows
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that share the rows of a shuffle."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -14,6 +15,10 @@ from siltless.runtime.storage import new_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_step_store: ContextVar[Store | None] = ContextVar("step_store", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -23,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="siltless-")
+        own = new_path(spark, tempfile.gettempdir(), prefix="siltless-")
+        own.remove_at_exit()
+        folder = own.path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,17 +45,30 @@ def temporary_folder(spark: SparkSession) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, and continue from the stored result."""
+    if store := _step_store.get():
+        return store(df)
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+@contextmanager
+def short_lived_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Make the checkpoints of a step that is repeated for ever go away when the step ends."""
+    with scratch_tables(spark) as store:
+        token = _step_store.set(store)
+        try:
+            yield
+        finally:
+            _step_store.reset(token)
+
+
 def temporary_table(df: DataFrame) -> DataFrame:
     """Store ``df`` as Parquet that stays readable as long as the application runs."""
     return _store(temporary_folder(df.sparkSession), df)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores a frame as Parquet, readable until the block ends.
 
     Unlike a checkpoint, such a table is read column by column and tells the planner its real size.

@@ -45,6 +45,14 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, target = _locate(spark, path)

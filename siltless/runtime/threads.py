@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_OPEN_REQUESTS = 16
+
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run all steps to their end and return their results, or raise the first one's error.
@@ -17,3 +19,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def for_each(request: Callable, items: Iterable) -> list:
+    """Make a file-system request for each item, many at a time, and return the answers in order."""
+    with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
+        return list(pool.map(request, items))

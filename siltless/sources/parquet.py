@@ -6,14 +6,16 @@ import json
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.skew import salt
 from siltless.runtime import limits, storage
+from siltless.runtime.threads import for_each
 from siltless.schemas import INT, columns
 
 # The values of a table's partition columns, in their order.
@@ -50,7 +52,9 @@ def stored_partitions(
     spark: SparkSession, path: str, by: Sequence[str], partitions: Iterable[Partition]
 ) -> list[Partition]:
     """Those of ``partitions`` that have a folder."""
-    return [one for one in partitions if storage.exists(spark, partition_folder(path, by, one))]
+    asked = list(partitions)
+    found = for_each(lambda one: storage.exists(spark, partition_folder(path, by, one)), asked)
+    return list(compress(asked, found))
 
 
 def scan_partitions_or_empty(
@@ -77,7 +81,8 @@ def scan_partitions_or_empty(
 
 def count_by_partition(df: DataFrame, by: Sequence[str]) -> dict[Partition, int]:
     """The number of rows in each partition: one entry per folder that a write would touch."""
-    return {tuple(values): rows for *values, rows in df.groupBy(*by).count().collect()}
+    counts = limits.collect_listing(df.groupBy(*by).count())
+    return {tuple(values): rows for *values, rows in counts}
 
 
 def plan_files(sizes: Mapping[Partition, int], per_file: int) -> dict[Partition, int]:
@@ -103,29 +108,34 @@ def sink_partition_overwrite(
 
     A partition is written by up to as many tasks as ``files`` gives it, each sorting by ``order``.
     """
-    laid_out = _distribute(df, by, files).sortWithinPartitions(*by, *order)
+    laid_out = distribute(df, by, files).drop("_file").sortWithinPartitions(*by, *order)
     laid_out.write.option("partitionOverwriteMode", "dynamic").parquet(
         path, "overwrite", partitionBy=list(by), compression="snappy"
     )
 
 
-def _distribute(df: DataFrame, by: Sequence[str], files: Mapping[Partition, int]) -> DataFrame:
-    """Number the planned files and deal them out to tasks in turn; hashing would pile some up."""
+def distribute(
+    df: DataFrame, by: Sequence[str], files: Mapping[Partition, int], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number the planned files in ``_file`` and deal them out in turn; hashing would pile some up.
+
+    Rows that are equal in ``keys`` get the same file.
+    """
     spark = df.sparkSession
     entries = [
         {"_partition": dict(zip(by, partition)), "_files": count, "_first_file": first}
         for (partition, count), first in zip(files.items(), accumulate(files.values(), initial=0))
     ]
     entry_type = columns(_partition=df.select(*by).schema, _files=INT, _first_file=INT)
-    listed = F.from_json(F.lit(json.dumps(entries, default=str)), ArrayType(entry_type))
-    plan = spark.range(1, numPartitions=1).select(F.inline(listed))
+    spelled = json.dumps(entries, default=str)
+    listed = F.inline(F.from_json(F.lit(spelled), ArrayType(entry_type)))
+    plan = Lookup(spark.range(1, numPartitions=1).select(listed), ["_partition"], len(spelled))
     tasks = max(sum(count for count in files.values() if count > 1), limits.shuffle_tasks(spark))
-    within = F.when(F.col("_files") > 1, salt(F.col("_files"), *df.columns)).otherwise(0)
-    # The plan has one row per partition folder, and comes from the memory that broadcasts it.
+    ways = F.col("_files")
+    choice = F.pmod(F.hash(*keys), ways) if keys else salt(ways, *df.columns)
     return (
-        df.withColumn("_partition", F.struct(*by))
-        .join(F.broadcast(plan), "_partition", "left")
-        .withColumn("_file", F.col("_first_file") + within)
+        lookup_join(df.withColumn("_partition", F.struct(*by)), plan)
+        .withColumn("_file", F.col("_first_file") + F.when(ways > 1, choice).otherwise(0))
+        .select(*df.columns, "_file")
         .repartitionById(min(tasks, max(1, sum(files.values()))), "_file")
-        .select(*df.columns)
     )
