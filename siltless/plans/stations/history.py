@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from siltless.functions.numbers import sum_or_zero
 from siltless.plans.stations import snapshots as feed
-from siltless.runtime.scratch import checkpoint, scratch_tables
+from siltless.runtime.limits import collect_listing
+from siltless.runtime.scratch import checkpoint, short_lived_checkpoints
 from siltless.schemas import INT, LONG, STATION_HISTORY, columns, combine
 from siltless.sources.parquet import Partition
 from siltless.tables.lake import Lake
@@ -58,23 +59,29 @@ def ingest(table: PartitionedTable, snapshots: DataFrame, strict: bool = False)
     Unreadable snapshots and those without stations or a time are skipped and counted. With
     ``strict`` they raise instead, before anything is written.
     """
-    elements = feed.station_elements(snapshots).select(*feed.READINGS.names, "verdict", "defect")
-    with scratch_tables(table.spark) as store:
-        elements = store(elements)
-        refused = dict(elements.where(F.isnull("position")).groupBy("verdict").count().collect())
+    with short_lived_checkpoints(table.spark):
+        readings, refused = store_readings(snapshots)
         if refused and strict:
             raise RefusedSnapshots(f"Snapshots refused, by verdict: {refused}")
         if refused:
             log.warning("Snapshots skipped, by verdict: %s", refused)
-        readings = feed.filter_valid_readings(elements).withColumn("hr", F.hour("snapshot_ts"))
+        readings = readings.withColumn("hr", F.hour("snapshot_ts"))
         return IngestReport(refused, table.upsert(readings, READING_KEY, FETCH_ORDER.names))
 
 
+def store_readings(snapshots: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Parse snapshots once; return their valid readings, and the refused snapshots by verdict."""
+    elements = feed.station_elements(snapshots).select(*feed.READINGS.names, "verdict", "defect")
+    elements = checkpoint(elements)
+    refused = elements.where(F.isnull("position")).groupBy("verdict").count()
+    return feed.filter_valid_readings(elements), dict(refused.collect())
+
+
 def upsert_row_counts(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """A dry run of an upsert: stored, new and resulting rows of each day that has new readings."""
     key = [*READING_KEY, "dt"]
     new = checkpoint(readings.groupBy(*key).agg(F.count("*").alias("new_rows")))
-    days = [day for (day,) in new.select("dt").distinct().collect()]
+    days = [day for (day,) in collect_listing(new.select("dt").distinct())]
     existing = stored.where(F.col("dt").isin(days)).select(*key, F.lit(True).alias("is_stored"))
     return (
         new.join(existing, key, "full")

@@ -13,7 +13,7 @@ from siltless.plans.transactions import rules
 from siltless.plans.transactions.daily import daily_aggregates
 from siltless.schemas import INT, TRANSACTIONS, columns, combine
 from siltless.sources import parquet
-from siltless.tables.catalog import ensure_partitioned_table
+from siltless.tables.catalog import ensure_partitioned_table, sync_partitions
 from siltless.tables.lake import Lake
 
 BRONZE_TABLE = "transactions_bronze"
@@ -53,9 +53,10 @@ def publish_by_day(lake: Lake, transactions: DataFrame) -> DataFrame:
     folders = {part: F.date_format("created_at", pattern) for part, pattern in DATE_PARTS.items()}
     dated = transactions.withColumns(folders)
     files = parquet.plan_balanced_files(lake.spark, parquet.count_by_partition(dated, by))
-    parquet.sink_partition_overwrite(dated, path, by, files)
-    # Zero-padded folders have to be discovered: registered by value, month 1 would mean month=1.
     schema = combine(TRANSACTIONS, columns(**dict.fromkeys(by, INT)))
     lake.create_schema()
     ensure_partitioned_table(lake.spark, lake.qualified(DATED_TABLE), schema, path, by)
+    parquet.sink_partition_overwrite(dated, path, by, files)
+    # Zero-padded folders have to be discovered: registered by value, month 1 would mean month=1.
+    sync_partitions(lake.spark, lake.qualified(DATED_TABLE))
     return lake.table(DATED_TABLE)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from siltless.operators.columns import aggregate_as_rows
 from siltless.runtime import storage
 from siltless.schemas import INT, LONG, TEXT, columns
 from siltless.sources.parquet import NULL_PARTITION, Partition, empty_frame
@@ -17,6 +18,8 @@ LISTING = columns(
     schema_name=TEXT, table_name=TEXT, column_count=INT, partition_count=LONG, row_count=LONG
 )
 
+_PARTITIONS_PER_STATEMENT = 500
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -51,16 +54,54 @@ def refuse_managed_table(spark: SparkSession, name: str) -> None:
 
 
 def replace_external_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-    """Define ``name`` anew over the files at ``path``, which stay as they are."""
+    """Define ``name`` anew over the files at ``path``, which stay as they are.
+
+    If its columns stay the same this is one step, and no query ever finds the name missing.
+    """
+    refuse_managed_table(spark, name)
+    if table_exists(spark, name) and _has_columns(spark, name, schema):
+        spark.sql(f"ALTER TABLE {_qualified(name)} SET LOCATION {_literal(path)}")
+        spark.catalog.refreshTable(_qualified(name))
+    else:
+        drop_external_table(spark, name)
+        spark.sql(f"CREATE TABLE {_definition(name, schema, path)}")
+
+
+def drop_external_table(spark: SparkSession, name: str) -> None:
     refuse_managed_table(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {_qualified(name)}")
-    spark.sql(f"CREATE TABLE {_definition(name, schema, path)}")
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(_qualified(name))
+
+
+def _has_columns(spark: SparkSession, name: str, schema: StructType) -> bool:
+    return _column_list(read_table(spark, name).schema) == _column_list(schema)
+
+
+def ensure_bucketed_table(
+    spark: SparkSession, name: str, schema: StructType, path: str, keys: Sequence[str], buckets: int
+) -> str:
+    """Define a table over files that were written in buckets; return its name as SQL spells it."""
+    if not table_exists(spark, name):
+        bucketing = f"CLUSTERED BY ({', '.join(map(_quoted, keys))}) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_definition(name, schema, path)} {bucketing}")
+    return _qualified(name)
+
+
+def replace_view(spark: SparkSession, name: str, select: str) -> None:
+    """Make ``name`` stand for a query, in one step."""
+    action = "ALTER VIEW" if table_exists(spark, name) else "CREATE VIEW"
+    spark.sql(f"{action} {_qualified(name)} AS {select}")
 
 
 def ensure_partitioned_table(
     spark: SparkSession, name: str, schema: StructType, path: str, by: Sequence[str]
 ) -> None:
     """Create a partitioned table unless it exists, adopting the folders already at ``path``."""
+    if table_exists(spark, name):
+        return
     has_history = storage.exists(spark, path)
     storage.ensure_folder(spark, path)
     partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, by))})"
@@ -91,8 +132,10 @@ def add_partitions(
         pairs = (f"{_quoted(column)} = {_literal(value)}" for column, value in zip(by, values))
         return f"PARTITION ({', '.join(pairs)})"
 
-    if clauses := " ".join(map(clause, partitions)):
-        spark.sql(f"ALTER TABLE {_qualified(name)} ADD IF NOT EXISTS {clauses}")
+    clauses = list(map(clause, partitions))
+    for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+        chunk = " ".join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
+        spark.sql(f"ALTER TABLE {_qualified(name)} ADD IF NOT EXISTS {chunk}")
     spark.catalog.refreshTable(_qualified(name))
 
 
@@ -125,3 +168,18 @@ def list_tables(spark: SparkSession, schemas: Sequence[str]) -> DataFrame:
         if not table.isTemporary
     ]
     return reduce(DataFrame.union, described, empty_frame(spark, LISTING))
+
+
+def describe_columns(spark: SparkSession, name: str) -> DataFrame:
+    """Each column of a table as SQL sees it: its type, and its numbers of rows and of nulls."""
+    rows = read_table(spark, name)
+    facts = {
+        column: {
+            "table_name": F.lit(name),
+            "data_type": F.lit(data_type),
+            "row_count": F.count("*"),
+            "null_count": F.count_if(F.isnull(_quoted(column))),
+        }
+        for column, data_type in rows.dtypes
+    }
+    return aggregate_as_rows(rows, "column_name", facts)

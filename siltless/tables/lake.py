@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+import json
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from siltless.runtime import storage
 from siltless.runtime.scratch import temporary_folder
 from siltless.sources.parquet import sink_parquet_overwrite
 from siltless.tables import catalog
+from siltless.tables.journal import Journal
+
+log = logging.getLogger(__name__)
+
+# A table that is replaced as a whole has two folders. Queries read one while the other is written.
+_SLOTS = ("blue", "green")
+
+
+@dataclass(frozen=True)
+class StagedTable:
+    """The finished files of a table's next contents, which no query of its name sees yet."""
+
+    name: str
+    slot: str
+    rows: DataFrame
 
 
 class Lake:
@@ -23,6 +43,8 @@ class Lake:
         # The catalog would resolve a relative location against its warehouse instead.
         self.root = storage.absolute(spark, root)
         self.schema = schema
+        # The folders that this run put into tables, each with the names of the files it wrote there.
+        self.own_folders: dict[str, set[str]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
@@ -43,11 +65,52 @@ class Lake:
         return catalog.read_table(self.spark, self.qualified(name))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the files and the definition of a table, and return it as published."""
+        """Replace a table by ``rows``, and return it as published.
+
+        A query sees all of the old rows or all of the new ones, and a failure leaves the old ones.
+        """
+        return self.switch(self.stage(name, rows))
+
+    def stage(self, name: str, rows: DataFrame) -> StagedTable:
+        """Write a table's next contents beside its present ones."""
         catalog.refuse_managed_table(self.spark, self.qualified(name))
-        sink_parquet_overwrite(rows, self.path(name))
-        self.create_schema()
-        catalog.replace_external_table(
-            self.spark, self.qualified(name), rows.schema, self.path(name)
-        )
-        return self.table(name)
+        # This also finishes a stopped switch, so that the slot to overwrite is surely not in use.
+        self.attach(name)
+        live = self._publication(name).load().get("slot")
+        slot = next(slot for slot in _SLOTS if slot != live)
+        sink_parquet_overwrite(rows, self.path(name, slot))
+        written = self.spark.read.schema(rows.schema).parquet(self.path(name, slot))
+        return StagedTable(name, slot, written)
+
+    def switch(self, staged: StagedTable) -> DataFrame:
+        """Point the table's name at its staged files; the old ones last until it is staged again."""
+        journal = self._publication(staged.name)
+        journal.load()
+        journal.save({"slot": staged.slot, "schema": staged.rows.schema.jsonValue()})
+        self.attach(staged.name)
+        return self.table(staged.name)
+
+    def attach(self, name: str) -> bool:
+        """Define a table as it was last published, perhaps by another session; false if it never was."""
+        if state := self._publication(name).load():
+            schema, path = StructType.fromJson(state["schema"]), self.path(name, state["slot"])
+            self.create_schema()
+            catalog.replace_external_table(self.spark, self.qualified(name), schema, path)
+        return bool(state)
+
+    def note_unused(self, folders: Sequence[str]) -> None:
+        """Record folders that no table needs any more, but that this run did not make."""
+        if folders:
+            log.warning("No table needs these folders any more: %s", folders)
+            notes = self.path("_state", "_unused")
+            storage.create_file(self.spark, notes, f"{uuid4().hex}.json", json.dumps(folders))
+
+    def unused_folders(self) -> list[str]:
+        """The noted folders that still exist, for whoever administers the storage."""
+        notes = self.path("_state", "_unused")
+        names = [name for name in storage.list_names(self.spark, notes) if name.endswith(".json")]
+        lists = (json.loads(storage.read_text(self.spark, f"{notes}/{name}")) for name in names)
+        return sorted({one for listed in lists for one in listed if storage.exists(self.spark, one)})
+
+    def _publication(self, name: str) -> Journal:
+        return Journal(self.spark, self.path("_state", name, "published"))

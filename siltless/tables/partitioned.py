@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,8 +13,10 @@ from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from siltless.operators.columns import conform
 from siltless.operators.ranking import dedup_keep_last
-from siltless.runtime import limits
-from siltless.runtime.storage import new_path
+from siltless.operators.skew import has_hot_key
+from siltless.runtime import limits, storage
+from siltless.runtime.storage import OwnedPath, new_path
+from siltless.runtime.threads import for_each
 from siltless.schemas import LONG, TEXT, columns, combine
 from siltless.sources import parquet
 from siltless.sources.parquet import Partition
@@ -28,6 +31,9 @@ _FILE_LISTING = columns(
     path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType()
 )
 
+# Spark puts one random id into the names of all files of a write.
+_WRITE_ID = r"part-\d+-([0-9a-f-]{36})[^/]*$"
+
 
 @dataclass(frozen=True)
 class UpsertCounts:
@@ -44,8 +50,10 @@ class PartitionedTable:
     With an ``order``, each partition is kept in as few sorted files as its size allows.
     ``unpublished`` columns are stored for the table's upkeep, but left out of its SQL definition.
 
-    Swapping a folder is not atomic. So rows that exist nowhere else are first written to a staging
-    folder that the journal names, and a swap that was cut short is finished from there.
+    Rows that exist nowhere else are written once, as finished files in a staging folder that the
+    journal names. The partitions are then moved into place, and a swap that was cut short is
+    finished when the table is next opened. Replaced files are removed if this run wrote them; those
+    of earlier runs are kept under ``_state`` and listed by ``Lake.unused_folders``.
     """
 
     def __init__(
@@ -63,7 +71,9 @@ class PartitionedTable:
         self.by = list(by)
         self._order = list(order)
         self._stored_schema = combine(schema, unpublished or StructType())
+        self._lake = lake
         self._staging = lake.path("_state", name, "staging")
+        self._replaced = lake.path("_state", name, "replaced")
         self._journal = Journal(self.spark, lake.path("_state", name, "swap"))
         lake.create_schema()
         catalog.ensure_partitioned_table(self.spark, self.name, schema, self.path, self.by)
@@ -74,7 +84,7 @@ class PartitionedTable:
         return catalog.read_table(self.spark, self.name)
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The stored rows of some partitions, unpublished columns included."""
+        """The stored rows of some partitions, or of all under some leading values, in all columns."""
         return parquet.scan_partitions_or_empty(
             self.spark, self.path, self._stored_schema, self.by, partitions
         )
@@ -87,7 +97,10 @@ class PartitionedTable:
         self._finish_swap()
         rows = conform(rows, self._stored_schema)
         counts = parquet.count_by_partition(rows, self.by)
-        self._write(rows, self._files_for(counts))
+        if counts:
+            files = self._files_for(counts)
+            parquet.sink_partition_overwrite(rows, self.path, self.by, files, self._order)
+            self._record_write(list(counts))
         for partition in self._stored(set(covering) - counts.keys()):
             self.overwrite_partition(partition, rows.limit(0))
 
@@ -102,22 +115,24 @@ class PartitionedTable:
     ) -> dict[Partition, UpsertCounts]:
         """Merge ``rows`` into the partitions they belong to, keeping one row per key in each.
 
-        The greatest row by ``precedence`` wins, so applying rows again changes nothing. No other
-        partition is listed, read or written. ``rows`` is computed twice: pass a stored frame.
+        The greatest row by ``precedence`` wins, so applying rows again changes nothing. One shuffle
+        brings each file's rows together, and one sort both finds the winners and orders the file.
+        No other partition is listed, read or written. ``rows`` is read twice: pass a stored frame.
         """
         self._finish_swap()
         rows = conform(rows, self._stored_schema)
         new = parquet.count_by_partition(rows, self.by)
-        touched = self._stored(new)
-        stored = self.read_partitions(touched)
-        merged = dedup_keep_last(stored.unionByName(rows), [*keys, *self.by], precedence)
-        if touched:
-            existing = parquet.count_by_partition(stored, self.by)
-            result = self._rewrite(merged)
-        else:
-            existing = {}
-            self._write(merged, self._files_for(new))
-            result = parquet.count_by_partition(self.read_partitions(new), self.by)
+        if not new:
+            return {}
+        if max(new.values()) > limits.FILE_ROWS.get(self.spark) and has_hot_key(rows, keys):
+            rows = dedup_keep_last(rows, [*keys, *self.by], precedence)
+        existing = self._stored_counts(new)
+        files = self._files_for({one: count + existing.get(one, 0) for one, count in new.items()})
+        both = self.read_partitions(existing).unionByName(rows)
+        in_file_order = list(dict.fromkeys([*self.by, *keys, "_file"]))
+        placed = parquet.distribute(both, self.by, files, keys)
+        self._rewrite(dedup_keep_last(placed, in_file_order, precedence), list(new))
+        result = self._stored_counts(new)
         report = {one: UpsertCounts(existing.get(one, 0), new[one], result[one]) for one in new}
         for partition, counts in report.items():
             log.info("%s %s: %s", self.name, dict(zip(self.by, partition)), counts)
@@ -130,61 +145,108 @@ class PartitionedTable:
         self._stored_schema = combine(self._stored_schema, StructType(added))
 
     def file_stats(self) -> DataFrame:
-        """Per partition, the number of data ``files`` and their ``bytes``; no file is opened."""
+        """Per partition, its data ``files``, their ``bytes`` and their ``sole_write``, if only one."""
         listing = combine(_FILE_LISTING, StructType([self._stored_schema[by] for by in self.by]))
         # Without a file there are no partition columns to find, and the schema would be refused.
         if self.spark.read.load(self.path, "binaryFile").columns == _FILE_LISTING.names:
             files = parquet.empty_frame(self.spark, listing)
         else:
             files = self.spark.read.load(self.path, "binaryFile", listing)
-        totals = [F.count("*").alias("files"), F.sum("length").alias("bytes")]
-        return files.groupBy(*self.by).agg(*totals)
+        write = F.regexp_extract("path", _WRITE_ID, 1)
+        return files.groupBy(*self.by).agg(
+            F.count("*").alias("files"),
+            F.sum("length").alias("bytes"),
+            F.when(F.min(write) == F.max(write), F.min(write)).alias("sole_write"),
+        )
 
     def compact(self) -> list[Partition]:
-        """Rewrite, and return, the partitions that have at least twice the files they need."""
+        """Rewrite, and return, the partitions that are not known to be ordered, or are fragmented.
+
+        A partition is known to be ordered while all its files come from one write of this table.
+        It is fragmented if it has twice the files it needs and has not been compacted since.
+        """
         self._finish_swap()
-        stats = {tuple(values): (n, size) for *values, n, size in self.file_stats().collect()}
-        sizes = {partition: size for partition, (_, size) in stats.items()}
+        ordered = self._journal.load().get("ordered", {})
+        stats = {row[: len(self.by)]: row for row in limits.collect_listing(self.file_stats())}
+        sizes = {partition: row["bytes"] for partition, row in stats.items()}
         needed = parquet.plan_files(sizes, limits.FILE_BYTES.get(self.spark))
-        fragmented = {one: files for one, files in needed.items() if stats[one][0] >= 2 * files}
-        if fragmented:
-            self._rewrite(self.read_partitions(fragmented), fragmented)
-        return list(fragmented)
+
+        def is_due(partition: Partition) -> bool:
+            write, compacted = ordered.get(self._folder("", partition), (None, False))
+            fragmented = stats[partition].files >= 2 * needed[partition]
+            if write and write == stats[partition].sole_write:
+                return fragmented and not compacted
+            return fragmented or bool(self._order)
+
+        due = {partition: files for partition, files in needed.items() if is_due(partition)}
+        if due:
+            placed = parquet.distribute(self.read_partitions(due), self.by, due)
+            self._rewrite(placed, list(due), compacted=True)
+        return list(due)
+
+    def _folder(self, root: str, partition: Partition) -> str:
+        return parquet.partition_folder(root, self.by, partition)
 
     def _stored(self, partitions: Iterable[Partition]) -> list[Partition]:
         return parquet.stored_partitions(self.spark, self.path, self.by, partitions)
 
+    def _stored_counts(self, partitions: Iterable[Partition]) -> dict[Partition, int]:
+        """Rows per stored partition, for which only the files' footers are read."""
+        stored = self._stored(partitions)
+        return parquet.count_by_partition(self.read_partitions(stored), self.by) if stored else {}
+
     def _files_for(self, counts: Mapping[Partition, int]) -> dict[Partition, int]:
         if self._order:
             return parquet.plan_files(counts, limits.FILE_ROWS.get(self.spark))
         return parquet.plan_balanced_files(self.spark, counts)
 
-    def _write(self, rows: DataFrame, files: Mapping[Partition, int]) -> None:
-        if files:
-            parquet.sink_partition_overwrite(rows, self.path, self.by, files, self._order)
-            catalog.add_partitions(self.spark, self.name, self.by, files)
-
-    def _rewrite(
-        self, rows: DataFrame, files: Mapping[Partition, int] | None = None
-    ) -> dict[Partition, int]:
-        """Replace partitions by rows that were computed from them; return their new sizes."""
+    def _rewrite(self, placed: DataFrame, partitions: list[Partition], compacted=False) -> None:
+        """Replace partitions by rows that were computed from them and dealt out to their files."""
         staged = new_path(self.spark, self._staging)
-        rows.write.parquet(staged.path)
-        self._journal.save({"staged": staged.name})
-        counts = self._swap(staged.name, files)
+        in_order = placed.drop("_file").sortWithinPartitions(*self.by, *self._order)
+        in_order.write.parquet(staged.path, partitionBy=self.by, compression="snappy")
+        spelled = [[None if value is None else str(value) for value in one] for one in partitions]
+        swap = {"staged": staged.name, "partitions": spelled, "compacted": compacted}
+        self._journal.save({**self._journal.load(), "swap": swap})
+        self._swap(**swap, is_own=True)
         staged.remove()
-        return counts
-
-    def _swap(
-        self, staged: str, files: Mapping[Partition, int] | None = None
-    ) -> dict[Partition, int]:
-        rows = self.spark.read.schema(self._stored_schema).parquet(f"{self._staging}/{staged}")
-        counts = parquet.count_by_partition(rows, self.by)
-        self._write(rows, files or self._files_for(counts))
-        self._journal.save({})
-        return counts
 
     def _finish_swap(self) -> None:
-        if staged := self._journal.load().get("staged"):
-            self._swap(staged)
-            log.warning("Finished a stopped rewrite; %s/%s is now unused", self._staging, staged)
+        if swap := self._journal.load().get("swap"):
+            self._swap(**swap, is_own=False)
+            self._lake.note_unused([f"{self._staging}/{swap['staged']}"])
+
+    def _swap(self, staged: str, partitions: list[Partition], compacted: bool, is_own: bool) -> None:
+        kept = f"{self._replaced}/{staged}"
+
+        def move_in(partition: Partition) -> None:
+            new, live = (self._folder(at, partition) for at in (f"{self._staging}/{staged}", self.path))
+            if storage.exists(self.spark, new):
+                self._vacate(live, self._folder(kept, partition))
+                if is_own:
+                    self._lake.own_folders[live] = set(storage.list_names(self.spark, new))
+                storage.move(self.spark, new, live)
+
+        for_each(move_in, partitions)
+        if storage.exists(self.spark, kept):
+            self._lake.note_unused([kept])
+        self._record_write(partitions, compacted)
+
+    def _vacate(self, folder: str, keep_as: str) -> None:
+        written = self._lake.own_folders.pop(folder, None)
+        if written and written == set(storage.list_names(self.spark, folder)):
+            OwnedPath(self.spark, *folder.rsplit("/", 1)).remove()
+        elif storage.exists(self.spark, folder):
+            storage.move(self.spark, folder, keep_as)
+
+    def _record_write(self, partitions: list[Partition], compacted: bool = False) -> None:
+        """Register the partitions of one write, note that they are ordered, and close its swap."""
+        catalog.add_partitions(self.spark, self.name, self.by, partitions)
+        state = self._journal.load()
+        ordered = dict(state.get("ordered", {}))
+        if self._order:
+            names = storage.list_names(self.spark, self._folder(self.path, partitions[0]))
+            write = next(found[1] for name in names if (found := re.match(_WRITE_ID, name)))
+            ordered |= {self._folder("", partition): [write, compacted] for partition in partitions}
+        if ordered or state:
+            self._journal.save({"ordered": ordered} if ordered else {})

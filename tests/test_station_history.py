@@ -10,8 +10,7 @@ import pytest
 
 from siltless import Lake
 from siltless.plans.stations import history
-from siltless.runtime import limits
-from siltless.sources import parquet
+from siltless.runtime import limits, storage
 from siltless.sources.inputs import read_input
 from siltless.tables import catalog
 from siltless.tables.partitioned import UpsertCounts
@@ -83,7 +82,7 @@ def first_day(lake):
 
 def stopped_halfway_through_swapping(day):
     """The worst moment to stop: the old folder is gone and the new one is not there yet."""
-    return stopped_at(parquet, "sink_partition_overwrite", before_stop=lambda: shutil.rmtree(day))
+    return stopped_at(storage, "move", before_stop=lambda: shutil.rmtree(day, ignore_errors=True))
 
 
 def test_each_day_is_one_sorted_file_with_the_last_copy_of_each_reading(lake):
