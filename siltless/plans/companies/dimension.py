@@ -30,7 +30,8 @@ class CurrentCompanies:
 
     def __init__(self, lake: Lake, name: str = "companies_current") -> None:
         schema = combine(CURRENT, columns(is_deleted=FLAG))
-        self.table = VersionedTable(lake, name, schema, ["company_id"], ["change_id"])
+        shown = "SELECT * EXCEPT (is_deleted) FROM stored WHERE NOT is_deleted"
+        self.table = VersionedTable(lake, name, schema, ["company_id"], ["change_id"], shown=shown)
 
     def seed(self, companies: DataFrame) -> None:
         """Start from the full company list, unless the table has been started."""
@@ -42,7 +43,7 @@ class CurrentCompanies:
         self.table.upsert(changes.select("company_id", "after_row.*", "change_id", is_deleted))
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("is_deleted")).select(*CURRENT.names)
+        return self.table.published()
 
 
 class CompanySync:
@@ -50,7 +51,8 @@ class CompanySync:
 
     def __init__(self, lake: Lake, name: str = "companies_synced") -> None:
         schema = combine(COMPANIES, columns(sync_number=LONG))
-        self.table = VersionedTable(lake, name, schema, ["company_id"], ["sync_number"])
+        shown = "SELECT * EXCEPT (sync_number) FROM stored"
+        self.table = VersionedTable(lake, name, schema, ["company_id"], ["sync_number"], shown=shown)
         self._journal = Journal(lake.spark, lake.path("_state", name, "cursor"))
 
     def cursor(self) -> datetime:

@@ -10,6 +10,7 @@ from siltless.operators.cleaning import drop_null_keys
 from siltless.operators.sequences import Sequences
 from siltless.plans.companies.dimension import CREATE, DELETE
 from siltless.plans.transactions.rules import is_paid
+from siltless.runtime.scratch import checkpoint
 from siltless.schemas import COMPANY_FIELDS
 
 
@@ -28,7 +29,8 @@ def _events(companies: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _timelines(companies: DataFrame, changes: DataFrame) -> Sequences:
     """Each company's events in log order, with redelivered changes counted once."""
-    return Sequences.of(_events(companies, changes.distinct()), ["company_id"], ["change_id"])
+    events = _events(companies, checkpoint(changes.distinct()))
+    return Sequences.of(events, ["company_id"], ["change_id"])
 
 
 def version_history(companies: DataFrame, changes: DataFrame) -> DataFrame:

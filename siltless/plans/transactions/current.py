@@ -19,13 +19,15 @@ from siltless.operators.sequences import Sequences
 from siltless.plans.transactions import rules
 from siltless.plans.transactions.daily import DAILY_AGGREGATES, daily_aggregates
 from siltless.plans.transactions.intervals import days_of
+from siltless.runtime.limits import collect_listing
 from siltless.runtime.scratch import checkpoint
 from siltless.schemas import DATE, DOUBLE, LONG, TIME, TRANSACTIONS, columns, combine
 from siltless.sources.parquet import empty_frame, sink_parquet_overwrite
 from siltless.tables.journal import Journal
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
-from siltless.tables.versioned import MergeCounts, Version, VersionedTable
+from siltless.tables.versioned import MergeCounts, VersionedTable
+from siltless.tables.versions import Version
 
 CURRENT = combine(TRANSACTIONS, columns(updated_at=TIME, record_id=LONG))
 VERSION_SUMMARY = columns(version_date=DATE, row_count=LONG, updated_rows=LONG, amount_sum=DOUBLE)
@@ -45,7 +47,7 @@ class CurrentTransactions:
     """
 
     def __init__(self, lake: Lake, name: str = "transactions_current") -> None:
-        self.table = VersionedTable(lake, name, CURRENT, ["id"], UPDATE_ORDER)
+        self.table = VersionedTable(lake, name, CURRENT, ["id"], UPDATE_ORDER, "created_at")
         self._merchants_path = lake.path("_state", name, "merchants")
         self._merchants: Lookup | None = None
 
@@ -92,7 +94,7 @@ class CurrentTransactions:
     def _clean(self, updates: DataFrame) -> DataFrame:
         if self._merchants is None:
             saved = self.table.spark.read.parquet(self._merchants_path)
-            self._merchants = Lookup.of(saved, ENTRY_KEY)
+            self._merchants = Lookup.measured(saved, ENTRY_KEY)
         return rules.clean(rules.type_columns(updates), self._merchants)
 
 
@@ -118,7 +120,7 @@ class DailyGold:
             return
         transactions = self._source.read(kept[-1])
         if seen in kept:
-            days = self._touched_days(seen)
+            days = _distinct_days(self._source.clusters_touched_since(seen))
             transactions = transactions.where(is_one_of_days("created_at", days))
         else:
             days = _distinct_days(self._table.read())
@@ -126,14 +128,9 @@ class DailyGold:
         self._table.overwrite(aggregates, covering=[(day,) for day in days])
         self._journal.save({"version": kept[-1]})
 
-    def _touched_days(self, since: int) -> list[date | None]:
-        entered = self._source.changed_since(since)
-        left = self._source.read(since).join(entered.select("id"), "id", "left_semi")
-        return _distinct_days(entered.unionByName(left))
-
 
 def _distinct_days(rows: DataFrame) -> list[date | None]:
-    return [day for (day,) in rows.select("created_at").distinct().collect()]
+    return [day for (day,) in collect_listing(rows.select("created_at").distinct())]
 
 
 def status_transitions(export: DataFrame, updates: DataFrame) -> DataFrame:

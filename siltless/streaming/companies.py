@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from siltless.plans.companies.dimension import CurrentCompanies
 from siltless.schemas import COMPANY_CHANGES, LONG, columns, combine
-from siltless.streaming.runner import StreamJob, limit_versions
+from siltless.streaming.runner import StreamJob
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 
@@ -26,7 +26,6 @@ class ChangeStream(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         self.bronze.overwrite_partition((number,), batch)
         self.dimension.apply(self.bronze.read_partitions([(number,)]))
-        limit_versions(self.dimension.table)
 
     def read(self) -> DataFrame:
         return self.dimension.read()

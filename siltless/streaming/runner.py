@@ -14,33 +14,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from siltless.runtime.scratch import short_lived_checkpoints
 from siltless.tables.journal import Journal
 from siltless.tables.lake import Lake
-from siltless.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 DEFAULT_CADENCE = "10 minutes"
 
-# When a table that a stream merges into has more than MOST_VERSIONS, it is cut to KEPT_VERSIONS.
-MOST_VERSIONS = 24
-KEPT_VERSIONS = 6
-
 
 class StreamJob(ABC):
     """Applies a stream, one batch at a time, to tables in a lake, and resumes where it stopped."""
 
     name: str
-    output_mode = "append"
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
         self._tally = Journal(lake.spark, lake.path("_state", self.name, "rejections"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """What Spark itself computes on the stream before it hands over a batch."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> Mapping[str, int] | None:
         """Apply one batch to the stored tables; return how much it set aside, by reason."""
@@ -63,7 +54,8 @@ class StreamJob(ABC):
         return self._tally.load().get("totals", {})
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
-        rejected = self.apply(batch, number)
+        with short_lived_checkpoints(self.lake.spark):
+            rejected = self.apply(batch, number)
         tally = self._tally.load()
         if rejected and tally.get("batch") != number:
             log.warning("%s, batch %d, set aside: %s", self.name, number, rejected)
@@ -71,15 +63,5 @@ class StreamJob(ABC):
             self._tally.save({"batch": number, "totals": totals})
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.lake.path("_state", self.name, "stream"))
-            .foreachBatch(self._run_batch)
-        )
-
-
-def limit_versions(table: VersionedTable) -> None:
-    """Keep reads fast however long the stream runs."""
-    if len(table.versions()) > MOST_VERSIONS:
-        table.expire(KEPT_VERSIONS)
+        progress = self.lake.path("_state", self.name, "stream")
+        return stream.writeStream.option("checkpointLocation", progress).foreachBatch(self._run_batch)

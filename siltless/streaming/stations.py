@@ -7,39 +7,29 @@ the part it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltless.functions.times import MINUTE, from_micros, hour_start, to_micros
+from siltless.functions.times import HOUR, MINUTE, floor_to, hour_start, to_micros
+from siltless.operators.ranking import dedup_keep_last
 from siltless.operators.timeline import merge_intervals
 from siltless.plans.stations import history
-from siltless.plans.stations.snapshots import readings
 from siltless.runtime.scratch import checkpoint
-from siltless.schemas import (
-    DATE,
-    DOUBLE,
-    FLAG,
-    INT,
-    LONG,
-    STATION_HISTORY,
-    TEXT,
-    TIME,
-    columns,
-    combine,
-)
-from siltless.streaming.runner import StreamJob, limit_versions
+from siltless.schemas import DOUBLE, FLAG, INT, LONG, STATION_HISTORY, TEXT, TIME, columns, combine
+from siltless.sources.parquet import count_by_partition, empty_frame
+from siltless.streaming.runner import StreamJob
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 from siltless.tables.versioned import VersionedTable
 
-FEED_READINGS = columns(
-    feed_id=LONG,
-    station_id=TEXT,
-    last_reported=TIME,
-    num_bikes_available=INT,
-    num_docks_available=INT,
-    day=DATE,
-)
+# A log has a partition per hour since 1970 and batch: it is appended to, and read by the hour.
+LOG_PARTITION = columns(hour=LONG, batch=LONG)
+
+FEED_READING_KEY = columns(feed_id=LONG, station_id=TEXT, last_reported=TIME)
+AVAILABLE = columns(num_bikes_available=INT, num_docks_available=INT)
+FEED_READINGS = combine(FEED_READING_KEY, AVAILABLE, history.FETCH_ORDER, LOG_PARTITION)
 FEED_OCCUPANCY = columns(
     feed_id=LONG,
     hour_start=TIME,
@@ -48,11 +38,24 @@ FEED_OCCUPANCY = columns(
     bikes_sum=LONG,
     docks_sum=LONG,
     occupancy=DOUBLE,
-    day=DATE,
+    batch=LONG,
 )
-SIGHTINGS = columns(station_id=TEXT, snapshot_ts=TIME, batch=LONG, dt=TEXT)
+SIGHTINGS = combine(columns(station_id=TEXT, snapshot_ts=TIME), LOG_PARTITION)
 SESSIONS = columns(station_id=TEXT, start=LONG, end=LONG, weight=LONG, batch=LONG, is_live=FLAG)
 
+_LIVE_SESSIONS = """
+    SELECT station_id,
+        timestampadd(MICROSECOND, `start`, TIMESTAMP_NTZ '1970-01-01') AS first_seen,
+        timestampadd(MICROSECOND, `end`, TIMESTAMP_NTZ '1970-01-01') AS last_seen,
+        weight AS sighting_count
+    FROM stored WHERE is_live
+"""
+
+
+def _log_partition(time: str, batch: int) -> dict[str, Column]:
+    hour = F.call_function("div", floor_to(to_micros(time), HOUR), F.lit(HOUR))
+    return {"hour": hour, "batch": F.lit(batch).cast(LONG)}
+
 
 class HistoryStream(StreamJob):
     """Upserts each batch of snapshots into the days, or the hours, that it touches."""
@@ -69,7 +72,25 @@ class HistoryStream(StreamJob):
         return self.table.read()
 
 
-class LatestStatusStream(StreamJob):
+class ReadingStream(StreamJob):
+    """Keeps a ``table`` from the readings of snapshots, and counts the snapshots it cannot use."""
+
+    table: VersionedTable
+
+    @abstractmethod
+    def apply_readings(self, readings: DataFrame, number: int) -> None:
+        """Apply the valid readings of one batch."""
+
+    def apply(self, batch: DataFrame, number: int) -> dict[str, int]:
+        readings, refused = history.store_readings(batch)
+        self.apply_readings(readings, number)
+        return refused
+
+    def read(self) -> DataFrame:
+        return self.table.published()
+
+
+class LatestStatusStream(ReadingStream):
     """Keeps each station's most recent reading, by the station's own clock."""
 
     name = "station_latest_status"
@@ -78,46 +99,71 @@ class LatestStatusStream(StreamJob):
         super().__init__(lake)
         schema = combine(STATION_HISTORY, history.FETCH_ORDER)
         newest = ["last_reported", *history.FETCH_ORDER.names]
-        self.table = VersionedTable(lake, self.name, schema, ["station_id"], newest)
+        shown = "SELECT * EXCEPT (position) FROM stored"
+        self.table = VersionedTable(lake, self.name, schema, ["station_id"], newest, shown=shown)
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(readings(batch))
-        limit_versions(self.table)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("position")
+    def apply_readings(self, readings: DataFrame, number: int) -> None:
+        self.table.upsert(readings)
 
 
-class OccupancyStream(StreamJob):
+class OccupancyStream(ReadingStream):
     """Keeps hourly occupancy per feed, counting each reading once, in its last copy.
 
-    Readings are stored by the day they were taken. The hours of the days that a batch touches are
-    recomputed from there, so a late or corrected reading revises its hour.
+    New and corrected readings are appended to a log, and only their feeds' hours are recomputed.
+    The winning copies of a batch's readings are carried over to the next. A silent station that
+    repeats its reading only advances the fetch order there, which is logged when the repeats end.
     """
 
     name = "feed_occupancy"
+    _carried = "feed_readings_carried"
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self.readings = PartitionedTable(
-            lake, "feed_readings", FEED_READINGS, ["day"], unpublished=history.FETCH_ORDER
-        )
-        self.table = PartitionedTable(lake, self.name, FEED_OCCUPANCY, ["day"])
+        self.readings = PartitionedTable(lake, "feed_readings", FEED_READINGS, LOG_PARTITION.names)
+        keys, shown = ["hour_start", "feed_id"], "SELECT * EXCEPT (batch) FROM stored"
+        self.table = VersionedTable(lake, self.name, FEED_OCCUPANCY, keys, ["batch"], shown=shown)
+
+    def apply_readings(self, readings: DataFrame, number: int) -> None:
+        carried = empty_frame(self.lake.spark, FEED_READINGS)
+        if self.lake.attach(self._carried):
+            carried = self.lake.table(self._carried)
+        # The carried readings are replaced last, so they tell whether this batch was finished.
+        if [row.batch for row in carried.select("batch").take(1)] == [number]:
+            return
+        arrived = _last_copies(readings.withColumns(_log_partition("last_reported", number)))
+        pairs = checkpoint(_packed(arrived, "new").join(_packed(carried, "old"), "key", "full"))
+        new, old = (F.struct(*(f"{side}.{n}" for n in AVAILABLE.names)) for side in ("new", "old"))
+        is_repeat = F.isnotnull("new") & F.isnotnull("old") & (new == old)
+        later = F.greatest("new", "old").withField("batch", F.lit(number).cast(LONG))
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        fetch_order = history.FETCH_ORDER.names
-        dated = readings(batch).withColumn("day", F.to_date("last_reported"))
-        arrived = checkpoint(dated.select(*FEED_READINGS.names, *fetch_order))
-        days = self.readings.upsert(arrived, [*history.READING_KEY, "feed_id"], fetch_order)
-        self.table.overwrite(_hourly_occupancy(self.readings.read_partitions(days)))
+        def copies(condition: Column) -> DataFrame:
+            return pairs.where(condition).select(later.alias("copy")).select("copy.*")
+
+        self.readings.overwrite(copies(~is_repeat))
+        repeats, changed = copies(is_repeat), copies(~is_repeat & F.isnotnull("new"))
+        hours = self.readings.read_partitions(count_by_partition(changed, ["hour"]))
+        touched = changed.select("feed_id", "hour").distinct()
+        revised = hours.unionByName(repeats).join(touched, touched.columns, "left_semi")
+        revised = checkpoint(_last_copies(revised).withColumn("batch", F.lit(number).cast(LONG)))
+        self.table.upsert(_hourly_occupancy(revised))
+        winners = revised.join(changed, FEED_READING_KEY.names, "left_semi").unionByName(repeats)
+        self.lake.publish(self._carried, winners.select(*FEED_READINGS.names))
+
+
+def _last_copies(readings: DataFrame) -> DataFrame:
+    return dedup_keep_last(readings, FEED_READING_KEY.names, history.FETCH_ORDER.names)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+
+def _packed(readings: DataFrame, name: str) -> DataFrame:
+    """Each reading as its ``key`` and a struct that compares by fetch order."""
+    fields = dict.fromkeys([*history.FETCH_ORDER.names, *FEED_READINGS.names])
+    key = F.struct(*FEED_READING_KEY.names)
+    return readings.select(key.alias("key"), F.struct(*fields).alias(name))
 
 
 def _hourly_occupancy(unique_readings: DataFrame) -> DataFrame:
     return (
-        unique_readings.groupBy("day", "feed_id", hour_start("last_reported").alias("hour_start"))
+        unique_readings.groupBy("batch", "feed_id", hour_start("last_reported").alias("hour_start"))
         .agg(
             F.count("*").alias("reading_count"),
             F.count_distinct("station_id").alias("station_count"),
@@ -128,11 +174,12 @@ def _hourly_occupancy(unique_readings: DataFrame) -> DataFrame:
     )
 
 
-class EmptySessionStream(StreamJob):
+class EmptySessionStream(ReadingStream):
     """Keeps the periods in which a station was seen without bikes at least once every ``gap``.
 
-    Sightings remember the batch that first brought them, so only unseen ones extend the stored
-    sessions. A session that a late sighting joins to an earlier one stays as a hidden marker.
+    Only sightings that no earlier batch logged extend the stored sessions. A session that grows or
+    is joined to another stays as a hidden marker. Both ends of a session are part of its key, so
+    the search for those near a batch reaches the files and skips the rest of the history.
     """
 
     name = "station_empty_sessions"
@@ -140,49 +187,42 @@ class EmptySessionStream(StreamJob):
     def __init__(self, lake: Lake, gap: int = 25 * MINUTE) -> None:
         super().__init__(lake)
         self._gap = gap
-        self.sightings = PartitionedTable(lake, "station_empty_sightings", SIGHTINGS, ["dt"])
-        self.table = VersionedTable(
-            lake, self.name, SESSIONS, ["station_id", "start"], ["batch", "is_live"]
-        )
+        by = LOG_PARTITION.names
+        self.sightings = PartitionedTable(lake, "station_empty_sightings", SIGHTINGS, by)
+        keys, newest = ["station_id", "start", "end"], ["batch", "is_live"]
+        self.table = VersionedTable(lake, self.name, SESSIONS, keys, newest, "end", _LIVE_SESSIONS)
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        unseen = self._unseen_sightings(batch, number)
+    def apply_readings(self, readings: DataFrame, number: int) -> None:
+        unseen = self._unseen_sightings(readings, number)
         first, last = unseen.agg(F.min("start"), F.max("end")).first()
         if first is None:
             return
-        within_reach = (F.col("end") >= first - self._gap) & (F.col("start") <= last + self._gap)
-        nearby = (
-            self.table.read()
-            .where(F.col("is_live") & within_reach)
-            .join(unseen.select("station_id").distinct(), "station_id", "left_semi")
-            .select(*unseen.columns)
-        )
+        stations = unseen.select("station_id").distinct()
+        nearby = checkpoint(self.sessions_near(first, last).join(stations, "station_id", "left_semi"))
+        if not nearby.where(F.col("batch") == number).isEmpty():
+            return
+        nearby = nearby.select(*unseen.columns)
         merged = merge_intervals(unseen.unionByName(nearby), ["station_id"], self._gap)
         changes = merged.withColumn("is_live", F.lit(True)).unionByName(
             nearby.withColumn("is_live", F.lit(False))
         )
-        # A repeated batch yields the same keys under the same number, which outranks nothing.
-        self.table.merge(changes.withColumn("batch", F.lit(number).cast(LONG)))
-        limit_versions(self.table)
+        self.table.upsert(changes.withColumn("batch", F.lit(number).cast(LONG)))
 
-    def read(self) -> DataFrame:
-        return self.table.read().where("is_live").select(
-            "station_id",
-            from_micros("start").alias("first_seen"),
-            from_micros("end").alias("last_seen"),
-            F.col("weight").alias("sighting_count"),
-        )
+    def sessions_near(self, first: int, last: int) -> DataFrame:
+        """The live sessions that a sighting between two moments, in microseconds, could extend."""
+        within_reach = (F.col("end") >= first - self._gap) & (F.col("start") <= last + self._gap)
+        return self.table.read().where(within_reach & F.col("is_live"))
 
-    def _unseen_sightings(self, batch: DataFrame, number: int) -> DataFrame:
-        """Store the batch's sightings, and return those no earlier batch had, as intervals."""
+    def _unseen_sightings(self, readings: DataFrame, number: int) -> DataFrame:
+        """Log the sightings that no earlier batch had, and return them as intervals."""
         is_empty = (F.col("num_bikes_available") == 0) & F.coalesce("is_installed", F.lit(True))
-        seen = readings(batch).where(is_empty).withColumn("batch", F.lit(number).cast(LONG))
-        seen = checkpoint(seen.select(*SIGHTINGS.names))
-        days = self.sightings.upsert(seen, ["snapshot_ts", "station_id"], [F.negative("batch")])
+        key = ["station_id", "snapshot_ts"]
+        seen = readings.where(is_empty).withColumns(_log_partition("snapshot_ts", number))
+        logged = self.sightings.read_partitions(count_by_partition(seen, ["hour"]))
+        earlier = logged.where(F.col("batch") < number)
+        unseen = checkpoint(seen.select(*SIGHTINGS.names).distinct().join(earlier, key, "left_anti"))
+        self.sightings.overwrite(unseen)
         moment = to_micros("snapshot_ts")
-        return (
-            self.sightings.read_partitions(days)
-            .where(F.col("batch") == number)
-            .select("station_id", moment.alias("start"), moment.alias("end"))
-            .withColumn("weight", F.lit(1))
+        return unseen.select(
+            "station_id", moment.alias("start"), moment.alias("end"), F.lit(1).alias("weight")
         )

@@ -12,7 +12,7 @@ from siltless.plans.transactions import files, quality, rules
 from siltless.plans.transactions.current import CurrentTransactions
 from siltless.runtime.scratch import checkpoint
 from siltless.schemas import INT, LONG, TEXT, TRANSACTIONS, columns, combine
-from siltless.streaming.runner import StreamJob, limit_versions
+from siltless.streaming.runner import StreamJob
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 from siltless.tables.versioned import VersionedTable
@@ -20,7 +20,8 @@ from siltless.tables.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 FILE_TRANSACTIONS = combine(columns(file_id=LONG, record_no=INT), TRANSACTIONS)
-ALERTS = columns(field_name=TEXT, value=TEXT, first_batch_id=LONG, row_count=LONG)
+ALERTS = columns(field_name=TEXT, value=TEXT, first_batch_id=LONG, row_count=LONG, batch=LONG)
+ALERT_KEY = ["field_name", "value"]
 
 
 class FileStream(StreamJob):
@@ -39,11 +40,12 @@ class FileStream(StreamJob):
             lake, f"{self.name}_refused", combine(files.REFUSED_FILES, by), by.names
         )
 
-    def apply(self, batch: DataFrame, number: int) -> None:
+    def apply(self, batch: DataFrame, number: int) -> dict[str, int]:
         parsed = checkpoint(files.parse_files(batch).drop("content"))
         self.refused.overwrite_partition((number,), files.refused_files(parsed))
         typed = rules.type_columns(checkpoint(files.accepted_records(parsed)))
         self.table.overwrite_partition((number,), rules.clean_separately(typed, ["file_id"]))
+        return dict(files.refused_files(parsed).groupBy("verdict").count().collect())
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch")
@@ -61,7 +63,6 @@ class MergeStream(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> dict[str, int]:
         self.transactions.upsert(batch)
-        limit_versions(self.transactions.table)
         return dict(quality.rejected_rows(batch).groupBy("reason").count().collect())
 
     def read(self) -> DataFrame:
@@ -71,35 +72,39 @@ class MergeStream(StreamJob):
 class DriftAlerts(StreamJob):
     """Lists each merchant name that ``export`` never had, and each invalid status, once.
 
-    Spark's state store does the counting, exactly once. A value's count only grows, so the highest
-    count is its latest row.
+    Known values are dropped before anything is stored. An alert remembers the last batch that it
+    counts, so a repeat of that batch adds nothing.
     """
 
     name = "catalog_alerts"
-    output_mode = "update"
 
     def __init__(self, lake: Lake, export: DataFrame) -> None:
         super().__init__(lake)
-        self.table = VersionedTable(lake, self.name, ALERTS, ["field_name", "value"], ["row_count"])
+        shown = "SELECT * EXCEPT (batch) FROM stored"
+        self.table = VersionedTable(lake, self.name, ALERTS, ALERT_KEY, ["batch"], shown=shown)
         names = rules.normalize_text(export).select(F.lit("name"), "name", F.lit(True)).distinct()
-        self._known = Lookup.of(names.toDF("field_name", "value", "known"), ["field_name", "value"])
+        self._known = Lookup.of(names.toDF(*ALERT_KEY, "known"), ALERT_KEY)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, number: int) -> None:
         invalid_status = F.when(~F.col("status").isin(*rules.VALID_STATUSES), F.col("status"))
-        return (
-            rules.validate_merchant(rules.normalize_text(stream))
+        seen = (
+            rules.validate_merchant(rules.normalize_text(batch))
             .withColumn("status", invalid_status)
-            .unpivot("batch_id", ["name", "status"], "field_name", "value")
+            .unpivot("batch_id", ["name", "status"], *ALERT_KEY)
             .where(F.isnotnull("value"))
-            .groupBy("field_name", "value")
+            .groupBy(*ALERT_KEY)
             .agg(F.min("batch_id").alias("first_batch_id"), F.count("*").alias("row_count"))
         )
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        unknown = lookup_join(checkpoint(batch), self._known).where(F.isnull("known"))
-        if new_values := self.table.merge(unknown).inserted:
+        unknown = lookup_join(checkpoint(seen), self._known).where(F.isnull("known"))
+        stored = self.table.read().select(*ALERT_KEY, F.struct(*ALERTS.names).alias("old"))
+        uncounted = unknown.join(stored, ALERT_KEY, "left").where(f"old.batch IS DISTINCT FROM {number}")
+        totals = {
+            "first_batch_id": F.least("first_batch_id", "old.first_batch_id"),
+            "row_count": F.col("row_count") + F.zeroifnull("old.row_count"),
+            "batch": F.lit(number).cast(LONG),
+        }
+        if new_values := self.table.merge(uncounted.withColumns(totals)).inserted:
             log.warning("Batch %d brought %d unseen names or statuses", number, new_values)
-        limit_versions(self.table)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.published()

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,43 +16,32 @@ from siltless.functions.times import time_literal, utc_now
 from siltless.operators.columns import conform
 from siltless.operators.joins import broadcast_if_small
 from siltless.operators.ranking import dedup_keep_last
-from siltless.runtime import storage
+from siltless.runtime import limits, storage
 from siltless.runtime.scratch import checkpoint
 from siltless.runtime.storage import OwnedPath, new_path
-from siltless.schemas import FLAG, INT, columns
+from siltless.schemas import FLAG, INT, columns, combine
 from siltless.sources.parquet import empty_frame
+from siltless.tables import catalog
 from siltless.tables.journal import Journal
 from siltless.tables.lake import Lake
+from siltless.tables.versions import (
+    EMPTY,
+    Base,
+    Version,
+    VersionUnavailable,
+    from_entries,
+    to_entries,
+)
 
 log = logging.getLogger(__name__)
 
-# Expiry rewrites the base only once the changes on top of it have reached this share of its size.
+# Folding rewrites the base only once the changes on top of it have reached this share of its size.
 REBASE_SHARE = 0.25
 
+# A version with more folders of changes than this has them folded. No version expires by that.
+CHANGE_FOLDERS = limits.Limit("spark.siltless.changeFolders", 24)
 
-class VersionUnavailable(LookupError):
-    """The version asked for has expired or never existed."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: a ``base`` folder of rows, overridden by the folders of ``changes``."""
-
-    number: int
-    time: datetime
-    base: str | None
-    changes: tuple[str, ...] = ()
-
-    @property
-    def folders(self) -> set[str]:
-        return {self.base, *self.changes} - {None}
-
-    def successor(self, time: datetime, folder: str | None) -> Version:
-        changes = (*self.changes, folder) if folder else self.changes
-        return Version(self.number + 1, max(time, self.time), self.base, changes)
-
-
-_UNSEEDED = Version(0, datetime.min, base=None)
+_FOLDER_OF_FILE = r"([0-9a-f]{32}(?:/step=\d+)?)/[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -65,12 +53,15 @@ class MergeCounts:
 
 
 class VersionedTable:
-    """Parquet folders and a journal that says which of them make up each version.
+    """Parquet folders, a journal that says which make up each version, and a view of the newest.
 
-    Of two rows with the same non-null key, the greater by the ``precedence`` columns wins; only
-    seeded rows may be null in all of them. A change writes its rows to a new folder, then adds a
-    version to the journal in one step. Readers therefore never see half a change, a replay alters
-    no row, and older versions stay readable until ``expire`` folds them away.
+    Of two rows with the same non-null key, the greater by the ``precedence`` columns wins. A change
+    writes its rows to a new folder, then adds a version to the journal in one step. Readers never
+    see half a change, a replay alters no row, and versions stay readable until ``expire`` is called.
+
+    The base is bucketed by key, so a read or a merge shuffles only the changes. Files are sorted by
+    ``cluster``, so a filter on that column skips most of the base. ``shown`` is the query that SQL
+    users get under the table's name, in terms of the ``stored`` rows.
     """
 
     def __init__(
@@ -80,26 +71,36 @@ class VersionedTable:
         schema: StructType,
         keys: Sequence[str],
         precedence: Sequence[str],
+        cluster: str | None = None,
+        shown: str = "SELECT * FROM stored",
     ) -> None:
         self.spark = lake.spark
+        self.name = lake.qualified(name)
         self.path = lake.path(name)
+        self._lake = lake
         self._schema = schema
         self._keys = list(keys)
         self._precedence = list(precedence)
+        self._cluster = cluster or keys[0]
+        self._shown = shown
+        # Spark knows of buckets only through the catalog, so each base is a table in a side schema.
+        self._base_schema, self._base_prefix = f"{lake.schema}_bases", name
         self._journal = Journal(self.spark, lake.path("_state", name, "versions"))
         self._written: dict[str, OwnedPath] = {}
+        lake.create_schema()
+        catalog.create_schema(self.spark, self._base_schema, lake.root)
+        self._show(self._version(None))
 
     def versions(self) -> list[Version]:
         """The versions that can be read, oldest first."""
-        state = self._journal.load()
-        versions, changes = [], ()
-        for number, time, *added in state.get("versions", []):
-            changes += tuple(added)
-            versions.append(Version(number, datetime.fromisoformat(time), state["base"], changes))
-        return versions
+        return from_entries(self._journal.load().get("versions", []))
+
+    def published(self) -> DataFrame:
+        """The table as SQL users see it."""
+        return catalog.read_table(self.spark, self.name)
 
     def read(self, number: int | None = None) -> DataFrame:
-        """The rows of one version; by default the newest."""
+        """The stored rows of one version; by default the newest."""
         return self._rows(self._version(number))
 
     def read_as_of(self, moment: datetime) -> DataFrame:
@@ -111,22 +112,57 @@ class VersionedTable:
 
     def changed_since(self, number: int) -> DataFrame:
         """The best row of each key that was written after version ``number``."""
-        seen = self._version(number).changes
-        return self._winners(self._scan(self._version(None).changes[len(seen) :]))
+        written = self._added(self._after(number)).where(F.col("_removed").isNull())
+        return self._winners(written.select(*self._schema.names))
+
+    def clusters_touched_since(self, number: int) -> DataFrame:
+        """The distinct values of ``cluster`` that rows have taken on or given up since a version.
+
+        A merge notes the value that each row replaced, so only other writes need the stored rows.
+        """
+        later = self._after(number)
+        written = self._added(later)
+        values = written.select(self._cluster).union(written.where("NOT _is_new").select("_replaced"))
+        if any("step=" not in version.added for version in later):
+            unnoted = written.where(F.isnull("_is_new")).select(*self._keys)
+            before = self.read(number).join(unnoted, self._keys, "left_semi")
+            values = values.union(before.select(self._cluster))
+        return values.distinct()
+
+    def transitions(self, since: int, until: int | None = None) -> DataFrame:
+        """What each ``version`` after ``since`` did to a key: its row ``before`` and ``after``.
+
+        Either is null where there is no row. The stored table is read once for the whole range.
+        """
+        written = checkpoint(self._added(self._after(since, until)))
+        changed = broadcast_if_small(written.select(*self._keys))
+        start = self.read(since).join(changed, self._keys, "left_semi")
+        rows = written.unionByName(start.withColumn("version", F.lit(since)), True)
+        in_order = Window.partitionBy(*self._keys).orderBy("version")
+        # A row that was forced in outranks everything before it.
+        resets = F.count("_forced").over(in_order).alias("resets")
+        row = F.when(F.isnull("_removed"), F.struct(*self._schema.names)).alias("row")
+        ranked = rows.withColumn("rank", F.struct(resets, *self._precedence, row))
+        return (
+            ranked.withColumn("after", F.max("rank").over(in_order)["row"])
+            .select("version", F.lag("after").over(in_order).alias("before"), "after")
+            .where((F.col("version") > since) & ~F.equal_null("before", "after"))
+        )
 
     def seed(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, version 0, valid since always. Does nothing a second time."""
         if not self.versions():
-            self._save([Version(0, datetime.min, self._write(conform(rows, self._schema)))])
+            unranked = conform(rows.drop(*self._precedence), self._schema)
+            self._save([replace(EMPTY, base=self._write_base(unranked, is_seed=True))])
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` as one version, dated now, at a cost independent of the table's size.
 
         Nothing stored is read, so rows that lose are kept too, and are passed over when reading.
         """
-        versions = self.versions() or [_UNSEEDED]
+        versions = self.versions() or [EMPTY]
         folder = self._write(self._winners(rows.select(*self._schema.names)))
-        self._save([*versions, versions[-1].successor(utc_now(), folder)])
+        self._commit([*versions, versions[-1].successor(utc_now(), folder)])
 
     def merge(self, rows: DataFrame) -> MergeCounts:
         """``upsert`` only the rows that win, and count them. If none does, no version is added."""
@@ -147,41 +183,58 @@ class VersionedTable:
         listed = F.when(step > 0, step).otherwise(F.raise_error("A row's time is not listed"))
         return self._merge(rows, listed, ordered, keep_empty=True)
 
+    def force(self, rows: DataFrame, removed: Column) -> None:
+        """Add a version in which ``rows``, one per key, stand whatever their precedence.
+
+        The keys of those that are ``removed`` go. The base is rewritten only if it is in the way.
+        """
+        versions = self.versions() or [EMPTY]
+        marks = [F.lit(True).alias("_forced"), F.when(removed, True).alias("_removed")]
+        added = self._write(rows.select(*self._schema.names, *marks))
+        old, new = versions[-1], versions[-1].successor(utc_now(), added)
+        forced = self._added([new])
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            standing = forced.where(F.isnull("_removed")).select(*self._schema.names)
+            return stored.join(forced, self._keys, "left_anti").unionByName(standing)
+
+        at_risk = forced.where("_removed") if old.base and old.base.is_seed else forced
+        if self._rows(replace(old, changes=())).join(at_risk, self._keys, "left_semi").isEmpty():
+            changes = self._write(corrected(self._winners(self._scan(old.changes))))
+            new = replace(new, changes=(changes,))
+        else:
+            new = replace(new, base=self._write_base(corrected(self._rows(old))), changes=())
+        self._save([*versions, new])
+
     def expire(self, keep: int) -> list[str]:
         """Keep only the newest ``keep`` versions, folding the changes before them together.
 
         Folders that no kept version needs are removed if this object wrote them. Those of earlier
-        runs are returned instead, for whoever administers the storage to remove.
+        runs are returned instead, and stay listed by ``Lake.unused_folders``.
         """
         if keep < 1:
             raise ValueError("The current version cannot expire")
         versions = self.versions()
         if len(versions) <= keep:
             return []
-        oldest = versions[-keep]
-        folded, shared = self._fold(oldest), len(oldest.changes)
-        kept = [
-            replace(version, base=folded.base, changes=folded.changes + version.changes[shared:])
-            for version in versions[-keep:]
-        ]
+        oldest, *later = versions[-keep:]
+        folded = replace(self._fold(oldest), added=None)
+        kept = [folded, *(version.rebased(oldest, folded) for version in later)]
         self._save(kept)
-        unused = oldest.folders - folded.folders
-        leftovers = sorted(f"{self.path}/{name}" for name in unused - self._written.keys())
-        for name in unused & self._written.keys():
+        for base in {version.base for version in versions} - {None, *(one.base for one in kept)}:
+            catalog.drop_external_table(self.spark, self._base_name(base.folder))
+        before, after = (set().union(*(one.folders for one in side)) for side in (versions, kept))
+        leftovers = sorted(f"{self.path}/{name}" for name in before - after - self._written.keys())
+        for name in (before - after) & self._written.keys():
             self._written.pop(name).remove()
-        if leftovers:
-            log.warning("No version needs these folders any more: %s", leftovers)
+        self._lake.note_unused(leftovers)
         return leftovers
 
     def _fold(self, version: Version) -> Version:
         """The same version in at most two folders, without the rows that its changes outdated."""
-
-        def size(folders: Iterable[str]) -> int:
-            return sum(storage.size_of(self.spark, f"{self.path}/{name}") for name in folders)
-
-        changed = size(version.changes)
-        if changed > REBASE_SHARE * size(version.folders.difference(version.changes)):
-            return replace(version, base=self._write(self._rows(version)), changes=())
+        base_size = self._size([version.base.folder] if version.base else [])
+        if self._size(version.changes) > REBASE_SHARE * base_size:
+            return replace(version, base=self._write_base(self._rows(version)), changes=())
         if len(version.changes) > 1:
             latest = self._write(self._winners(self._scan(version.changes)))
             return replace(version, changes=(latest,))
@@ -190,20 +243,20 @@ class VersionedTable:
     def _merge(
         self, rows: DataFrame, step: Column, times: Sequence[datetime], keep_empty: bool
     ) -> MergeCounts:
-        versions = self.versions() or [_UNSEEDED]
+        versions = self.versions() or [EMPTY]
         folder = new_path(self.spark, self.path)
         incoming = rows.select(*self._schema.names, step.alias("step"))
         self._effective(incoming, versions[-1]).write.parquet(folder.path, partitionBy="step")
         written = self.spark.read.schema(columns(_is_new=FLAG, step=INT)).parquet(folder.path)
         counts = written.groupBy("step", "_is_new").count().collect()
-        changed = self._adopt(folder, sorted({row.step for row in counts}))
+        changed = self._adopt(folder, {row.step for row in counts})
 
         before = len(versions)
         for number, time in enumerate(times, start=1):
             if number in changed or (keep_empty and time > versions[-1].time):
                 versions.append(versions[-1].successor(time, changed.get(number)))
         if len(versions) > before:
-            self._save(versions)
+            self._commit(versions)
         report = MergeCounts(
             inserted=sum(count for _, is_new, count in counts if is_new),
             updated=sum(count for _, is_new, count in counts if not is_new),
@@ -214,74 +267,144 @@ class VersionedTable:
     def _effective(self, incoming: DataFrame, current: Version) -> DataFrame:
         """The rows that beat both the stored rows of their key and its rows in earlier steps.
 
-        Of the stored table, only the key and precedence columns are read.
+        Of the stored table, only the key, precedence and cluster columns are read.
         """
         incoming = checkpoint(dedup_keep_last(incoming, [*self._keys, "step"], self._precedence))
         stored = (
-            self._scan(sorted(current.folders))
+            self._rows(replace(current, changes=()))
+            .union(self._scan(current.changes))
+            .select(*dict.fromkeys([*self._keys, *self._precedence, self._cluster]))
             .join(broadcast_if_small(incoming.select(*self._keys)), self._keys, "left_semi")
-            .select(*self._keys, *self._precedence, F.lit(0).alias("step"))
+            .withColumn("step", F.lit(0))
         )
         rank = F.struct(*self._precedence)
+        rival = F.struct(rank.alias("rank"), F.col(self._cluster).alias("cluster"))
         steps = Window.partitionBy(*self._keys).orderBy("step")
         return (
             incoming.unionByName(stored, allowMissingColumns=True)
-            .withColumn("_best", F.max(rank).over(steps.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("_is_new", F.isnull("_best"))
-            .where((F.col("step") > 0) & (F.col("_is_new") | (rank > F.col("_best"))))
+            .withColumn("_best", F.max(rival).over(steps.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumns({"_is_new": F.isnull("_best"), "_replaced": F.col("_best.cluster")})
+            .where((F.col("step") > 0) & (F.col("_is_new") | (rank > F.col("_best.rank"))))
             .drop("_best")
         )
 
     def _version(self, number: int | None) -> Version:
-        versions = self.versions() or [_UNSEEDED]
+        versions = self.versions() or [EMPTY]
         for version in reversed(versions):
             if number in (None, version.number):
                 return version
         kept = f"{versions[0].number} to {versions[-1].number}"
         raise VersionUnavailable(f"{self.path} has no version {number}; it keeps {kept}")
 
+    def _after(self, since: int, until: int | None = None) -> list[Version]:
+        """The versions in a range that brought rows."""
+        first, last = self._version(since).number, self._version(until).number
+        return [one for one in self.versions() if first < one.number <= last and one.added]
+
     def _rows(self, version: Version) -> DataFrame:
-        """Only the keys that changed are deduplicated; the rest of the base is passed through."""
-        base = self._scan([version.base] if version.base else [])
+        return self.spark.sql(self._select(version))
+
+    def _select(self, version: Version) -> str:
+        """The query for a version's rows. It is SQL so that the view can be made of it too."""
+        base = version.base
+        if base:
+            folder, name = f"{self.path}/{base.folder}", self._base_name(base.folder)
+            table = catalog.ensure_bucketed_table(
+                self.spark, name, self._schema, folder, self._keys, base.buckets
+            )
+        else:
+            table = f"(SELECT inline(CAST(array() AS array<{self._schema.simpleString()}>)) LIMIT 0)"
         if not version.changes:
-            return base
-        changes = self._scan(version.changes)
-        changed = changes.select(*self._keys)
-        can_win = reduce(or_, map(F.isnotnull, self._precedence))
-        rivals = base.where(can_win).join(changed, self._keys, "left_semi")
-        unchanged = base.join(changed, self._keys, "left_anti")
-        return self._winners(changes.unionByName(rivals)).unionByName(unchanged)
+            return f"SELECT * FROM {table}"
+
+        def listed(template: str, names: Sequence[str], separator: str = ", ") -> str:
+            return separator.join(template.format(f"`{name}`") for name in names)
+
+        same_key = listed("base.{0} = changes.{0}", self._keys, " AND ")
+        ranks = [f"struct({listed(side + '.{}', self._precedence)})" for side in ("base", "changes")]
+        base_wins = " > ".join(ranks) if base and not base.is_seed else "false"
+        task_share = self._size(version.changes) / (base.buckets if base else 1)
+        strategy = "SHUFFLE_HASH" if task_share <= limits.FILE_BYTES.get(self.spark) else "MERGE"
+        return f"""
+            WITH changes AS (
+                SELECT {listed("{}", self._schema.names)}
+                FROM parquet.`{self.path}/{{{",".join(version.changes)}}}`
+            ), ranked AS (
+                SELECT *, row_number() OVER (
+                    PARTITION BY {listed("{}", self._keys)}
+                    ORDER BY {listed("{} DESC NULLS LAST", self._precedence)}
+                ) AS _rank
+                FROM changes
+            )
+            SELECT * FROM (SELECT * EXCEPT (_rank) FROM ranked WHERE _rank = 1) AS changes
+            LEFT ANTI JOIN {table} AS base ON {same_key} AND {base_wins}
+            UNION ALL
+            SELECT /*+ {strategy}(changes) */ * FROM {table} AS base
+            LEFT ANTI JOIN changes ON {same_key} AND NOT {base_wins}
+        """
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return dedup_keep_last(rows, self._keys, self._precedence)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self._schema)
-        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _write(self, rows: DataFrame) -> str:
+    def _scan(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return empty_frame(self.spark, schema or self._schema)
+        reader = self.spark.read.schema(schema or self._schema)
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def _added(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows that some versions brought, with their ``version`` and what their writer noted."""
+        replaced = self._schema[self._cluster].dataType
+        notes = columns(_is_new=FLAG, _replaced=replaced, _forced=FLAG, _removed=FLAG)
+        numbers = {version.added: version.number for version in versions}
+        file = F.col("_metadata.file_path") if numbers else F.lit("")
+        by_folder = F.from_json(F.lit(json.dumps(numbers)), "map<string, int>")
+        rows = self._scan(numbers, combine(self._schema, notes))
+        return rows.withColumn("version", by_folder[F.regexp_extract(file, _FOLDER_OF_FILE, 1)])
+
+    def _size(self, folders: Iterable[str]) -> int:
+        return sum(storage.size_of(self.spark, f"{self.path}/{name}") for name in folders)
+
+    def _new_folder(self) -> OwnedPath:
         folder = new_path(self.spark, self.path)
-        rows.write.parquet(folder.path)
         self._written[folder.name] = folder
+        return folder
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = self._new_folder()
+        rows.sortWithinPartitions(self._cluster).write.parquet(folder.path)
         return folder.name
 
-    def _adopt(self, folder: OwnedPath, steps: Sequence[int]) -> dict[int, str]:
+    def _write_base(self, rows: DataFrame, is_seed: bool = False) -> Base:
+        folder, buckets = self._new_folder(), limits.shuffle_tasks(self.spark)
+        writer = rows.select(*self._schema.names).repartition(buckets, *self._keys).write
+        writer.bucketBy(buckets, *self._keys).sortBy(self._cluster).saveAsTable(
+            self._base_name(folder.name), "parquet", path=folder.path
+        )
+        return Base(folder.name, buckets, is_seed)
+
+    def _base_name(self, folder: str) -> str:
+        return f"{self._base_schema}.{self._base_prefix}_{folder}"
+
+    def _adopt(self, folder: OwnedPath, steps: set[int]) -> dict[int, str]:
         """Note the step folders of a merge as this object's own, and name them by step."""
         names = {step: f"{folder.name}/step={step}" for step in steps}
-        for step, name in names.items():
-            # Steps expire in order, so the last one can take the shared folder with it.
-            self._written[name] = folder if step == steps[-1] else folder.child(f"step={step}")
+        self._written |= {name: folder.child(f"step={step}") for step, name in names.items()}
         if not steps:
             folder.remove()
         return names
 
+    def _commit(self, versions: Sequence[Version]) -> None:
+        *earlier, newest = versions
+        if len(newest.changes) > CHANGE_FOLDERS.get(self.spark):
+            newest = self._fold(newest)
+        self._save([*earlier, newest])
+
     def _save(self, versions: Sequence[Version]) -> None:
-        """Versions share one base and only ever add changes, so each is saved as what it added."""
-        inherited = [0, *(len(version.changes) for version in versions)]
-        entries = [
-            [version.number, version.time.isoformat(), *version.changes[known:]]
-            for version, known in zip(versions, inherited)
-        ]
-        self._journal.save({"base": versions[0].base, "versions": entries})
+        self._journal.save({"versions": to_entries(versions)})
+        self._show(versions[-1])
+
+    def _show(self, version: Version) -> None:
+        select = f"WITH stored AS ({self._select(version)}) {self._shown}"
+        catalog.replace_view(self.spark, self.name, select)

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from siltless import Lake
 from siltless.registry import QUERIES
 from siltless.sources.inputs import read_input, stream_input
-from siltless.streaming import runner
 from siltless.streaming.companies import ChangeStream
 from siltless.streaming.stations import (
     EmptySessionStream,
@@ -18,7 +17,16 @@ from siltless.streaming.stations import (
     OccupancyStream,
 )
 from siltless.streaming.transactions import DriftAlerts, FileStream, MergeStream
-from tests.helpers import Stopped, as_arrow, assert_same_rows, read_rows, run_all, specified
+from siltless.tables.versioned import CHANGE_FOLDERS
+from tests.helpers import (
+    Stopped,
+    as_arrow,
+    assert_same_rows,
+    read_rows,
+    run_all,
+    settings,
+    specified,
+)
 
 # Per query: its job, the table that is streamed, and the tables that the job starts from.
 JOBS = {
@@ -39,15 +47,18 @@ def deliver(folder, table, rows):
     pq.write_table(as_arrow(table, rows), target / f"{len(list(target.iterdir()))}.parquet")
 
 
-def unusable_input(name, data_dir):
-    counted = {
-        "station_history_stream": ("snapshot_sizes", "verdict <> 'accepted'"),
-        "transactions_merge_stream": ("validated_records", "origin = 'update' AND id IS NULL"),
-    }
-    if name not in counted:
-        return 0
-    source, condition = counted[name]
-    return len(specified(data_dir, source, f"SELECT * FROM result WHERE {condition}"))
+def unusable_input(spark, name, data_dir):
+    def counted(source, condition):
+        return len(specified(data_dir, source, f"SELECT * FROM result WHERE {condition}"))
+
+    if JOBS[name][1] == "station_snapshots":
+        return counted("snapshot_sizes", "verdict <> 'accepted'")
+    if name == "transactions_merge_stream":
+        return counted("validated_records", "origin = 'update' AND id IS NULL")
+    if name == "transaction_files_stream":
+        audit = QUERIES["transaction_files_audit"](spark, data_dir)
+        return audit.where("verdict != 'accepted'").count()
+    return 0
 
 
 def stop_before_progress_is_saved(job):
@@ -86,19 +97,17 @@ def run_with_restarts(spark, name, data_dir, landing):
 @pytest.fixture(scope="module")
 def restarted(spark, awkward_dir, tmp_path_factory):
     landings = {name: tmp_path_factory.mktemp(name) for name in JOBS}
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(runner, "MOST_VERSIONS", 2)
-        patch.setattr(runner, "KEPT_VERSIONS", 1)
+    with settings(spark, {CHANGE_FOLDERS.setting: 1}):
         return run_all(lambda job: run_with_restarts(spark, job, awkward_dir, landings[job]), JOBS)
 
 
 @pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
 @pytest.mark.parametrize("name", [pytest.param(job, marks=pytest.mark.query(job)) for job in JOBS])
-def test_shuffled_batches_with_restarts_equal_one_batch(restarted, result, data_dir, name):
+def test_shuffled_batches_with_restarts_equal_one_batch(spark, restarted, result, data_dir, name):
     job = restarted[name].result()
 
     assert_same_rows(job.read(), result)
-    assert sum(job.rejections().values()) == unusable_input(name, data_dir)
+    assert sum(job.rejections().values()) == unusable_input(spark, name, data_dir)
 
 
 def test_refused_files_are_set_aside(spark, lake, awkward_dir):
