@@ -2,28 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
 
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from siltless.functions.csv_text import split_records
 from siltless.operators.columns import normalize_headers
 from siltless.runtime import limits
 
 
-def scan_csv_strings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read CSV files with a header and CRLF or LF line ends; every column is a string.
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # Quotes are escaped by doubling. Left unset, the second option would swallow NUL characters.
+    # No field equals the third, so only a field without even quotes is null.
+    return spark.read.options(escape='"', charToEscapeQuoteEscaping='"', nullValue=uuid4().hex)
+
+
+def scan_csv_strings(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read well-formed CSV files with a header and CRLF or LF line ends; every column is a string.
 
-    Files whose headers disagree fail the read instead of being matched by position. ``multiline``
-    allows line breaks inside quotes, at the price of one task per file.
+    A record of the wrong width fails the read, and so do files whose headers disagree. Without
+    ``multiline`` a large file is split over tasks, but may hold no line break inside quotes.
     """
-    # Quotes are escaped by doubling. Left unset, the second option would swallow NUL characters.
-    reader = spark.read.options(escape='"', charToEscapeQuoteEscaping='"')
-    rows = reader.csv(path, header=True, multiLine=multiline, enforceSchema=False)
-    return normalize_headers(rows)
+    reader = _reader(spark).options(header=True, enforceSchema=False, mode="FAILFAST")
+    # Spark counts the fields of a record only if it parses them all.
+    return normalize_headers(reader.option("columnPruning", False).csv(path, multiLine=multiline))
+
+
+def scan_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``record`` of any CSV files as it was written, with its ``file`` and rising ``place``.
+
+    Places are consecutive within a file, and hold for one read only: store the result. Files are
+    streamed, one task each, so they may be of any size.
+    """
+    # No record fits this schema, and Spark hands over those that do not fit as they stand.
+    reader = _reader(spark).schema("never date, raw string")
+    reader = reader.options(dateFormat=f"'{uuid4().hex}'", enableDateTimeParsingFallback=False)
+    rows = reader.csv(
+        path, multiLine=True, lineSep="\n", columnNameOfCorruptRecord="raw", recursiveFileLookup=True
+    )
+    written = F.coalesce("raw", F.col("never").cast("string"))
+    records = rows.select("_metadata.file_path", F.explode(split_records(written)))
+    return records.toDF("file", "record").withColumn("place", F.monotonically_increasing_id())
+
+
+def land_documents(files: DataFrame, key: str, folder: str) -> None:
+    """Replace ``folder`` by one file per non-null ``content``, each in a folder ``<key>=<value>``."""
+    contents = files.where(F.isnotnull("content")).select(key, "content")
+    contents.write.mode("overwrite").partitionBy(key).text(folder)
 
 
 def land_raw_csv(export: DataFrame, folder: str) -> None:
-    """Replace the last load in ``folder`` by ``export``, keeping padding and line breaks.
+    """Replace the last load in ``folder`` by ``export``, keeping every value as it is.
 
-    The files are kept small enough to be read back in parallel with ``multiline=True``.
+    The files are kept small enough to be read back in parallel.
     """
     export.write.option("maxRecordsPerFile", limits.FILE_ROWS.get(export.sparkSession)).csv(
         folder,

@@ -4,49 +4,78 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltless.sources.inputs import FILE_STREAM_OPTIONS
 
+# Spark's variant parser refuses numbers and nesting beyond this size, and far longer strings.
+_SMALLEST_CAP = 1000
+_UNCAPPED = {
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_fault",
+}
+
+# No option lifts the cap on a field's name, so a valid name near that size is replaced.
+_LONG_NAME = r'(?<!\\)"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){10000,}+"(?=\s*+:)'
+
 
 def scan_json_snapshots(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Read responses landed as ``feed_id=<n>/<snapshot id>.json``, one row per file, unparsed.
 
     The result has the columns of ``STATION_SNAPSHOTS``; ``fetched_at`` is the file's own time.
+    The id decides which copy of a reading wins, so a file with any other name fails the read.
     """
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     files = reader.schema("value string, feed_id bigint").text(
         folder, wholetext=True, pathGlobFilter="*.json"
     )
-    number = F.regexp_extract("_metadata.file_name", r"(\d+)\.json$", 1)
+    number = F.regexp_extract("_metadata.file_name", r"\A(\d+)\.json\z", 1).try_cast("bigint")
+    misnamed = F.raise_error(F.concat("_metadata.file_path", F.lit(" is not <snapshot id>.json")))
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return files.select(
-        number.try_cast("bigint").alias("snapshot_id"),
+        F.coalesce(number, misnamed).alias("snapshot_id"),
         "feed_id",
         F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
         F.col("value").alias("payload"),
     )
 
 
-def extract_json(df: DataFrame, column: str, parts: Mapping[str, tuple[str, str]]) -> DataFrame:
+def extract_json(
+    df: DataFrame, column: str, parts: Mapping[str, tuple[str, str]], outline: str
+) -> DataFrame:
     """Replace JSON text by ``parts``, each given as a path and a type, and by ``is_readable``.
 
     Text is readable if it is exactly one JSON object; otherwise all parts are null. Spark's parser
     stops after the first value and ignores what follows. So the text is parsed as the first element
     of an array that has to go on with the text's own hash.
+
+    Text that the parser refuses is tried again without its caps on sizes. Only the fields that
+    ``outline`` lists are then read, and they must have the shape that it gives them.
     """
     text = F.col(column)
-    framed = F.concat(F.lit("["), text, F.lit(","), F.col("_seal").cast("string"), F.lit("]"))
-    sealed = F.equal_null(F.try_variant_get(column, "$[1]", "bigint"), "_seal")
+    seal = F.col("_seal").cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    retried = F.when(F.octet_length(text) > _SMALLEST_CAP, _parse_outline(framed, outline))
+    parsed = F.coalesce(F.try_parse_json(framed), retried)
+    sealed = F.equal_null(F.try_variant_get(column, "$[1]._seal", "bigint"), "_seal")
     extracted = {
         name: F.when(F.col("is_readable"), F.try_variant_get(column, f"$[0].{path}", data_type))
         for name, (path, data_type) in parts.items()
     }
     return (
         df.withColumn("_seal", F.xxhash64(text))
-        .withColumn(column, F.when(text.rlike(r"\A\s*+\{"), F.try_parse_json(framed)))
+        .withColumn(column, F.when(text.rlike(r"\A\s*+\{"), parsed))
         .withColumn("is_readable", sealed)
         .withColumns(extracted)
         .drop(column, "_seal")
     )
+
+
+def _parse_outline(framed: Column, outline: str) -> Column:
+    document = F.concat(F.lit('{"all":'), F.regexp_replace(framed, _LONG_NAME, '"_"'), F.lit("}"))
+    schema = f"`all` array<struct<{outline}, _seal bigint>>, _fault string"
+    parsed = F.from_json(document, schema, _UNCAPPED)
+    return F.when(parsed["_fault"].isNull(), F.to_variant_object(parsed["all"]))
