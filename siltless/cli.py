@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from siltless.plans.stations import history
-from siltless.plans.transactions.master import run_master_job
+from siltless.plans.transactions.master import MASTER_TABLE, check_published, run_master_job_on_csv
 from siltless.registry import QUERIES
 from siltless.runtime.session import build_session
-from siltless.sources.csv import scan_csv_strings
 from siltless.sources.json import scan_json_snapshots
 from siltless.streaming.runner import DEFAULT_CADENCE
 from siltless.streaming.stations import HistoryStream
@@ -28,9 +27,22 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 
 def _transactions(args: argparse.Namespace) -> None:
-    """Clean a CSV export and publish it as the master table."""
+    """Clean a CSV export and publish it as the master table; quarantine malformed records."""
+    run_master_job_on_csv(_lake(args), args.export)
+
+
+def _check(args: argparse.Namespace) -> None:
+    """Run the four standard checks on a published master table."""
     lake = _lake(args)
-    run_master_job(lake, scan_csv_strings(lake.spark, args.export, args.multiline))
+    lake.attach(args.table)
+    for row in check_published(lake.spark, lake.qualified(args.table)).toLocalIterator():
+        print(*(f"{name}={value}" for name, value in row.asDict().items() if value is not None))
+
+
+def _unused(args: argparse.Namespace) -> None:
+    """List the folders that earlier runs made and that no table needs any more."""
+    for folder in _lake(args).unused_folders():
+        print(folder)
 
 
 def _stations(args: argparse.Namespace) -> None:
@@ -53,7 +65,7 @@ def _follow(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite the days of the station history that consist of many small files."""
+    """Rewrite the days of the station history that are unsorted or in many small files."""
     print(f"Compacted {len(history.daily_history(_lake(args)).compact())} days")
 
 
@@ -90,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
 
     transactions = command("transactions", _transactions, schema="payments")
     transactions.add_argument("export", help="CSV file or folder")
-    transactions.add_argument("--multiline", action="store_true", help="fields hold line breaks")
+
+    check = command("check-master", _check, schema="payments")
+    check.add_argument("--table", default=MASTER_TABLE, help="default: %(default)s")
 
     stations = command("stations", _stations, schema="stations")
     stations.add_argument("snapshots", help=landed)
@@ -104,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--once", action="store_true", help="stop when caught up")
 
     command("compact-stations", _compact, schema="stations")
+    command("unused", _unused, schema="default")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -18,7 +18,16 @@ from siltless.runtime.scratch import checkpoint
 
 def distribution(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key and value: its ``frequency``, ``at_or_below`` and the key's ``total``."""
-    counts = checkpoint(df.groupBy(*keys, value).agg(F.count("*").alias("frequency")))
+    return accumulate(value_counts(df, keys, value), keys, value)
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``frequency`` of each key and value, stored."""
+    return checkpoint(df.groupBy(*keys, value).agg(F.count("*").alias("frequency")))
+
+
+def accumulate(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Turn stored ``value_counts`` into a ``distribution``."""
     ordered = Sequences.of(counts, keys, [value])
     return ordered.running_total("at_or_below", "frequency").total("total", "frequency").rows
 

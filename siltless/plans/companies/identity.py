@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltless.functions.text import WHITE_SPACE, strip
 from siltless.operators import graphs, repair
+from siltless.operators.fuzzy import within_two_edits
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.plans.transactions import rules
 from siltless.runtime.scratch import checkpoint
@@ -113,3 +115,37 @@ def group_rollup(companies: DataFrame, transactions: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.sum("paid_amount").alias("group_paid_amount")
     )
     return lookup_join(members, Lookup.of(groups, ["root_company_id"], weight="group_size"))
+
+
+def name_suggestions(export: DataFrame, companies: DataFrame) -> DataFrame:
+    """For each intact name that no company has, the nearest listed name within two edits.
+
+    Case and the amount of white space are ignored. Of equally near companies, the one with the
+    least id is suggested, and ``tied_companies`` counts them all.
+    """
+    spaced = F.regexp_replace(strip(F.lower("name")), f"[{WHITE_SPACE}]+", " ")
+    names = rules.validate_merchant(rules.normalize_text(export))
+    counts = names.groupBy("name").agg(F.count("*").alias("row_count"))
+    unlisted = checkpoint(counts).where(F.col("name") != "").join(companies, "name", "left_anti")
+    unlisted = checkpoint(unlisted.withColumn("sought", spaced))
+    listed = checkpoint(
+        companies.groupBy(spaced.alias("listed")).agg(
+            F.min(F.struct("company_id", "name")).alias("first"), F.count("*").alias("companies")
+        )
+    )
+    nearest = (
+        within_two_edits(unlisted.select("sought"), listed.select("listed"))
+        .join(listed, "listed")
+        .groupBy("sought", "distance")
+        .agg(F.min("first").alias("first"), F.sum("companies").alias("companies"))
+        .groupBy("sought")
+        .agg(F.min(F.struct("distance", "first", "companies")).alias("best"))
+    )
+    return unlisted.join(nearest, "sought", "left").select(
+        "name",
+        "row_count",
+        F.col("best.first.company_id").alias("suggested_company_id"),
+        F.col("best.first.name").alias("suggested_name"),
+        "best.distance",
+        F.zeroifnull("best.companies").alias("tied_companies"),
+    )

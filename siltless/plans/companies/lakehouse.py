@@ -10,7 +10,10 @@ from siltless.plans.companies.dimension import CurrentCompanies
 from siltless.plans.transactions.current import CurrentTransactions
 from siltless.plans.transactions.rules import is_paid
 from siltless.runtime.threads import concurrently
+from siltless.schemas import TEXT, columns, combine
 from siltless.tables.lake import Lake
+from siltless.tables.partitioned import PartitionedTable
+from siltless.tables.versioned import VersionedTable
 
 SUMMARY_TABLE = "company_summary"
 
@@ -38,22 +41,42 @@ def run_lakehouse(
 ) -> DataFrame:
     """Keep the four sources as they are, merge them into current tables, and publish the summary.
 
-    Bronze and gold are replaced and the merges can be replayed, so the job may be run again after
-    a stop, or with further updates and changes. The export and the company list count only once.
+    The job may be run again after a stop, or with further updates and changes: bronze has a
+    partition per whole delivery and per load of changes, and the merges can be replayed. The export
+    and the company list are the starting point, so a run with different ones is refused.
     """
 
     def merge_transactions() -> DataFrame:
         current = CurrentTransactions(lake)
-        current.seed(lake.publish("bronze_export", export))
-        current.merge(lake.publish("bronze_updates", updates))
+        current.seed(_starting_point(lake, "bronze_export", export, current.table))
+        bronze = PartitionedTable(lake, "bronze_updates", updates.schema, ["batch_id"])
+        current.merge(bronze.read_partitions(bronze.overwrite(updates)))
         return current.table.read()
 
     def merge_companies() -> DataFrame:
         current = CurrentCompanies(lake)
-        current.seed(lake.publish("bronze_companies", companies))
-        current.apply(lake.publish("bronze_company_changes", changes))
+        current.seed(_starting_point(lake, "bronze_companies", companies, current.table))
+        by_load, load = combine(changes.schema, columns(load=TEXT)), (_fingerprint(changes),)
+        bronze = PartitionedTable(lake, "bronze_company_changes", by_load, ["load"])
+        bronze.overwrite_partition(load, changes)
+        current.apply(bronze.read_partitions([load]))
         return current.read()
 
     lake.create_schema()
     silver = concurrently(lake.spark, merge_transactions, merge_companies)
     return lake.publish(SUMMARY_TABLE, company_summary(*silver))
+
+
+def _starting_point(lake: Lake, name: str, source: DataFrame, silver: VersionedTable) -> DataFrame:
+    if not lake.attach(name) or not silver.versions():
+        return lake.publish(name, source)
+    if _fingerprint(lake.table(name)) != _fingerprint(source):
+        raise ValueError(f"{silver.name} was started from other rows than these; see {name}")
+    return lake.table(name)
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    """The same text for the same rows in any order."""
+    hashes = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)))).cast("decimal(38, 0)")
+    count, total = rows.agg(F.count("*"), sum_or_zero(hashes)).first()
+    return f"{count}_{int(total) % 2**64:016x}"

@@ -71,6 +71,11 @@ def company_master_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.master_mismatches(_export(spark, data_dir), _companies(spark, data_dir))
 
 
+def merchant_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest listed name for each name in the export that the company list lacks."""
+    return identity.name_suggestions(_export(spark, data_dir), _companies(spark, data_dir))
+
+
 def repair_from_company_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the company dimension and clean the export with merchants filled in from it."""
     companies = Lake.temporary(spark).publish("dim_company", _companies(spark, data_dir))

@@ -1,16 +1,36 @@
-"""Confirming, from the catalog, that the two main tables can be queried."""
+"""Confirming, from the catalog, that the stored tables can be queried."""
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from siltless.plans.companies.dimension import CompanySync
+from siltless.plans.companies.lakehouse import SUMMARY_TABLE, run_lakehouse
 from siltless.plans.stations import history
 from siltless.plans.transactions import daily, master, rules
 from siltless.runtime.threads import concurrently
-from siltless.sources.inputs import read_input
-from siltless.tables.catalog import list_tables
+from siltless.sources.inputs import read_input, stream_input
+from siltless.streaming.companies import ChangeStream
+from siltless.streaming.stations import EmptySessionStream, LatestStatusStream
+from siltless.streaming.transactions import DriftAlerts, MergeStream
+from siltless.tables.catalog import describe_columns, list_tables
 from siltless.tables.lake import Lake
 
+# The table in which each job keeps the current state of something.
+CURRENT_STATE_TABLES = {
+    "transactions_merge_by_id": MergeStream.name,
+    "company_changes_stream": ChangeStream.name,
+    "lakehouse_company_summary": SUMMARY_TABLE,
+    "company_incremental_extract": "companies_synced",
+    "catalog_drift_stream": DriftAlerts.name,
+    "station_latest_status_stream": LatestStatusStream.name,
+    "station_empty_sessions_stream": EmptySessionStream.name,
+}
+
 
 def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the master table and the station history, each in its own schema, and list them."""
@@ -27,3 +47,39 @@ def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     concurrently(spark, publish_master, publish_history)
     return list_tables(spark, [payments.schema, stations.schema])
+
+
+def lake_sql_catalog(
+    spark: SparkSession, data_dir: str, sync_cursor: datetime = datetime(2023, 7, 1)
+) -> DataFrame:
+    """Run seven jobs into one lake, and describe each column of their tables as SQL sees it."""
+    lake = Lake.temporary(spark)
+    sources = ("raw_transactions", "transaction_updates", "companies", "company_changes")
+    export, updates, companies, changes = (read_input(spark, data_dir, name) for name in sources)
+
+    def arriving(name: str) -> DataFrame:
+        return stream_input(spark, data_dir, name)
+
+    def merge_sources() -> None:
+        ChangeStream(lake, companies).catch_up(arriving("company_changes"))
+        run_lakehouse(lake, export, updates, companies, changes)
+
+    def sync_companies() -> None:
+        sync = CompanySync(lake, CURRENT_STATE_TABLES["company_incremental_extract"])
+        sync.set_cursor(sync_cursor)
+        sync.sync(companies)
+
+    lake.create_schema()
+    concurrently(
+        spark,
+        merge_sources,
+        sync_companies,
+        lambda: DriftAlerts(lake, export).catch_up(arriving("transaction_updates")),
+        lambda: LatestStatusStream(lake).catch_up(arriving("station_snapshots")),
+        lambda: EmptySessionStream(lake).catch_up(arriving("station_snapshots")),
+    )
+    described = (
+        describe_columns(spark, lake.qualified(table)).select(F.lit(job).alias("dataset"), "*")
+        for job, table in CURRENT_STATE_TABLES.items()
+    )
+    return reduce(DataFrame.union, described)

@@ -30,6 +30,7 @@ BOOLEAN_FLAGS = ("is_charging", "eightd_has_available_keys")
 
 # A station cut down to its known fields, each still of whatever JSON type it came in.
 _KNOWN_FIELDS = "struct<" + ", ".join(f"{name} variant" for name in STATION_FIELDS.names) + ">"
+_OUTLINE = f"last_updated variant, data struct<stations array<{_KNOWN_FIELDS}>>"
 
 
 def parse_snapshots(snapshots: DataFrame, station_type: str = _KNOWN_FIELDS) -> DataFrame:
@@ -45,7 +46,7 @@ def parse_snapshots(snapshots: DataFrame, station_type: str = _KNOWN_FIELDS) ->
         .otherwise(ACCEPTED)
     )
     return (
-        extract_json(spread_documents(snapshots, "snapshot_id"), "payload", parts)
+        extract_json(spread_documents(snapshots, "snapshot_id"), "payload", parts, _OUTLINE)
         .withColumn("last_updated", calendar_epoch(as_strict_integer(F.col("last_updated"))))
         .withColumn("station_count", F.zeroifnull(F.array_size("stations")))
         .withColumn("verdict", verdict)

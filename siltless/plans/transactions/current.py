@@ -48,6 +48,7 @@ class CurrentTransactions:
 
     def __init__(self, lake: Lake, name: str = "transactions_current") -> None:
         self.table = VersionedTable(lake, name, CURRENT, ["id"], UPDATE_ORDER, "created_at")
+        self.withdrawals = Journal(lake.spark, lake.path("_state", name, "withdrawals"))
         self._merchants_path = lake.path("_state", name, "merchants")
         self._merchants: Lookup | None = None
 
@@ -62,11 +63,11 @@ class CurrentTransactions:
 
     def merge(self, updates: DataFrame) -> MergeCounts:
         """Clean raw updates, merge them as one version, and count what they changed."""
-        return self.table.merge(self._clean(updates))
+        return self.table.merge(self.clean(updates))
 
     def upsert(self, updates: DataFrame) -> None:
         """``merge`` without the counts, and so without reading the stored ids."""
-        self.table.upsert(self._clean(updates))
+        self.table.upsert(self.clean(updates))
 
     def merge_daily(self, updates: DataFrame) -> MergeCounts:
         """Merge raw updates as one version per day of receipt, dated the midnight that ends it."""
@@ -75,7 +76,7 @@ class CurrentTransactions:
             for day in days_of(updates, "received_at")
         ]
         own_end = F.date_add(F.to_date("received_at"), 1).cast(TIME)
-        return self.table.merge_in_steps(self._clean(updates), own_end, ends)
+        return self.table.merge_in_steps(self.clean(updates), own_end, ends)
 
     def summarize_daily_versions(self) -> DataFrame:
         """For each kept version of ``merge_daily``: its day, ids, updated ids and total amount."""
@@ -91,7 +92,10 @@ class CurrentTransactions:
         summaries = [summary(version) for version in self.table.versions() if version.number > 0]
         return reduce(DataFrame.union, summaries, empty_frame(self.table.spark, VERSION_SUMMARY))
 
-    def _clean(self, updates: DataFrame) -> DataFrame:
+    def clean(self, updates: DataFrame) -> DataFrame:
+        """The rows that raw updates would merge. Withdrawn deliveries stay out, also if replayed."""
+        if withdrawn := self.withdrawals.load().get("batch_ids"):
+            updates = updates.where(~F.col("batch_id").isin(withdrawn))
         if self._merchants is None:
             saved = self.table.spark.read.parquet(self._merchants_path)
             self._merchants = Lookup.measured(saved, ENTRY_KEY)

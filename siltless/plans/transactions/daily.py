@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltless.functions.numbers import sum_or_zero
@@ -49,10 +49,18 @@ def _largest_first(amount: str) -> Column:
     return F.round(amount, 2).desc_nulls_last()
 
 
+def _by_size() -> list[Column]:
+    return [_largest_first("amount_sum_by_name_day"), *map(F.asc_nulls_last, NAME_DAY)]
+
+
+def ranked(top: DataFrame) -> DataFrame:
+    """Number the few rows of a top list from 1, in ``day_rank``."""
+    return top.withColumn("day_rank", F.row_number().over(Window.orderBy(*_by_size())))
+
+
 def top_days(aggregates: DataFrame, count: int = 10) -> DataFrame:
     """The name-days with the largest total amount, in order."""
-    order = [_largest_first("amount_sum_by_name_day"), *map(F.asc_nulls_last, NAME_DAY)]
-    return aggregates.orderBy(*order).limit(count)
+    return aggregates.orderBy(*_by_size()).limit(count)
 
 
 def top_days_from_master(master: DataFrame, count: int = 10) -> DataFrame:
@@ -61,6 +69,14 @@ def top_days_from_master(master: DataFrame, count: int = 10) -> DataFrame:
     return top_days(embedded.distinct(), count)
 
 
+def top_master_days(transactions: DataFrame, count: int = 10) -> DataFrame:
+    """What ``top_days_from_master`` would show, without joining the aggregates to every row."""
+    has_keys = F.isnotnull("name") & F.isnotnull("created_at")
+    measures = ("amount_sum_by_name_day", "paid_count_by_name_day")
+    embedded = [F.when(has_keys, F.col(measure)).alias(measure) for measure in measures]
+    return top_days(daily_aggregates(transactions).select(*NAME_DAY, *embedded), count)
+
+
 def top_collected_days_per_name(transactions: DataFrame, count: int = 10) -> DataFrame:
     """Each name's best days by the money of its paid transactions; ties go to the earlier day."""
     collected = (

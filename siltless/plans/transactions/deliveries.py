@@ -12,6 +12,7 @@ from siltless.operators.cleaning import drop_null_keys
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.sequences import Sequences
 from siltless.plans.transactions import rules
+from siltless.plans.transactions.current import UPDATE_ORDER
 from siltless.runtime.scratch import checkpoint
 from siltless.runtime.threads import concurrently
 from siltless.sources.parquet import count_by_partition
@@ -101,29 +102,35 @@ def status_share_drift(updates: DataFrame, limit: Fraction = Fraction(1, 20)) ->
 
 
 def delivery_lateness(updates: DataFrame) -> DataFrame:
-    """Per delivery, how late its dated changes to valid ids came: how far back a reload must reach.
+    """Per delivery, how late its changes to valid ids came: how far back a reload must reach.
 
-    A change is ``late`` if it was made before the day preceding its receipt, and ``overtaken`` if
-    an earlier delivery already had a change to that id that was at least as new.
+    A change is ``late`` if it was made before the day preceding its receipt. It is ``overtaken`` if
+    the merge prefers a change to that id from an earlier delivery, and ``tied`` if it beats the best
+    of those only by its record id. ``undated`` changes have no age, and count as the oldest.
     """
-    changes = drop_null_keys(rules.validate(rules.type_columns(updates)), ["updated_at"])
     days_late = F.datediff(F.to_date("received_at"), F.to_date("updated_at")).alias("days")
-    changes = checkpoint(changes.select("id", "batch_id", "updated_at", days_late))
+    changes = rules.validate(rules.type_columns(updates))
+    changes = checkpoint(changes.select("id", "batch_id", *UPDATE_ORDER, days_late))
+    rank = F.struct(*UPDATE_ORDER)
     in_order = Window.partitionBy("id").orderBy("batch_id")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    best = F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     known = (
         changes.groupBy("id", "batch_id")
-        .agg(F.max("updated_at").alias("newest"), F.count("*").alias("rows"))
-        .select("id", "batch_id", "rows", F.max("newest").over(earlier).alias("known_until"))
-        .where(F.isnotnull("known_until"))
+        .agg(F.max(rank).alias("newest"), F.count("*").alias("rows"))
+        .select("id", "batch_id", "rows", *(best[one].alias(f"best_{one}") for one in UPDATE_ORDER))
+        .where(F.isnotnull("best_record_id"))
     )
+    overtaken = rank < F.struct(*(F.col(f"best_{one}").alias(one) for one in UPDATE_ORDER))
+    tied = F.equal_null("updated_at", "best_updated_at") & F.expr("record_id > best_record_id")
     return (
         lookup_join(changes, Lookup.of(known, ["id", "batch_id"], weight="rows"))
         .groupBy("batch_id")
         .agg(
             F.count("*").alias("change_count"),
+            F.count_if(F.isnull("updated_at")).alias("undated_count"),
             F.count_if(F.col("days") > 1).alias("late_count"),
-            F.count_if(F.col("updated_at") <= F.col("known_until")).alias("overtaken_count"),
+            F.count_if(overtaken).alias("overtaken_count"),
+            F.count_if(tied).alias("tied_count"),
             F.max("days").alias("max_age_days"),
         )
     )

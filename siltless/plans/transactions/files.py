@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from siltless.operators.columns import aggregate_as_rows
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.skew import spread_documents
 from siltless.plans.transactions import rules
+from siltless.runtime.limits import collect_listing
 from siltless.runtime.scratch import checkpoint
 from siltless.schemas import INT, LONG, RAW_TRANSACTIONS, TEXT, columns, combine
+from siltless.tables.journal import Journal
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 ACCEPTED = "accepted"
 REFUSED_FILES = columns(file_id=LONG, file_name=TEXT, verdict=TEXT)
 
+_STANDARD_NAMES = {name: name for name in rules.COLUMNS}
 _ORIGIN = columns(file_id=LONG, record_no=INT, load=TEXT)
 _HEADER_LOG = columns(column_name=TEXT, first_file_id=LONG, file_count=LONG, load=TEXT)
 
@@ -55,9 +58,10 @@ def refused_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") != ACCEPTED).select(*REFUSED_FILES.names)
 
 
-def accepted_records(parsed: DataFrame, names: Sequence[str] = rules.COLUMNS) -> DataFrame:
+def accepted_records(parsed: DataFrame, names: Mapping[str, str] = _STANDARD_NAMES) -> DataFrame:
     """One row per record of the accepted files: ``file_id``, ``record_no`` and the named fields.
 
+    ``names`` maps the header names that are wanted to column names.
     Null tokens, fields that a short record lacks and columns that a file lacks are null.
     """
 
@@ -75,19 +79,19 @@ def accepted_records(parsed: DataFrame, names: Sequence[str] = rules.COLUMNS) ->
         .select(
             "file_id",
             (F.col("index") + 1).alias("record_no"),
-            *(field(index).alias(stored_name(name)) for index, name in enumerate(names)),
+            *(field(index).alias(name) for index, name in enumerate(names.values())),
         )
     )
 
 
-def stored_name(header_name: str) -> str:
-    """A column name for a header name. Plain lower-case names stay as they are.
+def stored_name(header_name: str, taken: Iterable[str]) -> str:
+    """A column name for a header name: itself, unless that is illegal or ``taken``.
 
     Headers are case-sensitive and may hold anything, while tables ignore case and have columns of
-    their own. Other names are therefore spelled in hex after a prefix that plain names never have.
+    their own. Such names are spelled in hex after a prefix that plain names never have.
     """
-    plain = re.fullmatch("[a-z][a-z0-9_]*", header_name)
-    if plain and header_name not in _ORIGIN.names:
+    is_free = header_name.lower() not in {name.lower() for name in (*taken, *_ORIGIN.names)}
+    if is_free and re.fullmatch("[A-Za-z][A-Za-z0-9_]*", header_name):
         return header_name
     return f"_x{header_name.encode().hex()}"
 
@@ -134,6 +138,9 @@ class EvolvingTable:
     def __init__(self, lake: Lake, name: str = "transactions_landed") -> None:
         self._records = PartitionedTable(lake, name, combine(_ORIGIN, RAW_TRANSACTIONS), ["load"])
         self._headers = PartitionedTable(lake, f"{name}_columns", _HEADER_LOG, ["load"])
+        self._journal = Journal(lake.spark, lake.path("_state", name, "column_names"))
+        self._names = self._journal.load() or dict(_STANDARD_NAMES)
+        self._add_columns(())
 
     def append(self, load: str, files: DataFrame) -> None:
         """Add the accepted ones of ``files``. Appending under the same name replaces that load."""
@@ -144,9 +151,9 @@ class EvolvingTable:
             .groupBy("column_name")
             .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("file_count"))
         )
-        names = _column_names(headers)
-        self._records.add_columns(columns(**{stored_name(name): TEXT for name in names}))
-        self._records.overwrite_partition((load,), accepted_records(parsed, names))
+        found = collect_listing(headers.select("column_name").orderBy("first_file_id", "column_name"))
+        self._add_columns(name for (name,) in found)
+        self._records.overwrite_partition((load,), accepted_records(parsed, self._names))
         self._headers.overwrite_partition((load,), headers)
 
     def read(self) -> DataFrame:
@@ -163,15 +170,17 @@ class EvolvingTable:
                 F.sum("file_count").alias("file_count"),
             )
         )
-        filled = {name: F.count(stored_name(name)) for name in _column_names(origins)}
+        filled = {name: F.count(column) for name, column in self._names.items()}
         measures = {
             name: {"filled_rows": count, "null_rows": F.count("*") - count}
             for name, count in filled.items()
         }
         return origins.join(aggregate_as_rows(self.read(), "column_name", measures), "column_name")
 
-
-def _column_names(headers: DataFrame) -> list[str]:
-    """The seven standard columns, then the extra ones: a schema, which has to be known here."""
-    found = {row.column_name for row in headers.select("column_name").collect()}
-    return [*rules.COLUMNS, *sorted(found.difference(rules.COLUMNS))]
+    def _add_columns(self, header_names: Iterable[str]) -> None:
+        """A header name keeps the column that it was first given, in all later runs."""
+        if new := [name for name in header_names if name not in self._names]:
+            for name in new:
+                self._names[name] = stored_name(name, self._names.values())
+            self._journal.save(self._names)
+        self._records.add_columns(columns(**dict.fromkeys(self._names.values(), TEXT)))

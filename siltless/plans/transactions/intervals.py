@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from siltless.functions.dates import is_one_of_days
 from siltless.functions.times import time_literal
 from siltless.plans.transactions import rules
+from siltless.runtime.limits import collect_listing
 from siltless.schemas import DATE, LONG, TRANSACTIONS, columns, combine
 from siltless.tables.journal import Journal
 from siltless.tables.lake import Lake
@@ -21,7 +22,7 @@ LOADED = combine(columns(record_id=LONG, load_date=DATE), TRANSACTIONS)
 
 def days_of(rows: DataFrame, time: str) -> list[date]:
     """The UTC days on which column ``time`` has a value, in order."""
-    return sorted(day for (day,) in rows.select(F.to_date(time)).distinct().collect() if day)
+    return sorted(day for (day,) in collect_listing(rows.select(F.to_date(time)).distinct()) if day)
 
 
 def between_days(rows: DataFrame, time: str, first: date, last: date) -> DataFrame:
@@ -59,22 +60,24 @@ class IntervalLoader:
     def load(self, updates: DataFrame, first: date, last: date, reload: bool = False) -> list[date]:
         """Load the days ``first`` to ``last`` and return those that were written.
 
-        Finished days are skipped, which continues a stopped run, unless ``reload`` asks for them.
-        A day counts as finished once loaded, so reload one that was still receiving deliveries.
+        A day is skipped if it was loaded with as many rows, and the same highest record id, as it
+        has now. So a stopped run continues, and a day loaded while still open gains its later rows.
+        ``reload`` skips none, and empties the days in the range that no longer have rows.
         """
-        finished = set(map(date.fromisoformat, self._journal.load().get("finished", [])))
-        delivered = set(days_of(between_days(updates, "received_at", first, last), "received_at"))
-        if reload:
-            due = sorted(delivered | {day for day in finished if first <= day <= last})
-            finished.difference_update(due)
-            self._save(finished)
-        else:
-            due = sorted(delivered - finished)
+        saved = self._journal.load().get("loaded", {})
+        loaded = {date.fromisoformat(day): extent for day, extent in saved.items()}
+        in_range = between_days(updates, "received_at", first, last)
+        extents = in_range.groupBy(F.to_date("received_at")).agg(F.count("*"), F.max("record_id"))
+        delivered = {day: extent for day, *extent in collect_listing(extents)}
+        due = {day for day, extent in delivered.items() if reload or loaded.get(day) != extent}
+        due = sorted(due | {day for day in loaded if reload and first <= day <= last})
+        loaded |= dict.fromkeys(due)
+        self._save(loaded)
         for start in range(0, len(due), self._days_per_job):
             days = due[start : start + self._days_per_job]
             self._write(updates, days)
-            finished.update(days)
-            self._save(finished)
+            loaded |= {day: delivered.get(day) for day in days}
+            self._save(loaded)
         return due
 
     def _write(self, updates: DataFrame, days: Sequence[date]) -> None:
@@ -86,5 +89,5 @@ class IntervalLoader:
         cleaned = rules.clean_separately(rules.type_columns(received), ["load_date"])
         self._table.overwrite(cleaned, covering=[(day,) for day in days])
 
-    def _save(self, finished: set[date]) -> None:
-        self._journal.save({"finished": sorted(day.isoformat() for day in finished)})
+    def _save(self, loaded: Mapping[date, list[int] | None]) -> None:
+        self._journal.save({"loaded": {day.isoformat(): extent for day, extent in loaded.items()}})

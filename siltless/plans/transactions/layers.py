@@ -6,20 +6,27 @@ a run that stopped between layers can be repeated or continued.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltless.functions.numbers import sum_or_zero
+from siltless.operators.joins import Lookup
 from siltless.plans.transactions import rules
-from siltless.plans.transactions.daily import daily_aggregates
+from siltless.plans.transactions.daily import NAME_DAY, attach_group_aggregates, daily_aggregates
+from siltless.plans.transactions.master import MASTER_TABLE
+from siltless.runtime.scratch import checkpoint
 from siltless.schemas import INT, TRANSACTIONS, columns, combine
 from siltless.sources import parquet
 from siltless.tables.catalog import ensure_partitioned_table, sync_partitions
-from siltless.tables.lake import Lake
+from siltless.tables.lake import Lake, StagedTable
 
 BRONZE_TABLE = "transactions_bronze"
 SILVER_TABLE = "transactions_silver"
 GOLD_TABLE = "transactions_gold_daily"
 DATED_TABLE = "transactions_by_day"
+LAYERS = {"bronze": BRONZE_TABLE, "silver": SILVER_TABLE, "gold": GOLD_TABLE, "master": MASTER_TABLE}
 
 # The partition columns of the dated table, and how each is spelled in a folder name.
 DATE_PARTS = {"year": "yyyy", "month": "MM", "day": "dd"}
@@ -44,6 +51,38 @@ def run_layers(lake: Lake, export: DataFrame) -> DataFrame:
     return publish_gold(lake)
 
 
+def stage_layers(lake: Lake, export: DataFrame) -> list[StagedTable]:
+    """Write the next contents of the three layers and the master table, and show none of them."""
+    bronze = lake.stage(BRONZE_TABLE, rules.type_columns(export.select(*rules.COLUMNS)))
+    silver = lake.stage(SILVER_TABLE, rules.clean(bronze.rows))
+    gold = lake.stage(GOLD_TABLE, daily_aggregates(silver.rows))
+    aggregates = Lookup.measured(gold.rows, NAME_DAY, weight="tx_count_by_name_day")
+    master = lake.stage(MASTER_TABLE, attach_group_aggregates(silver.rows, aggregates))
+    return [bronze, silver, gold, master]
+
+
+def refresh_layers(lake: Lake, export: DataFrame) -> None:
+    """Replace all four tables; queries see the old ones until every new one has been written."""
+    for staged in stage_layers(lake, export):
+        lake.switch(staged)
+
+
+def summarize_layers(lake: Lake) -> DataFrame:
+    """What SQL sees in each layer at this moment: its rows, different names and valid money."""
+
+    def summary(layer: str) -> DataFrame:
+        is_valid = (F.col("amount") >= 0) & (F.col("amount") < rules.AMOUNT_LIMIT)
+        money = "amount_sum_by_name_day" if layer == "gold" else F.when(is_valid, F.col("amount"))
+        return lake.table(LAYERS[layer]).agg(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("name").alias("name_count"),
+            sum_or_zero(money).alias("amount_sum"),
+        )
+
+    return checkpoint(reduce(DataFrame.union, map(summary, LAYERS)))
+
+
 def publish_by_day(lake: Lake, transactions: DataFrame) -> DataFrame:
     """Store clean rows under ``year=YYYY/month=MM/day=DD`` of their creation; return the table.
 

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from siltless.functions.times import time_literal, utc_now
-from siltless.plans.transactions import master, rules
+from siltless.plans.transactions import rules
+from siltless.schemas import LONG, TEXT, columns
 from siltless.tables.lake import Lake
 from siltless.tables.partitioned import PartitionedTable
 
+LINEAGE_TABLE = "column_lineage"
+
 _GROUP = {"name": "group", "company_id": "group", "created_at": "group"}
 
 # For each published column, the source columns that shape it and their role. The 'value' is what
@@ -29,33 +37,47 @@ SOURCES = {
     "paid_count_by_name_day": {"status": "value", "id": "condition", **_GROUP},
 }
 
+_EDGE = columns(
+    target_column=TEXT, source_column=TEXT, role=TEXT, source_values=LONG, target_values=LONG
+)
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """One end of a run: its name, its rows, and the non-null ``values`` of each column."""
+
+    name: str
+    rows: int
+    values: Mapping[str, int]
 
-def _filled_counts(rows: DataFrame) -> DataFrame:
-    return rows.agg(*(F.count(name).alias(name) for name in rows.columns))
+    @classmethod
+    def count(cls, name: str, df: DataFrame) -> Dataset:
+        rows, *values = df.agg(F.count("*"), *map(F.count, df.columns)).first()
+        return cls(name, rows, dict(zip(df.columns, values)))
 
 
-def record_lineage(lake: Lake, run_id: str) -> DataFrame:
-    """Record the latest run of the master job under ``run_id``, and return the lineage table.
+def with_presence(raw: DataFrame) -> DataFrame:
+    """Add the struct ``present``, whose fields are null where the raw text holds no value."""
+    flags = [F.when(~F.col(one).isin(*rules.NULL_TOKENS), True).alias(one) for one in rules.COLUMNS]
+    return raw.withColumn("present", F.struct(*flags))
+
+
+def record_lineage(lake: Lake, run_id: str, source: Dataset, target: Dataset) -> None:
+    """Add a run of the master job to the lineage table.
 
     A run has one row per published column and source column, with the number of values that each
     end held in that run. Earlier runs stay, so a column that starts losing values shows up.
     """
-    landed = _filled_counts(rules.normalize_text(master.read_landed(lake))).first()
-
-    def edge(target: str, source: str, role: str) -> Column:
-        return F.expr(
-            f"named_struct('target_column', '{target}', 'source_column', '{source}', "
-            f"'role', '{role}', 'source_values', {landed[source]}L, 'target_values', {target})"
-        )
-
-    edges = [edge(target, *source) for target in SOURCES for source in SOURCES[target].items()]
-    run = _filled_counts(lake.table(master.MASTER_TABLE)).select(
+    edges = [
+        dict(zip(_EDGE.names, (to, origin, role, source.values[origin], target.values[to])))
+        for to, origins in SOURCES.items()
+        for origin, role in origins.items()
+    ]
+    run = lake.spark.range(1, numPartitions=1).select(
         F.lit(run_id).alias("run_id"),
         time_literal(utc_now()).alias("recorded_at"),
-        F.lit(master.landing_folder(lake)).alias("source_dataset"),
-        F.lit(lake.qualified(master.MASTER_TABLE)).alias("target_dataset"),
-        F.inline(F.array(*edges)),
+        F.lit(source.name).alias("source_dataset"),
+        F.lit(target.name).alias("target_dataset"),
+        F.inline(F.from_json(F.lit(json.dumps(edges)), ArrayType(_EDGE))),
     )
-    table = PartitionedTable(lake, "column_lineage", run.schema, by=["run_id"])
-    table.overwrite_partition((run_id,), run)
-    return table.read().select(*run.columns)
+    PartitionedTable(lake, LINEAGE_TABLE, run.schema, ["run_id"]).overwrite_partition((run_id,), run)

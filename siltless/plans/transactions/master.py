@@ -4,26 +4,35 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from siltless.functions.times import utc_now
+from siltless.operators.columns import conform
 from siltless.operators.skew import spread_rows
-from siltless.plans.transactions import daily, rules
-from siltless.runtime.scratch import scratch_tables
+from siltless.plans.transactions import daily, lineage, rules
+from siltless.plans.transactions.csv_loads import CsvLoads
+from siltless.runtime.scratch import checkpoint, scratch_tables
+from siltless.schemas import DATE, DOUBLE, INT, LONG, TEXT, columns
 from siltless.sources.csv import land_raw_csv, scan_csv_strings
-from siltless.tables.catalog import table_row_count
+from siltless.tables.catalog import read_table
 from siltless.tables.lake import Lake
 
 log = logging.getLogger(__name__)
 
 MASTER_TABLE = "tbl_data"
 
+CHECKS = columns(check_name=TEXT, item=TEXT, created_at=DATE, day_rank=INT, amount_sum=DOUBLE, n=LONG)
+
 
 @dataclass(frozen=True)
 class MasterRun:
     """What one run of the job reports."""
 
+    run_id: str
     rows_in: int
     rows_out: int
     top_days: list[Row]
@@ -44,7 +53,7 @@ def land_export(lake: Lake, export: DataFrame) -> None:
 
 def read_landed(lake: Lake) -> DataFrame:
     """The export that the last run landed, as text."""
-    return scan_csv_strings(lake.spark, landing_folder(lake), multiline=True)
+    return scan_csv_strings(lake.spark, landing_folder(lake))
 
 
 def run_master_job(lake: Lake, export: DataFrame) -> MasterRun:
@@ -56,20 +65,31 @@ def run_master_job(lake: Lake, export: DataFrame) -> MasterRun:
     return publish_master(lake)
 
 
+def run_master_job_on_csv(lake: Lake, path: str) -> MasterRun:
+    """``run_master_job`` on a CSV file or folder that may hold malformed records.
+
+    Those that cannot be read safely are quarantined and counted. Records under an unusable header
+    fail the run instead, since a whole file would be missing from the table.
+    """
+    loads, load = CsvLoads(lake), "export"
+    if loads.ingest(path, load).bad_header:
+        raise ValueError(f"A header repeats a name or lacks a column; see {loads.quarantine.name}")
+    return run_master_job(lake, loads.records.read_partitions([(load,)]))
+
+
 def publish_master(lake: Lake) -> MasterRun:
-    """Clean the landed export, attach the daily aggregates and publish the result."""
+    """Clean the landed export, attach the daily aggregates, publish them and record the lineage."""
+    run_id = f"{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     with scratch_tables(lake.spark) as store:
         # Voting, aggregating and writing each read the rows; this way the CSV is parsed only once.
-        typed = store(rules.type_columns(read_landed(lake)))
-        rows_in = typed.count()
-        transactions = rules.clean(typed)
+        typed = store(rules.type_columns(lineage.with_presence(read_landed(lake))))
+        source = lineage.Dataset.count(landing_folder(lake), typed.select("present.*"))
+        transactions = rules.clean(typed.drop("present"))
         aggregates = daily.daily_lookup(transactions)
-        lake.publish(MASTER_TABLE, daily.attach_group_aggregates(transactions, aggregates))
-    run = MasterRun(
-        rows_in=rows_in,
-        rows_out=table_row_count(lake.spark, lake.qualified(MASTER_TABLE)),
-        top_days=daily.top_days(aggregates.rows).collect(),
-    )
+        master = lake.publish(MASTER_TABLE, daily.attach_group_aggregates(transactions, aggregates))
+    target = lineage.Dataset.count(lake.qualified(MASTER_TABLE), master)
+    lineage.record_lineage(lake, run_id, source, target)
+    run = MasterRun(run_id, source.rows, target.rows, daily.top_days(aggregates.rows).collect())
     log.info("%d rows in, %d out, %d discarded", run.rows_in, run.rows_out, run.rows_discarded)
     for rank, day in enumerate(run.top_days, start=1):
         log.info("Largest day %d: %s", rank, day.asDict())
@@ -99,3 +119,21 @@ def date_order_violations(master: DataFrame, typed: DataFrame) -> DataFrame:
         F.count_if("in_master").alias("violations"),
         F.count_if("in_source").alias("source_violations"),
     )
+
+
+def check_published(spark: SparkSession, table: str) -> DataFrame:
+    """Run the four standard checks on a master table as it stands, without changing it.
+
+    Rows are named by ``check_name``: the ten of ``top_day``, one per ``status``, and one each for
+    ``null_amount`` and ``date_order``. A missing table or column raises at once.
+    """
+    master = read_table(spark, table)
+    top_days = daily.ranked(daily.top_days_from_master(master))
+    top_days = top_days.toDF("item", "created_at", "amount_sum", "n", "day_rank")
+    defects = {"null_amount": F.isnull("amount"), "date_order": F.expr("paid_at < created_at")}
+    counts = [F.count_if(found).alias(name) for name, found in defects.items()]
+    statuses = master.groupBy(F.col("status").alias("item")).agg(F.count("*").alias("n"), *counts)
+    checks = {"top_day": top_days, "status": checkpoint(statuses)}
+    checks |= {one: checks["status"].agg(F.zeroifnull(F.sum(one)).alias("n")) for one in defects}
+    named = (rows.withColumn("check_name", F.lit(name)) for name, rows in checks.items())
+    return reduce(DataFrame.union, (conform(rows, CHECKS) for rows in named))

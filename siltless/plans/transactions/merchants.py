@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,12 +12,8 @@ from siltless.operators import clustering, quantiles, sketches
 from siltless.operators.cleaning import drop_null_keys, filter_computed
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.plans.transactions import rules
-from siltless.runtime.limits import shuffle_tasks
 from siltless.runtime.scratch import checkpoint
 
-# An estimated quantile is off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 5_000
-
 
 def monthly_statement(transactions: DataFrame) -> DataFrame:
     """Per company and month: the money by what became of it, and all that was collected so far."""
@@ -79,6 +77,32 @@ def repeated_charges(transactions: DataFrame) -> DataFrame:
     )
 
 
+def open_payment_aging(transactions: DataFrame, report_date: date) -> DataFrame:
+    """The money still pending or pre-authorized, per company and band of days since creation."""
+    open_statuses = {"pending_amount": "pending_payment", "pre_authorized_amount": "pre_authorized"}
+    status, age = F.col("status"), F.datediff(F.lit(report_date), "created_at")
+    band = (
+        F.when(age.isNull(), "undated")
+        .when(age < 0, "future")
+        .when(age <= 7, "0-7")
+        .when(age <= 30, "8-30")
+        .when(age <= 60, "31-60")
+        .when(age <= 90, "61-90")
+        .otherwise("over_90")
+    )
+    return (
+        transactions.where(status.isin(*open_statuses.values()))
+        .groupBy("company_id", band.alias("age_band"))
+        .agg(
+            F.count("*").alias("open_count"),
+            F.count_if(F.isnull("amount")).alias("null_amount_count"),
+            *(sum_or_zero("amount", status == one).alias(name) for name, one in open_statuses.items()),
+            sum_or_zero("amount").alias("open_amount"),
+            F.max(age).alias("max_age_days"),
+        )
+    )
+
+
 def amount_outliers(transactions: DataFrame) -> DataFrame:
     """The transactions whose amount is above their own company's exact 99th percentile."""
     rows = transactions.select("id", "company_id", "amount", "status")
@@ -99,24 +123,23 @@ def amount_outliers(transactions: DataFrame) -> DataFrame:
 
 
 def amount_quantile_estimates(transactions: DataFrame) -> DataFrame:
-    """Estimated median and upper quantiles of amounts per company, and under null for all rows.
+    """The median and upper quantiles of amounts per company, and under null for all rows.
 
-    A group's sketches are merged by one task, one from each scanning task. Fixing the number of
-    those keeps that merge from growing with the data.
+    Rows are counted by amount where they are scanned. Amounts in cents repeat a great deal, so
+    these counts are small, and ranking them leaves no error at all.
     """
-    estimates = F.percentile_approx("amount", [0.5, 0.99, 0.999], QUANTILE_ACCURACY)
+    counts = quantiles.value_counts(drop_null_keys(transactions, ["amount"]), ["company_id"], "amount")
+    overall = checkpoint(counts.groupBy("amount").agg(F.sum("frequency").alias("frequency")))
+    groups = counts.where(F.isnotnull("company_id")).unionByName(overall, allowMissingColumns=True)
+    shares = {"p50": 0.5, "p99": 0.99, "p999": 0.999}
     return (
-        drop_null_keys(transactions, ["amount"])
-        .coalesce(shuffle_tasks(transactions.sparkSession))
-        .rollup("company_id")
+        quantiles.accumulate(groups, ["company_id"], "amount")
+        .groupBy("company_id")
         .agg(
-            F.grouping("company_id").alias("is_overall"),
-            F.count("*").alias("amount_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(["p50", "p99", "p999"])),
+            F.sum("frequency").alias("amount_count"),
+            *(quantiles.quantile("amount", share).alias(name) for name, share in shares.items()),
             F.max("amount").alias("max_amount"),
         )
-        .where(F.isnotnull("company_id") | (F.col("is_overall") == 1))
-        .drop("is_overall")
     )
 
 

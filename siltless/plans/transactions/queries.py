@@ -9,9 +9,13 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siltless.operators import columns
+from siltless.operators.skew import spread_documents
 from siltless.plans.transactions import (
+    change_feed,
+    csv_loads,
     current,
     daily,
     deliveries,
@@ -23,8 +27,11 @@ from siltless.plans.transactions import (
     merchants,
     profile,
     quality,
+    rollback,
     rules,
 )
+from siltless.runtime.limits import collect_listing
+from siltless.sources.csv import land_documents
 from siltless.sources.inputs import read_input
 from siltless.tables.lake import Lake
 
@@ -59,10 +66,10 @@ def _seeded(lake: Lake, data_dir: str) -> current.CurrentTransactions:
 
 
 def landed_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the export as CSV and read it back as the text that cleaning starts from."""
+    """Land the export as CSV and read it back untouched, which shows that landing loses nothing."""
     lake = Lake.temporary(spark)
     master.land_export(lake, _export(spark, data_dir))
-    return rules.normalize_text(master.read_landed(lake))
+    return master.read_landed(lake)
 
 
 def transactions_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +87,12 @@ def transactions_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return lake.table(master.MASTER_TABLE)
 
 
-def master_column_lineage(
-    spark: SparkSession, data_dir: str, run_id: str = "full_load"
-) -> DataFrame:
-    """Run the batch job and record which source columns fed each published column."""
+def master_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job and show its record of which source columns fed each published column."""
     lake = Lake.temporary(spark)
     master.run_master_job(lake, _export(spark, data_dir))
-    return lineage.record_lineage(lake, run_id)
+    runs = lake.table(lineage.LINEAGE_TABLE)
+    return runs.select("run_id", *runs.drop("run_id").columns)
 
 
 def top_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,7 @@ def top_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_days_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest merchant-days according to the aggregates inside the master rows."""
-    return daily.top_days_from_master(daily.attach_group_aggregates(_clean(spark, data_dir)))
+    return daily.top_master_days(_clean(spark, data_dir))
 
 
 # Checks. Those that do not look at the merchant skip its repair, which changes no other column.
@@ -175,6 +181,22 @@ def transactions_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.run_layers(Lake.temporary(spark), _export(spark, data_dir))
 
 
+def layers_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees of four layers before a refresh, when it stops halfway, and after its rerun."""
+    lake, next_export = Lake.temporary(spark), _updates(spark, data_dir)
+
+    def seen(phase: str) -> DataFrame:
+        figures = layers.summarize_layers(lake)
+        return figures.select("layer", F.lit(phase).alias("phase"), *figures.columns[1:])
+
+    layers.refresh_layers(lake, _export(spark, data_dir))
+    before = seen("before")
+    layers.stage_layers(lake, next_export)
+    stopped = seen("stopped")
+    layers.refresh_layers(lake, next_export)
+    return before.union(stopped).union(seen("after"))
+
+
 def transactions_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean transactions partitioned by year, month and day of creation."""
     return layers.publish_by_day(Lake.temporary(spark), _clean(spark, data_dir))
@@ -234,6 +256,36 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str, increments: int =
     return gold.read()
 
 
+def transactions_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries day by day, and publish the rows that each day inserted or updated."""
+    lake = Lake.temporary(spark)
+    transactions = _seeded(lake, data_dir)
+    transactions.merge_daily(_updates(spark, data_dir))
+    feed = change_feed.ChangeFeed(lake, transactions.table)
+    feed.publish()
+    return feed.table.read().drop("version")
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all deliveries, withdraw those that fail the quality gate, and show each id's fate."""
+    lake, updates = Lake.temporary(spark), _updates(spark, data_dir)
+    transactions = _seeded(lake, data_dir)
+    transactions.merge(updates)
+    failed = deliveries.delivery_metrics(updates).where("NOT passed").select("batch_id")
+    undo = rollback.Rollback(lake, transactions)
+    undo.withdraw([batch_id for (batch_id,) in collect_listing(failed)], updates)
+    return undo.outcomes()
+
+
+def open_payment_aging(
+    spark: SparkSession, data_dir: str, report_date: date = date(2024, 4, 11)
+) -> DataFrame:
+    """Merge all deliveries, and age the money that is still open, per merchant."""
+    transactions = _seeded(Lake.temporary(spark), data_dir)
+    transactions.upsert(_updates(spark, data_dir))
+    return merchants.open_payment_aging(transactions.table.read(), report_date)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the deliveries move transactions between statuses."""
     return current.status_transitions(_export(spark, data_dir), _updates(spark, data_dir))
@@ -247,6 +299,16 @@ def transaction_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.load_files(Lake.temporary(spark), _files(spark, data_dir))
 
 
+def csv_safe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the files in a folder, load it record by record, and list the malformed records."""
+    lake = Lake.temporary(spark)
+    folder, loads = lake.path("landing", "files"), csv_loads.CsvLoads(lake)
+    land_documents(spread_documents(_files(spark, data_dir), "file_id"), "file_id", folder)
+    loads.ingest(folder, load="delivered")
+    file_id = F.regexp_extract("file", r"file_id=(-?\d+)/[^/]+$", 1).cast("bigint").alias("file_id")
+    return loads.problems().select(file_id, F.col("record_no").cast("int"), *csv_loads.PROBLEM.names)
+
+
 def transaction_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structure of each CSV file, and whether it was delivered before."""
     return files.audit_files(_files(spark, data_dir))
@@ -345,7 +407,7 @@ def amount_outliers_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated amount quantiles per company and overall."""
+    """The median and upper quantiles of amounts, per company and overall."""
     return merchants.amount_quantile_estimates(_clean(spark, data_dir))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siltless.sources.inputs import read_input, stream_input
-from siltless.streaming import companies, stations, transactions
+from siltless.streaming import companies, enrichment, stations, transactions
 from siltless.tables.lake import Lake
 
 
@@ -22,6 +22,14 @@ def transactions_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_input(spark, data_dir, "transaction_updates"))
 
 
+def transactions_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag transaction changes with their merchant's master data as of the moment of each."""
+    initial = (read_input(spark, data_dir, name) for name in ("raw_transactions", "companies"))
+    job = enrichment.EnrichmentStream(Lake.temporary(spark), *initial)
+    logs = (stream_input(spark, data_dir, name) for name in ("transaction_updates", "company_changes"))
+    return job.catch_up(enrichment.both_logs(*logs))
+
+
 def catalog_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on merchant names and statuses that have never been seen."""
     export = read_input(spark, data_dir, "raw_transactions")

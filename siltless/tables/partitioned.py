@@ -89,8 +89,8 @@ class PartitionedTable:
             self.spark, self.path, self._stored_schema, self.by, partitions
         )
 
-    def overwrite(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
-        """Replace the partitions that have ``rows``, and empty the others among ``covering``.
+    def overwrite(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> list[Partition]:
+        """Replace and return the partitions that have ``rows``; empty the others of ``covering``.
 
         ``rows`` is computed twice, the first time only as far as needed to size the partitions.
         """
@@ -103,6 +103,7 @@ class PartitionedTable:
             self._record_write(list(counts))
         for partition in self._stored(set(covering) - counts.keys()):
             self.overwrite_partition(partition, rows.limit(0))
+        return list(counts)
 
     def overwrite_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Make ``rows`` the contents of one partition, without shuffling them."""

@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows, specified, tuples
 
 STREAM_RESULTS = {
     "transactions_merge_stream": "transactions_merge_by_id",
+    "transactions_enrichment_stream": "enriched_updates",
     "catalog_drift_stream": "unseen_catalog_values",
     "company_changes_stream": "current_companies",
     "station_history_stream": "station_history",
