@@ -25,6 +25,14 @@ AS_IF_HUGE = {
     limits.FILE_ROWS.setting: 60,
 }
 
+# Plans as they are when no side of a join is small, and files with many pages to skip.
+WITHOUT_BROADCASTS = {
+    limits.BROADCAST_BYTES.setting: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.enabled": "false",
+    "parquet.page.row.count.limit": 100,
+}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -99,6 +107,18 @@ def run_all(work, names) -> dict[str, Future]:
         return {name: pool.submit(work, name) for name in names}
 
 
+def plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """Run ``df``, which must be planned without adaptive execution, and count what its scans read."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+
+
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 

@@ -5,7 +5,9 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from siltless import cli
+from siltless import Lake, cli
+from siltless.plans.transactions.master import run_master_job
+from siltless.sources.inputs import read_input
 from tests.helpers import assert_same_rows, hex_id
 
 
@@ -30,11 +32,42 @@ def test_transactions_from_a_csv_file(lake, tmp_path):
     header = "name,id,company_id,amount,status,created_at,paid_at"
     (tmp_path / "export.csv").write_text(f'{header}\n"Alder,\n""North""",{hex_id(1)},,2.5,paid,,\n')
 
-    run(lake, "transactions", tmp_path / "export.csv", "--multiline")
+    run(lake, "transactions", tmp_path / "export.csv")
 
     assert_same_rows(lake.table("tbl_data").select("name", "amount"), [('Alder,\n"North"', 2.5)])
 
 
+def test_a_long_record_is_quarantined_and_a_bad_header_stops_the_run(lake, tmp_path, caplog):
+    export, header = tmp_path / "export.csv", "id,name,company_id,amount,status,created_at,paid_at"
+    long_record = f"{hex_id(2)},Alder,,1,000,paid,,"
+    export.write_text(f"{header}\n{hex_id(1)},Alder,,5\n{long_record}\n")
+    run(lake, "transactions", export)
+    assert_same_rows(lake.table("csv_quarantine").select("record_text"), [(long_record,)])
+    assert "loaded=1, short=1, quarantined=1" in caplog.text
+
+    export.write_text(f"id,name\n{hex_id(3)},Birch\n")
+    with pytest.raises(ValueError, match="lacks a column"):
+        run(lake, "transactions", export)
+
+    assert_same_rows(lake.table("tbl_data").select("amount"), [(5.0,)])
+
+
+def test_a_published_master_is_checked_from_a_new_catalog(spark, lake, awkward_dir, capsys):
+    run_master_job(lake, read_input(spark, awkward_dir, "raw_transactions"))
+
+    run(Lake(spark, lake.root, f"{lake.schema}_later"), "check-master")
+
+    assert "check_name=date_order n=0" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["2024-04-01_09-50", "latest"])
+def test_a_snapshot_file_that_is_not_named_by_its_id_is_refused(lake, tmp_path, name):
+    land_snapshot(tmp_path / "landed", name, bikes=1)
+
+    with pytest.raises(Exception, match=f"{name}.json is not"):
+        run(lake, "stations", tmp_path / "landed")
+
+
 def test_stations_from_landed_json_as_a_batch_and_as_a_stream(lake, tmp_path, capsys):
     landed = tmp_path / "landed"
     land_snapshot(landed, 9, bikes=1)
@@ -47,6 +80,9 @@ def test_stations_from_landed_json_as_a_batch_and_as_a_stream(lake, tmp_path, ca
 
     assert_same_rows(lake.table("station_status").select("num_bikes_available"), [(2,)])
     assert "Compacted 0 days" in capsys.readouterr().out
+    run(lake, "unused")
+    (replaced,) = capsys.readouterr().out.split()
+    assert pq.read_table(replaced)["num_bikes_available"].to_pylist() == [1]
 
 
 def test_a_listed_report_is_written_to_a_folder(awkward_dir, tmp_path, capsys):

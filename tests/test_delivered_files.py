@@ -3,12 +3,23 @@
 import csv
 import io
 from datetime import datetime
+from random import Random
 
 import pytest
 
 from siltless.functions.text import WHITE_SPACE
 from siltless.plans.transactions import files, rules
-from tests.helpers import assert_same_rows, data_files, frame, read_rows, specified, write_tables
+from siltless.plans.transactions.csv_loads import CsvLoads, LoadCounts
+from siltless.sources.csv import scan_csv_records
+from tests.helpers import (
+    assert_same_rows,
+    data_files,
+    frame,
+    read_rows,
+    specified,
+    tuples,
+    write_tables,
+)
 
 
 def split(content):
@@ -121,3 +132,67 @@ def test_the_stream_cleans_each_file_as_an_export_of_its_own(result, data_dir, t
     ]
 
     assert_same_rows(result, expected)
+
+
+@pytest.mark.query("csv_safe_ingest")
+def test_safe_ingest_reports_every_malformed_record(result, data_dir):
+    expected = []
+    for file in read_rows(data_dir, "transaction_files"):
+        header, records = split(file["content"])
+        for number, fields in enumerate(records, start=1):
+            found = {
+                "bad_header": verdict(header, []) != "accepted",
+                "too_long": len(fields) > len(header),
+                "too_short": len(fields) < len(header),
+            }
+            for problem in [name for name in found if found[name]][:1]:
+                place, widths = (file["file_id"], number), (len(header), len(fields))
+                expected.append((*place, problem, problem != "too_short", *widths, fields))
+
+    assert_same_rows([(*row[:-1], split(f"x\n{row[-1]}")[1][0]) for row in tuples(result)], expected)
+
+
+def test_records_of_large_files_are_streamed_exactly_as_written(spark, tmp_path):
+    random = Random(1)
+    fields = ["", " ", "\t", "é日", "a\\", "#", "\0", 'x"y', '""', '"a,b"', '"a\n\nb"', '" "" "', "z" * 300]
+    records = [",".join(random.choices(fields, k=random.randint(1, 4))) for _ in range(40_000)]
+    records = [record for record in records if record]
+    for name, end in (("lf", "\n"), ("crlf", "\r\n")):
+        content = "\N{ZERO WIDTH NO-BREAK SPACE}head\n\n" + "\n".join(records)
+        (tmp_path / name).write_text(content, newline=end)
+
+    found = tuples(scan_csv_records(spark, str(tmp_path)))
+
+    for name in ("/lf", "/crlf"):
+        assert [record for file, record, _ in found if file.endswith(name)] == ["head", *records]
+
+
+def test_a_safe_load_accounts_for_every_record_and_can_be_repeated(lake, tmp_path):
+    folder, header = tmp_path / "files", ",".join(rules.COLUMNS)
+    folder.mkdir()
+    (folder / "a.csv").write_text(f'{header}\n1,"two\nlines",NULL,,,,\n2\n3,"x",,,,,,extra\n')
+    (folder / "b.csv").write_text("id,id\n4,4\n")
+    loads = CsvLoads(lake)
+
+    for _ in range(2):
+        assert loads.ingest(str(folder), "monday") == LoadCounts(2, 1, 2, 1)
+
+    loaded = loads.records.read().select("record_no", "id", "name", "company_id")
+    assert_same_rows(loaded, [(1, "1", "two\nlines", None), (2, "2", None, None)])
+    assert_same_rows(
+        loads.quarantine.read().select("problem", "record_text"),
+        [("too_long", '3,"x",,,,,,extra'), ("bad_header", "4,4")],
+    )
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        loads.ingest(str(tmp_path / "absent"), "monday")
+
+
+def test_a_header_name_is_encoded_only_if_it_is_illegal_or_taken(spark, lake):
+    header = ",".join(rules.COLUMNS)
+    files.EvolvingTable(lake).append("first", one_file(spark, 1, f"Currency,{header}\nEUR"))
+    table = files.EvolvingTable(lake)
+
+    table.append("second", one_file(spark, 2, f"currency,a b,Currency,{header}\nusd,x,MXN"))
+
+    extra = table.read().select("Currency", "_x63757272656e6379", "_x612062")
+    assert_same_rows(extra, [("EUR", None, None), ("MXN", "usd", "x")])

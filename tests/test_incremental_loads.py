@@ -6,13 +6,26 @@ import pytest
 
 from siltless.plans.companies import lakehouse
 from siltless.plans.companies.dimension import CompanySync, CurrentCompanies
+from siltless.plans.transactions import current as current_module
+from siltless.plans.transactions.change_feed import ChangeFeed, changes_between
 from siltless.plans.transactions.current import CurrentTransactions, DailyGold
 from siltless.plans.transactions.daily import daily_aggregates
 from siltless.plans.transactions.intervals import IntervalLoader
+from siltless.plans.transactions.rollback import Rollback, RollbackCounts
 from siltless.sources.inputs import read_input
 from siltless.tables.partitioned import PartitionedTable
 from siltless.tables.versioned import MergeCounts, VersionedTable
-from tests.helpers import assert_same_rows, data_files, frame, hex_id, specified, stopped_at
+from tests.helpers import (
+    WITHOUT_BROADCASTS,
+    assert_same_rows,
+    data_files,
+    frame,
+    hex_id,
+    rows_scanned,
+    settings,
+    specified,
+    stopped_at,
+)
 
 
 @pytest.fixture
@@ -117,3 +130,116 @@ def test_the_lakehouse_can_be_run_again_after_a_stop_between_layers(spark, lake,
 
     assert_same_rows(summary, specified(awkward_dir, "lakehouse_company_summary"))
     assert_same_rows(lake.table("bronze_export"), sources[0])
+
+
+def test_a_second_lakehouse_run_adds_to_bronze_and_refuses_another_export(spark, lake, awkward_dir):
+    names = ("raw_transactions", "transaction_updates", "companies", "company_changes")
+    export, updates, companies, changes = (read_input(spark, awkward_dir, name) for name in names)
+
+    for part in ("< 30", ">= 30"):
+        delivered, captured = updates.where(f"batch_id {part}"), changes.where(f"change_id {part}")
+        summary = lakehouse.run_lakehouse(lake, export, delivered, companies, captured)
+
+    assert_same_rows(summary, specified(awkward_dir, "lakehouse_company_summary"))
+    assert_same_rows(lake.table("bronze_updates").select(*updates.columns), updates)
+    assert_same_rows(lake.table("bronze_company_changes").drop("load"), changes)
+    with pytest.raises(ValueError, match="started from other rows"):
+        lakehouse.run_lakehouse(lake, export.limit(5), delivered, companies, captured)
+    assert_same_rows(lake.table("bronze_export"), export)
+
+
+def test_a_day_loaded_while_still_open_gains_its_later_rows(spark, lake):
+    rows = [
+        {"record_id": hour, "id": hex_id(hour), "received_at": datetime(2024, 4, 2, hour)}
+        for hour in (1, 20)
+    ]
+    IntervalLoader(lake).load(frame(spark, "transaction_updates", rows[:1]), april(1), april(3))
+    loader, whole_day = IntervalLoader(lake), frame(spark, "transaction_updates", rows)
+
+    assert loader.load(whole_day, april(1), april(3)) == [april(2)]
+    assert loader.load(whole_day, april(1), april(3)) == []
+    assert_same_rows(loader.read().select("record_id"), [(1,), (20,)])
+
+
+def test_refreshing_one_day_reads_a_small_part_of_the_base(spark, lake, monkeypatch):
+    day = "date_add(DATE '2024-01-01', int(id % 100)) AS created_at"
+    rows = spark.range(40_000).selectExpr("string(id) AS id", day)
+    table, read = CurrentTransactions(lake).table, []
+    with settings(spark, WITHOUT_BROADCASTS):
+        table.seed(rows)
+        gold = DailyGold(lake, table)
+        gold.refresh()
+        table.merge(table.read().where("id = '7'").fillna({"record_id": 1, "amount": 2.0}))
+
+        def watched(transactions):
+            read.append(rows_scanned(transactions))
+            return daily_aggregates(transactions)
+
+        monkeypatch.setattr(current_module, "daily_aggregates", watched)
+        gold.refresh()
+        assert rows_scanned(table.clusters_touched_since(0)) <= 2
+
+    assert 400 <= sum(read) < 2000
+    assert gold.read().where("amount_sum_by_name_day = 2").first().tx_count_by_name_day == 400
+
+
+@pytest.fixture
+def deliveries(spark):
+    """Delivery 2 overwrites ids 1 and 2, brings id 3, and is itself overwritten on id 4."""
+    changes = [(1, 1, 1, "11"), (2, 1, 5, "bad"), (2, 2, 5, "bad"), (2, 3, 5, "bad"), (2, 4, 5, "bad")]
+    changes += [(3, 1, 3, "13"), (3, 4, 7, "47")]
+    rows = [
+        {
+            "record_id": record_id,
+            "batch_id": batch_id,
+            "received_at": datetime(2024, 4, batch_id),
+            "id": hex_id(number),
+            "updated_at": datetime(2024, 3, edited),
+            "amount": amount,
+        }
+        for record_id, (batch_id, number, edited, amount) in enumerate(changes)
+    ]
+    return frame(spark, "transaction_updates", rows)
+
+
+@pytest.fixture
+def merged(spark, lake, deliveries):
+    current = CurrentTransactions(lake)
+    current.seed(frame(spark, "raw_transactions", [{"id": hex_id(2), "amount": "20"}]))
+    current.merge_daily(deliveries)
+    return current
+
+
+def test_a_stopped_rollback_is_completed_and_cannot_be_undone_by_a_replay(lake, merged, deliveries):
+    with stopped_at(VersionedTable, "force"):
+        Rollback(lake, merged).withdraw([2], deliveries)
+    assert merged.table.published().count() == 4
+    rollback = Rollback(lake, CurrentTransactions(lake))
+
+    assert rollback.withdraw([2], deliveries) == RollbackCounts(restored=2, removed=1)
+    assert rollback.withdraw([2], deliveries) == RollbackCounts()
+    assert merged.merge(deliveries) == MergeCounts(0, 0)
+    assert_same_rows(
+        rollback.outcomes().selectExpr("int(id)", "action", "withdrawn_record_id", "amount"),
+        [(1, "restored", 1, 13.0), (2, "restored", 2, 20.0), (3, "removed", 3, None), (4, "kept", None, 47.0)],
+    )
+    assert rollback.withdraw([3], deliveries) == RollbackCounts(restored=1, removed=1)
+    assert_same_rows(merged.table.published().select("amount"), [(11.0,), (20.0,)])
+
+
+def test_the_change_feed_covers_any_range_and_is_published_once(lake, merged, deliveries):
+    shown = ("version_date", "change_type", "int(id)", "amount")
+    feed = ChangeFeed(lake, merged.table)
+    feed.publish()
+    feed.publish(since=1)
+
+    first_day = changes_between(merged.table, 0, 1)
+    assert_same_rows(first_day.selectExpr(*shown), [(april(1), "insert", 1, 11.0)])
+    assert_same_rows(
+        feed.table.read().where("version = 3 AND int(id) = 4").selectExpr(*shown),
+        [(april(3), "update_before", 4, None), (april(3), "update_after", 4, 47.0)],
+    )
+    Rollback(lake, merged).withdraw([2], deliveries)
+    feed.publish()
+    assert_same_rows(feed.table.read(), changes_between(merged.table, 0))
+    assert feed.table.read().where("change_type = 'delete'").first().id == hex_id(3)

@@ -93,13 +93,70 @@ def test_a_run_stopped_before_publishing_is_completed_by_the_next(lake, export):
     assert_same_rows(lake.table(master.MASTER_TABLE), MASTER)
 
 
-def test_landing_changes_no_value_except_empty_text_to_null(spark, awkward_dir, tmp_path):
+def test_landing_changes_no_value(spark, awkward_dir, tmp_path):
     export = read_input(spark, awkward_dir, "raw_transactions")
 
     land_raw_csv(export, str(tmp_path / "landed"))
 
-    landed = scan_csv_strings(spark, str(tmp_path / "landed"), multiline=True)
-    assert_same_rows(landed, [[value or None for value in row] for row in tuples(export)])
+    assert_same_rows(scan_csv_strings(spark, str(tmp_path / "landed")), export)
+
+
+def test_the_plain_reader_fails_on_a_long_record_instead_of_cutting_it(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("id,amount,status\n1,1,000,paid\n")
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_csv_strings(spark, str(tmp_path)).select("amount").collect()
+
+
+def test_a_write_that_fails_midway_leaves_the_old_rows_queryable(spark, lake):
+    lake.publish("numbers", spark.range(3))
+    failing = spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('x')) id")
+
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        lake.publish("numbers", failing)
+
+    assert lake.table("numbers").count() == 3
+
+
+def test_a_running_query_keeps_its_rows_and_a_stopped_switch_is_finished(spark, lake):
+    running = lake.publish("numbers", spark.range(3)).rdd
+    lake.publish("numbers", spark.range(5))
+    assert running.count() == 3
+
+    with stopped_at(catalog, "replace_external_table", after_calls=1):
+        lake.publish("numbers", spark.range(7))
+    assert lake.table("numbers").count() == 5
+    lake.stage("numbers", spark.range(9))
+
+    assert lake.table("numbers").count() == 7
+    assert lake.publish("numbers", spark.range(1).toDF("renamed")).columns == ["renamed"]
+
+
+def test_the_checks_expose_a_damaged_master(spark, lake, export):
+    master.run_master_job(lake, export)
+    typed, published = rules.type_columns(export), lake.table(master.MASTER_TABLE)
+    too_early = F.when(F.col("id") == hex_id(1), F.lit(date(2020, 2, 29))).otherwise(F.col("paid_at"))
+    damaged = published.where(F.col("id") != hex_id(2)).withColumn("paid_at", too_early)
+    lake.publish("damaged", damaged.replace("voided", None, "status"))
+
+    checks = master.check_published(spark, lake.qualified("damaged"))
+
+    others = checks.where("check_name <> 'top_day'").select("check_name", "item", "n")
+    statuses = {"paid": 4, "unknown": 2, "refunded": 1, "expired": 1, None: 1}
+    counted = [("status", *status) for status in statuses.items()]
+    assert_same_rows(others, [*counted, ("null_amount", None, 4), ("date_order", None, 1)])
+    assert tuples(checks.where("day_rank = 1")) == [("top_day", "Alder", march(1), 1, 30.5, 2)]
+    assert master.date_order_violations(damaged, typed).first().violations == 1
+    day = quality.source_reconciliation(typed, damaged).where(F.col("created_at") == march(1))
+    assert tuples(day) == [(march(1), 5, 3, 1, 3, 38.5, 10.5, 8.0)]
+
+
+def test_checking_a_missing_table_or_column_fails_clearly(spark, lake):
+    lake.publish("incomplete", spark.range(1))
+
+    for name, error in (("absent", "TABLE_OR_VIEW_NOT_FOUND"), ("incomplete", "UNRESOLVED_COLUMN")):
+        with pytest.raises(AnalysisException, match=error):
+            master.check_published(spark, lake.qualified(name))
 
 
 def test_files_with_different_headers_are_not_matched_by_position(spark, tmp_path):
@@ -206,14 +263,13 @@ def test_lineage_names_exactly_the_columns_that_a_source_column_affects(spark, s
 
 
 def test_lineage_keeps_every_run_with_its_value_counts(lake, export):
-    master.run_master_job(lake, export)
-    lineage.record_lineage(lake, "first")
+    first, second = (master.run_master_job(lake, export).run_id for _ in range(2))
 
-    runs = lineage.record_lineage(lake, "second")
+    runs = lake.table(lineage.LINEAGE_TABLE)
 
     assert {row.target_column for row in runs.collect()} == set(lake.table("tbl_data").columns)
     amounts = runs.where("target_column = 'amount'")
     assert_same_rows(
         amounts.select("run_id", "source_values", "target_values"),
-        [("first", 12, 6), ("second", 12, 6)],
+        [(first, 12, 6), (second, 12, 6)],
     )

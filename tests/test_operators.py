@@ -64,6 +64,14 @@ def test_sequence_steps_bridge_slices_that_are_emptied_or_all_null(spark, at_any
     assert_same_rows(linked.rows, [(3, 3, 3, None), (198, 198, 201, 3)])
 
 
+def test_a_running_maximum_is_carried_over_cuts(spark, at_any_scale):
+    df = spark.range(200).withColumn("value", F.expr("map(3L, 7, 90L, 2, 198L, 9)[id]"))
+
+    result = Sequences.of(df, [], ["id"]).running_max("so_far", "value")
+
+    assert_same_rows(result.rows.groupBy("so_far").count(), [(None, 3), (7, 195), (9, 2)])
+
+
 def test_quantiles_are_exact_where_floating_point_ranks_are_not(spark, at_any_scale):
     assert 0.07 * 100 > 7
     values = quantiles.distribution(spark.range(1, 101), [], "id")

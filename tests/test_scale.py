@@ -7,18 +7,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from siltless.operators import quantiles
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.ranking import dedup_keep_last
 from siltless.operators.sequences import Sequences
-from siltless.plans.transactions import intervals, rules
+from siltless.plans.transactions import daily, intervals, rules
 from siltless.registry import QUERIES
 from siltless.runtime import limits, scratch
 from siltless.sources.inputs import read_input
-from tests.helpers import data_files, settings
-
-
-def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+from siltless.sources.parquet import count_by_partition
+from tests.helpers import WITHOUT_BROADCASTS, data_files, plan, settings
 
 
 def largest_task_share(df):
@@ -93,6 +91,28 @@ def test_reports_read_only_their_columns(spark, sample_dir, name, columns):
     assert f"ReadSchema: struct<{columns}>" in plan(QUERIES[name](spark, sample_dir))
 
 
+def test_quantiles_keep_the_parallelism_of_the_scan(spark, sample_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quantiles, "checkpoint", lambda df: stored.append(plan(df)) or df)
+
+    result = QUERIES["profile_numeric_approx"](spark, sample_dir)
+
+    assert stored and not re.search("Coalesce|Expand", "".join([*stored, plan(result)]))
+
+
+def test_the_top_days_of_the_master_are_not_joined_back_to_its_rows(spark, sample_dir):
+    transactions = rules.validate(rules.type_columns(read_input(spark, sample_dir, "raw_transactions")))
+
+    with settings(spark, WITHOUT_BROADCASTS):
+        assert "Join" not in plan(daily.top_master_days(transactions))
+
+
+def test_too_many_partitions_are_refused_before_they_are_listed(spark):
+    with settings(spark, {limits.LISTED_ITEMS.setting: 9}):
+        with pytest.raises(ValueError, match=limits.LISTED_ITEMS.setting):
+            count_by_partition(spark.range(10), ["id"])
+
+
 def test_an_interval_is_pushed_into_the_scan(spark, sample_dir):
     updates = read_input(spark, sample_dir, "transaction_updates")
 

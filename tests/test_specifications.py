@@ -1,8 +1,10 @@
 """Every query that SQL can state returns what its SQL specification returns in DuckDB."""
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from siltless.plans import specs
+from siltless.plans.publication import CURRENT_STATE_TABLES
 from siltless.registry import QUERIES
 from tests.helpers import assert_same_rows, specified, tuples
 
@@ -41,3 +43,18 @@ def test_published_tables_are_listed_with_their_sizes(result, data_dir):
         ("station_status", 13, len(history["dt"].unique()), len(history)),
     ]
     assert_same_rows(result.drop_columns("schema_name"), expected)
+
+
+@pytest.mark.query("lake_sql_catalog")
+def test_sql_sees_the_result_of_each_job_in_the_lake(result, data_dir):
+    expected = []
+    for job in CURRENT_STATE_TABLES:
+        rows = specified(data_dir, SPECIFIED[job])
+        expected += [
+            (job, field.name, field.dataType.simpleString(), len(rows), rows[field.name].null_count)
+            for field in from_arrow_schema(rows.schema, prefer_timestamp_ntz=True)
+            if field.name != "next_cursor"
+        ]
+
+    assert_same_rows(result.drop_columns("table_name"), expected)
+    assert len(result["table_name"].unique()) == 7

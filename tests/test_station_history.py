@@ -1,15 +1,18 @@
 """Ingesting snapshots into the partitioned history, and what survives failures."""
 
 import json
+import re
 import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from siltless import Lake
 from siltless.plans.stations import history
+from siltless.plans.stations.snapshots import station_elements
 from siltless.runtime import limits, storage
 from siltless.sources.inputs import read_input
 from siltless.tables import catalog
@@ -18,6 +21,7 @@ from tests.helpers import (
     assert_same_rows,
     data_files,
     frame,
+    plan,
     settings,
     specified,
     stopped_at,
@@ -205,3 +209,63 @@ def test_compaction_survives_a_stop_and_then_leaves_days_alone(spark, lake, awkw
     for file in files:
         keys = tuples(pq.read_table(file, columns=list(history.READING_KEY)))
         assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("files, file_bytes", [(1, 2**27), (2, 2**12)])
+def test_compaction_sorts_a_single_file_and_large_files_once(
+    spark, lake, sample_dir, files, file_bytes
+):
+    archive = read_input(spark, sample_dir, "station_archive").where("dt < '2024-03-27'")
+    path = lake.path(history.HISTORY_TABLE)
+    archive.repartition(files).write.parquet(path, partitionBy="dt")
+
+    with settings(spark, {limits.FILE_BYTES.setting: file_bytes}):
+        assert len(history.daily_history(lake).compact()) == 2
+        compacted = data_files(path)
+        assert history.daily_history(lake).compact() == []
+
+    assert data_files(path) == compacted
+    assert_same_rows(lake.table(history.HISTORY_TABLE), archive)
+    for file in compacted:
+        keys = tuples(pq.read_table(file, columns=list(history.READING_KEY)))
+        assert keys == sorted(keys)
+
+
+def test_an_upsert_shuffles_sorts_and_writes_its_rows_once(spark, lake, sample_dir, monkeypatch):
+    archive, table = read_input(spark, sample_dir, "station_archive"), history.daily_history(lake)
+    table.overwrite(archive)
+    writes, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *args, **options):
+        writes.append(plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with settings(spark, {limits.FILE_ROWS.setting: 2000}):
+        table.upsert(archive, history.READING_KEY, history.FETCH_ORDER.names)
+
+    (written,) = writes
+    assert len(re.findall(r"\bExchange\b", written)) == len(re.findall(r"\bSort\b", written)) == 1
+    assert_same_rows(table.read(), archive)
+
+
+def test_valid_payloads_beyond_the_caps_of_the_fast_parser_are_accepted(spark):
+    extras = [
+        '"number": ' + "7" * 1100,
+        '"nested": ' + "[" * 1100 + "]" * 1100,
+        '"' + "k" * 60_000 + '": 1',
+        '"text": "' + "x" * 21_000_000 + '"',
+    ]
+    valid = snapshot(1, MIDNIGHT, station("2", 4, 6))["payload"]
+    payloads = [valid.replace("{", f"{{{extra}, ", 1) for extra in extras]
+    payloads += [valid.replace('"station_id"', f'{extra}, "station_id"') for extra in extras]
+    # The same large payloads, damaged on purpose.
+    large = payloads[0]
+    damaged = [large[:-1], f"{large} x", f"{large},{large}", large.replace('"2"', "'2'")]
+    damaged += [large.replace(": 4", ": NaN"), large.replace("77,", "77,,"), large.replace("]", "")]
+    rows = [{"snapshot_id": n, "payload": text} for n, text in enumerate(payloads + damaged)]
+
+    elements = station_elements(frame(spark, "station_snapshots", rows))
+
+    found = sorted(tuples(elements.select("snapshot_id", "verdict", "num_bikes_available")))
+    assert [row[1:] for row in found] == [("accepted", 4)] * 8 + [("unreadable", None)] * 7

@@ -1,5 +1,8 @@
 """Streams give the same table however their input is ordered, batched, stopped and repeated."""
 
+import json
+from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -7,9 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from siltless import Lake
+from siltless.functions.times import HOUR
 from siltless.registry import QUERIES
+from siltless.schemas import INPUT_TABLES
 from siltless.sources.inputs import read_input, stream_input
 from siltless.streaming.companies import ChangeStream
+from siltless.streaming.enrichment import EnrichmentStream, both_logs
 from siltless.streaming.stations import (
     EmptySessionStream,
     HistoryStream,
@@ -19,10 +25,15 @@ from siltless.streaming.stations import (
 from siltless.streaming.transactions import DriftAlerts, FileStream, MergeStream
 from siltless.tables.versioned import CHANGE_FOLDERS
 from tests.helpers import (
+    WITHOUT_BROADCASTS,
     Stopped,
     as_arrow,
     assert_same_rows,
+    data_files,
+    frame,
+    hex_id,
     read_rows,
+    rows_scanned,
     run_all,
     settings,
     specified,
@@ -135,3 +146,95 @@ def test_a_running_stream_keeps_what_arrives_raw(spark, lake, awkward_dir, tmp_p
         query.stop()
 
     assert_same_rows(job.bronze.read().drop("batch"), as_arrow("company_changes", changes))
+
+
+def test_enrichment_is_the_same_when_both_logs_come_shuffled_and_apart(
+    spark, lake, awkward_dir, tmp_path
+):
+    logs = {name: read_rows(awkward_dir, name) for name in ("transaction_updates", "company_changes")}
+    initial = [read_input(spark, awkward_dir, name) for name in ("raw_transactions", "companies")]
+
+    def arrivals(*parts):
+        for (name, rows), part in zip(logs.items(), parts):
+            deliver(tmp_path, name, Random(5).sample(rows, len(rows))[part])
+        return both_logs(*(stream_input(spark, str(tmp_path), name) for name in logs))
+
+    EnrichmentStream(lake, *initial).catch_up(arrivals(slice(0, None, 2), slice(0)))
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        stopping = stop_before_progress_is_saved(EnrichmentStream(lake, *initial))
+        stopping.catch_up(arrivals(slice(1, None, 2), slice(0, None, 2)))
+    result = EnrichmentStream(lake, *initial).catch_up(arrivals(slice(0), slice(1, None, 2)))
+
+    assert_same_rows(result, specified(awkward_dir, "enriched_updates"))
+
+
+def test_a_daily_version_outlives_thirty_batches(spark, lake, tmp_path):
+    def update(number):
+        return {"record_id": number, "id": hex_id(1), "received_at": datetime(2024, 4, 1)}
+
+    job = MergeStream(lake, frame(spark, "raw_transactions", []))
+    job.transactions.merge_daily(frame(spark, "transaction_updates", [update(0)]))
+    for number in range(1, 31):
+        deliver(tmp_path, "transaction_updates", [update(number)])
+    reader = spark.readStream.schema(INPUT_TABLES["transaction_updates"])
+    stream = reader.option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/transaction_updates.parquet")
+
+    assert job.catch_up(stream).first().record_id == 30
+
+    table = job.transactions.table
+    assert table.read_as_of(datetime(2024, 4, 2)).first().record_id == 0
+    assert len(table.versions()) == 32
+    assert len(table.versions()[-1].changes) <= CHANGE_FOLDERS.default
+
+
+def test_a_batch_leaves_nothing_in_the_shared_folder(spark, lake, awkward_dir):
+    def scratch_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    job, before = FileStream(lake), scratch_files()
+
+    job.catch_up(stream_input(spark, awkward_dir, "transaction_files"))
+
+    assert scratch_files() <= before
+
+
+def test_repeats_write_no_old_hour_but_still_outrank_an_earlier_correction(spark, lake):
+    job, numbers = OccupancyStream(lake), iter(range(9))
+
+    def bikes_after(snapshot_id, silent_bikes):
+        """A snapshot in which one station is live, and another may repeat yesterday's reading."""
+        shown = [("live", 1, 90_000 + snapshot_id), ("silent", silent_bikes, 5)]
+        stations = [
+            {"station_id": name, "num_bikes_available": n, "num_docks_available": 1, "last_reported": at}
+            for name, n, at in shown
+        ]
+        payload = json.dumps({"last_updated": 90_100, "data": {"stations": stations}})
+        row = {"snapshot_id": snapshot_id, "feed_id": 1, "payload": payload}
+        job.apply(frame(spark, "station_snapshots", [row]), next(numbers))
+        return job.read().orderBy("hour_start").first().bikes_sum
+
+    assert bikes_after(10, 4) == 4
+    yesterday = data_files(f"{job.readings.path}/hour=0")
+    assert bikes_after(30, 4) == 4
+    assert data_files(f"{job.readings.path}/hour=0") == yesterday
+    assert job.table.changed_since(1).count() == 1
+
+    assert bikes_after(50, None) == 4
+    assert bikes_after(20, 9) == 4
+    assert bikes_after(40, 7) == 7
+    assert yesterday < data_files(f"{job.readings.path}/hour=0")
+
+
+def test_the_search_for_nearby_sessions_skips_the_history(spark, lake):
+    job = EmptySessionStream(lake)
+    times = [f"id * {HOUR} AS {name}" for name in ("start", "end")]
+    history = spark.range(20_000).selectExpr("'7' station_id", *times, "1L weight", "true is_live")
+
+    with settings(spark, WITHOUT_BROADCASTS):
+        job.table.upsert(history.where(f"start % {2 * HOUR} = 0").selectExpr("*", "0L AS batch"))
+        job.table.expire(keep=1)
+        job.table.upsert(history.where(f"start % {2 * HOUR} > 0").selectExpr("*", "1L AS batch"))
+        nearby = job.sessions_near(19_998 * HOUR, 19_999 * HOUR)
+
+        assert rows_scanned(nearby) < 1500
+        assert nearby.count() == 2

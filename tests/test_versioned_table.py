@@ -5,10 +5,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from siltless import Lake
 from siltless.schemas import INT, TEXT, TIME, columns
 from siltless.tables.journal import Journal
 from siltless.tables.versioned import MergeCounts, VersionedTable, VersionUnavailable
-from tests.helpers import assert_same_rows, data_files, stopped_at
+from tests.helpers import (
+    WITHOUT_BROADCASTS,
+    assert_same_rows,
+    data_files,
+    settings,
+    stopped_at,
+    tuples,
+)
 
 SCHEMA = columns(key=TEXT, edit=INT, value=TEXT)
 SEED = [("a", None, "seeded"), ("b", None, "seeded")]
@@ -101,6 +109,7 @@ def test_expiry_reports_but_does_not_remove_the_folders_of_other_runs(lake, tabl
     unused = open_table(lake).expire(keep=1)
 
     assert {file for folder in unused for file in data_files(folder)} == before
+    assert Lake(lake.spark, lake.root, lake.schema).unused_folders() == unused
     assert_same_rows(table.read(), [("a", 1, "edited"), SEED[1]])
 
 
@@ -128,6 +137,55 @@ def test_expiry_of_small_changes_leaves_a_large_base_alone(spark, lake, rows):
     assert_same_rows(table.read().where("key = 'a'"), [("a", 3, "edit 3")])
 
 
+def shuffled_scans(node, is_shuffled=False):
+    """The names of the scans that have an exchange above them."""
+    children = [node.children().apply(index) for index in range(node.children().size())]
+    if is_shuffled and not children:
+        yield node.nodeName()
+    for child in children:
+        yield from shuffled_scans(child, is_shuffled or "Exchange" in node.nodeName())
+
+
+@pytest.mark.parametrize("folded", [False, True])
+def test_a_read_shuffles_only_the_changes_even_from_a_new_catalog(spark, lake, table, rows, folded):
+    table.upsert(rows(("a", 2, "edited")))
+    if folded:
+        table.expire(keep=1)
+    table.upsert(rows(("a", 1, "late"), ("c", 1, "new")))
+    reopened = open_table(Lake(spark, lake.root, f"{lake.schema}_later"))
+
+    with settings(spark, WITHOUT_BROADCASTS):
+        for read in (reopened.read(), spark.sql(f"SELECT * FROM {reopened.name}")):
+            shuffled = list(shuffled_scans(read._jdf.queryExecution().executedPlan()))
+            assert shuffled and not any("_bases." in scan for scan in shuffled)
+            assert_same_rows(read, [("a", 2, "edited"), SEED[1], ("c", 1, "new")])
+
+
+def test_sql_sees_each_finished_change_and_no_unfinished_one(spark, lake, table, rows):
+    query = f"SELECT * FROM {lake.schema}.things"
+    with stopped_at(Journal, "save"):
+        table.upsert(rows(("a", 1, "unfinished")))
+    assert_same_rows(spark.sql(query), SEED)
+
+    table.merge(rows(("c", 1, "new")))
+
+    assert_same_rows(spark.sql(query), [*SEED, ("c", 1, "new")])
+
+
+@pytest.mark.parametrize("removed", ["b", "c"])
+def test_forced_rows_outrank_newer_ones_and_show_as_transitions(table, rows, removed):
+    table.upsert(rows(("a", 5, "bad"), ("c", 5, "bad")))
+    table.force(rows(("a", 1, "good"), (removed, None, None)), removed=F.col("key") == removed)
+    table.upsert(rows(("a", 2, "next")))
+    table.upsert(rows(("a", 0, "late")))
+
+    steps = table.transitions(1).select("version", "before.value", "after.value")
+    gone, survivor = ("seeded", ("c", 5, "bad")) if removed == "b" else ("bad", SEED[1])
+    assert_same_rows(steps, [(2, "bad", "good"), (2, gone, None), (3, "good", "next")])
+    assert_same_rows(table.read(), [("a", 2, "next"), survivor])
+    assert ("a", 5, "bad") in tuples(table.read(1))
+
+
 def test_of_two_writers_the_second_fails(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     assert first.load() == second.load() == {}
