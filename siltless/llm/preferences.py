@@ -1,6 +1,6 @@
 """Rendering chosen and rejected conversations as one prompt and two masked completions.
 
-Everything is built-in expressions, and the texts are shuffled once.
+Everything is built-in expressions, and the texts of ordinary pairs are shuffled once.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from siltless.llm.expressions import let
 from siltless.operators.joins import Lookup, lookup_join
-from siltless.runtime.scratch import temporary_table
+from siltless.operators.sequences import Sequences
+from siltless.runtime.scratch import checkpoint, temporary_table
 
 SIDES = ("chosen", "rejected")
 
@@ -51,9 +52,9 @@ def format_preferences(
     - ``usable``: whether both sides have something to train on. Equal conversations are all
       prompt, and a missing side is empty, so neither is usable.
 
-    Both sides should number their turns alike, from 0. A pair is one row, ``part`` 0, unless it has
-    more than ``turns_per_part`` turns. It then goes on in further rows, so that no task gathers an
-    endless conversation; appending each text column in the order of ``part`` gives the whole.
+    A pair is one row, ``part`` 0, unless a side has more than ``turns_per_part`` turns. It then goes
+    on in further rows, so that no task gathers an endless conversation; appending each text column
+    in the order of ``part`` gives the whole.
 
     Repeated rows count once. Turns with one number are ordered by role and text, and those without
     a number come first. A null text is empty, a null role is the template's ``unknown_role``, and a
@@ -62,12 +63,11 @@ def format_preferences(
     turns = _turns(chosen, "chosen", pair_id, template).union(
         _turns(rejected, "rejected", pair_id, template)
     )
-    part = F.floor(F.greatest("message.turn", F.lit(0)) / turns_per_part).alias("part")
     gathered = [
         F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side)
         for side in SIDES
     ]
-    parts = turns.groupBy("pair", part).agg(*gathered)
+    parts = _in_parts(turns, turns_per_part).groupBy("pair", "part").agg(*gathered)
     parts = temporary_table(parts.withColumn("shared", _common_prefix(*map(F.col, SIDES))))
 
     # Only a pair of several parts needs to hear from its other rows.
@@ -102,6 +102,19 @@ def _turns(rows: DataFrame, side: str, pair_id: str, template: ChatTemplate) ->
     return paired.select(pair_id, F.lit(side), message).toDF("pair", "side", "message")
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of pairs that may need several are ranked."""
+    sides = turns.groupBy("pair", "side").count().where(F.col("count") > size)
+    long_pairs = Lookup.of(sides.groupBy("pair").agg(F.sum("count").alias("rows")), ["pair"], "rows")
+    if not long_pairs.size_bytes:
+        return turns.withColumn("part", F.lit(0).cast("long"))
+    marked = lookup_join(turns, long_pairs)
+    long = checkpoint(marked.where(F.isnotnull("rows")).distinct())
+    ranked = Sequences.of(long, ["pair", "side"], ["message"]).running_total("place", F.lit(1))
+    placed = marked.where(F.isnull("rows")).withColumn("place", F.lit(1)).unionByName(ranked.rows)
+    return placed.withColumn("part", F.expr(f"(place - 1) DIV {size}"))
+
+
 def _common_prefix(left: Column, right: Column) -> Column:
     def same(one: Column, other: Column) -> Column:
         return one["role"].eqNullSafe(other["role"]) & one["text"].eqNullSafe(other["text"])

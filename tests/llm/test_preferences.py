@@ -76,6 +76,14 @@ def test_the_parts_of_a_long_pair_add_up_to_the_whole(spark, at_any_scale):
         assert trained(own, "rejected") == trained([whole], "rejected")
 
 
+def test_a_hot_pair_is_split_even_if_its_turn_numbers_repeat(spark, as_if_huge):
+    chosen = [(1, number % 2 or None, "assistant", f"{number:03}") for number in range(200)]
+    parts = formatted(spark, chosen * 2 + dialogue(2, "q"), dialogue(2, "q"), turns_per_part=16)
+
+    assert [len(row.chosen_mask) for row in parts] == [16] * 12 + [8, 0]
+    assert sorted(trained(parts, "chosen")) == [f"{number:03}$" for number in range(200)]
+
+
 def test_empty_tables_and_no_python(spark):
     turns = table(spark, dialogue(1, "q"), TURNS)
 
