@@ -33,7 +33,7 @@ from siltless.operators.joins import (
     size_in_bytes,
 )
 from siltless.operators.ranking import dedup_keep_last
-from siltless.runtime.scratch import checkpoint, scratch_tables
+from siltless.runtime.scratch import Store, checkpoint, scratch_tables
 
 # A set counts as one row of a block for each time that it has this many shingles (16 KiB).
 _SHINGLES_PER_ROW = 2048
@@ -60,7 +60,7 @@ def similarity_components(
     with scratch_tables(docs.sparkSession) as store:
         forest = _Forest(store, docs, text, doc_id, shingle_words, threshold, block_rows)
         edges = forest.spanning_edges().union(forest.copies.select("id", "original"))
-        components = _measured(connected_components(edges).toDF("id", "component_id"), "id")
+        components = Lookup.measured(connected_components(edges).toDF("id", "component_id"), ["id"])
         labelled = lookup_join(forest.sketches.select("id", "n_shingles"), components)
         result = labelled.select("id", "n_shingles", F.coalesce("component_id", "id"))
         return checkpoint(result.toDF(doc_id, "n_shingles", "component_id"))
@@ -123,16 +123,12 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _measured(stored: DataFrame, key: str, weight: str | None = None) -> Lookup:
-    return Lookup(stored, [key], size_in_bytes(stored), weight)
-
-
 class _Forest:
     """The documents that may have a partner, each placed in one block."""
 
     def __init__(
         self,
-        store: Callable[[DataFrame], DataFrame],
+        store: Store,
         docs: DataFrame,
         text: str,
         doc_id: str,
@@ -173,12 +169,15 @@ class _Forest:
         within = self._search(_at_home(self._placed, indexed=True), rtree.list_links, schema)
         return within.union(self._search(self._visits(apart), rtree.list_links, schema))
 
+    def _lookup(self, rows: DataFrame, key: str, weight: str) -> Lookup:
+        return Lookup.measured(self._store(rows), [key], weight)
+
     def _find_copies(self, sketches: DataFrame) -> DataFrame:
         sets = sketches.select("id", "fingerprint")
         groups = sets.groupBy("fingerprint").agg(
             F.min("id").alias("original"), F.count("*").alias("holders")
         )
-        copied = _measured(self._store(groups.where("holders > 1")), "fingerprint", "holders")
+        copied = self._lookup(groups.where("holders > 1"), "fingerprint", "holders")
         return lookup_join(sets, copied).where("id > original").drop("holders").distinct()
 
     def _keep_rare_signatures(self, originals: DataFrame) -> DataFrame:
@@ -189,7 +188,7 @@ class _Forest:
         """
         offered = originals.select("id", F.explode("signatures").alias("signature"))
         counts = offered.groupBy("signature").agg(F.count("*").alias("holders"))
-        shared = _measured(self._store(counts.where("holders > 1")), "signature", "holders")
+        shared = self._lookup(counts.where("holders > 1"), "signature", "holders")
         entry = F.struct(
             F.pmod("signature", F.lit(LEVELS)).cast("int").alias("level"),
             F.floor(F.log2("holders") / 2).alias("magnitude"),
@@ -229,9 +228,9 @@ class _Forest:
             F.sum(F.when(F.col("signature") == F.col("home"), F.col("bulk"))).alias("residents"),
             F.min_by("id", F.struct(-F.col("typicality"), "id")).alias("pivot"),
         )
-        homes = self._store(homes.where("residents > 0").withColumnRenamed("signature", "home"))
+        homes = homes.where("residents > 0").withColumnRenamed("signature", "home")
         blocks = F.ceil(F.col("residents") / self._block_rows)
-        return lookup_join(candidates, _measured(homes, "home", "residents")).select(
+        return lookup_join(candidates, self._lookup(homes, "home", "residents")).select(
             "id",
             "signatures",
             "bulk",
@@ -244,7 +243,7 @@ class _Forest:
         """The rows of all searches across blocks. A block with many visitors is copied to shards."""
         visitors = self._store(self._visitors(labelled))
         queues = visitors.groupBy("block").agg(F.sum("bulk").alias("queue"))
-        queues = _measured(self._store(queues), "block", "queue")
+        queues = self._lookup(queues, "block", "queue")
         shards = F.ceil(F.col("queue") / self._block_rows)
         hosts = lookup_join(labelled, queues).where(F.isnotnull("queue"))
         hosts = hosts.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
