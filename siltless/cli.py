@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from siltless.plans.stations import history
-from siltless.plans.transactions.master import MASTER_TABLE, check_published, run_master_job_on_csv
+from siltless.plans.transactions import master
 from siltless.registry import QUERIES
 from siltless.runtime.session import build_session
+from siltless.sources.csv import scan_csv_strings
 from siltless.sources.json import scan_json_snapshots
 from siltless.streaming.runner import DEFAULT_CADENCE
 from siltless.streaming.stations import HistoryStream
@@ -28,14 +29,18 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 def _transactions(args: argparse.Namespace) -> None:
     """Clean a CSV export and publish it as the master table; quarantine malformed records."""
-    run_master_job_on_csv(_lake(args), args.export)
+    lake = _lake(args)
+    if args.strict:
+        master.run_master_job(lake, scan_csv_strings(lake.spark, args.export))
+    else:
+        master.run_master_job_on_csv(lake, args.export)
 
 
 def _check(args: argparse.Namespace) -> None:
     """Run the four standard checks on a published master table."""
     lake = _lake(args)
     lake.attach(args.table)
-    for row in check_published(lake.spark, lake.qualified(args.table)).toLocalIterator():
+    for row in master.check_published(lake.spark, lake.qualified(args.table)).toLocalIterator():
         print(*(f"{name}={value}" for name, value in row.asDict().items() if value is not None))
 
 
@@ -102,9 +107,10 @@ def _parser() -> argparse.ArgumentParser:
 
     transactions = command("transactions", _transactions, schema="payments")
     transactions.add_argument("export", help="CSV file or folder")
+    transactions.add_argument("--strict", action="store_true", help="fail on a malformed record")
 
     check = command("check-master", _check, schema="payments")
-    check.add_argument("--table", default=MASTER_TABLE, help="default: %(default)s")
+    check.add_argument("--table", default=master.MASTER_TABLE, help="default: %(default)s")
 
     stations = command("stations", _stations, schema="stations")
     stations.add_argument("snapshots", help=landed)

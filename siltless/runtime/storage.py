@@ -81,6 +81,10 @@ class OwnedPath:
     def child(self, name: str) -> OwnedPath:
         return OwnedPath(self.spark, self.path, name)
 
+    def move_to(self, path: str) -> OwnedPath:
+        move(self.spark, self.path, path)
+        return OwnedPath(self.spark, *path.rsplit("/", 1))
+
     def remove(self) -> None:
         system, target = _locate(self.spark, self.path)
         system.delete(target, True)

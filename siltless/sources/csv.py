@@ -47,9 +47,9 @@ def scan_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def land_documents(files: DataFrame, key: str, folder: str) -> None:
-    """Replace ``folder`` by one file per non-null ``content``, each in a folder ``<key>=<value>``."""
+    """Write each non-null ``content`` as a file under ``<key>=<value>`` in a new ``folder``."""
     contents = files.where(F.isnotnull("content")).select(key, "content")
-    contents.write.mode("overwrite").partitionBy(key).text(folder)
+    contents.write.partitionBy(key).text(folder)
 
 
 def land_raw_csv(export: DataFrame, folder: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from siltless.runtime import storage
 from siltless.runtime.scratch import temporary_folder
+from siltless.runtime.storage import OwnedPath
 from siltless.sources.parquet import sink_parquet_overwrite
 from siltless.tables import catalog
 from siltless.tables.journal import Journal
@@ -44,7 +45,7 @@ class Lake:
         self.root = storage.absolute(spark, root)
         self.schema = schema
         # The folders that this run put into tables, each with the names of the files it wrote there.
-        self.own_folders: dict[str, set[str]] = {}
+        self.own_folders: dict[str, tuple[OwnedPath, set[str]]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:

@@ -173,7 +173,7 @@ class PartitionedTable:
         needed = parquet.plan_files(sizes, limits.FILE_BYTES.get(self.spark))
 
         def is_due(partition: Partition) -> bool:
-            write, compacted = ordered.get(self._folder("", partition), (None, False))
+            write, compacted = ordered.get(self._folder(partition), (None, False))
             fragmented = stats[partition].files >= 2 * needed[partition]
             if write and write == stats[partition].sole_write:
                 return fragmented and not compacted
@@ -185,8 +185,8 @@ class PartitionedTable:
             self._rewrite(placed, list(due), compacted=True)
         return list(due)
 
-    def _folder(self, root: str, partition: Partition) -> str:
-        return parquet.partition_folder(root, self.by, partition)
+    def _folder(self, partition: Partition) -> str:
+        return parquet.partition_folder("", self.by, partition).removeprefix("/")
 
     def _stored(self, partitions: Iterable[Partition]) -> list[Partition]:
         return parquet.stored_partitions(self.spark, self.path, self.by, partitions)
@@ -209,24 +209,32 @@ class PartitionedTable:
         spelled = [[None if value is None else str(value) for value in one] for one in partitions]
         swap = {"staged": staged.name, "partitions": spelled, "compacted": compacted}
         self._journal.save({**self._journal.load(), "swap": swap})
-        self._swap(**swap, is_own=True)
+        self._swap(**swap, own=staged)
         staged.remove()
 
     def _finish_swap(self) -> None:
         if swap := self._journal.load().get("swap"):
-            self._swap(**swap, is_own=False)
+            self._swap(**swap)
             self._lake.note_unused([f"{self._staging}/{swap['staged']}"])
 
-    def _swap(self, staged: str, partitions: list[Partition], compacted: bool, is_own: bool) -> None:
+    def _swap(
+        self,
+        staged: str,
+        partitions: list[Partition],
+        compacted: bool,
+        own: OwnedPath | None = None,
+    ) -> None:
         kept = f"{self._replaced}/{staged}"
 
         def move_in(partition: Partition) -> None:
-            new, live = (self._folder(at, partition) for at in (f"{self._staging}/{staged}", self.path))
-            if storage.exists(self.spark, new):
-                self._vacate(live, self._folder(kept, partition))
-                if is_own:
-                    self._lake.own_folders[live] = set(storage.list_names(self.spark, new))
-                storage.move(self.spark, new, live)
+            folder = self._folder(partition)
+            new, live = f"{self._staging}/{staged}/{folder}", f"{self.path}/{folder}"
+            if names := set(storage.list_names(self.spark, new)):
+                self._vacate(live, f"{kept}/{folder}")
+                if own:
+                    self._lake.own_folders[live] = own.child(folder).move_to(live), names
+                else:
+                    storage.move(self.spark, new, live)
 
         for_each(move_in, partitions)
         if storage.exists(self.spark, kept):
@@ -234,9 +242,9 @@ class PartitionedTable:
         self._record_write(partitions, compacted)
 
     def _vacate(self, folder: str, keep_as: str) -> None:
-        written = self._lake.own_folders.pop(folder, None)
-        if written and written == set(storage.list_names(self.spark, folder)):
-            OwnedPath(self.spark, *folder.rsplit("/", 1)).remove()
+        own, names = self._lake.own_folders.pop(folder, (None, None))
+        if own and names == set(storage.list_names(self.spark, folder)):
+            own.remove()
         elif storage.exists(self.spark, folder):
             storage.move(self.spark, folder, keep_as)
 
@@ -246,8 +254,8 @@ class PartitionedTable:
         state = self._journal.load()
         ordered = dict(state.get("ordered", {}))
         if self._order:
-            names = storage.list_names(self.spark, self._folder(self.path, partitions[0]))
+            names = storage.list_names(self.spark, f"{self.path}/{self._folder(partitions[0])}")
             write = next(found[1] for name in names if (found := re.match(_WRITE_ID, name)))
-            ordered |= {self._folder("", partition): [write, compacted] for partition in partitions}
+            ordered |= {self._folder(partition): [write, compacted] for partition in partitions}
         if ordered or state:
             self._journal.save({"ordered": ordered} if ordered else {})

@@ -225,7 +225,9 @@ class VersionedTable:
             catalog.drop_external_table(self.spark, self._base_name(base.folder))
         before, after = (set().union(*(one.folders for one in side)) for side in (versions, kept))
         leftovers = sorted(f"{self.path}/{name}" for name in before - after - self._written.keys())
-        for name in (before - after) & self._written.keys():
+        # The steps of a merge share a folder, which goes with the last of them.
+        emptied = {name.split("/")[0] for name in before} - {name.split("/")[0] for name in after}
+        for name in ((before - after) | emptied) & self._written.keys():
             self._written.pop(name).remove()
         self._lake.note_unused(leftovers)
         return leftovers
@@ -244,7 +246,7 @@ class VersionedTable:
         self, rows: DataFrame, step: Column, times: Sequence[datetime], keep_empty: bool
     ) -> MergeCounts:
         versions = self.versions() or [EMPTY]
-        folder = new_path(self.spark, self.path)
+        folder = self._new_folder()
         incoming = rows.select(*self._schema.names, step.alias("step"))
         self._effective(incoming, versions[-1]).write.parquet(folder.path, partitionBy="step")
         written = self.spark.read.schema(columns(_is_new=FLAG, step=INT)).parquet(folder.path)
@@ -392,7 +394,7 @@ class VersionedTable:
         names = {step: f"{folder.name}/step={step}" for step in steps}
         self._written |= {name: folder.child(f"step={step}") for step, name in names.items()}
         if not steps:
-            folder.remove()
+            self._written.pop(folder.name).remove()
         return names
 
     def _commit(self, versions: Sequence[Version]) -> None:
