@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from siltless.llm import jaccard, language_id, line_dedup, mixing, pieces, quality, url_filter
 from siltless.llm.corpus import read_documents, read_table
 from siltless.llm.neighbours import nearest_neighbours
+from siltless.llm.sampling import join_label_sample
 from siltless.llm.toxicity import fit_toxicity, score_toxicity
 from siltless.operators.joins import broadcast_if_small
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 
 TOXIC_FROM = 0.3
+TOXICITY_EXAMPLES_PER_LABEL = 5000
 
 SITE_RULES = {
     "org/": url_filter.ALLOW,
@@ -30,15 +32,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def _with_labels(spark: SparkSession, data_dir: str, label: str, wanted: Column) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(wanted).select("doc_id", label).distinct()
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
-    return docs.join(broadcast_if_small(labels), "doc_id")
-
-
 def language_profiles(spark: SparkSession, data_dir: str) -> list[quality.LanguageProfile]:
     """What each language looks like in all documents that are labelled as good."""
-    return quality.fit_profiles(_with_labels(spark, data_dir, "quality", F.col("quality") == 1))
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    docs = read_documents(spark, data_dir)
+    return quality.fit_profiles(docs.join(broadcast_if_small(good), "doc_id", "left_semi"))
 
 
 def piece_model(folder: str | None = None) -> pieces.PieceModel:
@@ -59,9 +57,11 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that has not seen the labels of a quarter of them."""
-    held_out = _fold(4) == 2
-    model = fit_toxicity(_with_labels(spark, data_dir, "toxic", ~held_out))
-    return score_toxicity(read_documents(spark, data_dir), model).select(
+    docs, held_out = read_documents(spark, data_dir), _fold(4) == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    labelled = join_label_sample(docs, labels, "toxic", TOXICITY_EXAMPLES_PER_LABEL)
+    model = fit_toxicity(labelled, examples_per_label=TOXICITY_EXAMPLES_PER_LABEL)
+    return score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("toxicity").alias("score"),
@@ -82,7 +82,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of those linked by sharing nine tenths of their three-word shingles."""
+    """Every document's group of those linked by sharing 90% of their three-word shingles."""
     docs = read_documents(spark, data_dir)
     return jaccard.similarity_components(docs, shingle_words=3, threshold=0.9)
 
@@ -121,7 +121,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict: by its site ``rule`` if it has one, else by an unwanted ``pattern``."""
     rules = [url_filter.site_rule(verdict, site) for site, verdict in SITE_RULES.items()]
-    rules += [url_filter.pattern_rule(url_filter.BLOCK, one) for one in url_filter.UNWANTED_PATTERNS]
+    for pattern in url_filter.UNWANTED_PATTERNS:
+        rules.append(url_filter.pattern_rule(url_filter.BLOCK, pattern))
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
     deciding = F.col("rule")
     by_site = deciding.isin(*SITE_RULES)

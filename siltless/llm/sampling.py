@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siltless.llm.expressions import constant, draw, text_or_empty
+from siltless.operators.joins import broadcast_if_small
 from siltless.operators.ranking import top_per_key
 from siltless.runtime.scratch import checkpoint
 
@@ -35,11 +36,30 @@ def sample_per_label(labelled: DataFrame, text: str, label: str, most: int) -> D
     rows = labelled.where(F.isnotnull(label) & F.isnotnull(text)).select(
         F.col(label).cast("string").alias("label"), text_or_empty(text).alias("text")
     )
-    labels = labelled.select(F.col(label).cast("string").alias("label")).dropna()
-    sizes = dict(collect_per_label(labels.groupBy("label").count()))
+    sizes = _label_sizes(labelled, label)
+    tasks = math.ceil(sum(min(size, most) for size in sizes.values()) / _EXAMPLES_PER_TASK)
+    return checkpoint(_draw_per_label(rows, "text", sizes, most).repartition(max(tasks, 1)))
+
+
+def join_label_sample(
+    docs: DataFrame, labels: DataFrame, label: str, most: int, doc_id: str = "doc_id"
+) -> DataFrame:
+    """The documents of up to ``most`` ids of each non-null ``label``, with that label appended.
+
+    The ids are drawn first, so that a table of labels as large as the corpus moves no text.
+    """
+    rows = labels.select(doc_id, label).dropna().withColumn("label", F.col(label).cast("string"))
+    drawn = _draw_per_label(rows, doc_id, _label_sizes(labels, label), most).select(doc_id, label)
+    return docs.drop(label).join(broadcast_if_small(checkpoint(drawn)), doc_id)
+
+
+def _label_sizes(rows: DataFrame, label: str) -> dict[str, int]:
+    labels = rows.select(F.col(label).cast("string").alias("label")).dropna()
+    return dict(collect_per_label(labels.groupBy("label").count()))
+
+
+def _draw_per_label(rows: DataFrame, key: str, sizes: dict[str, int], most: int) -> DataFrame:
     # Twice the share that is needed leaves enough after copies have been merged.
     shares = {name: 2 * most / size for name, size in sizes.items()}
-    drawn = rows.where(draw("text") < constant(shares, "map<string, double>")[F.col("label")])
-    first = top_per_key(drawn.distinct(), ["label"], [draw("text")], most, "rank").drop("rank")
-    tasks = math.ceil(sum(min(size, most) for size in sizes.values()) / _EXAMPLES_PER_TASK)
-    return checkpoint(first.repartition(max(tasks, 1)))
+    drawn = rows.where(draw(key) < constant(shares, "map<string, double>")[F.col("label")])
+    return top_per_key(drawn.distinct(), ["label"], [draw(key)], most, "rank").drop("rank")

@@ -6,10 +6,10 @@ import pytest
 
 from siltless.llm import queries
 from siltless.llm.ftrl import Ftrl
-from siltless.llm.sampling import sample_per_label
+from siltless.llm.sampling import join_label_sample, sample_per_label
 from siltless.llm.toxicity import fit_toxicity, score_toxicity
 from tests.helpers import assert_same_rows, read_rows, tuples
-from tests.llm.corpora import documents, in_id_order, prose, table, with_odd_rows
+from tests.llm.corpora import documents, in_id_order, plan_of, prose, table, with_odd_rows
 
 LABELLED = "text string, toxic int"
 
@@ -67,6 +67,16 @@ def test_samples_are_bounded_and_independent_of_partitioning(spark):
     assert_same_rows(sample, sample_per_label(labelled.repartition(7), "text", "toxic", 20))
 
 
+def test_labels_are_drawn_before_they_meet_the_texts(spark):
+    docs = documents(spark, [f"text {number}" for number in range(300)])
+    labels = spark.range(300).selectExpr("id AS doc_id", "nullif(least(id DIV 4, 2), 1) AS toxic")
+
+    labelled = join_label_sample(docs, labels.union(labels.limit(2)), "toxic", 20)
+
+    assert_same_rows(labelled.groupBy("toxic").count(), [(0, 4), (2, 20)])
+    assert "Exchange hash" not in plan_of(labelled)
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     docs = documents(spark, ["grobnik"])
     scored = score_toxicity(with_odd_rows(docs, "toxicity"), model)
