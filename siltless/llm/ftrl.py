@@ -1,7 +1,7 @@
 """FTRL-proximal logistic regression on sparse examples.
 
 After McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). A state is two rows
-with a column per feature: ``z``, the adjusted sum of gradients, and ``n``, the sum of their squares.
+with a column per feature: ``z``, the adjusted sum of gradients, and ``n``, that of their squares.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ def logistic(margins):
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A feature learns at the rate ``alpha / (beta + sqrt(n))``, and weighs 0 until |z| > ``l1``."""
+    """A feature learns at rate ``alpha / (beta + sqrt(n))``, and weighs 0 until |z| > ``l1``."""
 
     alpha: float = 2.0
     beta: float = 1.0

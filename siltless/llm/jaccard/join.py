@@ -240,7 +240,7 @@ class _Forest:
         )
 
     def _visits(self, labelled: DataFrame) -> DataFrame:
-        """The rows of all searches across blocks. A block with many visitors is copied to shards."""
+        """The rows of all searches across blocks. A much-visited block is copied to shards."""
         visitors = self._store(self._visitors(labelled))
         queues = visitors.groupBy("block").agg(F.sum("bulk").alias("queue"))
         queues = self._lookup(queues, "block", "queue")

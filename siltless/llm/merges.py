@@ -41,9 +41,11 @@ class MergeTable:
         lengths = np.diff(offsets)
         merged, survives = symbols.copy(), np.ones(len(symbols), bool)
         short = lengths <= _LONGEST_IN_ROUNDS
-        self._merge_in_rounds(merged, survives, np.flatnonzero(short.repeat(lengths)), lengths[short])
+        places = np.flatnonzero(short.repeat(lengths))
+        self._merge_in_rounds(merged, survives, places, lengths[short])
         if not short.all():
-            rules = dict(zip(self._pairs.tolist(), zip(self._ranks.tolist(), self._results.tolist())))
+            outcomes = zip(self._ranks.tolist(), self._results.tolist())
+            rules = dict(zip(self._pairs.tolist(), outcomes))
             for start, end in zip(offsets[:-1][~short], offsets[1:][~short]):
                 _merge_from_heap(merged[start:end], survives[start:end], rules)
         return merged[survives], offsets_of(survives)[offsets]

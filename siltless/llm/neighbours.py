@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, through collision counting.
 
-After Gan et al., "Locality-Sensitive Hashing Scheme Based on Dynamic Collision Counting" (2012), and
+After Gan et al., "Locality-Sensitive Hashing Scheme Based on Dynamic Collision Counting" (2012) and
 Huang et al., "Query-Aware Locality-Sensitive Hashing" (2015). Every vector is indexed in one block
 of bounded size, each block of queries searches each such block in a task, and the best are merged.
 """
@@ -65,7 +65,8 @@ def nearest_neighbours(
     asking, indexed = (checkpoint(_usable(rows, vec_id, vector)) for rows in (queries, corpus))
     query_blocks, blocks = (math.ceil(rows.count() / block_rows) or 1 for rows in (asking, indexed))
     asking = asking.withColumn("query_block", _own(query_blocks)).withColumn("block", _each(blocks))
-    indexed = indexed.withColumn("query_block", _each(query_blocks)).withColumn("block", _own(blocks))
+    indexed = indexed.withColumn("block", _own(blocks))
+    indexed = indexed.withColumn("query_block", _each(query_blocks))
     tile = ["length", "query_block", "block"]
     found = (
         asking.groupBy(*tile)
@@ -107,7 +108,8 @@ class CollisionIndex:
         projected = self._lines @ vectors.T / self._norms
         order = projected.argsort(axis=1)
         # Shifted beyond each other's reach, the arrays form one that a single call can search.
-        self._shifts = 2 * (_norm(self._lines).max() + _REACH * _LAST_RADIUS) * np.arange(len(order))
+        span = 2 * (_norm(self._lines).max() + _REACH * _LAST_RADIUS)
+        self._shifts = span * np.arange(len(order))
         self._sorted = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
         self._members = order.ravel()
 

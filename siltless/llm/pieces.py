@@ -33,7 +33,7 @@ _PROBE = "  Ａ ﬁne  café,\té 1984\r\n日本語 \U0001f9ff "
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary. The ``character_ids`` and ``byte_ids`` are indexed by code point and by byte."""
+    """A vocabulary. ``character_ids`` is indexed by code point, and ``byte_ids`` by byte."""
 
     merges: MergeTable
     character_ids: np.ndarray

@@ -47,12 +47,12 @@ def format_preferences(
     - ``prompt``: the longest run of opening turns that are equal in role and text, ``prompt_turns``
       of them.
     - ``chosen``, ``rejected``: the remaining turns of each side.
-    - ``chosen_mask``, ``rejected_mask``: the spans of these to train on, as ``start`` and ``end`` in
+    - ``chosen_mask``, ``rejected_mask``: their spans to train on, as ``start`` and ``end`` in
       code points from 0, the end excluded.
     - ``usable``: whether both sides have something to train on. Equal conversations are all
       prompt, and a missing side is empty, so neither is usable.
 
-    A pair is one row, ``part`` 0, unless a side has more than ``turns_per_part`` turns. It then goes
+    A pair is one row, ``part`` 0, unless a side has over ``turns_per_part`` turns. It then goes
     on in further rows, so that no task gathers an endless conversation; appending each text column
     in the order of ``part`` gives the whole.
 
@@ -105,7 +105,8 @@ def _turns(rows: DataFrame, side: str, pair_id: str, template: ChatTemplate) ->
 def _in_parts(turns: DataFrame, size: int) -> DataFrame:
     """Add each turn's ``part``. Only the turns of pairs that may need several are ranked."""
     sides = turns.groupBy("pair", "side").count().where(F.col("count") > size)
-    long_pairs = Lookup.of(sides.groupBy("pair").agg(F.sum("count").alias("rows")), ["pair"], "rows")
+    long_pairs = sides.groupBy("pair").agg(F.sum("count").alias("rows"))
+    long_pairs = Lookup.of(long_pairs, ["pair"], weight="rows")
     if not long_pairs.size_bytes:
         return turns.withColumn("part", F.lit(0).cast("long"))
     marked = lookup_join(turns, long_pairs)

@@ -60,7 +60,7 @@ _PROFILES = "array<struct<lang: string, characters: array<double>, words: map<st
 class QualityLimits:
     """What a kept document must meet. Jensen-Shannon distances run from 0 to 1.
 
-    A histogram of few observations strays by chance. So below ``least_*_compared`` it is not judged,
+    A histogram of few observations strays by chance. Below ``least_*_compared`` it is not judged,
     and above, its squared limit grows by ``noise_allowance`` times the divergence due to chance.
     """
 

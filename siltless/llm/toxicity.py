@@ -61,10 +61,10 @@ def fit_toxicity(
     epochs: int = 5,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
-    """Learn from at most ``examples_per_label`` different whole texts for each of the labels 0 and 1.
+    """Learn from at most ``examples_per_label`` different whole texts for each label, 0 and 1.
 
     Features seen in ``least_examples`` texts are admitted, up to the ``most_features`` that lean
-    most clearly to toxic ones. Harmless words thus weigh nothing, and padding cannot hide an insult.
+    most clearly to toxic ones. Harmless words thus weigh nothing, and do not dilute an insult.
     In each epoch every shard of the sample runs FTRL in a task, and their states are averaged.
 
     Rows with a null text, or any other label, are ignored. Unless both labels occur, the model has

@@ -32,7 +32,7 @@ _URL = "://([^/?#]*)([^?#]*)([^#]*)"
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``regex`` over host, path and query. Of those that fit, the highest ``priority`` decides."""
+    """A ``regex`` over host, path and query. Of those that fit, the highest ``priority`` wins."""
 
     name: str
     verdict: str
@@ -105,15 +105,16 @@ class RuleIndex:
             yield self._rules[number], self._compiled[number]
 
     def decide(self, address: str) -> Rule | None:
-        return next((rule for rule, regex in self.candidates(address) if regex.search(address)), None)
+        fitting = (rule for rule, regex in self.candidates(address) if regex.search(address))
+        return next(fitting, None)
 
 
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, url: str = "url"
 ) -> DataFrame:
-    """Append each URL's ``host`` and ``path``, the name of the deciding ``rule``, and the ``verdict``.
+    """Append each URL's ``host`` and ``path``, the deciding ``rule``, and the ``verdict``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased. The path
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased. The path
     runs on to ``?`` or ``#``. Both are empty for a URL that is null or lacks ``://``. Where no rule
     fits, ``rule`` is null and the verdict is ``default``. Every row is returned.
 

@@ -25,7 +25,8 @@ def prose(seed: object, words: int = 120, lang: str = "en") -> str:
     common, syllables = (listed.split() for listed in _LANGUAGES[lang])
 
     def word(position: int) -> str:
-        parts = [chance.choice(common)] if chance.random() < 1 / 3 else chance.choices(syllables, k=3)
+        is_common = chance.random() < 1 / 3
+        parts = [chance.choice(common)] if is_common else chance.choices(syllables, k=3)
         spelled = "".join(parts)
         return spelled.title() if position % 12 == 0 else spelled + "." * (position % 12 == 11)
 

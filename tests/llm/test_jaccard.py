@@ -92,7 +92,7 @@ def test_an_empty_table_has_no_components(spark):
     assert similarity_components(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (5, 8, 9, 10)])
 def test_sets_at_the_threshold_share_more_signatures_than_may_be_withdrawn(threshold):
     generator, signer = np.random.default_rng(0), Signer(1, threshold)
     for either in [*range(1, 300), 1024, 1025, 5000]:
