@@ -52,7 +52,8 @@ class CompanySync:
     def __init__(self, lake: Lake, name: str = "companies_synced") -> None:
         schema = combine(COMPANIES, columns(sync_number=LONG))
         shown = "SELECT * EXCEPT (sync_number) FROM stored"
-        self.table = VersionedTable(lake, name, schema, ["company_id"], ["sync_number"], shown=shown)
+        keys, newest = ["company_id"], ["sync_number"]
+        self.table = VersionedTable(lake, name, schema, keys, newest, shown=shown)
         self._journal = Journal(lake.spark, lake.path("_state", name, "cursor"))
 
     def cursor(self) -> datetime:

@@ -34,7 +34,8 @@ def changes_between(table: VersionedTable, since: int, until: int | None = None)
 
     def change(side: str, other: str, alone: str) -> Column:
         kind = F.when(F.isnull(other), alone).otherwise(f"update_{side}")
-        return F.when(F.isnotnull(side), F.struct(kind.alias("change_type"), values(side).alias("row")))
+        entry = F.struct(kind.alias("change_type"), values(side).alias("row"))
+        return F.when(F.isnotnull(side), entry)
 
     both = F.array(change("before", "after", "delete"), change("after", "before", "insert"))
     return (

@@ -30,7 +30,7 @@ PROBLEM = columns(
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """The records of a load. The ``short`` are among the loaded, ``bad_header`` among the others."""
+    """The records of a load. The ``short`` are among the loaded, ``bad_header`` among the rest."""
 
     loaded: int
     short: int

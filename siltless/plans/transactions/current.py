@@ -93,7 +93,7 @@ class CurrentTransactions:
         return reduce(DataFrame.union, summaries, empty_frame(self.table.spark, VERSION_SUMMARY))
 
     def clean(self, updates: DataFrame) -> DataFrame:
-        """The rows that raw updates would merge. Withdrawn deliveries stay out, also if replayed."""
+        """The rows that raw updates would merge. Withdrawn deliveries stay out if replayed."""
         if withdrawn := self.withdrawals.load().get("batch_ids"):
             updates = updates.where(~F.col("batch_id").isin(withdrawn))
         if self._merchants is None:

@@ -105,7 +105,7 @@ def delivery_lateness(updates: DataFrame) -> DataFrame:
     """Per delivery, how late its changes to valid ids came: how far back a reload must reach.
 
     A change is ``late`` if it was made before the day preceding its receipt. It is ``overtaken`` if
-    the merge prefers a change to that id from an earlier delivery, and ``tied`` if it beats the best
+    the merge prefers an earlier delivery's change to that id, and ``tied`` if it beats the best
     of those only by its record id. ``undated`` changes have no age, and count as the oldest.
     """
     days_late = F.datediff(F.to_date("received_at"), F.to_date("updated_at")).alias("days")

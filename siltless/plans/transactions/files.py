@@ -151,7 +151,8 @@ class EvolvingTable:
             .groupBy("column_name")
             .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("file_count"))
         )
-        found = collect_listing(headers.select("column_name").orderBy("first_file_id", "column_name"))
+        by_arrival = headers.orderBy("first_file_id", "column_name")
+        found = collect_listing(by_arrival.select("column_name"))
         self._add_columns(name for (name,) in found)
         self._records.overwrite_partition((load,), accepted_records(parsed, self._names))
         self._headers.overwrite_partition((load,), headers)

@@ -26,7 +26,12 @@ BRONZE_TABLE = "transactions_bronze"
 SILVER_TABLE = "transactions_silver"
 GOLD_TABLE = "transactions_gold_daily"
 DATED_TABLE = "transactions_by_day"
-LAYERS = {"bronze": BRONZE_TABLE, "silver": SILVER_TABLE, "gold": GOLD_TABLE, "master": MASTER_TABLE}
+LAYERS = {
+    "bronze": BRONZE_TABLE,
+    "silver": SILVER_TABLE,
+    "gold": GOLD_TABLE,
+    "master": MASTER_TABLE,
+}
 
 # The partition columns of the dated table, and how each is spelled in a folder name.
 DATE_PARTS = {"year": "yyyy", "month": "MM", "day": "dd"}

@@ -80,4 +80,5 @@ def record_lineage(lake: Lake, run_id: str, source: Dataset, target: Dataset) ->
         F.lit(target.name).alias("target_dataset"),
         F.inline(F.from_json(F.lit(json.dumps(edges)), ArrayType(_EDGE))),
     )
-    PartitionedTable(lake, LINEAGE_TABLE, run.schema, ["run_id"]).overwrite_partition((run_id,), run)
+    table = PartitionedTable(lake, LINEAGE_TABLE, run.schema, by=["run_id"])
+    table.overwrite_partition((run_id,), run)

@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 
 MASTER_TABLE = "tbl_data"
 
-CHECKS = columns(check_name=TEXT, item=TEXT, created_at=DATE, day_rank=INT, amount_sum=DOUBLE, n=LONG)
+CHECKS = columns(
+    check_name=TEXT, item=TEXT, created_at=DATE, day_rank=INT, amount_sum=DOUBLE, n=LONG
+)
 
 
 @dataclass(frozen=True)

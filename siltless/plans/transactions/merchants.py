@@ -96,7 +96,10 @@ def open_payment_aging(transactions: DataFrame, report_date: date) -> DataFrame:
         .agg(
             F.count("*").alias("open_count"),
             F.count_if(F.isnull("amount")).alias("null_amount_count"),
-            *(sum_or_zero("amount", status == one).alias(name) for name, one in open_statuses.items()),
+            *(
+                sum_or_zero("amount", status == wanted).alias(name)
+                for name, wanted in open_statuses.items()
+            ),
             sum_or_zero("amount").alias("open_amount"),
             F.max(age).alias("max_age_days"),
         )
@@ -128,7 +131,8 @@ def amount_quantile_estimates(transactions: DataFrame) -> DataFrame:
     Rows are counted by amount where they are scanned. Amounts in cents repeat a great deal, so
     these counts are small, and ranking them leaves no error at all.
     """
-    counts = quantiles.value_counts(drop_null_keys(transactions, ["amount"]), ["company_id"], "amount")
+    priced = drop_null_keys(transactions, ["amount"])
+    counts = quantiles.value_counts(priced, ["company_id"], "amount")
     overall = checkpoint(counts.groupBy("amount").agg(F.sum("frequency").alias("frequency")))
     groups = counts.where(F.isnotnull("company_id")).unionByName(overall, allowMissingColumns=True)
     shares = {"p50": 0.5, "p99": 0.99, "p999": 0.999}

@@ -306,7 +306,8 @@ def csv_safe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     land_documents(spread_documents(_files(spark, data_dir), "file_id"), "file_id", folder)
     loads.ingest(folder, load="delivered")
     file_id = F.regexp_extract("file", r"file_id=(-?\d+)/[^/]+$", 1).cast("bigint").alias("file_id")
-    return loads.problems().select(file_id, F.col("record_no").cast("int"), *csv_loads.PROBLEM.names)
+    record_no = F.col("record_no").cast("int")
+    return loads.problems().select(file_id, record_no, *csv_loads.PROBLEM.names)
 
 
 def transaction_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def collect_listing(df: DataFrame) -> list[Row]:
     most = LISTED_ITEMS.get(df.sparkSession)
     rows = df.limit(most + 1).collect()
     if len(rows) > most:
-        raise ValueError(f"More than {most} values of {df.columns[0]}: raise {LISTED_ITEMS.setting}")
+        raise ValueError(f"Over {most} values of {df.columns[0]}: raise {LISTED_ITEMS.setting}")
     return rows
 
 

@@ -39,7 +39,11 @@ def scan_csv_records(spark: SparkSession, path: str) -> DataFrame:
     reader = _reader(spark).schema("never date, raw string")
     reader = reader.options(dateFormat=f"'{uuid4().hex}'", enableDateTimeParsingFallback=False)
     rows = reader.csv(
-        path, multiLine=True, lineSep="\n", columnNameOfCorruptRecord="raw", recursiveFileLookup=True
+        path,
+        multiLine=True,
+        lineSep="\n",
+        columnNameOfCorruptRecord="raw",
+        recursiveFileLookup=True,
     )
     written = F.coalesce("raw", F.col("never").cast("string"))
     records = rows.select("_metadata.file_path", F.explode(split_records(written)))

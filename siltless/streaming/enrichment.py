@@ -27,14 +27,17 @@ ENRICHED = combine(_EVENT, _TAG)
 
 def both_logs(updates: DataFrame, changes: DataFrame) -> DataFrame:
     """The two streams as one, so that they share one saved progress and one writer."""
-    sides = updates.select(F.struct("*").alias("update")), changes.select(F.struct("*").alias("change"))
+    sides = [
+        log.select(F.struct("*").alias(name))
+        for name, log in (("update", updates), ("change", changes))
+    ]
     return sides[0].unionByName(sides[1], allowMissingColumns=True)
 
 
 class EnrichmentStream(StreamJob):
     """Tags each update of ``both_logs`` with its merchant's master data at the time of the update.
 
-    No change is too late, so there is no watermark. The change that applies to an update can only be
+    No change is too late, so there is no watermark. The change in force for an update can only be
     replaced by one with a higher id, which makes every revision an upsert that may be repeated.
     """
 

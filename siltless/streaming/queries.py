@@ -26,7 +26,8 @@ def transactions_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFr
     """Tag transaction changes with their merchant's master data as of the moment of each."""
     initial = (read_input(spark, data_dir, name) for name in ("raw_transactions", "companies"))
     job = enrichment.EnrichmentStream(Lake.temporary(spark), *initial)
-    logs = (stream_input(spark, data_dir, name) for name in ("transaction_updates", "company_changes"))
+    names = ("transaction_updates", "company_changes")
+    logs = (stream_input(spark, data_dir, name) for name in names)
     return job.catch_up(enrichment.both_logs(*logs))
 
 

@@ -64,4 +64,5 @@ class StreamJob(ABC):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         progress = self.lake.path("_state", self.name, "stream")
-        return stream.writeStream.option("checkpointLocation", progress).foreachBatch(self._run_batch)
+        writer = stream.writeStream.option("checkpointLocation", progress)
+        return writer.foreachBatch(self._run_batch)

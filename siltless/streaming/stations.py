@@ -198,7 +198,9 @@ class EmptySessionStream(ReadingStream):
         if first is None:
             return
         stations = unseen.select("station_id").distinct()
-        nearby = checkpoint(self.sessions_near(first, last).join(stations, "station_id", "left_semi"))
+        nearby = self.sessions_near(first, last).join(stations, "station_id", "left_semi")
+        nearby = checkpoint(nearby)
+        # If this batch was applied before a stop, its sessions are among them.
         if not nearby.where(F.col("batch") == number).isEmpty():
             return
         nearby = nearby.select(*unseen.columns)
@@ -220,7 +222,8 @@ class EmptySessionStream(ReadingStream):
         seen = readings.where(is_empty).withColumns(_log_partition("snapshot_ts", number))
         logged = self.sightings.read_partitions(count_by_partition(seen, ["hour"]))
         earlier = logged.where(F.col("batch") < number)
-        unseen = checkpoint(seen.select(*SIGHTINGS.names).distinct().join(earlier, key, "left_anti"))
+        distinct = seen.select(*SIGHTINGS.names).distinct()
+        unseen = checkpoint(distinct.join(earlier, key, "left_anti"))
         self.sightings.overwrite(unseen)
         moment = to_micros("snapshot_ts")
         return unseen.select(

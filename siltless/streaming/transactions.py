@@ -97,7 +97,8 @@ class DriftAlerts(StreamJob):
         )
         unknown = lookup_join(checkpoint(seen), self._known).where(F.isnull("known"))
         stored = self.table.read().select(*ALERT_KEY, F.struct(*ALERTS.names).alias("old"))
-        uncounted = unknown.join(stored, ALERT_KEY, "left").where(f"old.batch IS DISTINCT FROM {number}")
+        is_counted = F.col("old.batch").eqNullSafe(number)
+        uncounted = unknown.join(stored, ALERT_KEY, "left").where(~is_counted)
         totals = {
             "first_batch_id": F.least("first_batch_id", "old.first_batch_id"),
             "row_count": F.col("row_count") + F.zeroifnull("old.row_count"),

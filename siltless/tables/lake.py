@@ -44,7 +44,7 @@ class Lake:
         # The catalog would resolve a relative location against its warehouse instead.
         self.root = storage.absolute(spark, root)
         self.schema = schema
-        # The folders that this run put into tables, each with the names of the files it wrote there.
+        # The folders that this run put into tables, each with the names of the files it wrote.
         self.own_folders: dict[str, tuple[OwnedPath, set[str]]] = {}
 
     @classmethod
@@ -84,7 +84,7 @@ class Lake:
         return StagedTable(name, slot, written)
 
     def switch(self, staged: StagedTable) -> DataFrame:
-        """Point the table's name at its staged files; the old ones last until it is staged again."""
+        """Point the table's name at its staged files; the old ones last until the next staging."""
         journal = self._publication(staged.name)
         journal.load()
         journal.save({"slot": staged.slot, "schema": staged.rows.schema.jsonValue()})
@@ -92,7 +92,7 @@ class Lake:
         return self.table(staged.name)
 
     def attach(self, name: str) -> bool:
-        """Define a table as it was last published, perhaps by another session; false if it never was."""
+        """Define a table as any session last published it; return whether one ever did."""
         if state := self._publication(name).load():
             schema, path = StructType.fromJson(state["schema"]), self.path(name, state["slot"])
             self.create_schema()
@@ -111,7 +111,8 @@ class Lake:
         notes = self.path("_state", "_unused")
         names = [name for name in storage.list_names(self.spark, notes) if name.endswith(".json")]
         lists = (json.loads(storage.read_text(self.spark, f"{notes}/{name}")) for name in names)
-        return sorted({one for listed in lists for one in listed if storage.exists(self.spark, one)})
+        noted = sorted({folder for listed in lists for folder in listed})
+        return [folder for folder in noted if storage.exists(self.spark, folder)]
 
     def _publication(self, name: str) -> Journal:
         return Journal(self.spark, self.path("_state", name, "published"))

@@ -84,7 +84,7 @@ class PartitionedTable:
         return catalog.read_table(self.spark, self.name)
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The stored rows of some partitions, or of all under some leading values, in all columns."""
+        """All stored columns of some partitions; leading values alone stand for all beneath."""
         return parquet.scan_partitions_or_empty(
             self.spark, self.path, self._stored_schema, self.by, partitions
         )
@@ -146,7 +146,7 @@ class PartitionedTable:
         self._stored_schema = combine(self._stored_schema, StructType(added))
 
     def file_stats(self) -> DataFrame:
-        """Per partition, its data ``files``, their ``bytes`` and their ``sole_write``, if only one."""
+        """Per partition, its data ``files``, their ``bytes``, and their ``sole_write`` if any."""
         listing = combine(_FILE_LISTING, StructType([self._stored_schema[by] for by in self.by]))
         # Without a file there are no partition columns to find, and the schema would be refused.
         if self.spark.read.load(self.path, "binaryFile").columns == _FILE_LISTING.names:

@@ -57,7 +57,7 @@ class VersionedTable:
 
     Of two rows with the same non-null key, the greater by the ``precedence`` columns wins. A change
     writes its rows to a new folder, then adds a version to the journal in one step. Readers never
-    see half a change, a replay alters no row, and versions stay readable until ``expire`` is called.
+    see half a change, a replay alters no row, and only ``expire`` makes a version unreadable.
 
     The base is bucketed by key, so a read or a merge shuffles only the changes. Files are sorted by
     ``cluster``, so a filter on that column skips most of the base. ``shown`` is the query that SQL
@@ -122,7 +122,8 @@ class VersionedTable:
         """
         later = self._after(number)
         written = self._added(later)
-        values = written.select(self._cluster).union(written.where("NOT _is_new").select("_replaced"))
+        replaced = written.where("NOT _is_new").select("_replaced")
+        values = written.select(self._cluster).union(replaced)
         if any("step=" not in version.added for version in later):
             unnoted = written.where(F.isnull("_is_new")).select(*self._keys)
             before = self.read(number).join(unnoted, self._keys, "left_semi")
@@ -282,9 +283,10 @@ class VersionedTable:
         rank = F.struct(*self._precedence)
         rival = F.struct(rank.alias("rank"), F.col(self._cluster).alias("cluster"))
         steps = Window.partitionBy(*self._keys).orderBy("step")
+        earlier = steps.rowsBetween(Window.unboundedPreceding, -1)
         return (
             incoming.unionByName(stored, allowMissingColumns=True)
-            .withColumn("_best", F.max(rival).over(steps.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_best", F.max(rival).over(earlier))
             .withColumns({"_is_new": F.isnull("_best"), "_replaced": F.col("_best.cluster")})
             .where((F.col("step") > 0) & (F.col("_is_new") | (rank > F.col("_best.rank"))))
             .drop("_best")
@@ -315,7 +317,8 @@ class VersionedTable:
                 self.spark, name, self._schema, folder, self._keys, base.buckets
             )
         else:
-            table = f"(SELECT inline(CAST(array() AS array<{self._schema.simpleString()}>)) LIMIT 0)"
+            nothing = f"CAST(array() AS array<{self._schema.simpleString()}>)"
+            table = f"(SELECT inline({nothing}) LIMIT 0)"
         if not version.changes:
             return f"SELECT * FROM {table}"
 
@@ -323,7 +326,7 @@ class VersionedTable:
             return separator.join(template.format(f"`{name}`") for name in names)
 
         same_key = listed("base.{0} = changes.{0}", self._keys, " AND ")
-        ranks = [f"struct({listed(side + '.{}', self._precedence)})" for side in ("base", "changes")]
+        ranks = [f"struct({listed(side, self._precedence)})" for side in ("base.{}", "changes.{}")]
         base_wins = " > ".join(ranks) if base and not base.is_seed else "false"
         task_share = self._size(version.changes) / (base.buckets if base else 1)
         strategy = "SHUFFLE_HASH" if task_share <= limits.FILE_BYTES.get(self.spark) else "MERGE"
@@ -356,7 +359,7 @@ class VersionedTable:
         return reader.option("recursiveFileLookup", True).parquet(*paths)
 
     def _added(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows that some versions brought, with their ``version`` and what their writer noted."""
+        """The rows that some versions brought, with their ``version`` and their writer's notes."""
         replaced = self._schema[self._cluster].dataType
         notes = columns(_is_new=FLAG, _replaced=replaced, _forced=FLAG, _removed=FLAG)
         numbers = {version.added: version.number for version in versions}

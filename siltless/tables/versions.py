@@ -42,7 +42,7 @@ class Version:
         return Version(self.number + 1, max(time, self.time), self.base, changes, added)
 
     def rebased(self, old: Version, new: Version) -> Version:
-        """Read the folders of ``new`` in place of those of ``old``, if this version builds on them."""
+        """Read the folders of ``new`` for those of ``old``, if this version builds on them."""
         shared = len(old.changes)
         if (self.base, self.changes[:shared]) != (old.base, old.changes):
             return self

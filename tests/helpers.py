@@ -112,11 +112,12 @@ def plan(df: DataFrame) -> str:
 
 
 def rows_scanned(df: DataFrame) -> int:
-    """Run ``df``, which must be planned without adaptive execution, and count what its scans read."""
+    """Run ``df``, planned without adaptive execution, and count the rows that its scans read."""
     df.collect()
     leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaves.apply(index) for index in range(leaves.size())]
-    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    files = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
 
 
 def data_files(folder: str) -> set[Path]:

@@ -149,12 +149,14 @@ def test_safe_ingest_reports_every_malformed_record(result, data_dir):
                 place, widths = (file["file_id"], number), (len(header), len(fields))
                 expected.append((*place, problem, problem != "too_short", *widths, fields))
 
-    assert_same_rows([(*row[:-1], split(f"x\n{row[-1]}")[1][0]) for row in tuples(result)], expected)
+    with_fields = [(*facts, split(f"x\n{text}")[1][0]) for *facts, text in tuples(result)]
+    assert_same_rows(with_fields, expected)
 
 
 def test_records_of_large_files_are_streamed_exactly_as_written(spark, tmp_path):
     random = Random(1)
-    fields = ["", " ", "\t", "é日", "a\\", "#", "\0", 'x"y', '""', '"a,b"', '"a\n\nb"', '" "" "', "z" * 300]
+    fields = ["", " ", "\t", "é日", "a\\", "#", "\0", 'x"y', "z" * 300]
+    fields += ['""', '"a,b"', '"a\n\nb"', '" "" "']
     records = [",".join(random.choices(fields, k=random.randint(1, 4))) for _ in range(40_000)]
     records = [record for record in records if record]
     for name, end in (("lf", "\n"), ("crlf", "\r\n")):

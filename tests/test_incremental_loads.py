@@ -186,7 +186,7 @@ def test_refreshing_one_day_reads_a_small_part_of_the_base(spark, lake, monkeypa
 @pytest.fixture
 def deliveries(spark):
     """Delivery 2 overwrites ids 1 and 2, brings id 3, and is itself overwritten on id 4."""
-    changes = [(1, 1, 1, "11"), (2, 1, 5, "bad"), (2, 2, 5, "bad"), (2, 3, 5, "bad"), (2, 4, 5, "bad")]
+    changes = [(1, 1, 1, "11"), *((2, number, 5, "bad") for number in (1, 2, 3, 4))]
     changes += [(3, 1, 3, "13"), (3, 4, 7, "47")]
     rows = [
         {
@@ -221,7 +221,12 @@ def test_a_stopped_rollback_is_completed_and_cannot_be_undone_by_a_replay(lake,
     assert merged.merge(deliveries) == MergeCounts(0, 0)
     assert_same_rows(
         rollback.outcomes().selectExpr("int(id)", "action", "withdrawn_record_id", "amount"),
-        [(1, "restored", 1, 13.0), (2, "restored", 2, 20.0), (3, "removed", 3, None), (4, "kept", None, 47.0)],
+        [
+            (1, "restored", 1, 13.0),
+            (2, "restored", 2, 20.0),
+            (3, "removed", 3, None),
+            (4, "kept", None, 47.0),
+        ],
     )
     assert rollback.withdraw([3], deliveries) == RollbackCounts(restored=1, removed=1)
     assert_same_rows(merged.table.published().select("amount"), [(11.0,), (20.0,)])

@@ -135,7 +135,7 @@ def test_a_running_query_keeps_its_rows_and_a_stopped_switch_is_finished(spark,
 def test_the_checks_expose_a_damaged_master(spark, lake, export):
     master.run_master_job(lake, export)
     typed, published = rules.type_columns(export), lake.table(master.MASTER_TABLE)
-    too_early = F.when(F.col("id") == hex_id(1), F.lit(date(2020, 2, 29))).otherwise(F.col("paid_at"))
+    too_early = F.expr(f"if(id = '{hex_id(1)}', DATE '2020-02-29', paid_at)")
     damaged = published.where(F.col("id") != hex_id(2)).withColumn("paid_at", too_early)
     lake.publish("damaged", damaged.replace("voided", None, "status"))
 

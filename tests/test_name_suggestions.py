@@ -31,7 +31,7 @@ def test_no_pair_within_two_edits_is_missed(spark):
             at, new = random.randint(0, len(text)), random.choice(["", *letters])
             text = text[:at] + new + text[at + random.randint(0, 1) :]
         sought.add(text)
-    sides = (spark.createDataFrame(zip([*texts, None]), "text string") for texts in (sought, listed))
+    sides = (spark.createDataFrame(zip([*side, None]), "text string") for side in (sought, listed))
 
     pairs = [(one, other, distance(one, other)) for one in sought for other in listed]
     assert_same_rows(within_two_edits(*sides), [pair for pair in pairs if pair[2] <= 2])
@@ -45,7 +45,8 @@ def test_each_unlisted_name_gets_the_nearest_listed_one(result, data_dir):
     companies = [row for row in read_rows(data_dir, "companies") if row["name"] is not None]
     listed = [(plain(row["name"]), row["company_id"], row["name"]) for row in companies]
     expected = []
-    for name, rows in Counter(specified(data_dir, "transactions_bronze")["name"].to_pylist()).items():
+    names = specified(data_dir, "transactions_bronze")["name"].to_pylist()
+    for name, rows in Counter(names).items():
         if name and "0x" not in name and all(name != row["name"] for row in companies):
             near = sorted((distance(plain(name), text), *company) for text, *company in listed)
             best = [one for one in near if one[0] == min(near[0][0], 2)]

@@ -29,7 +29,8 @@ def numbered(rows):
 
 
 def test_a_gap_is_over_900_seconds_and_holds_the_refusals_strictly_inside(report):
-    accepted = [json.dumps({"last_updated": t, "data": {"stations": [1]}}) for t in (1801, 0, 900, 0)]
+    times = (1801, 0, 900, 0)
+    accepted = [json.dumps({"last_updated": time, "data": {"stations": [1]}}) for time in times]
     fetches = [(payload, 0) for payload in accepted] + [(None, at) for at in (900, 901, 1801, 5000)]
     rows = [
         {"snapshot_id": number, "feed_id": 1, "payload": payload, "fetched_at": second(at)}
@@ -52,7 +53,9 @@ def test_a_change_at_midnight_counts_for_revenue_from_the_next_day(report):
         "sector_revenue_as_of",
         companies=[{"company_id": A, "sector": "old"}],
         company_changes=[{"company_id": A, **change} for change in changes],
-        raw_transactions=[{**paid, "amount": f"{n}", "created_at": f"2024-4-{n}"} for n in range(1, 5)],
+        raw_transactions=[
+            {**paid, "amount": str(day), "created_at": f"2024-4-{day}"} for day in range(1, 5)
+        ],
     )
 
     expected = [("old", None, 2, 3.0, 1), ("new", None, 1, 3.0, 1), (None, None, 1, 4.0, 1)]
@@ -107,7 +110,8 @@ def test_each_kind_of_lost_change_is_found_and_a_repeat_is_not(report):
 
 
 def test_transitions_follow_edit_time_with_undated_updates_first(report):
-    edits = [(A, 2, "refunded"), (A, None, "paid"), (A, 2, "refunded"), (B, 1, "?"), ("x", 1, "paid")]
+    edits = [(A, 2, "refunded"), (A, None, "paid"), (A, 2, "refunded")]
+    edits += [(B, 1, "?"), ("x", 1, "paid")]
     updates = [
         {"id": key, "updated_at": april(day), "status": status, "amount": "2"}
         for key, day, status in edits
@@ -119,7 +123,8 @@ def test_transitions_follow_edit_time_with_undated_updates_first(report):
         transaction_updates=numbered(updates),
     )
 
-    moves = [("pending_payment", "paid"), ("paid", "refunded"), ("refunded",) * 2, (None, "unknown")]
+    moves = [("pending_payment", "paid"), ("paid", "refunded"), ("refunded", "refunded")]
+    moves += [(None, "unknown")]
     assert_same_rows(transitions, [(*move, 1, 2.0) for move in moves])
 
 

@@ -101,7 +101,8 @@ def test_quantiles_keep_the_parallelism_of_the_scan(spark, sample_dir, monkeypat
 
 
 def test_the_top_days_of_the_master_are_not_joined_back_to_its_rows(spark, sample_dir):
-    transactions = rules.validate(rules.type_columns(read_input(spark, sample_dir, "raw_transactions")))
+    export = read_input(spark, sample_dir, "raw_transactions")
+    transactions = rules.validate(rules.type_columns(export))
 
     with settings(spark, WITHOUT_BROADCASTS):
         assert "Join" not in plan(daily.top_master_days(transactions))

@@ -17,6 +17,7 @@ from siltless.sources.inputs import read_input, stream_input
 from siltless.streaming.companies import ChangeStream
 from siltless.streaming.enrichment import EnrichmentStream, both_logs
 from siltless.streaming.stations import (
+    AVAILABLE,
     EmptySessionStream,
     HistoryStream,
     LatestStatusStream,
@@ -151,7 +152,7 @@ def test_a_running_stream_keeps_what_arrives_raw(spark, lake, awkward_dir, tmp_p
 def test_enrichment_is_the_same_when_both_logs_come_shuffled_and_apart(
     spark, lake, awkward_dir, tmp_path
 ):
-    logs = {name: read_rows(awkward_dir, name) for name in ("transaction_updates", "company_changes")}
+    logs = {log: read_rows(awkward_dir, log) for log in ("transaction_updates", "company_changes")}
     initial = [read_input(spark, awkward_dir, name) for name in ("raw_transactions", "companies")]
 
     def arrivals(*parts):
@@ -177,7 +178,7 @@ def test_a_daily_version_outlives_thirty_batches(spark, lake, tmp_path):
     for number in range(1, 31):
         deliver(tmp_path, "transaction_updates", [update(number)])
     reader = spark.readStream.schema(INPUT_TABLES["transaction_updates"])
-    stream = reader.option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/transaction_updates.parquet")
+    stream = reader.option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/*.parquet")
 
     assert job.catch_up(stream).first().record_id == 30
 
@@ -205,7 +206,7 @@ def test_repeats_write_no_old_hour_but_still_outrank_an_earlier_correction(spark
         """A snapshot in which one station is live, and another may repeat yesterday's reading."""
         shown = [("live", 1, 90_000 + snapshot_id), ("silent", silent_bikes, 5)]
         stations = [
-            {"station_id": name, "num_bikes_available": n, "num_docks_available": 1, "last_reported": at}
+            {"station_id": name, "last_reported": at, **dict.fromkeys(AVAILABLE.names, n)}
             for name, n, at in shown
         ]
         payload = json.dumps({"last_updated": 90_100, "data": {"stations": stations}})
