@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltless.llm.batches import map_slices
-from siltless.llm.expressions import constant, let, text_or_empty
+from siltless.llm.expressions import constant, has_word, let, text_or_empty
 from siltless.llm.jaccard import rtree
 from siltless.llm.jaccard.signatures import LEVELS, SKETCH, Signer
 from siltless.operators.graphs import connected_components
@@ -147,7 +147,8 @@ class _Forest:
         originals = identified.join(broadcast_if_small(self.copies), ["id", "fingerprint"], "anti")
         self._placed = store(self._place(store(self._keep_rare_signatures(originals))))
         # Sets are larger than their texts, so they are built only for the documents placed.
-        wanted = texts.join(broadcast_if_small(self._placed.select("id")), "id", "semi").distinct()
+        placed = broadcast_if_small(self._placed.select("id"))
+        wanted = texts.where(has_word(F.col("text"))).join(placed, "id", "semi").distinct()
         shingles = map_slices(F.col("text"), "binary", lambda: signer.pack)
         self._sets = store(wanted.select("id", shingles.alias("shingles")))
 

@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from siltless.llm.jaccard import drop_near_duplicates, rtree, similar_pairs, similarity_components
+from siltless.llm import queries
+from siltless.llm.jaccard import (
+    drop_near_duplicates,
+    join,
+    rtree,
+    similar_pairs,
+    similarity_components,
+)
 from siltless.llm.jaccard.signatures import LEVELS, Signer
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import documents, in_id_order, prose, table, with_odd_rows, words_in
@@ -63,6 +70,38 @@ def test_components_equal_brute_force(spark, width, threshold, block_rows):
     assert in_id_order(found, "n_shingles", "component_id") == list(zip(map(len, sets), components))
 
 
+def test_the_query_links_at_exactly_nine_tenths(spark, tmp_path):
+    texts = [prose(1, 102), prose(1, 92), prose(2, 102), prose(2, 91), None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = queries.near_duplicate_components(spark, str(tmp_path))
+
+    assert sorted(tuples(found)) == [(0, 100, 0), (1, 90, 0), (2, 100, 2), (3, 89, 3), (4, 0, 4)]
+
+
+def test_empty_texts_under_repeated_ids_link_nothing(spark):
+    rows = [(0, prose(1, 102)), (1, prose(1, 91)), (0, ""), (1, None)] * 2
+
+    found = similarity_components(table(spark, rows, "doc_id long, text string"), 3, 0.9)
+
+    assert in_id_order(found, "component_id") == [0] * 4 + [1] * 4
+
+
+def test_a_large_group_of_near_copies_needs_no_search_across_blocks(spark, monkeypatch):
+    visits, route = [], join._Forest._visits
+
+    def counted(forest, labelled):
+        rows = route(forest, labelled)
+        visits.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(join._Forest, "_visits", counted)
+    docs = documents(spark, [f"{prose(1)} copy {number}" for number in range(1500)])
+
+    assert set(in_id_order(similarity_components(docs, block_rows=20), "component_id")) == {0}
+    assert visits == [0]
+
+
 def test_no_link_between_different_sets_is_lost_under_skew(spark, as_if_huge):
     texts = families()
     sets, links, _ = brute_force(texts, 5, 0.8)
