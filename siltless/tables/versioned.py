@@ -325,6 +325,7 @@ class VersionedTable:
         def listed(template: str, names: Sequence[str], separator: str = ", ") -> str:
             return separator.join(template.format(f"`{name}`") for name in names)
 
+        folders = f"{self.path}/{{{','.join(version.changes)}}}".replace("`", "``")
         same_key = listed("base.{0} = changes.{0}", self._keys, " AND ")
         ranks = [f"struct({listed(side, self._precedence)})" for side in ("base.{}", "changes.{}")]
         base_wins = " > ".join(ranks) if base and not base.is_seed else "false"
@@ -333,7 +334,7 @@ class VersionedTable:
         return f"""
             WITH changes AS (
                 SELECT {listed("{}", self._schema.names)}
-                FROM parquet.`{self.path}/{{{",".join(version.changes)}}}`
+                FROM parquet.`{folders}`
             ), ranked AS (
                 SELECT *, row_number() OVER (
                     PARTITION BY {listed("{}", self._keys)}
