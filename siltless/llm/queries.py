@@ -15,6 +15,7 @@ from siltless.llm.toxicity import fit_toxicity, score_toxicity
 from siltless.operators.joins import broadcast_if_small
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+DOMAIN_EXAMPLES_PER_LABEL = 10_000
 
 TOXIC_FROM = 0.3
 TOXICITY_EXAMPLES_PER_LABEL = 5000
@@ -46,12 +47,18 @@ def piece_model(folder: str | None = None) -> pieces.PieceModel:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to take each document so that the languages get their share of the tokens."""
-    docs = read_documents(spark, data_dir)
-    classified = mixing.DomainClassifier.fit(docs, "lang").classify(docs)
-    members = classified.select("doc_id", "source", "n_tokens", "posterior")
-    chances = [F.zeroifnull(F.col("posterior")[one]).alias(f"p_{one}") for one in LANGUAGE_WEIGHTS]
-    rated = mixing.mix_to_targets(members, LANGUAGE_WEIGHTS).rated
+    """How often to take each document so that good text of each language gets its share of tokens.
+
+    The labelled documents teach the domains: a language if they are good, and otherwise ``junk``.
+    """
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    labelled = join_label_sample(docs, labels, "quality", DOMAIN_EXAMPLES_PER_LABEL)
+    domain = F.when(F.col("quality") == 1, F.col("lang")).otherwise("junk")
+    classifier = mixing.DomainClassifier.fit(labelled.withColumn("domain", domain), "domain")
+    members = classifier.classify(docs).select("doc_id", "source", "n_tokens", "posterior")
+    weights = {**LANGUAGE_WEIGHTS, "junk": 0.0}
+    chances = [F.zeroifnull(F.col("posterior")[name]).alias(f"p_{name}") for name in weights]
+    rated = mixing.mix_to_targets(members, weights).rated
     return rated.select("doc_id", "source", "n_tokens", *chances, "rate", "copies")
 
 
