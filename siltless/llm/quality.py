@@ -41,7 +41,7 @@ _RARER_CLASSES = (
     f"[{_PUNCTUATION}]",
     rf"[^{_CAPITALS}\p{{N}}{_PUNCTUATION}]",
 )
-_CLASS_COUNT = 2 + len(_RARER_CLASSES)
+_CLASS_NAMES = [f"class {number}" for number in range(2 + len(_RARER_CLASSES))]
 
 
 @dataclass(frozen=True)
@@ -86,16 +86,14 @@ def fit_profiles(
     ranked by their spelling.
     """
     rows = trusted.select(F.col(lang).alias("lang"), text_or_empty(text).alias("text")).dropna()
-    words = rows.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    classes = let(words_of(F.col("text")), lambda found: _class_counts(F.col("text"), found))
-    sums = [F.sum(F.col("classes")[index]) for index in range(_CLASS_COUNT)]
-    counted = with_fields(rows, F.struct(classes.alias("classes")))
-    characters = dict(collect_per_label(counted.groupBy("lang").agg(F.array(*sums))))
     with scratch_tables(trusted.sparkSession) as store:
-        counts = store(words.groupBy("lang", "word").count())
-        sizes = collect_per_label(counts.groupBy("lang").agg(F.sum("count")))
+        counts = store(_count_words_and_classes(rows))
+        by_class = [F.sum(F.when(F.col("word") == name, F.col("count"))) for name in _CLASS_NAMES]
+        words = counts.where(~F.col("word").isin(_CLASS_NAMES))
+        characters = dict(collect_per_label(counts.groupBy("lang").agg(F.array(*by_class))))
+        sizes = collect_per_label(words.groupBy("lang").agg(F.sum("count")))
         order = [F.desc("count"), F.col("word")]
-        commonest = top_per_key(counts, ["lang"], order, common_words, "rank").collect()
+        commonest = top_per_key(words, ["lang"], order, common_words, "rank").collect()
     return [
         LanguageProfile(
             name,
@@ -107,6 +105,23 @@ def fit_profiles(
     ]
 
 
+def _count_words_and_classes(rows: DataFrame) -> DataFrame:
+    """Count both in one pass over the texts, the classes under names that no word can have."""
+
+    def split(words: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(_CLASS_NAMES), words).alias("entries"),
+            _class_counts(F.col("text"), words).alias("classes"),
+        )
+
+    return (
+        with_fields(rows, let(words_of(F.col("text")), split))
+        .select("lang", "classes", F.posexplode("entries").alias("place", "word"))
+        .groupBy("lang", "word")
+        .agg(F.sum(F.coalesce(F.get("classes", "place"), F.lit(1))).alias("count"))
+    )
+
+
 def judge_quality(
     docs: DataFrame,
     profiles: Sequence[LanguageProfile],
@@ -275,7 +290,7 @@ def _verdict(measured: Column, has_profile: Column, limits: QualityLimits) -> Co
     odd_characters = strays(
         nearest["characters"],
         limits.most_character_distance,
-        F.lit(_CLASS_COUNT),
+        F.lit(len(_CLASS_NAMES)),
         measured["length"],
         limits.least_characters_compared,
     )
