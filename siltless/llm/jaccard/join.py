@@ -25,13 +25,7 @@ from siltless.llm.expressions import constant, has_word, let, text_or_empty
 from siltless.llm.jaccard import rtree
 from siltless.llm.jaccard.signatures import LEVELS, SKETCH, Signer
 from siltless.operators.graphs import connected_components
-from siltless.operators.joins import (
-    Lookup,
-    broadcast_if_small,
-    lookup_join,
-    salted_join,
-    size_in_bytes,
-)
+from siltless.operators.joins import Lookup, broadcast_if_small, lookup_join, salted_join
 from siltless.operators.ranking import dedup_keep_last
 from siltless.runtime.scratch import Store, checkpoint, scratch_tables
 
