@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltless.operators.cleaning import drop_null_keys
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.sequences import Sequences
 from siltless.plans.transactions import rules

@@ -18,7 +18,7 @@ from siltless.plans.transactions.csv_loads import CsvLoads
 from siltless.runtime.scratch import checkpoint, scratch_tables
 from siltless.schemas import DATE, DOUBLE, INT, LONG, TEXT, columns
 from siltless.sources.csv import land_raw_csv, scan_csv_strings
-from siltless.tables.catalog import read_table
+from siltless.tables.catalog import read_table, table_row_count
 from siltless.tables.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,12 @@ def publish_master(lake: Lake) -> MasterRun:
         master = lake.publish(MASTER_TABLE, daily.attach_group_aggregates(transactions, aggregates))
     target = lineage.Dataset.count(lake.qualified(MASTER_TABLE), master)
     lineage.record_lineage(lake, run_id, source, target)
-    run = MasterRun(run_id, source.rows, target.rows, daily.top_days(aggregates.rows).collect())
+    run = MasterRun(
+        run_id,
+        rows_in=source.rows,
+        rows_out=table_row_count(lake.spark, target.name),
+        top_days=daily.top_days(aggregates.rows).collect(),
+    )
     log.info("%d rows in, %d out, %d discarded", run.rows_in, run.rows_out, run.rows_discarded)
     for rank, day in enumerate(run.top_days, start=1):
         log.info("Largest day %d: %s", rank, day.asDict())
