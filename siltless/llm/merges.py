@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 
@@ -11,6 +12,9 @@ from siltless.llm.batches import offsets_of, run_starts
 
 _NO_RANK = np.iinfo(np.int32).max
 
+# In a shorter word, looking for places to cut it costs more than it saves.
+_LONGEST_UNCUT = 32
+
 # A word needs a round for each of its merges, and each round passes over all its symbols. Beyond
 # this length that would be quadratic, so the same merges are taken from a heap instead.
 _LONGEST_IN_ROUNDS = 256
@@ -32,13 +36,21 @@ class MergeTable:
         pairs, ranks, results = zip(*merges)
         self._pairs = np.array(pairs, np.int64)
         self._ranks, self._results = np.array(ranks, np.int32), np.array(results, np.int32)
+        adjacent = {
+            pieces[left][0] << 32 | pieces[right][0]
+            for piece in pieces
+            for left, right in pairwise(piece)
+            if left in pieces and right in pieces
+        }
+        self._adjacent = np.array(sorted(adjacent), np.int64)
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each word until no pair is left; return the symbols and word offsets then.
 
         Words are the non-empty stretches between ``offsets``. Negative symbols never merge.
         """
-        lengths = np.diff(offsets)
+        borders = self._cut_at_seams(symbols, offsets)
+        lengths = np.diff(borders)
         merged, survives = symbols.copy(), np.ones(len(symbols), bool)
         short = lengths <= _LONGEST_IN_ROUNDS
         places = np.flatnonzero(short.repeat(lengths))
@@ -46,10 +58,24 @@ class MergeTable:
         if not short.all():
             outcomes = zip(self._ranks.tolist(), self._results.tolist())
             rules = dict(zip(self._pairs.tolist(), outcomes))
-            for start, end in zip(offsets[:-1][~short], offsets[1:][~short]):
+            for start, end in zip(borders[:-1][~short], borders[1:][~short]):
                 _merge_from_heap(merged[start:end], survives[start:end], rules)
         return merged[survives], offsets_of(survives)[offsets]
 
+    def _cut_at_seams(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Also end a long word between two characters that stand side by side in no piece.
+
+        No merge can cross there, so text without spaces, such as Chinese, falls into short words.
+        """
+        lengths = np.diff(offsets)
+        places = np.flatnonzero((lengths > _LONGEST_UNCUT).repeat(lengths))
+        pairs = symbols[places - 1].astype(np.int64) << 32 | symbols[places]
+        nearest = self._adjacent.take(self._adjacent.searchsorted(pairs), mode="clip")
+        is_border = np.zeros(len(symbols) + 1, bool)
+        is_border[places] = nearest != pairs
+        is_border[offsets] = True
+        return np.flatnonzero(is_border)
+
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank and the result of each pair."""
         pairs = left.astype(np.int64) << 32 | right

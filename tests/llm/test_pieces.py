@@ -7,7 +7,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from siltless.llm import pieces, queries
+from siltless.llm import merges, pieces, queries
 from tests.helpers import assert_same_rows, read_rows, tuples
 from tests.llm.corpora import documents, in_id_order, prose, table, with_odd_rows
 
@@ -43,6 +43,21 @@ def test_decoding_any_ids_equals_the_library(model, library, rows):
     assert decoded.to_pylist() == [library.decode([*row, 2]) for row in rows]
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.tuples(FRAGMENTS | st.text(max_size=3), st.integers(1, 300)), max_size=6))
+def test_long_words_equal_the_library(model, library, runs):
+    texts = ["".join(fragment * times for fragment, times in runs), "short words"]
+
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_text_without_spaces_is_merged_in_rounds(model, library, monkeypatch):
+    monkeypatch.delattr(merges, "_merge_from_heap")
+    texts = ["今天天气很好，我们去公园散步。" * 500, prose(1, 2000).replace(" ", "\n")]
+
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_long_and_odd_texts_round_trip(spark, model, library):
     texts = [None, "", "\0", "a" * 100_000, " " * 3001 + "x", prose(1, 5000).replace(" ", "")]
     texts += [prose(number, 200_000) for number in range(2)] + ["last"]
