@@ -24,7 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _TOKEN = re.compile("[a-z0-9]+")
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_WILDCARDS = {"*": ".*", "^": r"(?:[^a-z0-9]|\A|\Z)"}
+_SEPARATOR = r"(?:\A|[^a-z0-9]|\Z)"
 
 # The groups are the host, the path and the query.
 _URL = "://([^/?#]*)([^?#]*)([^#]*)"
@@ -60,10 +60,13 @@ def pattern_rule(verdict: str, pattern: str) -> Rule:
     """Text that may stand anywhere, in either case. A longer pattern outranks a shorter one.
 
     ``*`` is any text, and ``^`` is an end of the URL or a character that is no letter or digit.
+    Matching takes time linear in the URL's length, however many ``*`` there are.
     """
     lowered = pattern.translate(_LOWER_CASE).strip("*")
-    regex = "".join(_WILDCARDS.get(character) or re.escape(character) for character in lowered)
-    return Rule(pattern, verdict, f"(?ais){regex}", _whole_tokens(lowered), (0, len(pattern)))
+    parts = [_SEPARATOR.join(map(re.escape, part.split("^"))) for part in lowered.split("*")]
+    # A part's first match leaves the most room for the rest, and a lookahead never tries another.
+    regex = "".join(f"(?=(?P<p{n}>.*?{part}))(?P=p{n})" for n, part in enumerate(parts))
+    return Rule(pattern, verdict, rf"(?ais)\A{regex}", _whole_tokens(lowered), (0, len(pattern)))
 
 
 def _whole_tokens(pattern: str) -> tuple[str, ...]:

@@ -66,6 +66,23 @@ def test_the_index_loses_no_rule_that_fits(patterns, sites, address):
     assert {rule for rule in rules if re.search(rule.regex, address)} <= fetched
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(spelled("a", "b", ".", "*", "^"), spelled("", "a", "B", ".", "/"))
+def test_a_pattern_fits_wherever_some_choice_of_its_wildcards_does(pattern, address):
+    wildcards = {"*": ".*", "^": "([^a-z0-9]|^|$)"}
+    any_choice = "".join(wildcards.get(one, re.escape(one)) for one in pattern)
+
+    fits = re.search(pattern_rule("block", pattern).regex, address)
+    assert bool(fits) == bool(re.search(any_choice, address.lower()))
+
+
+def test_a_long_url_that_almost_fits_many_wildcards_does_not_stall():
+    rule = pattern_rule("block", "/a*/a*/a*/a*/b")
+    index, address = RuleIndex([rule], {}), "a.net" + "/a" * 200_000
+
+    assert (index.decide(address), index.decide(f"{address}/b")) == (None, rule)
+
+
 def test_a_url_fetches_only_the_rules_of_its_rare_tokens():
     rules = [site_rule("block", f"www.site{number}.com/") for number in range(5000)]
     index = RuleIndex(rules, {"www": 900, "com": 900, "site7": 1})
