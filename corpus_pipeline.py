@@ -10,6 +10,7 @@ from siltless.llm.corpus import read_documents
 from siltless.llm.expressions import has_word
 from siltless.llm.queries import LANGUAGE_WEIGHTS, language_profiles, piece_model
 from siltless.runtime.scratch import temporary_table
+from siltless.tables.lake import Lake
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -81,3 +82,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = temporary_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(lake: Lake, sf_dir: str) -> DataFrame:
+    """``run``, but keep each stage's result as a table of ``lake``, under the stage's name.
+
+    A stage that the lake already holds is not computed again, so a run that was stopped goes on
+    after its last finished stage, also in a new session. Give each corpus a lake of its own.
+    """
+    docs = read_documents(lake.spark, sf_dir)
+    for name, stage in STAGES:
+        if not lake.attach(name):
+            lake.publish(name, stage(lake.spark, docs, sf_dir))
+        docs = lake.table(name)
+    return docs

@@ -2,7 +2,8 @@ import pytest
 
 import corpus_pipeline
 from siltless.llm.queries import LANGUAGE_WEIGHTS
-from tests.helpers import read_rows
+from siltless.tables.lake import Lake
+from tests.helpers import read_rows, stopped_at
 from tests.llm.corpora import documents, in_id_order, prose, with_odd_rows, words_in
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -36,6 +37,25 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name, row
     assert STAGES[name](spark, docs.limit(0), sample_dir).isEmpty()
 
 
+def test_a_stopped_publication_goes_on_after_its_last_finished_stage(spark, lake, monkeypatch):
+    documents(spark, [prose(1), None]).write.parquet(lake.path("input", "documents.parquet"))
+    ran = []
+
+    def drop_nulls(spark, docs, sf_dir):
+        ran.append(sf_dir)
+        return docs.dropna()
+
+    stages = [("present", drop_nulls), ("sentencepiece", STAGES["sentencepiece"])]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with stopped_at(Lake, "switch", after_calls=1):
+        corpus_pipeline.publish(lake, lake.path("input"))
+    reopened = Lake(spark, lake.root, f"{lake.schema}_reopened")
+    tokens = corpus_pipeline.publish(reopened, lake.path("input"))
+
+    assert in_id_order(tokens, "doc_id", "round_trips") == [(0, True)]
+    assert reopened.table("present").count() == len(ran) == 1
+
+
 def test_the_whole_pipeline_gives_unique_mixed_documents_that_decode(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
     rows = corpus_pipeline.run(spark, sample_dir).drop("ids").collect()
