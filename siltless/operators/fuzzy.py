@@ -4,15 +4,22 @@ A listed text is cut into even segments, and two edits touch at most two of them
 under each way of leaving two segments out, and a text that looks for it tries the same cuts at
 every length and shift that two edits allow. Each key keeps two thirds of a text, so a common word
 does not bring all texts that have it together. After Li et al., "Pass-Join" (2011).
+
+Where many texts do share a key, such as the branches of a chain, the third that it leaves out is
+cut up in the same way, until the keys tell them apart.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltless.operators.joins import Lookup, lookup_join
+from siltless.runtime.scratch import checkpoint
+
 MOST_EDITS = 2
 _SEGMENTS = 6
 
@@ -25,35 +32,65 @@ _ALIGNMENTS = [
 ]
 
 
-def within_two_edits(sought: DataFrame, listed: DataFrame) -> DataFrame:
+def within_two_edits(sought: DataFrame, listed: DataFrame, most_per_key: int = 512) -> DataFrame:
     """All distinct pairs of a ``sought`` and a ``listed`` text, with their ``distance``.
 
-    Each side is one column of text. An edit inserts, deletes or replaces one code point.
+    Each side is one column of text. An edit inserts, deletes or replaces one code point. A key of
+    more than ``most_per_key`` listed texts is split further, which affects no result.
     """
-    seeking, filed = _keys(sought, "sought", _ALIGNMENTS), _keys(listed, "listed", [(0, 0)])
+    distance = F.levenshtein("sought", "listed", MOST_EDITS)
     return (
-        seeking.join(filed, "key")
-        .select("sought", "listed")
-        .distinct()
-        .withColumn("distance", F.explode(F.array(F.levenshtein("sought", "listed", MOST_EDITS))))
+        _candidates(_uncut(sought), _uncut(listed), most_per_key)
+        .withColumn("distance", F.explode(F.array(distance)))
         .where(F.col("distance") >= 0)
+        .distinct()
     )
 
 
-def _keys(texts: DataFrame, name: str, alignments: list[tuple[int, int]]) -> DataFrame:
+def _uncut(texts: DataFrame) -> DataFrame:
+    """Each ``text`` under a ``key`` for what is known of it, with the ``rest``: so far, all."""
+    distinct = texts.toDF("text").dropna().distinct()
+    return distinct.withColumns({"key": F.lit(0).cast("long"), "rest": F.col("text")})
+
+
+def _candidates(seeking: DataFrame, filed: DataFrame, most_per_key: int) -> DataFrame:
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        sought = left.select("key", F.col("text").alias("sought"))
+        return sought.join(right.select("key", F.col("text").alias("listed")), "key").drop("key")
+
+    found = []
+    while True:
+        seeking, filed = _cut(seeking, _ALIGNMENTS), _cut(filed, [(0, 0)])
+        sizes = filed.where(F.length("rest") > MOST_EDITS).groupBy("key").count()
+        crowded = Lookup.of(sizes.where(F.col("count") > most_per_key), ["key"], weight="count")
+        if not crowded.size_bytes:
+            return reduce(DataFrame.union, found, meet(seeking, filed))
+        sides = [lookup_join(side, crowded) for side in (seeking, filed)]
+        found.append(meet(*(side.where(F.isnull("count")) for side in sides)))
+        seeking, filed = (checkpoint(side.where(F.isnotnull("count")).distinct()) for side in sides)
+
+
+def _cut(rows: DataFrame, alignments: list[tuple[int, int]]) -> DataFrame:
+    """For each way of leaving two segments in the ``rest``, move the others into the ``key``."""
     cuts = ", ".join(
         f"named_struct('one', {one}, 'two', {two}, 'longer', {longer}, 'shift', {shift})"
         for one, two in combinations(range(_SEGMENTS), 2)
         for longer, shift in alignments
     )
-    rows = texts.toDF(name).dropna().distinct().withColumn("own_length", F.length(name))
     one, two, longer, shift = map(F.col, ("one", "two", "longer", "shift"))
     length = F.col("own_length") - longer
 
-    def part(first, end, moved):
-        start, stop = (F.floor(length * at / _SEGMENTS).cast("int") for at in (first, end))
-        return F.substring(name, start + moved + 1, stop - start)
+    def border(segment, moved):
+        return F.floor(length * segment / _SEGMENTS).cast("int") + moved
 
-    kept = part(0, one, 0), part(one + 1, two, shift), part(two + 1, _SEGMENTS, longer)
-    placed = rows.selectExpr("*", f"inline(array({cuts}))").where(length >= 0)
-    return placed.select(name, F.xxhash64(length, one, two, *kept).alias("key"))
+    steps = (0, 0), (one, 0), (one + 1, shift), (two, shift), (two + 1, longer), (_SEGMENTS, longer)
+    borders = [border(*step) for step in steps]
+    parts = [F.substring("rest", start + 1, stop - start) for start, stop in pairwise(borders)]
+    kept, left_out = parts[::2], parts[1::2]
+    return (
+        rows.withColumn("own_length", F.length("rest"))
+        .selectExpr("*", f"inline(array({cuts}))")
+        .where(length >= 0)
+        .select("text", F.xxhash64("key", length, one, two, *kept), F.concat(*left_out))
+        .toDF("text", "key", "rest")
+    )

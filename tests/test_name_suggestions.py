@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from siltless.functions.text import WHITE_SPACE
-from siltless.operators.fuzzy import within_two_edits
+from siltless.operators import fuzzy
 from tests.helpers import assert_same_rows, read_rows, specified
 
 
@@ -22,7 +22,8 @@ def distance(left, right):
     return row[-1]
 
 
-def test_no_pair_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("most_per_key", [512, 0])
+def test_no_pair_within_two_edits_is_missed(spark, most_per_key):
     random, letters = Random(3), "abé😀"
     listed = {"".join(random.choices(letters, k=length)) for length in range(22) for _ in range(3)}
     sought = set()
@@ -34,7 +35,20 @@ def test_no_pair_within_two_edits_is_missed(spark):
     sides = (spark.createDataFrame(zip([*side, None]), "text string") for side in (sought, listed))
 
     pairs = [(one, other, distance(one, other)) for one in sought for other in listed]
-    assert_same_rows(within_two_edits(*sides), [pair for pair in pairs if pair[2] <= 2])
+    found = fuzzy.within_two_edits(*sides, most_per_key)
+    assert_same_rows(found, [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_the_branches_of_a_chain_are_not_all_compared_with_each_other(spark):
+    # Made-up names that differ only in a code at the end.
+    name = "concat('corner market and bakery, branch ', left(md5(string(id)), 8))"
+    listed, sought = (spark.range(300).selectExpr(one) for one in (name, f"substr({name}, 2)"))
+
+    compared = fuzzy._candidates(fuzzy._uncut(sought), fuzzy._uncut(listed), 16).distinct()
+
+    pairs = compared.collect()
+    assert sum(row.sought == row.listed[1:] for row in pairs) == 300
+    assert len(pairs) < 10 * 300
 
 
 @pytest.mark.query("merchant_name_suggestions")
