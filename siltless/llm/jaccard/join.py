@@ -251,21 +251,22 @@ class _Forest:
         """Send documents to the heavier blocks that hold one of their signatures, once to each.
 
         Blocks of one ``owner`` are known to be connected. Going through the distinct owners of a
-        signature first means that they are never even paired.
+        signature first means that they are never even paired, and that the members of a large group
+        are not repeated for each light outsider that shares a signature with them.
         """
         postings = self._store(
             labelled.select("*", F.explode("signatures").alias("signature"))
             .groupBy("signature", "owner", "load", "block")
             .agg(F.collect_list(F.struct("id", "label", "bulk")).alias("holders"))
         )
-        hosts = postings.select(
-            "signature", F.col("owner").alias("host_owner"), F.struct("load", "block").alias("host")
-        )
+        own = F.struct("load", "block")
+        hosts = postings.select("signature", F.col("owner").alias("host_owner"), own.alias("host"))
+        owners = hosts.groupBy("signature", "host_owner").agg(F.max("host").alias("heaviest"))
         return (
-            postings.join(hosts.drop("host").distinct(), "signature")
-            .where(F.col("owner") != F.col("host_owner"))
+            postings.join(owners, "signature")
+            .where((F.col("owner") != F.col("host_owner")) & (own < F.col("heaviest")))
             .join(hosts, ["signature", "host_owner"])
-            .where(F.struct("load", "block") < F.col("host"))
+            .where(own < F.col("host"))
             .groupBy("host", "block")
             .agg(F.array_distinct(F.flatten(F.collect_list("holders"))).alias("holders"))
             .select("host.block", F.inline("holders"))
