@@ -27,6 +27,7 @@ from siltless.llm.jaccard.signatures import LEVELS, SKETCH, Signer
 from siltless.operators.graphs import connected_components
 from siltless.operators.joins import Lookup, broadcast_if_small, lookup_join, salted_join
 from siltless.operators.ranking import dedup_keep_last
+from siltless.runtime import limits
 from siltless.runtime.scratch import Store, checkpoint, scratch_tables
 
 # A set counts as one row of a block for each time that it has this many shingles (16 KiB).
@@ -217,7 +218,11 @@ class _Forest:
         )
 
     def _place(self, candidates: DataFrame) -> DataFrame:
-        """Add each document's ``block``, that block's ``load``, and the ``pivot`` of its home."""
+        """Add each document's ``block``, that block's ``load``, and the ``pivot`` of its home.
+
+        A home's blocks are dealt into lanes, ``block_rows`` at a time. The ``lane`` salts joins by
+        signature: it is 0 for an ordinary home, and spreads a huge one over all tasks.
+        """
         held = candidates.select("*", F.explode("signatures").alias("signature"))
         homes = held.groupBy("signature").agg(
             F.sum(F.when(F.col("signature") == F.col("home"), F.col("bulk"))).alias("residents"),
@@ -225,12 +230,15 @@ class _Forest:
         )
         homes = homes.where("residents > 0").withColumnRenamed("signature", "home")
         blocks = F.ceil(F.col("residents") / self._block_rows)
+        number = F.pmod(F.xxhash64("id"), blocks)
+        lanes = limits.shuffle_tasks(candidates.sparkSession)
         return lookup_join(candidates, self._lookup(homes, "home", "residents")).select(
             "id",
             "signatures",
             "bulk",
             "pivot",
-            F.xxhash64("home", F.pmod(F.xxhash64("id"), blocks)).alias("block"),
+            F.xxhash64("home", number).alias("block"),
+            (F.floor(number / self._block_rows) % lanes).alias("lane"),
             (F.col("residents") / blocks).alias("load"),
         )
 
@@ -241,7 +249,7 @@ class _Forest:
         queues = self._lookup(queues, "block", "queue")
         shards = F.ceil(F.col("queue") / self._block_rows)
         hosts = lookup_join(labelled, queues).where(F.isnotnull("queue"))
-        hosts = hosts.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        hosts = hosts.withColumn("shard", _each_up_to(shards - 1))
         guests = lookup_join(visitors, queues).withColumn("shard", F.pmod(F.hash("id"), shards))
         return _in_role(hosts, indexed=True, asking=False).union(
             _in_role(guests, indexed=False, asking=True)
@@ -252,20 +260,23 @@ class _Forest:
 
         Blocks of one ``owner`` are known to be connected. Going through the distinct owners of a
         signature first means that they are never even paired, and that the members of a large group
-        are not repeated for each light outsider that shares a signature with them.
+        are not repeated for each light outsider that shares a signature with them. In both joins
+        the blocks stay in their lanes, and the other side is copied to each lane in use.
         """
         postings = self._store(
             labelled.select("*", F.explode("signatures").alias("signature"))
-            .groupBy("signature", "owner", "load", "block")
+            .groupBy("signature", "lane", "owner", "load", "block")
             .agg(F.collect_list(F.struct("id", "label", "bulk")).alias("holders"))
         )
         own = F.struct("load", "block")
-        hosts = postings.select("signature", F.col("owner").alias("host_owner"), own.alias("host"))
-        owners = hosts.groupBy("signature", "host_owner").agg(F.max("host").alias("heaviest"))
+        hosts = postings.select(
+            "signature", "lane", F.col("owner").alias("host_owner"), own.alias("host")
+        )
         return (
-            postings.join(owners, "signature")
+            postings.join(_rival_owners(hosts), ["signature", "lane"])
             .where((F.col("owner") != F.col("host_owner")) & (own < F.col("heaviest")))
-            .join(hosts, ["signature", "host_owner"])
+            .withColumn("lane", _each_up_to(F.col("owner_last_lane")))
+            .join(hosts, ["signature", "host_owner", "lane"])
             .where(own < F.col("host"))
             .groupBy("host", "block")
             .agg(F.array_distinct(F.flatten(F.collect_list("holders"))).alias("holders"))
@@ -280,6 +291,24 @@ class _Forest:
         return blocks.applyInArrow(lambda block: task(block, threshold), schema)
 
 
+def _rival_owners(hosts: DataFrame) -> DataFrame:
+    """The owners of each signature that has several, once in every lane that it reaches."""
+    owners = hosts.groupBy("signature", "host_owner").agg(
+        F.max("host").alias("heaviest"), F.max("lane").alias("owner_last_lane")
+    )
+    signature = Window.partitionBy("signature")
+    return (
+        owners.withColumn("owners", F.count("*").over(signature))
+        .withColumn("last_lane", F.max("owner_last_lane").over(signature))
+        .where("owners > 1")
+        .select(*owners.columns, _each_up_to(F.col("last_lane")).alias("lane"))
+    )
+
+
+def _each_up_to(last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), last))
+
+
 def _at_home(rows: DataFrame, indexed: bool) -> DataFrame:
     alone = rows.withColumns({"shard": F.lit(0), "label": F.col("id")})
     return _in_role(alone, indexed, asking=True)

@@ -102,6 +102,23 @@ def test_a_large_group_of_near_copies_needs_no_search_across_blocks(spark, monke
     assert visits == [0]
 
 
+def test_a_crowded_home_is_spread_over_lanes_and_keeps_the_links_between_them(spark, monkeypatch):
+    lanes, route = set(), join._Forest._visitors
+
+    def noted(forest, labelled):
+        lanes.update(lane for (lane,) in tuples(labelled.select("lane")))
+        return route(forest, labelled)
+
+    monkeypatch.setattr(join._Forest, "_visitors", noted)
+    members = [f"{prose('common', 200)} {prose(number, 20)}" for number in range(50)]
+    # Each of these is similar to its own member alone, so one lost link would split the component.
+    satellites = [f"{member} {prose(member, 45)}" for member in members]
+    found = similarity_components(documents(spark, members + satellites), block_rows=3)
+
+    assert in_id_order(found, "component_id") == [0] * 100
+    assert len(lanes) > 1
+
+
 def test_no_link_between_different_sets_is_lost_under_skew(spark, as_if_huge):
     texts = families()
     sets, links, _ = brute_force(texts, 5, 0.8)
