@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltless.llm import jaccard, line_dedup, mixing, pieces, quality
+from siltless.llm import cli, jaccard, line_dedup, mixing, pieces, quality
 from siltless.llm.corpus import read_documents
 from siltless.llm.expressions import has_word
 from siltless.llm.queries import LANGUAGE_WEIGHTS, language_profiles, piece_model
@@ -96,3 +98,20 @@ def publish(lake: Lake, sf_dir: str) -> DataFrame:
             lake.publish(name, stage(lake.spark, docs, sf_dir))
         docs = lake.table(name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish every stage that the lake still lacks, and print how many documents each kept."""
+    parser = cli.parser_with_session("corpus_pipeline.py", main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--lake", required=True, help="folder for the tables of the stages")
+    parser.add_argument("--schema", default="corpus", help="SQL schema to publish under")
+    args = parser.parse_args(arguments)
+    lake = Lake(cli.session_of(args), args.lake, args.schema)
+    publish(lake, args.data_dir)
+    for name, _ in STAGES:
+        print(f"{lake.qualified(name)}: {lake.table(name).count()} documents")
+
+
+if __name__ == "__main__":
+    main()
