@@ -14,6 +14,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The first byte of a packed text tells in which form the rest is.
+_VERBATIM, _PACKED = b"\x01", b"\x00"
+
 
 def strip(text: Column) -> Column:
     """``text`` without Unicode white space at either end."""
@@ -39,3 +42,17 @@ def null_if_in(text: Column, tokens: Sequence[str]) -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """Whether all of ``text`` matches; unlike with ``$``, a final line break does not slip by."""
     return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def pack_hex(text: Column) -> Column:
+    """Any text as bytes for ``unpack_hex``; pairs of lower-case hex digits take one byte each."""
+    digits = F.unhex(text)
+    return F.when(F.lower(F.hex(digits)) == text, F.concat(F.lit(_PACKED), digits)).otherwise(
+        F.concat(F.lit(_VERBATIM), text.cast("binary"))
+    )
+
+
+def unpack_hex(packed: Column) -> Column:
+    """Exactly the text that ``pack_hex`` was given."""
+    form, rest = F.substring(packed, 1, 1), F.substr(packed, F.lit(2))
+    return F.when(form == F.lit(_PACKED), F.lower(F.hex(rest))).otherwise(rest.cast("string"))

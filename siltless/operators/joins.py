@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
@@ -44,6 +44,10 @@ class Lookup:
         """Measure a frame that is already stored."""
         return cls(stored, keys, size_in_bytes(stored), weight)
 
+    def fits_broadcast(self, spark: SparkSession) -> bool:
+        """Whether rows can be joined to it where they are, without a shuffle."""
+        return self.size_bytes <= limits.BROADCAST_BYTES.get(spark)
+
 
 def lookup_join(rows: DataFrame, lookup: Lookup, sparse: bool = False) -> DataFrame:
     """Append the lookup's other columns to every row; a null or unknown key gives nulls.
@@ -53,7 +57,7 @@ def lookup_join(rows: DataFrame, lookup: Lookup, sparse: bool = False) -> DataFr
     first, and the others stay out of the shuffle.
     """
     keys = list(lookup.keys)
-    if lookup.size_bytes <= limits.BROADCAST_BYTES.get(rows.sparkSession):
+    if lookup.fits_broadcast(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup.rows), keys, "left")
     elif sparse:
         asking = checkpoint(filter_computed(rows, _has_key(lookup)))

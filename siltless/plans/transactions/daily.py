@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltless.functions.numbers import sum_or_zero
+from siltless.functions.text import pack_hex, unpack_hex
 from siltless.operators.cleaning import drop_null_keys
 from siltless.operators.joins import Lookup, lookup_join
 from siltless.operators.ranking import top_per_key
@@ -41,7 +42,14 @@ def daily_lookup(transactions: DataFrame) -> Lookup:
 
 def attach_group_aggregates(transactions: DataFrame, aggregates: Lookup | None = None) -> DataFrame:
     """Give each transaction the aggregates of its name and day; nulls if it lacks either."""
-    return lookup_join(transactions, aggregates or daily_lookup(transactions))
+    aggregates = aggregates or daily_lookup(transactions)
+    if aggregates.fits_broadcast(transactions.sparkSession):
+        return lookup_join(transactions, aggregates)
+    # The ids are most of a row, and the shuffle's own compression cannot shorten hex digits.
+    ids = [name for name in ("id", "company_id") if (name, "string") in transactions.dtypes]
+    packed = transactions.withColumns({name: pack_hex(F.col(name)) for name in ids})
+    joined = lookup_join(packed, aggregates)
+    return joined.withColumns({name: unpack_hex(F.col(name)) for name in ids})
 
 
 def _largest_first(amount: str) -> Column:

@@ -33,20 +33,24 @@ LAYERS = {
     "master": MASTER_TABLE,
 }
 
+# Rows consist mostly of hex ids, which Zstandard halves and Snappy leaves as they are. The master
+# table is promised to its readers as Snappy, and stays so.
+LAYER_COMPRESSION = "zstd"
+
 # The partition columns of the dated table, and how each is spelled in a folder name.
 DATE_PARTS = {"year": "yyyy", "month": "MM", "day": "dd"}
 
 
 def publish_bronze(lake: Lake, export: DataFrame) -> DataFrame:
-    return lake.publish(BRONZE_TABLE, rules.type_columns(export))
+    return lake.publish(BRONZE_TABLE, rules.type_columns(export), LAYER_COMPRESSION)
 
 
 def publish_silver(lake: Lake) -> DataFrame:
-    return lake.publish(SILVER_TABLE, rules.clean(lake.table(BRONZE_TABLE)))
+    return lake.publish(SILVER_TABLE, rules.clean(lake.table(BRONZE_TABLE)), LAYER_COMPRESSION)
 
 
 def publish_gold(lake: Lake) -> DataFrame:
-    return lake.publish(GOLD_TABLE, daily_aggregates(lake.table(SILVER_TABLE)))
+    return lake.publish(GOLD_TABLE, daily_aggregates(lake.table(SILVER_TABLE)), LAYER_COMPRESSION)
 
 
 def run_layers(lake: Lake, export: DataFrame) -> DataFrame:
@@ -58,9 +62,10 @@ def run_layers(lake: Lake, export: DataFrame) -> DataFrame:
 
 def stage_layers(lake: Lake, export: DataFrame) -> list[StagedTable]:
     """Write the next contents of the three layers and the master table, and show none of them."""
-    bronze = lake.stage(BRONZE_TABLE, rules.type_columns(export.select(*rules.COLUMNS)))
-    silver = lake.stage(SILVER_TABLE, rules.clean(bronze.rows))
-    gold = lake.stage(GOLD_TABLE, daily_aggregates(silver.rows))
+    typed = rules.type_columns(export.select(*rules.COLUMNS))
+    bronze = lake.stage(BRONZE_TABLE, typed, LAYER_COMPRESSION)
+    silver = lake.stage(SILVER_TABLE, rules.clean(bronze.rows), LAYER_COMPRESSION)
+    gold = lake.stage(GOLD_TABLE, daily_aggregates(silver.rows), LAYER_COMPRESSION)
     aggregates = Lookup.measured(gold.rows, NAME_DAY, weight="tx_count_by_name_day")
     master = lake.stage(MASTER_TABLE, attach_group_aggregates(silver.rows, aggregates))
     return [bronze, silver, gold, master]
@@ -78,11 +83,12 @@ def summarize_layers(lake: Lake) -> DataFrame:
     def summary(layer: str) -> DataFrame:
         is_valid = (F.col("amount") >= 0) & (F.col("amount") < rules.AMOUNT_LIMIT)
         money = "amount_sum_by_name_day" if layer == "gold" else F.when(is_valid, F.col("amount"))
-        return lake.table(LAYERS[layer]).agg(
-            F.lit(layer).alias("layer"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("name").alias("name_count"),
-            sum_or_zero(money).alias("amount_sum"),
+        rows = lake.table(LAYERS[layer])
+        # In one aggregation, every name would take a count and a sum along through the shuffle.
+        names = rows.agg(F.count_distinct("name").alias("name_count"))
+        totals = rows.agg(F.count("*").alias("row_count"), sum_or_zero(money).alias("amount_sum"))
+        return totals.crossJoin(names).select(
+            F.lit(layer).alias("layer"), "row_count", "name_count", "amount_sum"
         )
 
     return checkpoint(reduce(DataFrame.union, map(summary, LAYERS)))

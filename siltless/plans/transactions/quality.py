@@ -11,7 +11,7 @@ from siltless.functions.numbers import sum_or_zero
 from siltless.operators.cleaning import strip_whitespace
 from siltless.operators.columns import aggregate_as_rows
 from siltless.plans.transactions import rules
-from siltless.plans.transactions.layers import SILVER_TABLE
+from siltless.plans.transactions.layers import LAYER_COMPRESSION, SILVER_TABLE
 from siltless.runtime.threads import concurrently
 from siltless.schemas import RAW_TRANSACTIONS, TEXT, columns, combine
 from siltless.tables.lake import Lake
@@ -92,7 +92,7 @@ def load_with_quarantine(lake: Lake, raw: DataFrame, load: str) -> DataFrame:
     concurrently(
         lake.spark,
         lambda: quarantine.overwrite_partition((load,), rejected_rows(raw)),
-        lambda: lake.publish(SILVER_TABLE, rules.clean(rules.type_columns(raw))),
+        lambda: lake.publish(SILVER_TABLE, rules.clean(rules.type_columns(raw)), LAYER_COMPRESSION),
     )
     rejected = quarantine.read_partitions([(load,)]).drop("load")
     log.info("Load %s rejected %s", load, dict(rejected.groupBy("reason").count().collect()))

@@ -25,6 +25,10 @@ Partition = tuple
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# Once a column's dictionary is full, Parquet spells out every further value of the row group.
+# Its default of 1 MiB is full at some 24,000 ids, far fewer than a large export has merchants.
+_DICTIONARY_BYTES = 16 * 1024 * 1024
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the planner knows to be empty."""
@@ -32,9 +36,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(nothing).select("nothing.*").limit(0)
 
 
-def sink_parquet_overwrite(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace the folder's contents with Snappy Parquet; in exactly ``files`` files if given."""
-    (df.repartition(files) if files else df).write.parquet(path, "overwrite", compression="snappy")
+def sink_parquet_overwrite(
+    df: DataFrame, path: str, files: int | None = None, compression: str = "snappy"
+) -> None:
+    """Replace the folder's contents with Parquet; in exactly ``files`` files if given."""
+    writer = (df.repartition(files) if files else df).write
+    writer.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(
+        path, "overwrite", compression=compression
+    )
 
 
 def partition_folder(path: str, by: Sequence[str], partition: Partition) -> str:

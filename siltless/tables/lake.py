@@ -65,21 +65,21 @@ class Lake:
         """A published table, read through the catalog."""
         return catalog.read_table(self.spark, self.qualified(name))
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, compression: str = "snappy") -> DataFrame:
         """Replace a table by ``rows``, and return it as published.
 
         A query sees all of the old rows or all of the new ones, and a failure leaves the old ones.
         """
-        return self.switch(self.stage(name, rows))
+        return self.switch(self.stage(name, rows, compression))
 
-    def stage(self, name: str, rows: DataFrame) -> StagedTable:
+    def stage(self, name: str, rows: DataFrame, compression: str = "snappy") -> StagedTable:
         """Write a table's next contents beside its present ones."""
         catalog.refuse_managed_table(self.spark, self.qualified(name))
         # This also finishes a stopped switch, so that the slot to overwrite is surely not in use.
         self.attach(name)
         live = self._publication(name).load().get("slot")
         slot = next(slot for slot in _SLOTS if slot != live)
-        sink_parquet_overwrite(rows, self.path(name, slot))
+        sink_parquet_overwrite(rows, self.path(name, slot), compression=compression)
         written = self.spark.read.schema(rows.schema).parquet(self.path(name, slot))
         return StagedTable(name, slot, written)
 
